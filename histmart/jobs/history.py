@@ -93,7 +93,8 @@ def splice_late(history: History, sightings: DataFrame) -> DataFrame:
     newest = history.versions.read().groupBy("identifier").agg(F.max("valid_from").alias("newest_from"))
     late = lookup(sightings.where("flaw is null"), newest, ["identifier"], "inner").where("valid_from <= newest_from")
     late = stage(late.selectExpr(*columns, "precedence", "false as is_stored"))
-    stored = history.versions.read(matching=late.select("identifier")).selectExpr(*columns, "true as is_stored")
+    stored = lookup(history.versions.read(), late.select("identifier").distinct(), ["identifier"], "left_semi")
+    stored = stored.selectExpr(*columns, "true as is_stored")
 
     rows = latest_by(stored.unionByName(late, allowMissingColumns=True), VERSION_KEY, "is_stored", "precedence")
     rows = rows.selectExpr(*columns, "if(is_stored, 'stored', 'late') as origin")

@@ -53,7 +53,7 @@ def erase(warehouse: Warehouse, requests: DataFrame, salt: str = "") -> list[str
         # Receipts come first, while there is something to count. A rerun keeps those that it finds.
         receipts = requests.join(warehouse.erasure_receipts.read(), "request_id", "left_anti")
         for table, count in ((history, "versions_deleted"), (dimension, "members_masked")):
-            counts = table.read(matching=erased).groupBy("identifier").agg(F.count("*").alias(count))
+            counts = table.read(near=erased).groupBy("identifier").agg(F.count("*").alias(count))
             receipts = lookup(receipts, counts, ["identifier"]).fillna(0, [count])
         warehouse.erasure_receipts.commit(receipts)
 

@@ -6,9 +6,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from histmart.operators.skew import lookup, with_group_totals
-from histmart.plans.star import NATURAL_KEYS, facts_of, resolve_keys, with_identity_member
+from histmart.plans.star import NATURAL_KEYS, as_facts, resolve_keys, with_identity_member
 from histmart.plans.star_checks import dangling_facts
-from histmart.runtime import cached, concurrently
+from histmart.runtime import concurrently
 from histmart.sources.scratch import scratch_scope, stage
 from histmart.sources.tables import Batch
 from histmart.streaming import gold
@@ -27,9 +27,11 @@ def rebuild(warehouse: Warehouse, versions: DataFrame, identities: DataFrame) ->
             partial(gold.load_identities, draft, identities, batch),
         )
         resolved = resolve_keys(versions, draft.types.read(), draft.pictures.read(), draft.identities.read())
-        with cached(resolved):
-            draft.facts.rewrite(facts_of(resolved))
-            draft.unresolved.rewrite(resolved.where("reason is not null"))
+        concurrently(
+            warehouse.spark,
+            partial(draft.facts.rewrite, as_facts(resolved.where("reason is null"))),
+            partial(draft.unresolved.rewrite, resolved.where("reason is not null")),
+        )
     if not dangling_facts(*draft.read()).isEmpty():
         raise RuntimeError(f"the star drafted in {draft.path} has facts without a member")
     warehouse.replace_star(draft)

@@ -109,7 +109,7 @@ def _sweep(
     both = events(points, at, "point").unionByName(
         events(spans.where(f"{start} < {end}"), start, "span"), allowMissingColumns=True
     )
-    swept = stage(along_timelines(both, [key], ["instant", "is_point"], look_around))
+    swept = stage(along_timelines(stage(both), [key], ["instant", "is_point"], look_around))
     ticks = {"first_tick": epoch_micros("next_start"), "end_tick": epoch_micros(f"span.{end}")}
     overhangs = swept.where("not is_point").withColumns(ticks)
     return (

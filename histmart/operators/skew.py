@@ -46,14 +46,14 @@ def with_group_totals(rows: DataFrame, keys: Sequence[str], **totals: Column) ->
     return lookup(rows, grouped, keys)
 
 
-def split_hot(rows: DataFrame, keys: Sequence[str]) -> tuple[DataFrame, DataFrame, int]:
+def split_hot(rows: DataFrame, keys: Sequence[str], census: DataFrame | None = None) -> tuple[DataFrame, DataFrame, int]:
     """Split ``rows`` into those of ordinary keys and those of keys too big for one task.
 
     The third value is the number of rows in the second part. This runs one counting job over the
-    key columns.
+    key columns of ``rows``, or of a ``census`` that has about as many rows per key and is cheaper.
     """
     spark = rows.sparkSession
-    sizes = rows.groupBy(*keys).count().where(f"count > {rows_per_task(spark)}")
+    sizes = (rows if census is None else census).groupBy(*keys).count().where(f"count > {rows_per_task(spark)}")
     heaviest = sizes.orderBy(F.desc("count")).limit(MAX_SPLITS).collect()
     if not heaviest:
         return rows, rows.limit(0), 0

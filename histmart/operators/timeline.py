@@ -116,14 +116,9 @@ class Timeline:
     def _group(self) -> list[str]:
         return list(self.keys)
 
-    def _slice(self) -> Column:
-        return F.lit(0)
-
     def _arranged(self, rows: DataFrame) -> DataFrame:
         """Shuffle once, before the first window widens the rows. Later windows reuse the layout."""
-        if _SLICE in rows.columns:
-            return rows
-        return rows.withColumn(_SLICE, self._slice()).repartition(*self._group)
+        return rows if _SLICE in rows.columns else rows.repartition(*self.keys).withColumn(_SLICE, F.lit(0))
 
 
 @dataclass(frozen=True)
@@ -134,38 +129,42 @@ class SlicedTimeline(Timeline):
     cuts: Sequence[int]
 
     def scan(self, rows: DataFrame, **scans: Scan) -> DataFrame:
-        sliced = rows if _SLICE in rows.columns else rows.withColumn(_SLICE, self._slice())
-        summaries = sliced.groupBy(*self._group).agg(
-            *(scan.summary(scan.value, F.struct(*self.order)).alias(n) for n, scan in scans.items())
+        # The rows are read twice, so the result of an earlier scan is written, not computed again.
+        rows = stage(rows) if _SLICE in rows.columns else self._with_slice(rows)
+        order = F.struct(*self.order)
+        summaries = rows.groupBy(*self._group).agg(
+            *(scan.summary(scan.value, order).alias(name) for name, scan in scans.items())
         )
         # A key has at most MAX_SPLITS summaries.
         across = Window.partitionBy(*self.keys).orderBy(_SLICE)
-        carried = {name: f"_carried_{name}" for name in scans}
-        from_other_slices = summaries.select(
-            *self._group, *(scan.over(name, across).alias(carried[name]) for name, scan in scans.items())
-        )
-        merged = {n: scan.merge(F.col(n), F.col(carried[n])) for n, scan in scans.items()}
-        within_slices = super().scan(rows, **scans)
-        return within_slices.join(from_other_slices, self._group).withColumns(merged).drop(*carried.values())
+        from_other_slices = F.struct(*(scan.over(name, across).alias(name) for name, scan in scans.items()))
+        carried = summaries.select(*self._group, from_other_slices.alias("_carried"))
+        merged = {name: scan.merge(F.col(name), F.col("_carried")[name]) for name, scan in scans.items()}
+        return super().scan(rows, **scans).join(carried, self._group, "left").withColumns(merged).drop("_carried")
 
     def settle_ties(self, rows: DataFrame, precedence: str, state: Column) -> DataFrame:
-        # Ties share a slice, so they are reduced before any window sees them.
+        # Ties would share a slice, so they are reduced before any window sees them.
         tie = [*self.keys, *self.order]
         winners = stage(latest_by(rows, tie, precedence).drop(precedence))
-        winning_states = winners.select(*tie, state.alias("_winning_state"))
-        compared = lookup(rows.drop(precedence), winning_states, tie)
-        conflicts = stage(compared.where(state != F.col("_winning_state")).drop("_winning_state"))
-        any_slice = F.pmod(F.xxhash64(state), F.lit(len(self.cuts) + 1)).cast("int")
-        marked = winners.withColumns({"is_conflict": F.lit(False), _SLICE: self._slice()}).unionByName(
-            conflicts.withColumns({"is_conflict": F.lit(True), _SLICE: any_slice})
-        )
-        return marked.repartition(*self._group)
+        compared = lookup(rows.drop(precedence), winners.select(*tie, state.alias("_winner")), tie)
+        conflicts = stage(compared.where(state != F.col("_winner")).drop("_winner"))
+        return winners.withColumn("is_conflict", F.lit(False)).union(conflicts.withColumn("is_conflict", F.lit(True)))
 
     @property
     def _group(self) -> list[str]:
         return [*self.keys, _SLICE]
 
-    def _slice(self) -> Column:
+    def _arranged(self, rows: DataFrame) -> DataFrame:
+        return rows.repartition(*self._group)
+
+    def _with_slice(self, rows: DataFrame) -> DataFrame:
+        number = self._cuts_passed()
+        if "is_conflict" in rows.columns:
+            any_slice = F.pmod(F.hash(*rows.columns), F.lit(len(self.cuts) + 1))
+            number = F.when(F.col("is_conflict"), any_slice).otherwise(number)
+        return rows.withColumn(_SLICE, number)
+
+    def _cuts_passed(self) -> Column:
         """The number of cuts up to the row's position, by binary search."""
         cuts = F.from_json(F.lit(str(list(self.cuts))), "array<bigint>")
         strides = [1 << power for power in range(len(self.cuts).bit_length(), -1, -1)]
@@ -184,7 +183,7 @@ def _sliced(hot: DataFrame, size: int, keys: Sequence[str], order: Sequence[str]
     sample = hot.select(position).sample(min(1.0, slices * _SAMPLES_PER_SLICE / size), seed=0)
     positions = sorted(row[0] for row in sample.collect())
     step = max(1, math.ceil(len(positions) / slices))
-    return SlicedTimeline(keys, order, position, sorted(set(positions[step::step])))
+    return SlicedTimeline(keys, order, position, positions[step::step])
 
 
 def along_timelines(
@@ -192,12 +191,14 @@ def along_timelines(
     keys: Sequence[str],
     order: Sequence[str],
     work: Callable[[DataFrame, Timeline], DataFrame],
+    census: DataFrame | None = None,
 ) -> DataFrame:
     """Run ``work(rows, timeline)`` over all keys, with the kind of timeline that each key needs.
 
     Keys and order must not be null, and the first ``order`` column must be a time or an integer.
+    ``census`` is as for :func:`split_hot`.
     """
-    ordinary, hot, hot_size = split_hot(rows, keys)
+    ordinary, hot, hot_size = split_hot(rows, keys, census)
     result = work(ordinary, Timeline(keys, order)).drop(_SLICE)
     if hot_size:
         result = result.unionByName(work(hot, _sliced(hot, hot_size, keys, order)).drop(_SLICE))

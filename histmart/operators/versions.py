@@ -77,7 +77,7 @@ def merge_sightings(
         return link(timeline.settle_ties(part, "precedence", state_of(tracked)), timeline, tracked)
 
     # The stored version sorts after the sightings of its own time, so all late rows precede it.
-    linked = along_timelines(rows, ["identifier"], ["valid_from", "is_stored"], judge)
+    linked = along_timelines(rows, ["identifier"], ["valid_from", "is_stored"], judge, census=sightings)
     if null_blind:
         linked = _keep_reached(linked)
     outcome = """case when is_conflict then 'conflict' when is_late then 'late'

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from histmart.model import MEASURES, VERSION, VERSION_KEY
+from histmart.model import MEASURES, VERSION_KEY
 from histmart.operators.intervals import latest_covering
 from histmart.operators.skew import latest_by, lookup
 from histmart.operators.surrogate_keys import fill_keys
@@ -22,8 +22,7 @@ def unseen_members(dimension: DataFrame, key: str, versions: DataFrame) -> DataF
 def identity_members(dimension: DataFrame, identities: DataFrame) -> DataFrame:
     """Named identity versions as members to upsert. One that ``dimension`` knows keeps its key."""
     named = latest_by(identities.where("name is not null"), VERSION_KEY, "change_id")
-    known = dimension.select(*VERSION_KEY, "identity_id")
-    keyed = named.join(known, list(VERSION_KEY), "left").distinct()
+    keyed = named.join(dimension.select(*VERSION_KEY, "identity_id"), list(VERSION_KEY), "left")
     return fill_keys(keyed, "identity_id", VERSION_KEY, dimension)
 
 
@@ -48,19 +47,18 @@ def resolve_keys(
 
     A null second type matches null. A null first type or picture matches nothing.
     """
-    resolved = with_identity_member(versions, identities).drop("name")
     for dimension, key in ((types, "type_id"), (pictures, "picture_id")):
         natural_key = NATURAL_KEYS[key]
         usable = dimension.where(f"{natural_key[0]} is not null")
-        resolved = lookup(resolved, smallest_keys(usable, key), natural_key)
+        versions = lookup(versions, smallest_keys(usable, key), natural_key)
+    resolved = with_identity_member(versions, identities).drop("name")
     lacks = (f"if({name}_id is null, 'no_{name}', null)" for name in ("type", "picture", "identity"))
     return resolved.withColumn("reason", F.expr(f"nullif(concat_ws(',', {', '.join(lacks)}), '')"))
 
 
-def facts_of(resolved: DataFrame) -> DataFrame:
-    """The versions that have all their keys, as facts. A measure too large for its type is null."""
-    measures = (f"try_cast({name} as {kind.simpleString()}) as {name}" for name, kind in MEASURES.items())
-    return resolved.where("reason is null").selectExpr(*VERSION, "identity_id", "type_id", "picture_id", *measures)
+def as_facts(resolved: DataFrame) -> DataFrame:
+    """Resolved versions with the measures of the fact table. One too large for its type is null."""
+    return resolved.withColumns({name: F.col(name).try_cast(data_type) for name, data_type in MEASURES.items()})
 
 
 def with_members(

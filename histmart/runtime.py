@@ -9,12 +9,17 @@ from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
 ROWS_PER_TASK = "spark.histmart.rowsPerTask"
-DEFAULT_ROWS_PER_TASK = 100_000
+SMALL_TABLE_BYTES = "spark.histmart.smallTableBytes"
 
 
 def rows_per_task(spark: SparkSession) -> int:
     """How many rows of one key a task may be given before the key is split over several tasks."""
-    return int(spark.conf.get(ROWS_PER_TASK, str(DEFAULT_ROWS_PER_TASK)))
+    return int(spark.conf.get(ROWS_PER_TASK, "100000"))
+
+
+def small_table_bytes(spark: SparkSession) -> int:
+    """Up to which size reading a whole table is cheaper than picking out a batch's keys."""
+    return int(spark.conf.get(SMALL_TABLE_BYTES, str(32 << 20)))
 
 
 @contextmanager

@@ -1,9 +1,9 @@
 """Parquet tables that take one atomic, repeatable write per batch.
 
-A table is two partitioned Parquet folders::
+A table is a partitioned Parquet folder::
 
-    changes/commit=<number>.<batch>/   the rows that one batch added, replaced or deleted
-    base/commit=<number>/              all rows at that point, from a compaction or a rewrite
+    area=changes/commit=<number>.<batch>/   the rows that one batch added, replaced or deleted
+    area=base/commit=<number>/              all rows at that point, from a compaction or a rewrite
 
 A batch writes only what it changes, and ``changes`` doubles as the stream that feeds the next
 layer. Folders are written aside and renamed into place, so readers never see half a commit. Like
@@ -22,13 +22,12 @@ from pyspark.sql.types import StructType
 
 from histmart.model import TEXT, record
 from histmart.operators.skew import latest_by, lookup
-from histmart.runtime import concurrently
+from histmart.runtime import concurrently, small_table_bytes
 from histmart.sources.files import FileSystem
+from histmart.sources.scratch import stage
 
 COMMITS_PER_COMPACTION = 32
 
-_PREFIX = "commit="
-
 
 class Batch(NamedTuple):
     """Names one unit of input. A table takes each batch once, so a replay changes nothing."""
@@ -51,7 +50,8 @@ class Table:
 
     Without a ``key``, commits append. With one, a committed row replaces the stored row of that
     key, or deletes it if its ``change_kind`` is 'delete'. If ``sequence`` names a column, its
-    greatest value wins whatever the order of the commits. ``partition_by`` lays out the base.
+    greatest value wins whatever the order of the commits. Each value of ``partition_by`` gets a
+    folder of its own within a commit, and each value of ``cluster_by`` files of its own.
     """
 
     spark: SparkSession
@@ -60,19 +60,19 @@ class Table:
     key: Sequence[str] = ()
     sequence: Sequence[str] = ()
     partition_by: Sequence[str] = ()
+    cluster_by: Sequence[str] = ()
     _written: list[str] = field(default_factory=list, init=False, repr=False)
 
-    def read(self, matching: DataFrame | None = None) -> DataFrame:
-        """The table's rows, or those whose key columns agree with a row of ``matching``."""
+    def read(self, near: DataFrame | None = None) -> DataFrame:
+        """The table's rows. Given ``near``, those that agree with none of its rows may be left out."""
         base, changes = self._live_folders()
-        rows = self._read_folders(base, changes)
-        if matching is not None:
-            rows = lookup(rows, matching.distinct(), matching.columns, "left_semi")
+        rows = self._narrowed(self._read_folders(base + changes), near)
         return self.settle(rows) if changes else rows.drop("change_kind", "commit")
 
-    def log(self) -> DataFrame:
-        """The rows with those they replaced, to be narrowed by key before :meth:`settle`."""
-        return self._read_folders(*self._live_folders())
+    def log(self, near: DataFrame | None = None) -> DataFrame:
+        """The same with replaced and deleted rows, to be filtered by key before :meth:`settle`."""
+        base, changes = self._live_folders()
+        return self._narrowed(self._read_folders(base + changes), near)
 
     def settle(self, log: DataFrame) -> DataFrame:
         """Reduce rows of :meth:`log` to the one that counts for each key."""
@@ -92,11 +92,11 @@ class Table:
         """The rows committed by ``batch``, or by all, with change_id, batch_no and change_kind."""
         suffix = f".{batch}" if batch else ""
         folders = [folder for folder in self._folders("changes") if folder.endswith(suffix)]
-        return self._as_feed(self._read_folders(None, folders))
+        return self._as_feed(self._read_folders(folders))
 
     def stream(self) -> DataFrame:
         """:meth:`changes` as a streaming DataFrame."""
-        folder = f"{self.path}/changes"
+        folder = f"{self.path}/area=changes"
         self._files.make_folder(folder)
         return self._as_feed(self.spark.readStream.schema(self._log_schema).parquet(folder))
 
@@ -106,7 +106,7 @@ class Table:
 
     def rewrite(self, rows: DataFrame) -> "Table":
         """Make ``rows``, one per key, the whole table. The change stream does not carry this."""
-        self._publish(self._write_aside(rows.to(self.schema), self.partition_by), "base")
+        self._publish(self._write_aside(rows.to(self.schema)), "base")
         return self
 
     def compact(self) -> None:
@@ -117,7 +117,7 @@ class Table:
         base, changes = self._live_folders()
         drafts = [f"{self.path}/_drafts/{name}" for name in self._files.names(f"{self.path}/_drafts")]
         folders = [*self._folders("base"), *self._folders("changes"), *drafts]
-        return [folder for folder in folders if folder != base and folder not in changes]
+        return [folder for folder in folders if folder not in base + changes]
 
     def purge(self) -> list[str]:
         """Remove the superseded folders that this object wrote; return those of earlier runs."""
@@ -134,26 +134,25 @@ class Table:
         return StructType([*self.schema, *record(change_kind=TEXT, commit=TEXT)])
 
     def _folders(self, area: str) -> list[str]:
-        names = self._files.names(f"{self.path}/{area}")
-        return [f"{self.path}/{area}/{name}" for name in names if name.startswith(_PREFIX)]
-
-    def _live_folders(self) -> tuple[str | None, list[str]]:
-        base = max(self._folders("base"), default=None)
-        since = _commit_number(base) if base else 0
-        return base, [f for f in self._folders("changes") if _commit_number(f) > since]
-
-    def _read_folders(self, base: str | None, changes: list[str]) -> DataFrame:
-        parts = [
-            self.spark.read.schema(self._log_schema)
-            .option("basePath", f"{self.path}/{area}")
-            .parquet(*folders)
-            for area, folders in (("base", [base] if base else []), ("changes", changes))
-            if folders
-        ]
-        if not parts:
+        folder = f"{self.path}/area={area}"
+        return [f"{folder}/{name}" for name in self._files.names(folder)]
+
+    def _live_folders(self) -> tuple[list[str], list[str]]:
+        """The latest base, if there is one, and the changes since."""
+        base = self._folders("base")[-1:]
+        since = max(map(_commit_number, base), default=0)
+        return base, [folder for folder in self._folders("changes") if _commit_number(folder) > since]
+
+    def _read_folders(self, folders: list[str]) -> DataFrame:
+        if not folders:
             return self.spark.createDataFrame([], self._log_schema).limit(0)
-        rows = parts[0].unionByName(parts[1]) if len(parts) == 2 else parts[0]
-        return rows.to(self._log_schema)
+        return self.spark.read.schema(self._log_schema).option("basePath", self.path).parquet(*folders).drop("area")
+
+    def _narrowed(self, rows: DataFrame, near: DataFrame | None) -> DataFrame:
+        if near is None or not self.exists() or self._files.size(self.path) <= small_table_bytes(self.spark):
+            return rows
+        # Once written, the keys have a true size, by which Spark decides whether to broadcast them.
+        return lookup(rows, stage(near.distinct()), near.columns, "left_semi")
 
     def _as_feed(self, log: DataFrame) -> DataFrame:
         derived = {
@@ -169,20 +168,21 @@ class Table:
         kind = record(change_kind=TEXT) if "change_kind" in rows.columns else ()
         return self._write_aside(rows.to(StructType([*self.schema, *kind])))
 
-    def _write_aside(self, rows: DataFrame, partition_by: Sequence[str] = ()) -> str:
+    def _write_aside(self, rows: DataFrame) -> str:
         draft = f"{self.path}/_drafts/{uuid.uuid4().hex}"
-        rows.hint("rebalance").write.partitionBy(*partition_by).parquet(draft)
+        balanced = rows.hint("rebalance", *self.partition_by, *self.cluster_by)
+        balanced.write.partitionBy(*self.partition_by).parquet(draft)
         return draft
 
     def _publish(self, draft: str, area: str, suffix: str = "") -> None:
         numbers = map(_commit_number, self._folders("base") + self._folders("changes"))
-        folder = f"{self.path}/{area}/{_PREFIX}{max(numbers, default=0) + 1:010d}{suffix}"
+        folder = f"{self.path}/area={area}/commit={max(numbers, default=0) + 1:010d}{suffix}"
         self._files.move(draft, folder)
         self._written.append(folder)
 
 
 def _commit_number(folder: str) -> int:
-    return int(folder.rpartition(_PREFIX)[2].partition(".")[0])
+    return int(folder.rpartition("=")[2].partition(".")[0])
 
 
 def commit_in_order(writes: dict[Table, DataFrame], batch: Batch) -> None:

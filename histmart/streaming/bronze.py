@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from histmart.functions.privacy import masked_identity
 from histmart.functions.times import query_time
 from histmart.model import VERSION_KEY
+from histmart.operators.skew import latest_by
 from histmart.operators.versions import merge_sightings, overwrite_versions
 from histmart.plans import sightings as sighting_plans
 from histmart.runtime import cached, concurrently
@@ -48,9 +49,9 @@ def merge_history(
         sightings = sightings.withColumns(masked_identity())
     columns = [*VERSION_KEY, "source", *history.values]
     usable = sightings.where("flaw is null").select(*columns, "precedence")
-    sighted = usable.select("identifier").distinct()
+    sighted = usable.select("identifier")
     if masking:
-        judged = overwrite_versions(history.versions.read(matching=sighted), usable, history.tracked)
+        judged = overwrite_versions(history.versions.read(near=sighted), usable, history.tracked)
     else:
         judged = merge_sightings(_newest(history, sighted), usable, history.tracked, options.null_blind)
     judged = stage(judged)
@@ -67,17 +68,12 @@ def merge_history(
 
 
 def _newest(history: History, identifiers: DataFrame) -> DataFrame:
-    """The newest version of each identifier. The values of closed versions are never read."""
-    log = history.versions.log()
+    """The newest version of at least these identifiers. Values of closed versions are never read."""
+    log = history.versions.log(near=identifiers)
     keys = [*VERSION_KEY, "is_current", "commit"]
-    candidates = (
-        log.where("is_current")
-        .select(*keys, *history.values)
-        .unionByName(log.where("not is_current").select(*keys), allowMissingColumns=True)
-    )
-    version = F.struct("valid_from", "is_current", *history.values)
-    newest = candidates.groupBy("identifier").agg(F.max_by(version, F.struct("valid_from", "commit")).alias("version"))
-    return newest.join(identifiers, "identifier", "left_semi").select("identifier", "version.*")
+    current, closed = log.where("is_current").select(*keys, *history.values), log.where("not is_current").select(*keys)
+    candidates = current.unionByName(closed, allowMissingColumns=True)
+    return latest_by(candidates, ["identifier"], "valid_from", "commit").drop("commit")
 
 
 def quarantine_lines(warehouse: Warehouse, sightings: DataFrame, batch: Batch, options: BronzeOptions) -> None:

@@ -90,7 +90,7 @@ class EvolvingIntake:
 
 def _column_name(key: str, schema: StructType) -> str:
     """A plain column name for a key. Keys that differ only in case need different ones."""
-    taken = {name.lower() for name in _FIXED_COLUMNS.names + schema.names + ["commit", "change_kind"]}
+    taken = {name.lower() for name in _FIXED_COLUMNS.names + schema.names + ["area", "commit", "change_kind"]}
     plain = re.sub(r"\W", "_", key, flags=re.ASCII) or "_"
     candidates = (plain if number == 1 else f"{plain}_{number}" for number in count(1))
     return next(name for name in candidates if name.lower() not in taken)

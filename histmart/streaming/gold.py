@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from histmart.model import VERSION_KEY
 from histmart.operators.skew import lookup
 from histmart.plans.silver import flat_attributes
-from histmart.plans.star import facts_of, identity_members, resolve_keys, unseen_members
+from histmart.plans.star import as_facts, identity_members, resolve_keys, unseen_members
 from histmart.runtime import cached, concurrently
 from histmart.sources.tables import Batch, Table, commit_in_order
 from histmart.streaming.job import StreamJob
@@ -26,8 +26,8 @@ def load_pictures(star: Star, versions: DataFrame, batch: Batch) -> None:
 
 
 def load_identities(star: Star, identities: DataFrame, batch: Batch) -> None:
-    """Upsert silver ``identities``. A member's key never changes, so any of its rows tells it."""
-    star.identities.commit(identity_members(star.identities.log(), identities), batch)
+    """Upsert silver ``identities`` into the dimension. A member's key never changes."""
+    star.identities.commit(identity_members(star.identities.read(), identities), batch)
 
 
 def load_facts(
@@ -46,21 +46,20 @@ def load_facts(
     key = list(VERSION_KEY)
     since = touched.groupBy("identifier").agg(F.min("valid_from").alias("since"))
     affected = lookup(silver.log(), since, ["identifier"], "inner").where("valid_from >= since")
-    members = star.identities.read(matching=since.select("identifier"))
+    members = star.identities.read(near=touched.select("identifier"))
     resolved = resolve_keys(silver.settle(affected.drop("since")), star.types.read(), star.pictures.read(), members)
 
-    as_deleted = {"change_kind": F.lit("delete")}
-    loaded, waiting = facts_of(resolved), resolved.where("reason is not null")
-    withdrawn = waiting.select(*key).withColumns(as_deleted)
+    facts = as_facts(resolved).withColumn("change_kind", F.expr("if(reason is null, null, 'delete')"))
     if inherited is not None:
-        restored = waiting.select(*key).join(inherited, key, "left")
-        withdrawn = restored.withColumn("change_kind", F.expr("if(type_id is null, 'delete', null)"))
-    released = star.unresolved.log().select(*key).distinct().join(loaded, key, "left_semi")
-    writes = {
-        star.facts: loaded.unionByName(withdrawn, allowMissingColumns=True),
-        star.unresolved: waiting.unionByName(released.withColumns(as_deleted), allowMissingColumns=True),
-    }
-    commit_in_order(writes, batch)
+        restored = inherited.join(resolved.where("reason is not null"), key, "left_semi")
+        facts = facts.join(restored, key, "left_anti").unionByName(restored, allowMissingColumns=True)
+    waited = star.unresolved.log().selectExpr(*key, "true as has_waited").distinct()
+    unresolved = (
+        resolved.join(waited, key, "left")
+        .where("reason is not null or has_waited")
+        .withColumn("change_kind", F.expr("if(reason is null, 'delete', null)"))
+    )
+    commit_in_order({star.facts: facts, star.unresolved: unresolved}, batch)
 
 
 def types_to_gold(versions: DataFrame, star: Star) -> StreamJob:

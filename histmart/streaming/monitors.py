@@ -8,7 +8,6 @@ from histmart.functions.privacy import identifier_of
 from histmart.functions.times import epoch_micros, stamp_time
 from histmart.model import INT, LONG, TEXT, TIME, record
 from histmart.plans.sightings import usable
-from histmart.runtime import cached
 from histmart.sources.tables import Batch, Table
 from histmart.streaming.job import StreamJob
 
@@ -40,13 +39,16 @@ class LatestState:
         return StreamJob(states, self._checkpoint, self._load)
 
     def _load(self, states: DataFrame, batch: Batch) -> None:
-        latest = F.max_by(F.struct("last_seen", "arrival_id", *STATE_VALUES), F.struct("last_seen", "arrival_id"))
-        with cached(states):
-            stored = self.table.read(matching=states.select("id")).drop("identifier")
-            merged = states.unionByName(stored).groupBy("id")
-            merged = merged.agg(F.min("first_seen").alias("first_seen"), latest.alias("latest"))
-            identifier = identifier_of(F.col("id")).alias("identifier")
-            self.table.commit(merged.select("id", identifier, "first_seen", "latest.*"), batch)
+        stored = self.table.read(near=states.select("id")).drop("identifier")
+        both = states.withColumn("is_sighted", F.lit(True)).unionByName(stored, allowMissingColumns=True)
+        order = ["last_seen", "arrival_id"]
+        merged = both.groupBy("id").agg(
+            F.bool_or("is_sighted").alias("is_sighted"),
+            F.min("first_seen").alias("first_seen"),
+            F.max_by(F.struct(*order, *STATE_VALUES), F.struct(*order)).alias("latest"),
+        )
+        identifier = identifier_of(F.col("id")).alias("identifier")
+        self.table.commit(merged.where("is_sighted").select("id", identifier, "first_seen", "latest.*"), batch)
 
 
 class LandingLag:

@@ -62,7 +62,7 @@ class Warehouse:
         self.spark = spark
         self.root = root
         # A merge reads only the keys of closed versions, so they are stored apart from current ones.
-        layout = {"key": VERSION_KEY, "partition_by": ("is_current",)}
+        layout = {"key": VERSION_KEY, "cluster_by": ("is_current",)}
         self.attributes = History(
             "attribute",
             Table(spark, f"{root}/bronze/attributes", model.ATTRIBUTE_HISTORY, **layout),
