@@ -1,15 +1,20 @@
-"""Strict JSON handling on Spark's variant type.
+"""Strict JSON expressions that stay in the JVM.
 
-``from_json`` accepts trailing text, reads anything into a string field and keeps parts of a torn
-document. These expressions tell exactly what a text holds, and stay in the JVM.
+On its own, ``from_json`` accepts trailing text, reads anything into a string field and keeps parts
+of a torn document. These expressions tell exactly what a text holds.
 """
 
 import json
-from collections.abc import Callable, Mapping
+import re
+from collections.abc import Callable, Iterator, Mapping
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, DataType, StructType
+from pyspark.sql.types import ArrayType, DataType, MapType, StructField, StructType, VariantType
+
+from histmart.model import TEXT, record
+
+_STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", "columnNameOfCorruptRecord": "flaw"}
 
 # The JSON kind of a value, by the first letters of its variant schema.
 _KINDS = {
@@ -33,7 +38,8 @@ _FITTING_KINDS = {
 }
 
 
-def _constant(value: object, data_type: str) -> Column:
+def constant(value: object, data_type: str) -> Column:
+    """A list or dict as one literal, whatever its length and whatever its texts hold."""
     return F.from_json(F.lit(json.dumps(value)), data_type)
 
 
@@ -42,99 +48,136 @@ def _let(value: Column, use: Callable[[Column], Column]) -> Column:
     return F.transform(F.array(value), use)[0]
 
 
-def json_object(text: str) -> Column:
-    """The named text column as a variant if it is exactly one well-formed JSON object, else null.
+def parse_whole(text: Column, data_type: DataType) -> Column:
+    """``text`` as ``data_type`` if it is exactly one JSON value that parses without a fault, else null.
 
-    The parser stops after the first value, so the text is parsed as the head of a list that ends in
-    the text's own hash. The hash is read as the second item only if nothing else was in between.
+    The parser stops after the first value. So the text is parsed as the first of two members that
+    are named after its own hash, and the two come out alone only if nothing else lay between them.
     """
-    items = f"try_parse_json(concat('[', {text}, ',', xxhash64({text}), ']'))"
-    is_object = rf"{text} rlike '^\\s*\\{{'"
-    is_whole = f"size(items) = 2 and try_cast(get(items, 1) as bigint) = xxhash64({text})"
-    return F.expr(
-        f"""transform(array(try_cast({items} as array<variant>)),
-                      items -> if({is_whole} and {is_object}, items[0], null))[0]"""
-    )
+    head = F.xxhash64(text).cast("string")
+    tail = F.concat(head, F.lit("."))
+    wrapped = F.concat(F.lit('{"parts":{"'), head, F.lit('":'), text, F.lit(',"'), tail, F.lit('":null}}'))
 
+    def unwrap(parsed: Column) -> Column:
+        is_whole = parsed["flaw"].isNull() & (F.map_keys(parsed["parts"]) == F.array(head, tail))
+        return F.when(is_whole, F.get(F.map_values(parsed["parts"]), 0))
 
-def members(value: Column) -> Column:
-    """The members of a variant object as a map of variants."""
-    return value.try_cast("map<string,variant>")
+    return _let(F.from_json(wrapped, record(parts=MapType(TEXT, data_type), flaw=TEXT), _STRICT), unwrap)
 
 
-def kind_of(value: Column) -> Column:
-    """'integer' (64 bits), 'number', 'string', 'boolean', 'array' or 'object'; null for null."""
-    initials = F.substring(F.schema_of_variant(value), 1, 3)
-    return F.try_element_at(_constant(_KINDS, "map<string,string>"), initials)
+def json_object(text: Column) -> Column:
+    """``text`` as a variant if it is exactly one well-formed JSON object, else null."""
+    return F.when(text.rlike(r"\A\s*\{"), parse_whole(text, VariantType()))
 
 
-def fits(value: Column, data_type: DataType) -> Column:
-    """Whether a variant is of a kind that ``data_type`` holds. Inner values are not examined."""
-    return kind_of(value).isin(_FITTING_KINDS[data_type.typeName()])
+def may_hide_misfit(text: Column, data_type: StructType) -> Column:
+    """Whether ``text`` may give a string field of ``data_type`` a value that is no string.
 
+    That is the one misfit that :func:`parse_whole` lets pass. False means that there is none.
+    """
+    keys = sorted(set(_string_keys(data_type)))
+    if not keys:
+        return F.lit(False)
+    # A list of strings is always in doubt, and so is a text that may spell a key with escapes.
+    doubts = (_pattern_for(key) + ('"' if is_list else r'"\s*+:\s*+[^"n]') for key, is_list in keys)
+    are_plain = all(_pattern_for(key) == key for key, _ in keys)
+    escape = r"\\u00(?:3\d|[4-7])" if are_plain else r"\\"
+    return text.rlike(f'"(?:{"|".join(doubts)})') | (text.contains("\\") & text.rlike(escape))
 
-def misfits(fields: Column, declared: Mapping[str, DataType]) -> Column:
-    """The non-null :func:`members` whose key is not declared or whose kind does not fit it."""
-    kinds = {key: _FITTING_KINDS[data_type.typeName()] for key, data_type in declared.items()}
-    fitting = _constant(kinds, "map<string,array<string>>")
 
-    def is_misfit(key: Column, value: Column) -> Column:
-        fitted = F.array_contains(F.try_element_at(fitting, key), kind_of(value))
-        return ~F.is_variant_null(value) & ~fitted.eqNullSafe(True)
+def _pattern_for(text: str) -> str:
+    return re.sub(r"\W", lambda special: rf"\x{{{ord(special[0]):x}}}", text, flags=re.ASCII)
 
-    return F.map_filter(fields, is_misfit)
 
+def _string_keys(data_type: DataType, key: str = "", is_list: bool = False) -> Iterator[tuple[str, bool]]:
+    if isinstance(data_type, StructType):
+        for field in data_type:
+            yield from _string_keys(field.dataType, field.name)
+    elif isinstance(data_type, ArrayType):
+        yield from _string_keys(data_type.elementType, key, True)
+    elif data_type == TEXT:
+        yield key, is_list
 
-def member_texts(body: Column, fields: Column) -> Column:
-    """Map some :func:`members` of the JSON text ``body`` to their values as JSON text.
 
-    A variant prints 12.0 as 12, which would change its kind, so the text comes from the body.
-    """
+def outline(variant: Column, data_type: DataType) -> Column:
+    """A variant taken apart into the lists and structs of ``data_type``, for :func:`checked`."""
+    by_key = _reshaped(data_type, lambda position, key: key)
+    by_position = _reshaped(data_type, lambda position, key: f"field{position}")
+    return variant.try_cast(by_key).cast(by_position)
 
-    def texts(written: Column) -> Column:
-        def text(key: Column, value: Column) -> Column:
-            last_written = F.try_element_at(F.filter(written, lambda entry: entry["key"] == key), F.lit(-1))
-            return F.when(kind_of(value) != "string", last_written["value"]).otherwise(F.to_json(value))
 
-        return F.transform_values(fields, text)
+def _reshaped(data_type: DataType, name: Callable[[int, str], str]) -> DataType:
+    """The type with its fields renamed and its leaves left as variants."""
+    if isinstance(data_type, StructType):
+        return StructType([StructField(name(i, f.name), _reshaped(f.dataType, name)) for i, f in enumerate(data_type)])
+    if isinstance(data_type, ArrayType):
+        return ArrayType(_reshaped(data_type.elementType, name))
+    return VariantType()
 
-    return _let(F.map_entries(F.from_json(body, "map<string,string>")), texts)
 
+def checked(outline_column: str, data_type: DataType) -> Column:
+    """The named :func:`outline` as ``data_type``, with null for each value of the wrong kind.
 
-def object_text(texts: Column) -> Column:
-    """The JSON object made of a map from keys to JSON texts."""
+    A plain cast would read "12" or 12.5 as the integer 12, and any value as a string.
+    """
+    return F.expr(_checked_sql(outline_column, data_type)).cast(data_type)
 
-    def member(entry: Column) -> Column:
-        return F.concat_ws(":", F.to_json(entry["key"].cast("variant")), entry["value"])
 
-    return F.format_string("{%s}", F.array_join(F.transform(F.map_entries(texts), member), ","))
+def _checked_sql(value: str, data_type: DataType) -> str:
+    if isinstance(data_type, StructType):
+        fields = (_checked_sql(f"{value}.field{i}", field.dataType) for i, field in enumerate(data_type))
+        return f"if({value} is null, null, struct({', '.join(fields)}))"
+    if isinstance(data_type, ArrayType):
+        return f"transform({value}, item -> {_checked_sql('item', data_type.elementType)})"
+    fitting = (f"'{letters}'" for letters, kind in _KINDS.items() if kind in _FITTING_KINDS[data_type.typeName()])
+    fits = f"left(schema_of_variant({value}), 3) in ({', '.join(fitting)})"
+    return f"if({fits}, try_cast({value} as {data_type.simpleString()}), null)"
 
 
-def strict_cast(variant: str, data_type: DataType) -> Column:
-    """A SQL variant expression as ``data_type``, with null for each value of the wrong kind.
+def members(document: Column, is_wanted: Callable[[Column], Column] = lambda key: F.lit(True)) -> Column:
+    """The members with a wanted key of a well-formed JSON object's text: a list of (key, kind, text).
 
-    A plain cast would read "12" or 12.5 as the integer 12, and any value as a string.
+    ``kind`` is 'integer' (64 bits), 'number', 'string', 'boolean', 'array' or 'object', and null
+    for null. ``text`` is the value as JSON. Of a repeated key the last member counts.
     """
-    outline = f"try_cast({variant} as {_outline(data_type)})"
-    return F.expr(f"transform(array({outline}), item -> {_checked('item', data_type)})[0]")
+    # A variant knows its kind but prints 12.0 as 12. A plain text keeps that, but loses its quotes.
+    written = F.map_entries(F.from_json(document, "map<string,string>"))
+    variants = F.map_values(F.from_json(document, "map<string,variant>"))
+    pairs = F.zip_with(written, variants, lambda entry, variant: entry.withField("variant", variant))
 
+    def last_of_each_key(wanted: Column) -> Column:
+        def is_last(member: Column, position: Column) -> Column:
+            return ~F.array_contains(F.slice(wanted["key"], position + 2, F.size(wanted)), member["key"])
 
-def _outline(data_type: DataType) -> str:
-    """The type with its leaves left as variants."""
-    if isinstance(data_type, StructType):
-        fields = (f"`{field.name}`: {_outline(field.dataType)}" for field in data_type)
-        return f"struct<{', '.join(fields)}>"
-    if isinstance(data_type, ArrayType):
-        return f"array<{_outline(data_type.elementType)}>"
-    return "variant"
+        has_repeats = F.size(F.array_distinct(wanted["key"])) < F.size(wanted)
+        return F.when(has_repeats, F.filter(wanted, is_last)).otherwise(wanted)
 
+    def described(member: Column) -> Column:
+        letters = F.substring(F.schema_of_variant(member["variant"]), 1, 3)
+        kind = F.try_element_at(constant(_KINDS, "map<string,string>"), letters)
+        text = F.when(kind != "string", member["value"]).otherwise(F.to_json(member["variant"]))
+        return F.struct(member["key"].alias("key"), kind.alias("kind"), text.alias("text"))
 
-def _checked(value: str, data_type: DataType) -> str:
-    """SQL that turns a value of the type's outline into the type."""
-    if isinstance(data_type, StructType):
-        fields = (f"'{f.name}', {_checked(f'{value}.`{f.name}`', f.dataType)}" for f in data_type)
-        return f"if({value} is null, null, named_struct({', '.join(fields)}))"
-    if isinstance(data_type, ArrayType):
-        return f"transform({value}, item -> {_checked('item', data_type.elementType)})"
-    name = data_type.simpleString().upper()
-    return f"if(schema_of_variant({value}) = '{name}', try_cast({value} as {name}), null)"
+    return F.transform(_let(F.filter(pairs, lambda member: is_wanted(member["key"])), last_of_each_key), described)
+
+
+def misfits(some_members: Column, declared: Mapping[str, DataType]) -> Column:
+    """The non-null :func:`members` whose key is not declared or whose kind does not fit it."""
+    kinds = {key: _FITTING_KINDS[data_type.typeName()] for key, data_type in declared.items()}
+    fitting = constant(kinds, "map<string,array<string>>")
+
+    def is_misfit(member: Column) -> Column:
+        fits = F.array_contains(F.try_element_at(fitting, member["key"]), member["kind"])
+        return member["kind"].isNotNull() & ~fits.eqNullSafe(True)
+
+    return F.filter(some_members, is_misfit)
+
+
+def object_text(some_members: Column) -> Column:
+    """The text of the JSON object that has these :func:`members`, or null if there are none."""
+
+    def written(member: Column) -> Column:
+        return F.concat_ws(":", F.to_json(member["key"].cast("variant")), member["text"])
+
+    inside = F.array_join(F.transform(some_members, written), ",")
+    return _let(inside, lambda text: F.when(text != "", F.concat(F.lit("{"), text, F.lit("}"))))

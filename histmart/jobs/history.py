@@ -7,12 +7,12 @@ from pyspark.sql import functions as F
 
 from histmart.functions.times import OPEN_END, query_time
 from histmart.model import ATTRIBUTE_VALUES, IDENTITY, VERSION, VERSION_KEY
-from histmart.operators.skew import latest_by, lookup
-from histmart.operators.versions import fold_runs
+from histmart.operators.skew import lookup
+from histmart.operators.versions import build_versions
 from histmart.plans import sightings as sighting_plans
-from histmart.plans.feeds import HAS_KEY, stored_versions
-from histmart.plans.snapshots import verdicts
-from histmart.runtime import cached, concurrently
+from histmart.plans.feeds import HAS_KEY
+from histmart.plans.snapshots import sort_out
+from histmart.runtime import concurrently
 from histmart.sources.scratch import save, stage
 from histmart.sources.tables import Batch, commit_in_order
 from histmart.warehouse import History
@@ -20,9 +20,9 @@ from histmart.warehouse import History
 
 def validate_snapshots(snapshots: DataFrame, clean: str, quarantine: str) -> DataFrame:
     """Write the 'ok' rows to ``clean`` and the others to ``quarantine``; return both, read back."""
-    with cached(verdicts(snapshots)) as judged:
-        accepted = save(judged.where("verdict = 'ok'"), clean)
-        return accepted.unionByName(save(judged.where("verdict != 'ok'"), quarantine))
+    accepted, rejected = sort_out(snapshots)
+    writes = partial(save, accepted, clean), partial(save, rejected, quarantine)
+    return DataFrame.unionByName(*concurrently(snapshots.sparkSession, *writes))
 
 
 def split_personal_data(snapshots: DataFrame, shared: str, restricted: str) -> tuple[DataFrame, DataFrame]:
@@ -47,15 +47,15 @@ def split_personal_data(snapshots: DataFrame, shared: str, restricted: str) -> t
 def backfill(history: History, sightings: DataFrame) -> DataFrame:
     """Fill an empty ``history`` from all ``sightings`` at once, whatever order they arrived in.
 
-    The versions are committed like any batch, so later layers pick them up and the streaming merge
-    continues from them. Returns them with ``last_seen`` and ``run_length``.
+    The versions are committed like any batch, so they are on the change stream and the streaming
+    merge continues from them. Returns them with ``last_seen`` and ``run_length``.
     """
     if history.versions.exists():
         raise ValueError(f"{history.versions.path} has versions already")
-    counted = sighting_plans.one_per_time(sightings).select(*VERSION_KEY, *history.values)
-    versions = stage(fold_runs(counted, history.tracked))
+    usable = sightings.where("flaw is null").select(*VERSION_KEY, "precedence", *history.values)
+    versions = build_versions(usable, history.tracked)
     writes = {
-        history.quarantine: sightings.where("flaw is not null").withColumnRenamed("flaw", "reason"),
+        history.quarantine: sightings.where("flaw is not null").withColumnRenamed("flaw", "reason").hint("rebalance"),
         history.versions: versions.withColumns({"modified_at": query_time(), "change_kind": F.lit("insert")}),
     }
     commit_in_order(writes, Batch.once())
@@ -68,15 +68,15 @@ def repair_intervals(history: History, feed: DataFrame, folded_away: str) -> Dat
     The keys that no longer exist are written to ``folded_away``, for later layers to drop. Returns
     the repaired versions with their ``run_length``.
     """
-    stored = stored_versions(feed).select(*VERSION_KEY, *history.values)
-    repaired = stage(fold_runs(stored, history.tracked))
-    gone = stored.select(*VERSION_KEY).join(repaired, list(VERSION_KEY), "left_anti")
+    keyed = feed.where(HAS_KEY).selectExpr(*VERSION_KEY, "change_id as precedence", *history.values)
+    repaired = build_versions(keyed, history.tracked)
+    gone = keyed.select(*VERSION_KEY).subtract(repaired.select(*VERSION_KEY))
     keyless = feed.where(f"not ({HAS_KEY})").withColumns(
         {"reason": F.lit("no_key"), "source": F.expr("concat('change ', change_id)")}
     )
     concurrently(
         feed.sparkSession,
-        partial(history.quarantine.commit, keyless),
+        partial(history.quarantine.commit, keyless.hint("rebalance")),
         partial(save, gone, folded_away),
         partial(history.versions.rewrite, repaired.withColumn("modified_at", query_time())),
     )
@@ -89,17 +89,18 @@ def splice_late(history: History, sightings: DataFrame) -> DataFrame:
     Only the creatures with such a sighting change, in one commit. Returns their new versions, with
     the ``origin`` of each: 'stored' or 'late'.
     """
-    columns = [*VERSION_KEY, *history.values]
-    newest = history.versions.read().groupBy("identifier").agg(F.max("valid_from").alias("newest_from"))
-    late = lookup(sightings.where("flaw is null"), newest, ["identifier"], "inner").where("valid_from <= newest_from")
-    late = stage(late.selectExpr(*columns, "precedence", "false as is_stored"))
-    stored = lookup(history.versions.read(), late.select("identifier").distinct(), ["identifier"], "left_semi")
-    stored = stored.selectExpr(*columns, "true as is_stored")
-
-    rows = latest_by(stored.unionByName(late, allowMissingColumns=True), VERSION_KEY, "is_stored", "precedence")
-    rows = rows.selectExpr(*columns, "if(is_stored, 'stored', 'late') as origin")
-    spliced = stage(fold_runs(stage(rows), history.tracked))
-    gone = stored.select(*VERSION_KEY).join(spliced, list(VERSION_KEY), "left_anti")
-    deletions = gone.withColumn("change_kind", F.lit("delete"))
-    history.versions.commit(spliced.withColumn("modified_at", query_time()).unionByName(deletions, allowMissingColumns=True))
+    columns, versions = [*VERSION_KEY, *history.values], history.versions.read()
+    newest = stage(versions.groupBy("identifier").agg(F.max("valid_from").alias("newest_from")))
+    # Most sightings are later than the whole history, and need not be joined at all.
+    early = sightings.where(F.col("valid_from") <= newest.agg(F.max("newest_from")).scalar())
+    late = lookup(early, newest, ["identifier"], "inner").where("valid_from <= newest_from")
+    late = stage(late.selectExpr(*columns, "precedence", "'late' as origin"))
+    stored = lookup(versions, late.select("identifier").distinct(), ["identifier"], "left_semi")
+    stored = stage(stored.selectExpr(*columns, "'stored' as origin"))
+
+    rows = stored.unionByName(late, allowMissingColumns=True)
+    rows = rows.withColumn("precedence", F.expr("struct(origin = 'stored', precedence)"))
+    spliced = build_versions(rows, history.tracked)
+    gone = stored.join(spliced, list(VERSION_KEY), "left_anti")
+    history.versions.amend(spliced.withColumn("modified_at", query_time()), gone)
     return spliced

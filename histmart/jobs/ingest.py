@@ -11,7 +11,6 @@ from histmart.model import INT, LONG, TEXT, TIME, record
 from histmart.operators.skew import latest_by, lookup
 from histmart.plans import listing
 from histmart.runtime import cached
-from histmart.sources.documents import with_document, with_fields
 from histmart.sources.landing import Landing
 from histmart.sources.scratch import scratch_scope, stage
 from histmart.sources.service import Service
@@ -66,11 +65,10 @@ class Ingest:
             pages = listing.number_pages(pending, self._service.listing_pages(pending))
             stamps = pending.select("crawl_id", time_text("run_at").alias("stamp"))
             requests = lookup(listing.listed_urls(pages), stamps, ["crawl_id"], "inner")
-            documents = with_fields(with_document(self._service.answer(requests)), "id")
             batch = Batch.once()
-            with cached(documents.withColumn("reason", listing.failure_reason()).drop("document")) as answers:
-                self._landing.prepare(self._to_land(answers.where("reason is null")), batch.origin)
-                failures = answers.where("reason is not null")
+            with cached(listing.with_outcome(self._service.answer(requests))) as answers:
+                self._landing.prepare(self._to_land(answers.where("is_document")), batch.origin)
+                failures = answers.where("not is_document").withColumnRenamed("outcome", "reason").hint("rebalance")
                 commit_in_order({self.failures: failures, self.landed_crawls: pending}, batch)
 
     def release(self) -> Iterator[str]:
@@ -90,6 +88,7 @@ def check_fetches(crawls: DataFrame, service: Service, retry_list: str) -> DataF
     """Fetch each listed url once and return its outcome. Those not 'ok' go to ``retry_list``."""
     pages = listing.number_pages(crawls, service.listing_pages(crawls))
     urls = listing.listed_urls(pages).select("crawl_id", "url").distinct()
-    outcomes = stage(listing.fetch_outcomes(service.answer(urls)))
+    answers = listing.with_outcome(service.answer(urls))
+    outcomes = stage(answers.select("crawl_id", "url", "attempts", "status", "outcome", "id"))
     outcomes.where("outcome != 'ok'").drop("id").write.parquet(retry_list)
     return outcomes

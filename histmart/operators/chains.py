@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from histmart.operators.skew import lookup, split_hot
+from histmart.operators.skew import HotKeys, lookup
 from histmart.sources.scratch import stage
 
 
@@ -17,9 +17,9 @@ def walk_chains(links: DataFrame, chain: Sequence[str]) -> DataFrame:
     is missing or was visited already.
     """
     links = links.select(*chain, "node", "successor", "is_first")
-    short, long, long_size = split_hot(links, chain)
-    walked = _walk_within_tasks(short, chain)
-    return walked.unionByName(_walk_by_doubling(long, chain)) if long_size else walked
+    long_chains = HotKeys.find(links, chain)
+    walked = _walk_within_tasks(long_chains.without(links), chain)
+    return walked.unionByName(_walk_by_doubling(long_chains.only(links), chain)) if long_chains else walked
 
 
 def _visit(first: object, nodes: Sequence, successors: Sequence) -> list:

@@ -11,12 +11,15 @@ nothing. Points are unique in (key, ``at``) and spans in (key, ``start``), all n
 sides share no column but the key.
 """
 
+from functools import partial
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from histmart.functions.times import epoch_micros
 from histmart.operators.skew import latest_by, lookup
-from histmart.operators.timeline import Timeline, along_timelines, first_after, last_before, max_before
+from histmart.operators.timeline import Timeline, first_after, last_before, max_before
+from histmart.runtime import concurrently
 from histmart.sources.scratch import stage
 
 # Block ``number`` of ``level`` is the microseconds from number << level up to (number + 1) << level.
@@ -35,9 +38,7 @@ _BLOCKS_OF_RANGE = f"""
 """
 
 
-def latest_covering(
-    points: DataFrame, spans: DataFrame, key: str, at: str, start: str, end: str
-) -> DataFrame:
+def latest_covering(points: DataFrame, spans: DataFrame, key: str, at: str, start: str, end: str) -> DataFrame:
     """Each point with the covering span that starts last, or with nulls if none covers it."""
     matched, overhangs = _sweep(points, spans, key, at, start, end)
     is_open = F.expr("span is null and is_overhung")
@@ -49,9 +50,7 @@ def latest_covering(
     return matched.select(key, "point.*", "span.*")
 
 
-def covering_pairs(
-    points: DataFrame, spans: DataFrame, key: str, at: str, start: str, end: str
-) -> DataFrame:
+def covering_pairs(points: DataFrame, spans: DataFrame, key: str, at: str, start: str, end: str) -> DataFrame:
     """Every pair of a point and a span that covers it."""
     matched, overhangs = _sweep(points, spans, key, at, start, end)
     nearest = matched.where("span is not null").drop("is_overhung")
@@ -70,14 +69,15 @@ def overlapping_pairs(
     (left_start, left_end), (right_start, right_end) = left_bounds, right_bounds
     left = left.where(f"{left_start} < {left_end}")
     right = right.where(f"{right_start} < {right_end}")
-    left_inside = covering_pairs(left, right, key, left_start, *right_bounds)
-    right_inside = covering_pairs(right, left, key, right_start, *left_bounds)
+    left_inside, right_inside = concurrently(
+        left.sparkSession,
+        partial(covering_pairs, left, right, key, left_start, *right_bounds),
+        partial(covering_pairs, right, left, key, right_start, *left_bounds),
+    )
     return left_inside.unionByName(right_inside.where(f"{left_start} < {right_start}"))
 
 
-def _sweep(
-    points: DataFrame, spans: DataFrame, key: str, at: str, start: str, end: str
-) -> tuple[DataFrame, DataFrame]:
+def _sweep(points: DataFrame, spans: DataFrame, key: str, at: str, start: str, end: str) -> tuple[DataFrame, DataFrame]:
     """The points with their nearest span if it covers them, and the blocks of all overhangs."""
 
     def events(rows: DataFrame, instant: str, kind: str) -> DataFrame:
@@ -88,16 +88,15 @@ def _sweep(
             F.struct(*rows.drop(key).columns).alias(kind),
         )
 
-    def look_around(rows: DataFrame, timeline: Timeline) -> DataFrame:
-        rows = timeline.scan(
-            rows,
-            earlier_end=max_before(F.col(f"span.{end}")),
-            next_start=first_after(F.col(f"span.{start}")),
-        )
-        rows = timeline.scan(
-            rows, nearest=last_before(F.expr("if(is_point, null, struct(span, earlier_end))"))
-        )
-        return rows.where(f"is_point or span.{end} > next_start").selectExpr(
+    real_spans = events(spans.where(f"{start} < {end}"), start, "span")
+    rows = stage(events(points, at, "point").unionByName(real_spans, allowMissingColumns=True))
+    timeline = Timeline(rows, [key], ["instant", "is_point"])
+    rows = timeline.scan(
+        rows, earlier_end=max_before(F.col(f"span.{end}")), next_start=first_after(F.col(f"span.{start}"))
+    )
+    rows = timeline.scan(rows, nearest=last_before(F.expr("if(is_point, null, struct(span, earlier_end))")))
+    swept = stage(
+        rows.where(f"is_point or span.{end} > next_start").selectExpr(
             key,
             "is_point",
             "point",
@@ -105,11 +104,7 @@ def _sweep(
             "(nearest.earlier_end > instant) is true as is_overhung",
             "if(is_point, null, next_start) as next_start",
         )
-
-    both = events(points, at, "point").unionByName(
-        events(spans.where(f"{start} < {end}"), start, "span"), allowMissingColumns=True
     )
-    swept = stage(along_timelines(stage(both), [key], ["instant", "is_point"], look_around))
     ticks = {"first_tick": epoch_micros("next_start"), "end_tick": epoch_micros(f"span.{end}")}
     overhangs = swept.where("not is_point").withColumns(ticks)
     return (

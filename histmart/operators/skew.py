@@ -1,11 +1,13 @@
 """Grouping and joining that hold up when one key owns a large share of the rows."""
 
 from collections.abc import Sequence
+from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import IntegerType, StructField, StructType
 
-from histmart.runtime import rows_per_task
+from histmart.runtime import local_rows, rows_per_task
 
 # The most keys, or slices of keys, that get tasks of their own. It bounds what is broadcast. A key
 # outside the heaviest MAX_SPLITS holds at most that fraction of the rows, a fair share for a task.
@@ -46,20 +48,34 @@ def with_group_totals(rows: DataFrame, keys: Sequence[str], **totals: Column) ->
     return lookup(rows, grouped, keys)
 
 
-def split_hot(rows: DataFrame, keys: Sequence[str], census: DataFrame | None = None) -> tuple[DataFrame, DataFrame, int]:
-    """Split ``rows`` into those of ordinary keys and those of keys too big for one task.
+@dataclass(frozen=True)
+class HotKeys:
+    """The keys that hold too many rows for one task, with their sizes. False if there are none."""
 
-    The third value is the number of rows in the second part. This runs one counting job over the
-    key columns of ``rows``, or of a ``census`` that has about as many rows per key and is cheaper.
-    """
-    spark = rows.sparkSession
-    sizes = (rows if census is None else census).groupBy(*keys).count().where(f"count > {rows_per_task(spark)}")
-    heaviest = sizes.orderBy(F.desc("count")).limit(MAX_SPLITS).collect()
-    if not heaviest:
-        return rows, rows.limit(0), 0
-    hot_keys = F.broadcast(spark.createDataFrame(heaviest, sizes.schema))
-    return (
-        lookup(rows, hot_keys, keys, "left_anti"),
-        lookup(rows, hot_keys, keys, "left_semi"),
-        sum(key["count"] for key in heaviest),
-    )
+    spark: SparkSession
+    schema: StructType
+    values: Sequence[tuple]
+    sizes: Sequence[int]
+
+    @classmethod
+    def find(cls, rows: DataFrame, keys: Sequence[str]) -> "HotKeys":
+        """Count the rows of each key, in one job that reads only the key columns."""
+        spark = rows.sparkSession
+        sizes = rows.groupBy(*keys).count().where(f"count > {rows_per_task(spark)}")
+        heaviest = sizes.orderBy(F.desc("count")).limit(MAX_SPLITS).collect()
+        return cls(spark, sizes.schema[:-1], [row[:-1] for row in heaviest], [row[-1] for row in heaviest])
+
+    def __bool__(self) -> bool:
+        return bool(self.values)
+
+    def only(self, rows: DataFrame) -> DataFrame:
+        return self.join(rows, "left_semi")
+
+    def without(self, rows: DataFrame) -> DataFrame:
+        return self.join(rows, "left_anti") if self else rows
+
+    def join(self, rows: DataFrame, how: str, **numbers: Sequence[int]) -> DataFrame:
+        """Join ``rows`` to the hot keys, without a shuffle. Each of ``numbers`` has one value per key."""
+        schema = StructType([*self.schema, *(StructField(name, IntegerType()) for name in numbers)])
+        described = [(*key, *own) for key, *own in zip(self.values, *numbers.values())]
+        return lookup(rows, F.broadcast(local_rows(self.spark, described, schema)), self.schema.names, how)

@@ -1,27 +1,18 @@
 """Ordered work per key, such as previous value, next value and running total, for keys of any size.
 
-A window over a key puts all of its rows into one task. :func:`along_timelines` does just that for
-ordinary keys, in a single shuffle. The rows of a hot key are cut into consecutive slices instead.
-Each slice is a window of its own and is told what the other slices add up to, so both kinds of key
-get the same answer.
+An ordinary key is one window. Each slice of a hot key is a window of its own and is told what the
+other slices add up to, so both kinds of key get the same answer from a single shuffle.
 """
 
-import math
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from histmart.functions.times import epoch_micros
-from histmart.model import TIME
-from histmart.operators.skew import MAX_SPLITS, latest_by, lookup, split_hot
-from histmart.runtime import rows_per_task
+from histmart.operators.slices import SLICE, Slicing
 from histmart.sources.scratch import stage
 
-_SLICE = "_slice"
-_SAMPLES_PER_SLICE = 20
-
 
 @dataclass(frozen=True)
 class Scan:
@@ -76,7 +67,7 @@ def sum_before(value: Column) -> Scan:
         value,
         lambda name, window: F.zeroifnull(F.sum(name).over(_earlier(window))),
         lambda column, order: F.sum(column),
-        lambda within, carried: within + carried,
+        lambda within, carried: within + F.zeroifnull(carried),
     )
 
 
@@ -85,128 +76,50 @@ def count_before() -> Scan:
     return sum_before(F.lit(1))
 
 
-@dataclass(frozen=True)
 class Timeline:
-    """The rows of each key in ``order``, for keys that fit into one task."""
+    """The rows of each key in ``order``, for scans that build on each other and share one shuffle.
 
-    keys: Sequence[str]
-    order: Sequence[str]
-
-    def scan(self, rows: DataFrame, **scans: Scan) -> DataFrame:
-        """Add a column for each scan. The rows that give a value must not tie in ``order``."""
-        window = Window.partitionBy(*self._group).orderBy(*self.order)
-        valued = self._arranged(rows).withColumns({n: scan.value for n, scan in scans.items()})
-        return valued.withColumns({name: scan.over(name, window) for name, scan in scans.items()})
-
-    def settle_ties(self, rows: DataFrame, precedence: str, state: Column) -> DataFrame:
-        """Among rows that tie in ``order``, let the one with the greatest ``precedence`` win.
-
-        Losers with the winner's ``state`` are dropped. The others stay, marked ``is_conflict``;
-        they have no place in the order, so later scans must take no value from them.
-        """
-        tied = Window.partitionBy(*self._group, *self.order).orderBy(F.desc(precedence))
-        marks = {
-            "_place": F.row_number().over(tied),
-            "is_conflict": state != F.first(state).over(tied.rowsBetween(Window.unboundedPreceding, 0)),
-        }
-        marked = self._arranged(rows).withColumns(marks)
-        return marked.where("_place = 1 or is_conflict").drop("_place", precedence)
-
-    @property
-    def _group(self) -> list[str]:
-        return list(self.keys)
-
-    def _arranged(self, rows: DataFrame) -> DataFrame:
-        """Shuffle once, before the first window widens the rows. Later windows reuse the layout."""
-        return rows if _SLICE in rows.columns else rows.repartition(*self.keys).withColumn(_SLICE, F.lit(0))
-
-
-@dataclass(frozen=True)
-class SlicedTimeline(Timeline):
-    """The same for hot keys, whose rows are cut wherever ``position`` passes one of ``cuts``."""
+    Keys and order must be unique together and not null. The first ``order`` column must be a time
+    or an integer.
+    """
 
-    position: Column
-    cuts: Sequence[int]
+    def __init__(self, rows: DataFrame, keys: Sequence[str], order: Sequence[str]):
+        self._keys = keys
+        self._order = order
+        self._slicing = Slicing(rows, keys, order[0])
 
     def scan(self, rows: DataFrame, **scans: Scan) -> DataFrame:
-        # The rows are read twice, so the result of an earlier scan is written, not computed again.
-        rows = stage(rows) if _SLICE in rows.columns else self._with_slice(rows)
-        order = F.struct(*self.order)
-        summaries = rows.groupBy(*self._group).agg(
-            *(scan.summary(scan.value, order).alias(name) for name, scan in scans.items())
-        )
-        # A key has at most MAX_SPLITS summaries.
-        across = Window.partitionBy(*self.keys).orderBy(_SLICE)
-        from_other_slices = F.struct(*(scan.over(name, across).alias(name) for name, scan in scans.items()))
-        carried = summaries.select(*self._group, from_other_slices.alias("_carried"))
+        """Add a column for each scan, and :data:`SLICE`, which a further scan reuses."""
+        group = [*self._keys, SLICE]
+        if SLICE not in rows.columns:
+            # Shuffling now keeps the scanned values, which repeat other columns, out of the shuffle.
+            rows = self._slicing.assign(rows).repartition(*group)
+        window = Window.partitionBy(*group).orderBy(*self._order)
+        valued = rows.withColumns({name: scan.value for name, scan in scans.items()})
+        scanned = valued.withColumns({name: scan.over(name, window) for name, scan in scans.items()})
+        if not self._slicing.hot:
+            return scanned
         merged = {name: scan.merge(F.col(name), F.col("_carried")[name]) for name, scan in scans.items()}
-        return super().scan(rows, **scans).join(carried, self._group, "left").withColumns(merged).drop("_carried")
-
-    def settle_ties(self, rows: DataFrame, precedence: str, state: Column) -> DataFrame:
-        # Ties would share a slice, so they are reduced before any window sees them.
-        tie = [*self.keys, *self.order]
-        winners = stage(latest_by(rows, tie, precedence).drop(precedence))
-        compared = lookup(rows.drop(precedence), winners.select(*tie, state.alias("_winner")), tie)
-        conflicts = stage(compared.where(state != F.col("_winner")).drop("_winner"))
-        return winners.withColumn("is_conflict", F.lit(False)).union(conflicts.withColumn("is_conflict", F.lit(True)))
-
-    @property
-    def _group(self) -> list[str]:
-        return [*self.keys, _SLICE]
-
-    def _arranged(self, rows: DataFrame) -> DataFrame:
-        return rows.repartition(*self._group)
-
-    def _with_slice(self, rows: DataFrame) -> DataFrame:
-        number = self._cuts_passed()
-        if "is_conflict" in rows.columns:
-            any_slice = F.pmod(F.hash(*rows.columns), F.lit(len(self.cuts) + 1))
-            number = F.when(F.col("is_conflict"), any_slice).otherwise(number)
-        return rows.withColumn(_SLICE, number)
-
-    def _cuts_passed(self) -> Column:
-        """The number of cuts up to the row's position, by binary search."""
-        cuts = F.from_json(F.lit(str(list(self.cuts))), "array<bigint>")
-        strides = [1 << power for power in range(len(self.cuts).bit_length(), -1, -1)]
-
-        def advance(passed: Column, stride: Column) -> Column:
-            return F.when(F.get(cuts, passed + stride - 1) <= self.position, passed + stride).otherwise(passed)
-
-        return F.aggregate(F.lit(strides), F.lit(0), advance)
-
-
-def _sliced(hot: DataFrame, size: int, keys: Sequence[str], order: Sequence[str]) -> SlicedTimeline:
-    """Choose cuts of even weight from a sample. They affect the balance of work, never a result."""
-    leading = F.col(order[0])
-    position = epoch_micros(order[0]) if hot.schema[order[0]].dataType == TIME else leading
-    slices = min(math.ceil(size / rows_per_task(hot.sparkSession)), MAX_SPLITS)
-    sample = hot.select(position).sample(min(1.0, slices * _SAMPLES_PER_SLICE / size), seed=0)
-    positions = sorted(row[0] for row in sample.collect())
-    step = max(1, math.ceil(len(positions) / slices))
-    return SlicedTimeline(keys, order, position, positions[step::step])
-
-
-def along_timelines(
-    rows: DataFrame,
-    keys: Sequence[str],
-    order: Sequence[str],
-    work: Callable[[DataFrame, Timeline], DataFrame],
-    census: DataFrame | None = None,
-) -> DataFrame:
-    """Run ``work(rows, timeline)`` over all keys, with the kind of timeline that each key needs.
-
-    Keys and order must not be null, and the first ``order`` column must be a time or an integer.
-    ``census`` is as for :func:`split_hot`.
-    """
-    ordinary, hot, hot_size = split_hot(rows, keys, census)
-    result = work(ordinary, Timeline(keys, order)).drop(_SLICE)
-    if hot_size:
-        result = result.unionByName(work(hot, _sliced(hot, hot_size, keys, order)).drop(_SLICE))
-    return result
+        return scanned.join(self._carried(valued, scans), group, "left").withColumns(merged).drop("_carried")
+
+    def _carried(self, valued: DataFrame, scans: dict[str, Scan]) -> DataFrame:
+        """What each slice of a hot key learns from the others. This window has one row per slice."""
+        order = F.struct(*self._order)
+        summaries = (
+            valued.where(f"{SLICE} is not null")
+            .groupBy(*self._keys, SLICE)
+            .agg(*(scan.summary(F.col(name), order).alias(name) for name, scan in scans.items()))
+        )
+        across = Window.partitionBy(*self._keys).orderBy(SLICE)
+        carried = F.struct(*(scan.over(name, across).alias(name) for name, scan in scans.items()))
+        return stage(summaries.select(*self._keys, SLICE, carried.alias("_carried")))
 
 
-def scan_timelines(
-    rows: DataFrame, keys: Sequence[str], order: Sequence[str], **scans: Scan
-) -> DataFrame:
+def scan_timelines(rows: DataFrame, keys: Sequence[str], order: Sequence[str], **scans: Scan) -> DataFrame:
     """Add a column for each scan over the rows of each key."""
-    return along_timelines(rows, keys, order, lambda part, timeline: timeline.scan(part, **scans))
+    return Timeline(rows, keys, order).scan(rows, **scans).drop(SLICE)
+
+
+def scan_versions(versions: DataFrame, **scans: Scan) -> DataFrame:
+    """Add a column for each scan over an identifier's versions in order of time."""
+    return scan_timelines(versions, ["identifier"], ["valid_from"], **scans)

@@ -1,56 +1,24 @@
 """Slowly changing dimensions: turn sightings of an entity into versions with a validity.
 
-A *sighting* has ``identifier``, ``valid_from`` (when it was seen), ``precedence`` (the greatest
-wins among sightings of one identifier and time) and any value columns. A *version* has
-``identifier``, ``valid_from``, ``valid_to``, ``is_current`` and the values. Values compare exactly,
-and null equals only null.
+Sightings are as :mod:`histmart.operators.runs` describes them. A *version* has ``identifier``,
+``valid_from``, ``valid_to``, ``is_current`` and the values.
 """
 
 from collections.abc import Collection
-from functools import reduce
-from operator import or_
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from histmart.functions.states import fingerprint_of, state_of
 from histmart.functions.times import OPEN_END
+from histmart.model import FLAG, LONG, VERSION_KEY
 from histmart.operators.chains import walk_chains
+from histmart.operators.runs import fold_runs
 from histmart.operators.skew import lookup
-from histmart.operators.timeline import (
-    Scan,
-    Timeline,
-    along_timelines,
-    count_before,
-    first_after,
-    last_before,
-    max_before,
-    scan_timelines,
-)
+from histmart.operators.timeline import Timeline, first_after, last_before, max_before
 from histmart.sources.scratch import stage
 
-
-def state_of(columns: Collection[str]) -> Column:
-    """The ``columns`` as one value that is never null, and within which null equals null."""
-    return F.expr(f"struct({', '.join(columns)})")
-
-
-def fingerprint_of(columns: Collection[str]) -> Column:
-    """A SHA-256 of :func:`state_of`, for when only equality matters and the values need not move."""
-    return F.unhex(F.sha2(F.to_json(state_of(columns)), 256))
-
-
-def scan_versions(versions: DataFrame, **scans: Scan) -> DataFrame:
-    """Add a column for each scan over an identifier's versions in order of time."""
-    return scan_timelines(versions, ["identifier"], ["valid_from"], **scans)
-
-
-def _with_validity(rows: DataFrame, next_from: str) -> DataFrame:
-    return rows.withColumns(
-        {
-            "valid_to": F.expr(f"coalesce({next_from}, {OPEN_END})"),
-            "is_current": F.expr(f"{next_from} is null"),
-        }
-    )
+_VALIDITY = (f"coalesce(next_from, {OPEN_END}) as valid_to", "next_from is null as is_current")
 
 
 def merge_sightings(
@@ -69,90 +37,20 @@ def merge_sightings(
 
     With ``null_blind``, a column differs only if it is non-null in both rows, as under SQL's ``<>``.
     """
-    offered = sightings.withColumns({"is_stored": F.lit(False), "is_current": F.lit(True)})
-    rows = offered.unionByName(newest.withColumn("is_stored", F.lit(True)), allowMissingColumns=True)
-    link = _link_null_blind if null_blind else _link_changes
-
-    def judge(part: DataFrame, timeline: Timeline) -> DataFrame:
-        return link(timeline.settle_ties(part, "precedence", state_of(tracked)), timeline, tracked)
-
-    # The stored version sorts after the sightings of its own time, so all late rows precede it.
-    linked = along_timelines(rows, ["identifier"], ["valid_from", "is_stored"], judge, census=sightings)
+    runs = fold_runs(sightings, tracked, newest)
     if null_blind:
-        linked = _keep_reached(linked)
-    outcome = """case when is_conflict then 'conflict' when is_late then 'late'
-                      when is_stored then 'closed' else 'opened' end"""
-    affected = linked.where("not is_stored or next_from is not null")
-    return _with_validity(affected, "next_from").selectExpr(
-        f"{outcome} as outcome", "valid_to", "is_current", *sightings.drop("precedence").columns
-    )
-
-
-_IS_REJECTED = "(is_conflict or is_late is true)"
-
-
-def _lateness() -> Scan:
-    return first_after(F.expr("if(is_stored, true, null)"))
-
-
-def _link_changes(rows: DataFrame, timeline: Timeline, tracked: Collection[str]) -> DataFrame:
-    """Keep rejected rows and versions, and tell each version where the next one starts."""
-    # A stored version that is closed equals no sighting.
-    state = state_of([*tracked, "is_current"])
-    rows = timeline.scan(
-        rows, is_late=_lateness(), state_before=last_before(F.when(~F.col("is_conflict"), state))
-    )
-    is_new_state = ~state.eqNullSafe(F.col("state_before"))
-    is_version = F.when(F.col("is_stored"), F.col("is_current")).otherwise(is_new_state)
-    rows = rows.where(F.expr(_IS_REJECTED) | is_version).drop("state_before")
-    return timeline.scan(rows, next_from=first_after(F.expr(f"if({_IS_REJECTED}, null, valid_from)")))
-
+        runs = _without_null_changes(runs, tracked)
+    outcome = "coalesce(rejection, if(is_stored, 'closed', 'opened')) as outcome"
+    return runs.selectExpr(outcome, *_VALIDITY, *sightings.drop("precedence").columns)
 
-def _link_null_blind(rows: DataFrame, timeline: Timeline, tracked: Collection[str]) -> DataFrame:
-    """Keep rejected rows and possible versions, each with the row that would end it.
 
-    Ignoring nulls is not transitive, so neighbours do not tell where a version starts. But a
-    version ends at the first later change, nulls skipped, of a column that it has a value in.
-    """
-    rows = timeline.scan(rows, is_late=_lateness()).where("is_current")
-    counts = ~F.expr(_IS_REJECTED)
-    rows = timeline.scan(
-        rows,
-        has_earlier=last_before(F.when(counts, True)),
-        **{f"{name}_before": last_before(F.when(counts, F.col(name))) for name in tracked},
-    )
-    changes = {name: counts & F.expr(f"{name} != {name}_before") for name in tracked}
-    rows = rows.where(reduce(or_, changes.values(), ~counts | F.col("has_earlier").isNull()))
-    rows = timeline.scan(
-        rows,
-        **{f"{name}_ends": first_after(F.when(changes[name], F.col("valid_from"))) for name in tracked},
-    )
-    ends = ", ".join(f"if({name} is null, null, {name}_ends)" for name in tracked)
-    rows = rows.withColumn("next_from", F.expr(f"array_min(array({ends}))"))
+def build_versions(sightings: DataFrame, tracked: Collection[str]) -> DataFrame:
+    """The whole history that ``sightings`` tell, with each version's ``last_seen`` and ``run_length``."""
+    runs = fold_runs(sightings, tracked).where("rejection is null")
+    return runs.selectExpr(*sightings.drop("precedence").columns, *_VALIDITY, "last_seen", "run_length")
 
-    # A row that no earlier one leads past is certainly a version. It starts a stretch that can be
-    # followed on its own, which keeps the walks short even for a long history.
-    reach = F.when(counts, F.expr(f"coalesce(next_from, {OPEN_END} + interval 1 day)"))
-    rows = timeline.scan(rows, reach=max_before(reach))
-    certain_from = F.when(counts & F.expr("(reach > valid_from) is not true"), F.col("valid_from"))
-    rows = timeline.scan(rows, stretch=last_before(certain_from))
-    helpers = [f"{name}_{suffix}" for name in tracked for suffix in ("before", "ends")]
-    return rows.withColumn("stretch", F.coalesce(certain_from, "stretch")).drop("reach", *helpers)
-
-
-def _keep_reached(linked: DataFrame) -> DataFrame:
-    """Of the possible versions, keep those that follow on from a certain one."""
-    linked = stage(linked).withColumn("node", F.expr("string(valid_from)"))
-    links = linked.where(f"not {_IS_REJECTED}").withColumns(
-        {"successor": F.expr("string(next_from)"), "is_first": F.expr("valid_from = stretch")}
-    )
-    reached = walk_chains(links, ["identifier", "stretch"]).drop("stretch")
-    return lookup(linked, reached, ["identifier", "node"]).where(f"{_IS_REJECTED} or step is not null")
 
-
-def overwrite_versions(
-    versions: DataFrame, sightings: DataFrame, tracked: Collection[str]
-) -> DataFrame:
+def overwrite_versions(versions: DataFrame, sightings: DataFrame, tracked: Collection[str]) -> DataFrame:
     """Type 1 merge: give all ``versions`` of a sighted identifier its latest ``tracked`` values.
 
     The result has the versions that change, with their validity kept (``outcome`` 'overwritten'),
@@ -179,34 +77,47 @@ def overwrite_versions(
     return overwritten.unionByName(opened)
 
 
-def fold_runs(rows: DataFrame, tracked: Collection[str]) -> DataFrame:
-    """Make a version of each run of consecutive rows that are equal in the ``tracked`` columns.
+def _without_null_changes(runs: DataFrame, tracked: Collection[str]) -> DataFrame:
+    """Keep the rejected rows, and the runs that open a version if changes from or to null are ignored.
 
-    ``rows`` are unique in (identifier, valid_from). A version is the first row of its run, with a
-    new validity, ``last_seen`` (the time of its last row) and ``run_length``.
+    Ignoring nulls is not transitive, so neighbours do not tell where a version starts. Instead each
+    run is told where it would end as a version, and these links are followed from the first run.
     """
-    state = state_of(tracked)
+    links = _possible_versions(runs.where("rejection is null"), tracked)
+    chained = links.selectExpr(
+        "identifier",
+        "stretch",
+        "string(valid_from) as node",
+        "string(next_from) as successor",
+        "valid_from = stretch as is_first",
+    )
+    reached = walk_chains(chained, ["identifier", "stretch"])
+    reached = reached.selectExpr("identifier", "cast(node as timestamp_ntz) as valid_from")
+    versions = links.join(reached, list(VERSION_KEY)).selectExpr(*VERSION_KEY, "next_from", "true as is_version")
+    relinked = lookup(runs.drop("next_from"), versions, VERSION_KEY)
+    return relinked.where("rejection is not null or is_version and (not is_stored or next_from is not null)")
+
+
+def _possible_versions(runs: DataFrame, tracked: Collection[str]) -> DataFrame:
+    """The keys of the runs, each with the ``next_from`` that would end it and with its ``stretch``."""
+    digests = {
+        name: F.when(F.col(name).isNotNull(), fingerprint_of([name]))
+        for name in tracked
+        if runs.schema[name].dataType not in (LONG, FLAG)
+    }
+    rows = stage(runs.select(*VERSION_KEY, *tracked).withColumns(digests))
+    timeline = Timeline(rows, ["identifier"], ["valid_from"])
+
+    # A version ends at the first later change, nulls skipped, of a column that it has a value in.
+    rows = timeline.scan(rows, **{f"{name}_before": last_before(F.col(name)) for name in tracked})
+    changed_at = {name: F.expr(f"if({name} != {name}_before, valid_from, null)") for name in tracked}
+    rows = timeline.scan(rows, **{f"{name}_ends": first_after(changed_at[name]) for name in tracked})
+    ends = ", ".join(f"if({name} is null, null, {name}_ends)" for name in tracked)
+    rows = rows.withColumn("next_from", F.expr(f"array_min(array({ends}))"))
 
-    def fold(part: DataFrame, timeline: Timeline) -> DataFrame:
-        part = timeline.scan(
-            part,
-            state_before=last_before(state),
-            seen_before=last_before(F.col("valid_from")),
-            has_later=first_after(F.lit(True)),
-            place=count_before(),
-        )
-        part = part.withColumn("opens", ~state.eqNullSafe(F.col("state_before")))
-        part = timeline.scan(
-            part.where("opens or has_later is null"),
-            next_run=first_after(F.expr("if(opens, struct(valid_from, seen_before, place), null)")),
-            last_row=first_after(F.expr("if(has_later is null, struct(valid_from, place), null)")),
-        )
-        return _with_validity(part.where("opens"), "next_run.valid_from").selectExpr(
-            *rows.drop("valid_to", "is_current").columns,
-            "valid_to",
-            "is_current",
-            "coalesce(next_run.seen_before, last_row.valid_from, valid_from) as last_seen",
-            "coalesce(next_run.place, last_row.place + 1, place + 1) - place as run_length",
-        )
-
-    return along_timelines(rows, ["identifier"], ["valid_from"], fold)
+    # A run that no earlier one leads past is certainly a version. It starts a stretch that can be
+    # followed on its own, which keeps the walks short even for a long history.
+    rows = timeline.scan(rows, reach=max_before(F.expr(f"coalesce(next_from, {OPEN_END} + interval 1 day)")))
+    certain_from = F.expr("if(reach > valid_from, null, valid_from)")
+    rows = timeline.scan(rows, stretch=last_before(certain_from))
+    return stage(rows.select(*VERSION_KEY, "next_from", F.coalesce(certain_from, "stretch").alias("stretch")))

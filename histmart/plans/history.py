@@ -8,13 +8,13 @@ from pyspark.sql import functions as F
 
 from histmart.functions import creatures
 from histmart.functions.privacy import MASKED_NAME
+from histmart.functions.states import fingerprint_of, state_of
 from histmart.functions.times import time_literal
 from histmart.model import ATTRIBUTES, VERSION_KEY
 from histmart.operators.components import connected_components
 from histmart.operators.intervals import covering_pairs, overlapping_pairs
 from histmart.operators.skew import latest_by, with_group_totals
-from histmart.operators.timeline import count_before, first_after, last_before, scan_timelines
-from histmart.operators.versions import fingerprint_of, scan_versions, state_of
+from histmart.operators.timeline import count_before, first_after, last_before, scan_timelines, scan_versions
 from histmart.sources.scratch import stage
 
 

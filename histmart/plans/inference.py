@@ -1,16 +1,12 @@
-"""Infer schemas from all JSON values, not from a sample.
-
-Values of one shape tell the same about the schema. So the JVM first keeps one example of each
-shape, before any shuffle, and only the examples are taken apart in Python.
-"""
+"""Infer schemas from all JSON values, not from a sample."""
 
 import json
-from collections import defaultdict
+import re
 from collections.abc import Iterator
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, DataType
+from pyspark.sql.types import ArrayType, DataType, FractionalType, StructType
 
 from histmart.functions import json_values
 from histmart.model import DOUBLE, FLAG, LONG, TEXT, record
@@ -30,7 +26,6 @@ _TYPE_OF_KINDS = """
         else 'string'
     end
 """
-_LEAF_TYPES = {"bigint": LONG, "double": DOUBLE, "boolean": FLAG, "string": TEXT}
 _KINDS = {dict: "object", list: "array", str: "string", bool: "boolean", int: "integer", float: "number"}
 
 # A variant's schema merges the objects of a list whose keys differ only in case. So the shape of a
@@ -56,13 +51,17 @@ def _distinct_kinds(text: str) -> list[tuple[list, str | None]]:
     return [(list(steps), kind) for steps, kind in found]
 
 
-def _kinds_by_path(documents: DataFrame, *group: str) -> DataFrame:
-    """Rows (group, steps, kind) for rows with a ``body`` and its non-null ``document``."""
+def _kinds_by_path(documents: DataFrame, group: str) -> DataFrame:
+    """Rows (group, steps, kind) for rows with a ``body`` and its non-null ``document``.
+
+    Documents of one shape tell the same about the schema. So the JVM keeps one example of each
+    shape, before any shuffle, and only the examples are taken apart in Python.
+    """
     body = F.col("body")
     spelling = F.when(body.rlike(_KEY_WITH_CAPITALS), F.regexp_extract_all(body, F.lit(_ANY_KEY), 0))
-    shapes = documents.groupBy(*group, F.schema_of_variant("document"), spelling)
+    shapes = documents.groupBy(group, F.schema_of_variant("document"), spelling)
     kinds = F.udf(_distinct_kinds, "array<struct<steps:array<string>,kind:string>>", useArrow=True)
-    return shapes.agg(F.any_value("body").alias("example")).select(*group, F.inline(kinds("example")))
+    return shapes.agg(F.any_value("body").alias("example")).select(group, F.inline(kinds("example")))
 
 
 def infer_leaf_types(bodies: DataFrame, group: str) -> DataFrame:
@@ -85,25 +84,31 @@ def infer_leaf_types(bodies: DataFrame, group: str) -> DataFrame:
     return leaves.join(hidden, [group, "field_path"], "left_anti").drop("lineage")
 
 
-def infer_new_fields(documents: DataFrame, known: list[str]) -> dict[str, DataType]:
-    """The Spark type of each top-level key of the documents that is not ``known`` yet.
+def infer_new_fields(lines: DataFrame, known: list[str]) -> dict[str, DataType]:
+    """The column type for each top-level key of the documents among ``lines`` that is not ``known``.
 
-    What is collected is the schema itself: one row for each path.
+    What is collected is the schema itself: one row for each new key.
     """
-    keys = F.map_keys(json_values.members(F.col("document")))
-    news = documents.where(F.exists(keys, lambda key: ~key.isin(known)))
-    found = _kinds_by_path(news).where("size(steps) > 0").where(~F.get("steps", 0).isin(known))
-    children = defaultdict(dict)
-    for steps, type_name in found.groupBy("steps").agg(F.expr(_TYPE_OF_KINDS)).collect():
-        children[tuple(steps[:-1])][steps[-1]] = type_name
-
-    def type_at(path: tuple, type_name: str) -> DataType:
-        below = {step: type_at((*path, step), name) for step, name in children[path].items()}
-        if type_name == "array":
-            return ArrayType(below.get(None, TEXT))
-        # Parquet holds no struct without fields, or with fields that differ only in case.
-        if type_name == "struct" and 0 < len(below) == len({key.lower() for key in below}):
-            return record(**dict(sorted(below.items())))
-        return _LEAF_TYPES.get(type_name, TEXT)
-
-    return {key: type_at((key,), type_name) for key, type_name in children[()].items()}
+    known_keys = json_values.constant(known, "array<string>")
+    news = lines.where(F.size(F.array_except(F.json_object_keys("body"), known_keys)) > 0)
+    members = with_document(news).selectExpr("explode(try_cast(document as map<string, variant>))")
+    unseen = members.where(~F.array_contains(known_keys, F.col("key")))
+    shapes = unseen.groupBy("key").agg(F.schema_of_variant_agg("value"))
+    return {key: _column_type(_parse_shape(shape)) for key, shape in shapes.collect()}
+
+
+def _parse_shape(shape: str) -> DataType:
+    """A variant's schema is a SQL type, except that it says OBJECT for STRUCT."""
+    return DataType.fromDDL(re.sub(r"(`[^`]*`)|OBJECT<", lambda found: found[1] or "STRUCT<", shape))
+
+
+def _column_type(found: DataType) -> DataType:
+    """The type that stores values of a shape. Mixed kinds, and values that were always null, are text."""
+    if isinstance(found, ArrayType):
+        return ArrayType(_column_type(found.elementType))
+    # Parquet holds no struct without fields, or with fields that differ only in case.
+    if isinstance(found, StructType) and 0 < len(found) == len({name.lower() for name in found.names}):
+        return record(**{field.name: _column_type(field.dataType) for field in found})
+    if isinstance(found, FractionalType):
+        return DOUBLE
+    return found if found in (LONG, FLAG) else TEXT

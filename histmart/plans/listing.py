@@ -1,16 +1,18 @@
 """Walk paged listings and judge the answers to the urls that they name."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from histmart.functions.json_values import strict_cast
-from histmart.model import LONG
+from histmart.model import LONG, TEXT, records
 from histmart.operators.chains import walk_chains
 from histmart.operators.skew import lookup, with_group_totals
 from histmart.operators.timeline import scan_timelines, sum_before
-from histmart.sources.documents import with_document, with_fields
+from histmart.sources.documents import parse_creature_fields, parse_fields
 from histmart.sources.scratch import stage
 
+# The declared type of each JSON key of a listing page.
+_PAGE = {"count": LONG, "next": TEXT, "results": records(url=TEXT)}
+
 
 def number_pages(crawls: DataFrame, pages: DataFrame) -> DataFrame:
     """Parse each crawl's ``pages`` (crawl_id, uri, body) and number those on its chain.
@@ -18,13 +20,8 @@ def number_pages(crawls: DataFrame, pages: DataFrame) -> DataFrame:
     The chain follows ``next`` from the crawl's start_uri, and stops before a page that is missing,
     unreadable or visited already. ``page_no`` counts from 1 and is null off the chain.
     """
-    parsed = with_document(pages).select(
-        "crawl_id",
-        "uri",
-        F.col("document").isNotNull().alias("is_readable"),
-        F.try_variant_get("document", "$.next", "string").alias("next_uri"),
-        F.try_variant_get("document", "$.results", "array<struct<url:string>>")["url"].alias("urls"),
-        strict_cast("try_variant_get(document, '$.count')", LONG).alias("declared_count"),
+    parsed = parse_fields(pages, _PAGE, ["declared_count", "next_uri", "results"]).selectExpr(
+        "crawl_id", "uri", "is_document as is_readable", "next_uri", "results.url as urls", "declared_count"
     )
     parsed = stage(lookup(parsed, crawls.select("crawl_id", "start_uri"), ["crawl_id"], "inner"))
     links = parsed.where("is_readable").selectExpr(
@@ -81,16 +78,8 @@ def chain_audit(crawls: DataFrame, numbered: DataFrame) -> DataFrame:
     return ends.selectExpr("crawl_id", f"{end_reason} as end_reason", *counts, "declared_count")
 
 
-def failure_reason() -> Column:
-    """Why an answer holds no ``document``; null if it does."""
-    return F.expr(
-        """case when attempts = 0 then 'unanswered' when body is null then 'no_body'
-                when document is null then 'not_json' end"""
-    )
-
-
-def fetch_outcomes(answers: DataFrame) -> DataFrame:
-    """Give each answer an outcome: a :func:`failure_reason`, 'no_id' or 'ok'."""
-    outcome = F.coalesce(failure_reason(), F.expr("if(id is null, 'no_id', 'ok')"))
-    documents = with_fields(with_document(answers), "id")
-    return documents.select("crawl_id", "url", "attempts", "status", outcome.alias("outcome"), "id")
+def with_outcome(answers: DataFrame) -> DataFrame:
+    """Add the creature's ``id`` and an ``outcome``. Only 'ok' and 'no_id' answers hold a document."""
+    outcome = """case when attempts = 0 then 'unanswered' when body is null then 'no_body'
+                      when not is_document then 'not_json' when id is null then 'no_id' else 'ok' end"""
+    return parse_creature_fields(answers, "id").withColumn("outcome", F.expr(outcome))

@@ -5,11 +5,8 @@ from pyspark.sql import functions as F
 
 from histmart.functions.privacy import identifier_of
 from histmart.functions.times import stamp_time
-from histmart.model import VERSION_KEY
 from histmart.operators.skew import latest_by
-from histmart.sources.documents import parse_documents
-
-_IS_USABLE = "id is not null and valid_from is not null"
+from histmart.sources.documents import parse_creatures
 
 
 def _flaw() -> Column:
@@ -31,7 +28,7 @@ def from_snapshots(snapshots: DataFrame, salt: str = "") -> DataFrame:
 
 def from_lines(lines: DataFrame, salt: str = "") -> DataFrame:
     """The same for landed lines. They have no order, so the greatest text has precedence."""
-    keyed = parse_documents(lines).withColumns(
+    keyed = parse_creatures(lines).withColumns(
         {
             "identifier": identifier_of(F.col("id"), salt),
             "valid_from": F.col("stamp_time"),
@@ -44,12 +41,7 @@ def from_lines(lines: DataFrame, salt: str = "") -> DataFrame:
 
 def usable(snapshots: DataFrame) -> DataFrame:
     """The snapshot rows that have an id and a readable stamp, as sightings."""
-    return from_snapshots(snapshots).where(_IS_USABLE)
-
-
-def one_per_time(sightings: DataFrame) -> DataFrame:
-    """The usable sighting that counts for each creature and time."""
-    return latest_by(sightings.where(_IS_USABLE), VERSION_KEY, "precedence")
+    return from_snapshots(snapshots).where("id is not null and valid_from is not null")
 
 
 def latest_sightings(snapshots: DataFrame) -> DataFrame:

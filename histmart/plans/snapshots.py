@@ -3,42 +3,37 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from histmart.functions.states import fingerprint_of, state_of
 from histmart.model import ATTRIBUTES, DOCUMENT, IDENTITY
-from histmart.operators.skew import latest_by, lookup
-from histmart.operators.versions import fingerprint_of, state_of
+from histmart.operators.skew import latest_by, lookup, with_group_totals
 from histmart.plans import sightings
 from histmart.sources.scratch import stage
 
 
-def verdicts(snapshots: DataFrame) -> DataFrame:
-    """Each distinct row with its copies, stamp_time, winner_id and ``verdict``.
+def sort_out(snapshots: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The distinct rows that are 'ok' and the others, with copies, stamp_time, ``verdict`` and winner_id.
 
     Of the usable rows of one batch, creature and time, the last to arrive is 'ok', and the others
     are a 'repeat' of it or in 'conflict' with it. The rest have 'no_id' or a 'bad_stamp'.
     """
-    distinct = snapshots.groupBy(*snapshots.columns).agg(F.count("*").alias("copies"))
+    rows = sightings.from_snapshots(snapshots)
+    # Most rows are usable and have no copy or rival. The keys alone tell which ones need a closer look.
     group = ["batch_no", "id", "valid_from"]
-    # Most rows have no rival, so the join carries only the winners of contested groups.
-    contested = (
-        sightings.usable(snapshots)
-        .groupBy(*group)
-        .agg(
-            F.max("arrival_id").alias("winner_id"),
-            F.min("arrival_id").alias("first_id"),
-            F.max_by(state_of(DOCUMENT), "arrival_id").alias("winner"),
-        )
-        .where("first_id < winner_id")
-    )
-    rows = lookup(sightings.from_snapshots(distinct), contested, group)
-    rows = rows.withColumn("winner_id", F.expr("if(flaw is null, coalesce(winner_id, arrival_id), null)"))
-    verdict = (
-        F.when(F.expr("arrival_id = winner_id"), "ok")
-        .when(state_of(DOCUMENT) == F.col("winner"), "repeat")
-        .otherwise(F.expr("coalesce(flaw, 'conflict')"))
-    )
-    return rows.select(
-        *snapshots.columns, "copies", F.col("valid_from").alias("stamp_time"), verdict.alias("verdict"), "winner_id"
-    )
+    arrivals = rows.groupBy("arrival_id", *group, "flaw").agg(F.count("*").alias("copies"))
+    arrivals = with_group_totals(arrivals, group, last_id=F.max("arrival_id"), group_rows=F.sum("copies"))
+    notable = arrivals.where("group_rows > 1 or flaw is not null")
+    notable = stage(notable.selectExpr("arrival_id", "copies", "if(flaw is null, last_id, null) as winner_id"))
+
+    plain = lookup(rows, notable, ["arrival_id"], "left_anti")
+    plain = plain.selectExpr("*", "1L as copies", "arrival_id as winner_id", "'ok' as verdict")
+    examined = stage(latest_by(lookup(rows, notable, ["arrival_id"], "inner"), ["arrival_id"], "batch_no"))
+    winners = examined.where("arrival_id = winner_id").select("winner_id", state_of(DOCUMENT).alias("winner"))
+    verdict = F.when(state_of(DOCUMENT) == F.col("winner"), "repeat").otherwise(F.expr("coalesce(flaw, 'conflict')"))
+    rejected = lookup(examined.where("arrival_id is distinct from winner_id"), winners, ["winner_id"])
+    accepted = plain.unionByName(examined.where("arrival_id = winner_id").withColumn("verdict", F.lit("ok")))
+
+    columns = [*snapshots.columns, "copies", "valid_from as stamp_time", "verdict", "winner_id"]
+    return accepted.selectExpr(*columns), rejected.withColumn("verdict", verdict).selectExpr(*columns)
 
 
 def merge_preview(snapshots: DataFrame, newest: DataFrame) -> DataFrame:

@@ -19,11 +19,14 @@ def unseen_members(dimension: DataFrame, key: str, versions: DataFrame) -> DataF
     return fill_keys(unseen.withColumn(key, F.expr("bigint(null)")), key, natural_key, dimension)
 
 
-def identity_members(dimension: DataFrame, identities: DataFrame) -> DataFrame:
-    """Named identity versions as members to upsert. One that ``dimension`` knows keeps its key."""
+def identity_members(identities: DataFrame, known: DataFrame, used: DataFrame) -> DataFrame:
+    """Named identity versions as members to upsert.
+
+    A member among the ``known`` ones keeps its key; the others get one beyond all ``used`` keys.
+    """
     named = latest_by(identities.where("name is not null"), VERSION_KEY, "change_id")
-    keyed = named.join(dimension.select(*VERSION_KEY, "identity_id"), list(VERSION_KEY), "left")
-    return fill_keys(keyed, "identity_id", VERSION_KEY, dimension)
+    keys = known.groupBy(*VERSION_KEY).agg(F.max("identity_id").alias("identity_id"))
+    return fill_keys(named.join(keys, list(VERSION_KEY), "left"), "identity_id", VERSION_KEY, used)
 
 
 def smallest_keys(dimension: DataFrame, key: str) -> DataFrame:

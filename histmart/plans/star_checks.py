@@ -6,8 +6,7 @@ from pyspark.sql import functions as F
 from histmart.functions import creatures
 from histmart.model import VERSION, VERSION_KEY
 from histmart.operators.skew import lookup
-from histmart.operators.timeline import first_after
-from histmart.operators.versions import scan_versions
+from histmart.operators.timeline import first_after, scan_versions
 
 _FINDINGS = {
     "no_type": "has_type is null",

@@ -9,7 +9,7 @@ from histmart.plans import listing
 from histmart.plans.inference import infer_leaf_types
 from histmart.queries.common import recorded_service
 from histmart.sources.dataset import read_table
-from histmart.sources.documents import with_document, with_fields
+from histmart.sources.documents import parse_creature_fields
 from histmart.sources.landing import Landing
 from histmart.sources.scratch import new_folder
 
@@ -50,7 +50,7 @@ def ingest_snapshot_landing(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def landed_creatures(landing: Landing) -> DataFrame:
     """A short description of each document in a landing folder."""
-    documents = with_fields(with_document(landing.read()), "id", "name", "height", "weight", "moves")
+    documents = parse_creature_fields(landing.read(), "id", "name", "height", "weight", "moves")
     return documents.select("stamp_time", "id", "name", "height", "weight", move_count().alias("move_count"))
 
 

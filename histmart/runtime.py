@@ -1,25 +1,40 @@
 """Session settings and small helpers for running Spark actions."""
 
 import contextvars
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 
+import pyarrow as pa
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 ROWS_PER_TASK = "spark.histmart.rowsPerTask"
 SMALL_TABLE_BYTES = "spark.histmart.smallTableBytes"
+BROADCAST_KEYS = "spark.histmart.broadcastKeys"
 
 
 def rows_per_task(spark: SparkSession) -> int:
     """How many rows of one key a task may be given before the key is split over several tasks."""
-    return int(spark.conf.get(ROWS_PER_TASK, "100000"))
+    return int(spark.conf.get(ROWS_PER_TASK, "50000"))
 
 
 def small_table_bytes(spark: SparkSession) -> int:
     """Up to which size reading a whole table is cheaper than picking out a batch's keys."""
-    return int(spark.conf.get(SMALL_TABLE_BYTES, str(32 << 20)))
+    return int(spark.conf.get(SMALL_TABLE_BYTES, str(128 << 20)))
+
+
+def broadcast_keys(spark: SparkSession) -> int:
+    """How many keys of a batch may be broadcast in order to pick them out of a table."""
+    return int(spark.conf.get(BROADCAST_KEYS, "500000"))
+
+
+def local_rows(spark: SparkSession, rows: Iterable[Sequence], schema: StructType) -> DataFrame:
+    """A few rows as a DataFrame. Going through Arrow spares every job a set of Python workers."""
+    table = pa.Table.from_pylist([dict(zip(schema.names, row)) for row in rows], to_arrow_schema(schema))
+    return spark.createDataFrame(table, schema)
 
 
 @contextmanager
@@ -38,9 +53,10 @@ def concurrently(spark: SparkSession, *actions: Callable[[], object]) -> list:
     All actions have ended when this returns or raises. They inherit the caller's job group, so
     stopping a stream cancels them.
     """
-    with ThreadPoolExecutor(max_workers=max(len(actions), 1)) as pool:
+    if len(actions) <= 1:
+        return [action() for action in actions]
+    with ThreadPoolExecutor(max_workers=len(actions)) as pool:
         running = [
-            pool.submit(contextvars.copy_context().run, inheritable_thread_target(spark)(action))
-            for action in actions
+            pool.submit(contextvars.copy_context().run, inheritable_thread_target(spark)(action)) for action in actions
         ]
     return [action.result() for action in running]

@@ -1,6 +1,9 @@
-"""Read JSON texts as creature documents under the declared schema."""
+"""Read JSON texts as documents under a declared schema.
 
-from collections.abc import Mapping
+A *document* is a text that is one well-formed JSON object. Of a repeated key the last value counts.
+"""
+
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -9,45 +12,67 @@ from pyspark.sql.types import DataType
 from histmart.functions import json_values
 from histmart.model import DOCUMENT, JSON_KEYS, record
 
-# The declared type of each JSON key.
+# The declared type of each JSON key of a creature document.
 DECLARED = {JSON_KEYS[column]: data_type for column, data_type in DOCUMENT.items()}
 
 
-def with_document(rows: DataFrame) -> DataFrame:
-    """Add ``document``: ``body`` as a variant if it is one well-formed JSON object, else null.
-
-    Of a repeated key the last value counts. Spark has only a session setting for that, so this
-    turns it on.
-    """
+def _allow_repeated_keys(rows: DataFrame) -> None:
+    """Spark has only a session setting for this, and no option of the parser."""
     rows.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
-    # Filters do not move below a generator, so the text is parsed once however often it is used.
-    return rows.withColumn("document", F.explode(F.array(json_values.json_object("body"))))
-
 
-def with_fields(rows: DataFrame, *columns: str) -> DataFrame:
-    """Add the named declared columns of ``document``, or all. A value that does not fit is null."""
-    keys = {column: JSON_KEYS[column] for column in columns or DOCUMENT}
-    wanted = record(**{key: DECLARED[key] for key in keys.values()})
-    typed = rows.select("*", F.inline(F.array(json_values.strict_cast("document", wanted))))
-    return typed.withColumnsRenamed({key: column for column, key in keys.items()})
-
-
-def rescued_fields(declared: Mapping[str, DataType] = DECLARED) -> Column:
-    """The top-level values of ``document`` that ``declared`` has no place for, by key."""
-    return json_values.misfits(json_values.members(F.col("document")), declared)
 
+def with_document(rows: DataFrame) -> DataFrame:
+    """Add ``document``: ``body`` as a variant if it is a document, else null."""
+    _allow_repeated_keys(rows)
+    # Filters do not move below a generator, so the text is parsed once however often it is used.
+    return rows.withColumn("document", F.explode(F.array(json_values.json_object(F.col("body")))))
 
-def rescued_data(declared: Mapping[str, DataType] = DECLARED) -> Column:
-    """:func:`rescued_fields` as the text of a JSON object, null if there are none."""
-    rescued = rescued_fields(declared)
-    texts = json_values.member_texts(F.col("body"), rescued)
-    return F.when(F.size(rescued) > 0, json_values.object_text(texts))
 
+def parse_fields(rows: DataFrame, declared: Mapping[str, DataType], columns: Sequence[str] | None = None) -> DataFrame:
+    """Add ``is_document``, and the ``declared`` keys of ``body`` under their own names or as ``columns``.
 
-def parse_documents(rows: DataFrame) -> DataFrame:
+    A value of the wrong JSON kind, at any depth, is null and spoils no other. Nearly all texts have
+    none, and one typed pass reads them; those are marked ``all_fit``. Only the rest is checked
+    value by value.
+    """
+    _allow_repeated_keys(rows)
+    body, by_key = F.col("body"), record(**declared)
+    by_column = record(**dict(zip(columns or declared, declared.values())))
+    fitting = F.when(~json_values.may_hide_misfit(body, by_key), json_values.parse_whole(body, by_key))
+    doubtful = F.when(F.col("_fitting").isNull(), json_values.outline(json_values.json_object(body), by_key))
+    parsed = F.struct(
+        F.coalesce("_fitting", json_values.checked("_doubtful", by_column)).alias("_fields"),
+        F.col("_fitting").isNotNull().alias("all_fit"),
+    )
+    return (
+        rows.withColumn("_fitting", fitting.cast(by_column))
+        .withColumn("_doubtful", doubtful)
+        .select(*rows.columns, F.inline(F.array(parsed)))
+        .selectExpr(*rows.columns, "_fields.*", "_fields is not null as is_document", "all_fit")
+    )
+
+
+def with_rescued_data(parsed: DataFrame, declared: Mapping[str, DataType]) -> DataFrame:
+    """Add to :func:`parse_fields` the top-level values that had no place, as a JSON object or null."""
+    body, keys = F.col("body"), json_values.constant(list(declared), "array<string>")
+
+    def is_suspect(key: Column) -> Column:
+        return ~F.col("all_fit") | ~F.array_contains(keys, key)
+
+    rescued = json_values.object_text(json_values.misfits(json_values.members(body, is_suspect), declared))
+    has_suspects = F.col("is_document") & F.exists(F.json_object_keys(body), is_suspect)
+    return parsed.withColumn("rescued_data", F.when(has_suspects, rescued)).drop("all_fit")
+
+
+def parse_creature_fields(rows: DataFrame, *columns: str) -> DataFrame:
+    """Add ``is_document`` and just the named declared columns of a creature to rows with a ``body``."""
+    declared = {JSON_KEYS[column]: DOCUMENT[column] for column in columns}
+    return parse_fields(rows, declared, columns).drop("all_fit")
+
+
+def parse_creatures(rows: DataFrame) -> DataFrame:
     """Add ``is_document``, all declared columns and ``rescued_data`` to rows with a ``body``."""
-    notes = {"is_document": F.col("document").isNotNull(), "rescued_data": rescued_data()}
-    return with_fields(with_document(rows)).withColumns(notes).drop("document")
+    return with_rescued_data(parse_fields(rows, DECLARED, list(DOCUMENT)), DECLARED)
 
 
 def document_text() -> Column:

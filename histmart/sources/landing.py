@@ -57,7 +57,7 @@ class Landing:
     def prepare(self, documents: DataFrame, run: str) -> None:
         """Write ``documents`` (stamp, body) as they are, where no reader sees them yet."""
         # In well-formed JSON a line break can only be spacing.
-        line = F.translate("body", "\r\n", "  ")
+        line = F.expr(r"replace(replace(body, '\r', ' '), '\n', ' ')")
         lines = documents.select(line, F.col("stamp").alias(STAMP_COLUMN))
         lines.write.partitionBy(STAMP_COLUMN).text(f"{self._incoming}/{run}")
 

@@ -22,11 +22,16 @@ from pyspark.sql.types import StructType
 
 from histmart.model import TEXT, record
 from histmart.operators.skew import latest_by, lookup
-from histmart.runtime import concurrently, small_table_bytes
+from histmart.runtime import broadcast_keys, concurrently, local_rows, small_table_bytes
 from histmart.sources.files import FileSystem
 from histmart.sources.scratch import stage
 
+# A table is compacted once it has this many commits since its base, and they have grown to this
+# share of it. The second condition bounds how often a row is rewritten, however large the table.
 COMMITS_PER_COMPACTION = 32
+GROWTH_PER_COMPACTION = 0.25
+
+_AMENDMENT = "amendment-"
 
 
 class Batch(NamedTuple):
@@ -36,9 +41,9 @@ class Batch(NamedTuple):
     number: int
 
     @classmethod
-    def once(cls) -> "Batch":
-        """A batch for work that is not driven by a stream."""
-        return cls(uuid.uuid4().hex, 0)
+    def once(cls, label: str = "") -> "Batch":
+        """A batch for work that does not come from a stream."""
+        return cls(label + uuid.uuid4().hex, 0)
 
     def __str__(self) -> str:
         return f"{self.origin}.{self.number}"
@@ -49,9 +54,9 @@ class Table:
     """A table under ``path``.
 
     Without a ``key``, commits append. With one, a committed row replaces the stored row of that
-    key, or deletes it if its ``change_kind`` is 'delete'. If ``sequence`` names a column, its
-    greatest value wins whatever the order of the commits. Each value of ``partition_by`` gets a
-    folder of its own within a commit, and each value of ``cluster_by`` files of its own.
+    key, or deletes it if its ``change_kind`` is 'delete'. A commit holds one row per key, unless
+    ``sequence`` names a column: then its greatest value wins, within and across commits. Each value
+    of ``partition_by`` gets a folder of its own within a commit.
     """
 
     spark: SparkSession
@@ -60,19 +65,18 @@ class Table:
     key: Sequence[str] = ()
     sequence: Sequence[str] = ()
     partition_by: Sequence[str] = ()
-    cluster_by: Sequence[str] = ()
     _written: list[str] = field(default_factory=list, init=False, repr=False)
 
     def read(self, near: DataFrame | None = None) -> DataFrame:
         """The table's rows. Given ``near``, those that agree with none of its rows may be left out."""
         base, changes = self._live_folders()
-        rows = self._narrowed(self._read_folders(base + changes), near)
+        rows = self._narrowed(base + changes, near)
         return self.settle(rows) if changes else rows.drop("change_kind", "commit")
 
     def log(self, near: DataFrame | None = None) -> DataFrame:
         """The same with replaced and deleted rows, to be filtered by key before :meth:`settle`."""
         base, changes = self._live_folders()
-        return self._narrowed(self._read_folders(base + changes), near)
+        return self._narrowed(base + changes, near)
 
     def settle(self, log: DataFrame) -> DataFrame:
         """Reduce rows of :meth:`log` to the one that counts for each key."""
@@ -88,8 +92,12 @@ class Table:
     def has(self, batch: Batch) -> bool:
         return any(folder.endswith(f".{batch}") for folder in self._folders("changes"))
 
+    def is_amended(self) -> bool:
+        """Whether :meth:`log` may hold rows that :meth:`amend` has deleted."""
+        return any(f".{_AMENDMENT}" in folder.rpartition("/")[2] for folder in self._live_folders()[1])
+
     def changes(self, batch: Batch | None = None) -> DataFrame:
-        """The rows committed by ``batch``, or by all, with change_id, batch_no and change_kind."""
+        """The rows that ``batch``, or any, added or replaced, with change_id, batch_no and change_kind."""
         suffix = f".{batch}" if batch else ""
         folders = [folder for folder in self._folders("changes") if folder.endswith(suffix)]
         return self._as_feed(self._read_folders(folders))
@@ -104,12 +112,17 @@ class Table:
         """Append or upsert ``rows``, unless the table has ``batch`` already."""
         commit_in_order({self: rows}, batch or Batch.once())
 
-    def rewrite(self, rows: DataFrame) -> "Table":
+    def amend(self, rows: DataFrame, gone: DataFrame) -> None:
+        """Upsert ``rows`` and delete the keys in ``gone``, in one commit."""
+        deletions = gone.selectExpr(*self.key, "'delete' as change_kind")
+        self.commit(rows.unionByName(deletions, allowMissingColumns=True), Batch.once(_AMENDMENT))
+
+    def rewrite(self, rows: DataFrame) -> None:
         """Make ``rows``, one per key, the whole table. The change stream does not carry this."""
-        self._publish(self._write_aside(rows.to(self.schema)), "base")
-        return self
+        self._publish(self._draft(rows.drop("change_kind")), "base")
 
     def compact(self) -> None:
+        """Fold the commits into a new base, so that reading needs no shuffle."""
         self.rewrite(self.read())
 
     def superseded(self) -> list[str]:
@@ -131,7 +144,9 @@ class Table:
 
     @cached_property
     def _log_schema(self) -> StructType:
-        return StructType([*self.schema, *record(change_kind=TEXT, commit=TEXT)])
+        """The columns in the files, then those in the folder names, as a file stream expects them."""
+        stored = [column for column in self.schema if column.name not in self.partition_by]
+        return StructType([*stored, *record(change_kind=TEXT, commit=TEXT), *(self.schema[n] for n in self.partition_by)])
 
     def _folders(self, area: str) -> list[str]:
         folder = f"{self.path}/area={area}"
@@ -144,15 +159,21 @@ class Table:
         return base, [folder for folder in self._folders("changes") if _commit_number(folder) > since]
 
     def _read_folders(self, folders: list[str]) -> DataFrame:
-        if not folders:
-            return self.spark.createDataFrame([], self._log_schema).limit(0)
-        return self.spark.read.schema(self._log_schema).option("basePath", self.path).parquet(*folders).drop("area")
-
-    def _narrowed(self, rows: DataFrame, near: DataFrame | None) -> DataFrame:
-        if near is None or not self.exists() or self._files.size(self.path) <= small_table_bytes(self.spark):
+        if folders:
+            rows = self.spark.read.schema(self._log_schema).option("basePath", self.path).parquet(*folders)
+        else:
+            rows = local_rows(self.spark, [], self._log_schema)
+        return rows.selectExpr(*(f"`{name}`" for name in self.schema.names), "change_kind", "commit")
+
+    def _narrowed(self, folders: list[str], near: DataFrame | None) -> DataFrame:
+        """Keep a large table out of a shuffle if the keys that are asked for are few enough to broadcast."""
+        rows = self._read_folders(folders)
+        if near is None or sum(map(self._files.size, folders)) <= small_table_bytes(self.spark):
+            return rows
+        keys = stage(near.distinct())
+        if keys.count() > broadcast_keys(self.spark):
             return rows
-        # Once written, the keys have a true size, by which Spark decides whether to broadcast them.
-        return lookup(rows, stage(near.distinct()), near.columns, "left_semi")
+        return lookup(rows, F.broadcast(keys), keys.columns, "left_semi")
 
     def _as_feed(self, log: DataFrame) -> DataFrame:
         derived = {
@@ -160,18 +181,12 @@ class Table:
             "batch_no": F.expr("int(substring_index(commit, '.', -1))"),
         }
         missing = {name: value for name, value in derived.items() if name not in self.schema.names}
-        return log.withColumns(missing).drop("commit")
+        return log.where("change_kind is distinct from 'delete'").withColumns(missing).drop("commit")
 
-    def _draft_changes(self, rows: DataFrame) -> str:
-        if self.sequence:
-            rows = latest_by(rows, self.key, *self.sequence)
-        kind = record(change_kind=TEXT) if "change_kind" in rows.columns else ()
-        return self._write_aside(rows.to(StructType([*self.schema, *kind])))
-
-    def _write_aside(self, rows: DataFrame) -> str:
+    def _draft(self, rows: DataFrame) -> str:
         draft = f"{self.path}/_drafts/{uuid.uuid4().hex}"
-        balanced = rows.hint("rebalance", *self.partition_by, *self.cluster_by)
-        balanced.write.partitionBy(*self.partition_by).parquet(draft)
+        kind = record(change_kind=TEXT) if "change_kind" in rows.columns else ()
+        rows.to(StructType([*self.schema, *kind])).write.partitionBy(*self.partition_by).parquet(draft)
         return draft
 
     def _publish(self, draft: str, area: str, suffix: str = "") -> None:
@@ -180,6 +195,12 @@ class Table:
         self._files.move(draft, folder)
         self._written.append(folder)
 
+    def _is_due_for_compaction(self) -> bool:
+        base, changes = self._live_folders()
+        if len(changes) < COMMITS_PER_COMPACTION:
+            return False
+        return sum(map(self._files.size, changes)) >= GROWTH_PER_COMPACTION * sum(map(self._files.size, base))
+
 
 def _commit_number(folder: str) -> int:
     return int(folder.rpartition("=")[2].partition(".")[0])
@@ -193,9 +214,9 @@ def commit_in_order(writes: dict[Table, DataFrame], batch: Batch) -> None:
     tables = [table for table in writes if not table.has(batch)]
     if not tables:
         return
-    drafting = [partial(table._draft_changes, writes[table]) for table in tables]
-    for table, draft in zip(tables, concurrently(tables[0].spark, *drafting)):
+    drafts = concurrently(tables[0].spark, *(partial(table._draft, writes[table]) for table in tables))
+    for table, draft in zip(tables, drafts):
         table._publish(draft, "changes", f".{batch}")
     for table in tables:
-        if len(table._live_folders()[1]) >= COMMITS_PER_COMPACTION:
+        if table._is_due_for_compaction():
             table.compact()

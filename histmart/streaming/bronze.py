@@ -14,7 +14,6 @@ from histmart.operators.versions import merge_sightings, overwrite_versions
 from histmart.plans import sightings as sighting_plans
 from histmart.runtime import cached, concurrently
 from histmart.sources.landing import Landing
-from histmart.sources.scratch import stage
 from histmart.sources.tables import Batch, commit_in_order
 from histmart.streaming.job import StreamJob, by_delivery
 from histmart.warehouse import History, Warehouse
@@ -54,7 +53,6 @@ def merge_history(
         judged = overwrite_versions(history.versions.read(near=sighted), usable, history.tracked)
     else:
         judged = merge_sightings(_newest(history, sighted), usable, history.tracked, options.null_blind)
-    judged = stage(judged)
 
     is_rejected = "outcome in ('late', 'conflict')"
     flawed = sightings.where("flaw is not null").selectExpr("flaw as reason", *columns)
@@ -63,16 +61,20 @@ def merge_history(
         {"modified_at": query_time(), "change_kind": F.expr("if(outcome = 'opened', 'insert', 'update')")}
     )
     # Once the history has the batch, all its sightings look late. So the quarantine goes first.
-    quarantined = flawed.unionByName(rejected, allowMissingColumns=True)
+    quarantined = flawed.unionByName(rejected, allowMissingColumns=True).hint("rebalance")
     commit_in_order({history.quarantine: quarantined, history.versions: changes}, batch)
 
 
 def _newest(history: History, identifiers: DataFrame) -> DataFrame:
-    """The newest version of at least these identifiers. Values of closed versions are never read."""
+    """The newest version of at least these identifiers."""
+    if history.versions.is_amended():
+        versions = history.versions.read(near=identifiers).select(*VERSION_KEY, "is_current", *history.values)
+        return latest_by(versions, ["identifier"], "valid_from")
+    # Without deletions the log need not be settled, and the values of closed versions are never read.
     log = history.versions.log(near=identifiers)
     keys = [*VERSION_KEY, "is_current", "commit"]
-    current, closed = log.where("is_current").select(*keys, *history.values), log.where("not is_current").select(*keys)
-    candidates = current.unionByName(closed, allowMissingColumns=True)
+    current = log.where("is_current").select(*keys, *history.values)
+    candidates = current.unionByName(log.where("not is_current").select(*keys), allowMissingColumns=True)
     return latest_by(candidates, ["identifier"], "valid_from", "commit").drop("commit")
 
 
@@ -83,7 +85,7 @@ def quarantine_lines(warehouse: Warehouse, sightings: DataFrame, batch: Batch, o
         "source as file_path",
         "string(null) as body" if options.pseudonymise else "precedence as body",
     )
-    warehouse.unusable_lines.commit(flawed, batch)
+    warehouse.unusable_lines.commit(flawed.hint("rebalance"), batch)
 
 
 def load_bronze(warehouse: Warehouse, sightings: DataFrame, batch: Batch, options: BronzeOptions) -> None:

@@ -4,15 +4,14 @@ import json
 import re
 from itertools import count
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructField, StructType
+from pyspark.sql.types import StructType
 
-from histmart.functions import json_values
 from histmart.model import INT, TEXT, TIME, record
 from histmart.plans.inference import infer_new_fields
-from histmart.runtime import cached
-from histmart.sources.documents import rescued_data, with_document
+from histmart.runtime import local_rows
+from histmart.sources.documents import parse_fields, with_rescued_data
 from histmart.sources.files import FileSystem
 from histmart.sources.landing import Landing
 from histmart.sources.tables import Batch, Table
@@ -20,6 +19,9 @@ from histmart.streaming.job import StreamJob
 
 _FIXED_COLUMNS = record(file_path=TEXT, stamp_time=TIME, rescued_data=TEXT)
 
+# Names that the table's own layout takes, so that no key's column may have them.
+_RESERVED_NAMES = (*_FIXED_COLUMNS.names, "area", "commit", "change_kind")
+
 
 class EvolvingIntake:
     """Keeps a table of documents and every version of its schema under ``folder``.
@@ -36,8 +38,8 @@ class EvolvingIntake:
         self._files = FileSystem(landing.spark, folder)
 
     def job(self) -> StreamJob:
-        documents = with_document(self._landing.stream()).where("document is not null")
-        return StreamJob(documents, f"{self._folder}/checkpoint", self._load)
+        lines = self._landing.stream().select("file_path", "stamp_time", "body")
+        return StreamJob(lines, f"{self._folder}/checkpoint", self._load)
 
     def schema(self) -> StructType:
         """The latest schema. Each field's metadata has its JSON key, version and first batch."""
@@ -54,31 +56,26 @@ class EvolvingIntake:
     def field_report(self) -> DataFrame:
         """One row per key: when it came, and how many stored documents have a value for it."""
         schema = self.schema()
-        described = [(f.metadata["key"], f.metadata["batch"], f.metadata["version"]) for f in schema]
-        fields = self._landing.spark.createDataFrame(
-            described, record(field_name=TEXT, first_batch=INT, schema_version=INT)
-        )
-        typed = F.array(*(F.when(F.col(f.name).isNotNull(), f.metadata["key"]) for f in schema))
+        described = [(field.metadata["key"], field.metadata["batch"], field.metadata["version"]) for field in schema]
+        fields = local_rows(self._landing.spark, described, record(field_name=TEXT, first_batch=INT, schema_version=INT))
+        typed = F.array(*(F.when(F.col(field.name).isNotNull(), field.metadata["key"]) for field in schema))
         rescued = F.coalesce(F.json_object_keys("rescued_data"), F.array())
         filled = self.table().read().select(F.explode(F.concat(typed, rescued)).alias("field_name"))
         counts = filled.groupBy("field_name").agg(F.count("*").alias("filled_count"))
         return fields.join(counts, "field_name", "left").fillna({"filled_count": 0})
 
-    def _load(self, documents: DataFrame, batch: Batch) -> None:
-        with cached(documents):
-            schema = self._widen(documents, batch)
-            declared = {field.metadata["key"]: field.dataType for field in schema}
-            rows = documents.withColumn("fields", json_values.members(F.col("document"))).select(
-                "file_path",
-                "stamp_time",
-                rescued_data(declared).alias("rescued_data"),
-                *map(_typed_column, schema),
-            )
-            self.table().commit(rows, batch)
-
-    def _widen(self, documents: DataFrame, batch: Batch) -> StructType:
+    def _load(self, lines: DataFrame, batch: Batch) -> None:
+        schema = self._widen(lines, batch)
+        declared = {field.metadata["key"]: field.dataType for field in schema}
+        # Until the end the columns go by number, since a key may be named like a column of the lines.
+        numbered = [f"field{position}" for position in range(len(schema))]
+        documents = with_rescued_data(parse_fields(lines, declared, numbered), declared).where("is_document")
+        rows = documents.select(*_FIXED_COLUMNS.names, *numbered).toDF(*_FIXED_COLUMNS.names, *schema.names)
+        self.table().commit(rows, batch)
+
+    def _widen(self, lines: DataFrame, batch: Batch) -> StructType:
         schema = self.schema()
-        unseen = infer_new_fields(documents, known=[field.metadata["key"] for field in schema])
+        unseen = infer_new_fields(lines, known=[field.metadata["key"] for field in schema])
         if unseen:
             version = len(self._files.names(self._schemas)) + 1
             for key, data_type in sorted(unseen.items()):
@@ -90,12 +87,7 @@ class EvolvingIntake:
 
 def _column_name(key: str, schema: StructType) -> str:
     """A plain column name for a key. Keys that differ only in case need different ones."""
-    taken = {name.lower() for name in _FIXED_COLUMNS.names + schema.names + ["area", "commit", "change_kind"]}
+    taken = {name.lower() for name in (*_RESERVED_NAMES, *schema.names)}
     plain = re.sub(r"\W", "_", key, flags=re.ASCII) or "_"
     candidates = (plain if number == 1 else f"{plain}_{number}" for number in count(1))
     return next(name for name in candidates if name.lower() not in taken)
-
-
-def _typed_column(field: StructField) -> Column:
-    value = F.try_element_at("fields", F.lit(field.metadata["key"]))
-    return F.when(json_values.fits(value, field.dataType), value.try_cast(field.dataType)).alias(field.name)

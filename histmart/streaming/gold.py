@@ -27,7 +27,8 @@ def load_pictures(star: Star, versions: DataFrame, batch: Batch) -> None:
 
 def load_identities(star: Star, identities: DataFrame, batch: Batch) -> None:
     """Upsert silver ``identities`` into the dimension. A member's key never changes."""
-    star.identities.commit(identity_members(star.identities.read(), identities), batch)
+    known = star.identities.log(near=identities.select("identifier"))
+    star.identities.commit(identity_members(identities, known, used=star.identities.log()), batch)
 
 
 def load_facts(

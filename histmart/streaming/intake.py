@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from histmart.functions.times import time_literal, utc_now
 from histmart.model import DOCUMENT, FLAG, TEXT, TIME, record
-from histmart.sources.documents import parse_documents
+from histmart.sources.documents import parse_creatures
 from histmart.sources.files import FileSystem
 from histmart.sources.landing import Landing
 from histmart.sources.tables import Table
@@ -52,5 +52,5 @@ class Intake:
         return datetime.fromisoformat(files.read_text(f"{self._folder}/first_start"))
 
     def _job(self, lines: DataFrame) -> StreamJob:
-        typed = parse_documents(lines).withColumn("malformed_text", F.expr("if(is_document, null, body)"))
+        typed = parse_creatures(lines).withColumn("malformed_text", F.expr("if(is_document, null, body)"))
         return StreamJob(typed.select(*TYPED_LINE.names), f"{self._folder}/checkpoint", self.lines.commit)

@@ -14,6 +14,9 @@ from histmart.sources.landing import MAX_FILE_AGE, Landing
 from histmart.sources.scratch import new_folder
 from histmart.streaming.job import StreamJob
 
+_FILES_PER_CORE = 4
+_MIN_ROWS_PER_FILE = 4000
+
 
 def _partitions(files: FileSystem, folder: str) -> list[tuple[str, str]]:
     """The value and the path of each partition folder in ``folder``."""
@@ -28,7 +31,11 @@ class TableReplay:
         self._folder = new_folder(spark, "replay")
         self._files = FileSystem(spark, self._folder)
         held, inbox = f"{self._folder}/held", f"{self._folder}/inbox"
-        rows.withColumn("delivery", F.col("batch_no")).write.partitionBy("delivery").parquet(held)
+        # A batch that arrived as one file would be read by one task.
+        file_count = _FILES_PER_CORE * spark.sparkContext.defaultParallelism
+        rows_per_file = max(_MIN_ROWS_PER_FILE, rows.count() // file_count)
+        writer = rows.withColumn("delivery", F.col("batch_no")).write.option("maxRecordsPerFile", rows_per_file)
+        writer.partitionBy("delivery").parquet(held)
         self.batch_numbers = sorted(int(number) for number, _ in _partitions(self._files, held))
         self._files.make_folder(inbox)
         reader = spark.readStream.schema(rows.schema).option("maxFileAge", MAX_FILE_AGE)
