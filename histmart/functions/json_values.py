@@ -6,6 +6,7 @@ of a torn document. These expressions tell exactly what a text holds.
 
 import json
 import re
+import uuid
 from collections.abc import Callable, Iterator, Mapping
 
 from pyspark.sql import Column
@@ -15,6 +16,7 @@ from pyspark.sql.types import ArrayType, DataType, MapType, StructField, StructT
 from histmart.model import TEXT, record
 
 _STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", "columnNameOfCorruptRecord": "flaw"}
+_HEAD, _TAIL = uuid.uuid4().hex, uuid.uuid4().hex
 
 # The JSON kind of a value, by the first letters of its variant schema.
 _KINDS = {
@@ -51,15 +53,13 @@ def _let(value: Column, use: Callable[[Column], Column]) -> Column:
 def parse_whole(text: Column, data_type: DataType) -> Column:
     """``text`` as ``data_type`` if it is exactly one JSON value that parses without a fault, else null.
 
-    The parser stops after the first value. So the text is parsed as the first of two members that
-    are named after its own hash, and the two come out alone only if nothing else lay between them.
+    The parser stops after the first value. So the text is parsed as the first of two members whose
+    keys no text can know, and the two come out alone only if nothing else lay between them.
     """
-    head = F.xxhash64(text).cast("string")
-    tail = F.concat(head, F.lit("."))
-    wrapped = F.concat(F.lit('{"parts":{"'), head, F.lit('":'), text, F.lit(',"'), tail, F.lit('":null}}'))
+    wrapped = F.concat(F.lit(f'{{"parts":{{"{_HEAD}":'), text, F.lit(f',"{_TAIL}":null}}}}'))
 
     def unwrap(parsed: Column) -> Column:
-        is_whole = parsed["flaw"].isNull() & (F.map_keys(parsed["parts"]) == F.array(head, tail))
+        is_whole = parsed["flaw"].isNull() & (F.map_keys(parsed["parts"]) == F.expr(f"array('{_HEAD}', '{_TAIL}')"))
         return F.when(is_whole, F.get(F.map_values(parsed["parts"]), 0))
 
     return _let(F.from_json(wrapped, record(parts=MapType(TEXT, data_type), flaw=TEXT), _STRICT), unwrap)
@@ -82,7 +82,7 @@ def may_hide_misfit(text: Column, data_type: StructType) -> Column:
     doubts = (_pattern_for(key) + ('"' if is_list else r'"\s*+:\s*+[^"n]') for key, is_list in keys)
     are_plain = all(_pattern_for(key) == key for key, _ in keys)
     escape = r"\\u00(?:3\d|[4-7])" if are_plain else r"\\"
-    return text.rlike(f'"(?:{"|".join(doubts)})') | (text.contains("\\") & text.rlike(escape))
+    return text.rlike(f'"(?:{"|".join(doubts)})') | text.rlike(escape)
 
 
 def _pattern_for(text: str) -> str:
@@ -134,8 +134,8 @@ def _checked_sql(value: str, data_type: DataType) -> str:
     return f"if({fits}, try_cast({value} as {data_type.simpleString()}), null)"
 
 
-def members(document: Column, is_wanted: Callable[[Column], Column] = lambda key: F.lit(True)) -> Column:
-    """The members with a wanted key of a well-formed JSON object's text: a list of (key, kind, text).
+def members(document: Column, keys: Column | None = None) -> Column:
+    """All members of a well-formed JSON object's text, or those among ``keys``: a list of (key, kind, text).
 
     ``kind`` is 'integer' (64 bits), 'number', 'string', 'boolean', 'array' or 'object', and null
     for null. ``text`` is the value as JSON. Of a repeated key the last member counts.
@@ -158,7 +158,9 @@ def members(document: Column, is_wanted: Callable[[Column], Column] = lambda key
         text = F.when(kind != "string", member["value"]).otherwise(F.to_json(member["variant"]))
         return F.struct(member["key"].alias("key"), kind.alias("kind"), text.alias("text"))
 
-    return F.transform(_let(F.filter(pairs, lambda member: is_wanted(member["key"])), last_of_each_key), described)
+    if keys is not None:
+        pairs = F.filter(pairs, lambda member: F.array_contains(keys, member["key"]))
+    return F.transform(_let(pairs, last_of_each_key), described)
 
 
 def misfits(some_members: Column, declared: Mapping[str, DataType]) -> Column:

@@ -26,6 +26,7 @@ def masked_identity() -> dict[str, Column]:
         "name": F.lit(MASKED_NAME),
         "species": link(MASKED_SPECIES),
         "forms": F.array(link(MASKED_FORMS)),
+        "rescued_identity": F.lit(None).cast("string"),
     }
 
 

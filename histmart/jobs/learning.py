@@ -139,7 +139,9 @@ def group_by_stats(rows: DataFrame, dimension: str, groups: int = 6, seed: int =
     )
     is_complete = " and ".join(f"{name} is not null" for name in stats)
     vectors = VectorAssembler(inputCols=list(stats), outputCol="features").transform(points.where(is_complete))
-    if vectors.isEmpty():
+    # Spark's k-means fails unless it has as many distinct points as groups, and at least two.
+    groups = vectors.select(*stats).distinct().limit(groups).count()
+    if groups < 2:
         grouped = vectors.withColumn("group_no", F.lit(0))
     else:
         grouped = KMeans(k=groups, seed=seed, maxIter=100, predictionCol="group_no").fit(vectors).transform(vectors)

@@ -2,7 +2,7 @@
 
 Masking and erasure rewrite their tables and then purge the files that the rewrite superseded. Only
 files written in the same run are removed. Those of earlier runs are returned, for the owner of the
-storage to delete. Run these jobs while the streams that write the tables are stopped.
+storage to delete. Run these jobs once the streams have caught up and are stopped.
 """
 
 from functools import partial
@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from histmart.functions.privacy import MASKED_ID, identifier_of, masked_identity, masked_member
 from histmart.operators.skew import lookup
 from histmart.runtime import concurrently
+from histmart.sources.documents import parse_creature_fields
 from histmart.sources.scratch import save, scratch_scope, stage
 from histmart.sources.tables import Table
 from histmart.warehouse import Warehouse
@@ -21,7 +22,7 @@ from histmart.warehouse import Warehouse
 def _rewrite_and_purge(warehouse: Warehouse, rewrites: dict[Table, DataFrame]) -> list[str]:
     tables = [table for table in rewrites if table.exists()]
     concurrently(warehouse.spark, *(partial(table.rewrite, rewrites[table]) for table in tables))
-    return [folder for table in tables for folder in table.purge()]
+    return [folder for table in tables for folder in table.purge()] + warehouse.superseded_stars()
 
 
 def mask_all(warehouse: Warehouse) -> list[str]:
@@ -65,9 +66,19 @@ def erase(warehouse: Warehouse, requests: DataFrame, salt: str = "") -> list[str
         rewrites[dimension] = members.withColumns(
             {name: F.when(F.col("is_erased"), mask).otherwise(F.col(name)) for name, mask in masked_member().items()}
         )
+        if warehouse.unusable_lines.exists():
+            rewrites[warehouse.unusable_lines] = _without_erased_texts(warehouse.unusable_lines.read(), erased, salt)
         return _rewrite_and_purge(warehouse, rewrites)
 
 
+def _without_erased_texts(lines: DataFrame, erased: DataFrame, salt: str) -> DataFrame:
+    """Quarantined lines without their text if it is an erased creature's, or cannot be checked."""
+    keyed = parse_creature_fields(lines, "id").withColumn("identifier", identifier_of(F.col("id"), salt))
+    return lookup(keyed, erased.withColumn("is_erased", F.lit(True)), ["identifier"]).withColumn(
+        "body", F.expr("if(is_document and is_erased is null, body, null)")
+    )
+
+
 def rekey(attributes: DataFrame, identities: DataFrame, salt: str, target: Warehouse) -> DataFrame:
     """Write both histories' versions to ``target`` under salted identifiers.
 

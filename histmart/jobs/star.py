@@ -5,7 +5,10 @@ from functools import partial
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from histmart.functions.privacy import MASKED_ID
+from histmart.model import VERSION_KEY
 from histmart.operators.skew import lookup, with_group_totals
+from histmart.plans.silver import flat_attributes, slim_identities
 from histmart.plans.star import NATURAL_KEYS, as_facts, resolve_keys, with_identity_member
 from histmart.plans.star_checks import dangling_facts
 from histmart.runtime import concurrently
@@ -37,6 +40,28 @@ def rebuild(warehouse: Warehouse, versions: DataFrame, identities: DataFrame) ->
     warehouse.replace_star(draft)
 
 
+def rebuild_from_bronze(warehouse: Warehouse) -> None:
+    """Derive silver and the star from the histories as they stand.
+
+    Backfills and repairs do not pass through the ETL, so this follows them. The streams must be
+    stopped meanwhile, and go on from their checkpoints afterwards.
+    """
+    # A row without a change_id gives way to any later change.
+    attributes, identities = (
+        history.versions.read().withColumn("change_id", F.expr("bigint(null)"))
+        for history in (warehouse.attributes, warehouse.identities)
+    )
+    concurrently(
+        warehouse.spark,
+        partial(warehouse.silver_attributes.rewrite, flat_attributes(attributes)),
+        partial(warehouse.silver_identities.rewrite, slim_identities(identities)),
+    )
+    # An erased creature has no identity history. Its masked members stay, so that its facts do.
+    named, masked = warehouse.silver_identities.read(), warehouse.star.identities.read().where(f"id = {MASKED_ID}")
+    erased = masked.join(named, list(VERSION_KEY), "left_anti").drop("identity_id")
+    rebuild(warehouse, warehouse.silver_attributes.read(), named.unionByName(erased))
+
+
 def rekey_facts(star: Star, identities: DataFrame) -> DataFrame:
     """Point each fact at the member of ``identities`` that was valid when it began.
 
@@ -70,7 +95,10 @@ def merge_duplicate_members(star: Star) -> DataFrame:
     for name, rows in members.items():
         key = f"{name}_id"
         duplicates = rows.where(f"{key} != survivor_id").select(key, "survivor_id")
-        repointed = {key: F.coalesce("survivor_id", key), "is_repointed": F.expr("is_repointed or survivor_id is not null")}
+        repointed = {
+            key: F.coalesce("survivor_id", key),
+            "is_repointed": F.expr("is_repointed or survivor_id is not null"),
+        }
         facts = lookup(facts, duplicates, [key]).withColumns(repointed).drop("survivor_id")
     star.facts.commit(facts.where("is_repointed"))
     survivors = {table: members[name].where(f"{name}_id = survivor_id") for name, table in dimensions.items()}

@@ -75,13 +75,15 @@ MEASURES = {
     "bmi": DecimalType(10, 5),
 }
 
+# Values that the declared schema has no place for are kept as JSON, those of personal fields apart.
 ATTRIBUTE_VALUES = {**ATTRIBUTES, "rescued_data": TEXT}
+IDENTITY_VALUES = {**IDENTITY, "rescued_identity": TEXT}
 ATTRIBUTE_HISTORY = record(**VERSION, modified_at=TIME, **ATTRIBUTE_VALUES)
-IDENTITY_HISTORY = record(**VERSION, modified_at=TIME, **IDENTITY)
+IDENTITY_HISTORY = record(**VERSION, modified_at=TIME, **IDENTITY_VALUES)
 
 _REJECTION = {"reason": TEXT, "source": TEXT, "identifier": TEXT, "valid_from": TIME}
 ATTRIBUTE_QUARANTINE = record(**_REJECTION, **ATTRIBUTE_VALUES)
-IDENTITY_QUARANTINE = record(**_REJECTION, **IDENTITY)
+IDENTITY_QUARANTINE = record(**_REJECTION, **IDENTITY_VALUES)
 LINE_QUARANTINE = record(reason=TEXT, file_path=TEXT, body=TEXT)
 ERASURE_RECEIPT = record(request_id=LONG, versions_deleted=LONG, members_masked=LONG)
 

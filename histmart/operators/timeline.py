@@ -90,7 +90,7 @@ class Timeline:
 
     def scan(self, rows: DataFrame, **scans: Scan) -> DataFrame:
         """Add a column for each scan, and :data:`SLICE`, which a further scan reuses."""
-        group = [*self._keys, SLICE]
+        group = [*self._keys, SLICE] if self._slicing.hot else list(self._keys)
         if SLICE not in rows.columns:
             # Shuffling now keeps the scanned values, which repeat other columns, out of the shuffle.
             rows = self._slicing.assign(rows).repartition(*group)

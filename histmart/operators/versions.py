@@ -113,7 +113,7 @@ def _possible_versions(runs: DataFrame, tracked: Collection[str]) -> DataFrame:
     changed_at = {name: F.expr(f"if({name} != {name}_before, valid_from, null)") for name in tracked}
     rows = timeline.scan(rows, **{f"{name}_ends": first_after(changed_at[name]) for name in tracked})
     ends = ", ".join(f"if({name} is null, null, {name}_ends)" for name in tracked)
-    rows = rows.withColumn("next_from", F.expr(f"array_min(array({ends}))"))
+    rows = stage(rows.selectExpr(*VERSION_KEY, f"array_min(array({ends})) as next_from"))
 
     # A run that no earlier one leads past is certainly a version. It starts a stretch that can be
     # followed on its own, which keeps the walks short even for a long history.

@@ -42,7 +42,8 @@ def _describe(value: object, steps: list) -> Iterator[tuple[list, str | None]]:
         for key, member in value.items():
             yield from _describe(member, [*steps, key])
     elif kind == "array":
-        for element in value:
+        # An empty list has elements too, of no kind so far.
+        for element in value or [None]:
             yield from _describe(element, [*steps, None])
 
 
@@ -87,14 +88,18 @@ def infer_leaf_types(bodies: DataFrame, group: str) -> DataFrame:
 def infer_new_fields(lines: DataFrame, known: list[str]) -> dict[str, DataType]:
     """The column type for each top-level key of the documents among ``lines`` that is not ``known``.
 
-    What is collected is the schema itself: one row for each new key.
+    A key gets the type of its most frequent kind of value, so a few stray ones do not make it text.
+    What is collected is the schema itself: one row for each new key and kind.
     """
     known_keys = json_values.constant(known, "array<string>")
     news = lines.where(F.size(F.array_except(F.json_object_keys("body"), known_keys)) > 0)
     members = with_document(news).selectExpr("explode(try_cast(document as map<string, variant>))")
     unseen = members.where(~F.array_contains(known_keys, F.col("key")))
-    shapes = unseen.groupBy("key").agg(F.schema_of_variant_agg("value"))
-    return {key: _column_type(_parse_shape(shape)) for key, shape in shapes.collect()}
+    shapes = unseen.groupBy("key", F.expr("left(schema_of_variant(value), 3)")).agg(
+        F.count_if(~F.is_variant_null("value")).alias("votes"), F.schema_of_variant_agg("value").alias("shape")
+    )
+    commonest = {key: shape for _, shape, key in sorted(shapes.select("votes", "shape", "key").collect())}
+    return {key: _column_type(_parse_shape(shape)) for key, shape in commonest.items()}
 
 
 def _parse_shape(shape: str) -> DataType:

@@ -3,8 +3,10 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from histmart.functions import json_values
 from histmart.functions.privacy import identifier_of
 from histmart.functions.times import stamp_time
+from histmart.model import IDENTITY
 from histmart.operators.skew import latest_by
 from histmart.sources.documents import parse_creatures
 
@@ -13,6 +15,18 @@ def _flaw() -> Column:
     return F.expr("case when id is null then 'no_id' when valid_from is null then 'bad_stamp' end")
 
 
+def _split_rescued() -> dict[str, Column]:
+    """A misfit id, name, species or list of forms is personal data too, and must not go with the attributes."""
+    rescued = F.col("rescued_data")
+    keys, personal = F.json_object_keys(rescued), F.lit(list(IDENTITY))
+    has_personal = F.arrays_overlap(keys, personal)
+
+    def part(wanted: Column) -> Column:
+        return F.when(has_personal, json_values.object_text(json_values.members(rescued, wanted)))
+
+    return {"rescued_data": part(F.array_except(keys, personal)).otherwise(rescued), "rescued_identity": part(personal)}
+
+
 def from_snapshots(snapshots: DataFrame, salt: str = "") -> DataFrame:
     """Add identifier, valid_from, precedence, source and ``flaw``, which is null if a row is usable."""
     keyed = snapshots.withColumns(
@@ -21,6 +35,7 @@ def from_snapshots(snapshots: DataFrame, salt: str = "") -> DataFrame:
             "valid_from": stamp_time(F.col("stamp")),
             "precedence": F.col("arrival_id"),
             "source": F.expr("concat('arrival ', arrival_id)"),
+            "rescued_identity": F.expr("string(null)"),
         }
     )
     return keyed.withColumn("flaw", _flaw())
@@ -34,6 +49,7 @@ def from_lines(lines: DataFrame, salt: str = "") -> DataFrame:
             "valid_from": F.col("stamp_time"),
             "precedence": F.col("body"),
             "source": F.col("file_path"),
+            **_split_rescued(),
         }
     )
     return keyed.withColumn("flaw", F.when(F.col("is_document"), _flaw()).otherwise("not_json"))

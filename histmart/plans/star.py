@@ -15,8 +15,8 @@ NATURAL_KEYS = {"type_id": ("type1", "type2"), "picture_id": ("picture",)}
 def unseen_members(dimension: DataFrame, key: str, versions: DataFrame) -> DataFrame:
     """The members that ``versions`` need and ``dimension`` lacks, under new values of ``key``."""
     natural_key = NATURAL_KEYS[key]
-    unseen = lookup(versions.select(*natural_key).distinct(), dimension, natural_key, "left_anti")
-    return fill_keys(unseen.withColumn(key, F.expr("bigint(null)")), key, natural_key, dimension)
+    both = versions.select(*natural_key).unionByName(dimension, allowMissingColumns=True)
+    return fill_keys(smallest_keys(both, key).where(f"{key} is null"), key, natural_key, dimension)
 
 
 def identity_members(identities: DataFrame, known: DataFrame, used: DataFrame) -> DataFrame:

@@ -6,3 +6,36 @@ never change. ``valid_to`` is returned as text, because the year 9999 overflows
 
 ``sql/`` states the same results in DuckDB SQL, which the tests compare them with.
 """
+
+import importlib
+import inspect
+from collections.abc import Callable
+
+from pyspark.sql import DataFrame, SparkSession
+
+_TOPICS = (
+    "ingest",
+    "landing",
+    "bronze",
+    "history",
+    "silver",
+    "gold",
+    "etl",
+    "privacy",
+    "reports",
+    "monitoring",
+    "learning",
+)
+
+
+def all_queries() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
+    """The queries by name: the public functions of the topic modules that take a ``data_dir``."""
+    modules = [importlib.import_module(f"{__name__}.{topic}") for topic in _TOPICS]
+    return {
+        name: function
+        for module in modules
+        for name, function in inspect.getmembers(module, inspect.isfunction)
+        if function.__module__ == module.__name__
+        and not name.startswith("_")
+        and "data_dir" in inspect.signature(function).parameters
+    }

@@ -11,27 +11,38 @@ from histmart.plans.feeds import newest_versions
 from histmart.queries import common
 from histmart.queries.common import labelled_union, new_warehouse, version_columns
 from histmart.runtime import concurrently
-from histmart.sources.dataset import read_table
+from histmart.sources.dataset import SCHEMAS, read_table
 from histmart.sources.scratch import new_folder
 from histmart.sources.tables import Batch
-from histmart.streaming.bronze import DEFAULT_OPTIONS, BronzeOptions, landing_to_bronze, merge_history, snapshots_to_history
+from histmart.streaming.bronze import (
+    DEFAULT_OPTIONS,
+    BronzeOptions,
+    landing_to_bronze,
+    merge_history,
+    snapshots_to_history,
+)
 from histmart.streaming.replay import play
 from histmart.warehouse import History
 
 
 def _stream_snapshots(
-    spark: SparkSession, data_dir: str, history: History, options: BronzeOptions = DEFAULT_OPTIONS
+    history: History, data_dir: str, stored: DataFrame | None = None, options: BronzeOptions = DEFAULT_OPTIONS
 ) -> None:
-    columns = dict.fromkeys(["arrival_id", "stamp", "id", *history.values])
-    replay = common.replay_table(spark, data_dir, "creature_snapshots", *columns)
+    """Merge the recorded snapshots into ``history``, which starts with the ``stored`` versions."""
+    spark = history.versions.spark
+    needed = {"arrival_id", "stamp", "id", *history.values}
+    columns = [name for name in SCHEMAS["creature_snapshots"].names if name in needed]
+    preparations = [partial(common.replay_table, spark, data_dir, "creature_snapshots", *columns)]
+    if stored is not None:
+        preparations.append(partial(history.versions.rewrite, stored))
+    replay, *_ = concurrently(spark, *preparations)
     play(snapshots_to_history(replay.stream, history, new_folder(spark, "checkpoint"), options), replay)
 
 
 def bronze_attribute_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge the snapshot stream into the stored attribute history: a version for each change."""
     history = new_warehouse(spark).attributes
-    history.versions.rewrite(common.attribute_versions(spark, data_dir))
-    _stream_snapshots(spark, data_dir, history)
+    _stream_snapshots(history, data_dir, common.attribute_versions(spark, data_dir))
     return history.versions.read().select(
         *version_columns(),
         "base_experience",
@@ -46,8 +57,7 @@ def bronze_attribute_history(spark: SparkSession, data_dir: str) -> DataFrame:
 def bronze_identity_history(spark: SparkSession, data_dir: str, pseudonymise: bool = False) -> DataFrame:
     """Merge the snapshot stream's personal data into the stored identity history."""
     history = new_warehouse(spark).identities
-    history.versions.rewrite(common.identity_versions(spark, data_dir))
-    _stream_snapshots(spark, data_dir, history, BronzeOptions(pseudonymise=pseudonymise))
+    _stream_snapshots(history, data_dir, common.identity_versions(spark, data_dir), BronzeOptions(pseudonymise))
     return history.versions.read().select(*version_columns(), *common.identity_columns())
 
 
@@ -69,7 +79,7 @@ def bronze_from_landing(spark: SparkSession, data_dir: str) -> DataFrame:
 def history_change_feed(spark: SparkSession, data_dir: str) -> DataFrame:
     """The versions that each batch of the snapshot stream opened or closed, as published."""
     history = new_warehouse(spark).attributes
-    _stream_snapshots(spark, data_dir, history)
+    _stream_snapshots(history, data_dir)
     return history.versions.changes().select(
         "batch_no", "identifier", "valid_from", "change_kind", common.valid_to_text(), "is_current", "weight"
     )

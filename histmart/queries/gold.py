@@ -41,41 +41,45 @@ def _with_stored_id(members: DataFrame, stored: DataFrame, key: str, on: list[st
 
 def gold_dim_identity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Upsert the identity feed into the identity dimension. Stored members keep their keys."""
-    stored, star = read_table(spark, data_dir, "dim_identity"), new_warehouse(spark).star
-    star.identities.rewrite(stored)
+    stored, warehouse = read_table(spark, data_dir, "dim_identity"), new_warehouse(spark)
+    warehouse.star.identities.rewrite(stored)
     replay = replay_identity_feed(spark, data_dir)
-    play(gold.identities_to_gold(slim_identities(replay.stream), star), replay)
-    return _with_stored_id(star.identities.read(), stored, "identity_id", list(VERSION_KEY)).select(
+    play(gold.identities_to_gold(slim_identities(replay.stream), warehouse), replay)
+    return _with_stored_id(warehouse.star.identities.read(), stored, "identity_id", list(VERSION_KEY)).select(
         *VERSION_KEY, "identity_id", "stored_id", "name", "id", valid_to_text(), "is_current"
     )
 
 
 def gold_dim_type(spark: SparkSession, data_dir: str) -> DataFrame:
     """Add the attribute feed's unseen type pairs to the type dimension."""
-    stored, star = read_table(spark, data_dir, "dim_type"), new_warehouse(spark).star
-    star.types.rewrite(stored)
+    stored, warehouse = read_table(spark, data_dir, "dim_type"), new_warehouse(spark)
+    warehouse.star.types.rewrite(stored)
     replay = replay_attribute_feed(spark, data_dir)
-    play(gold.types_to_gold(flat_attributes(replay.stream), star), replay)
-    members = _with_stored_id(star.types.read(), stored, "type_id", ["type_id"])
+    play(gold.types_to_gold(flat_attributes(replay.stream), warehouse), replay)
+    members = _with_stored_id(warehouse.star.types.read(), stored, "type_id", ["type_id"])
     return members.select("type_id", "stored_id", "type1", "type2")
 
 
 def gold_dim_picture(spark: SparkSession, data_dir: str) -> DataFrame:
     """Add the attribute feed's unseen pictures to the picture dimension."""
-    stored, star = read_table(spark, data_dir, "dim_picture"), new_warehouse(spark).star
-    star.pictures.rewrite(stored)
+    stored, warehouse = read_table(spark, data_dir, "dim_picture"), new_warehouse(spark)
+    warehouse.star.pictures.rewrite(stored)
     replay = replay_attribute_feed(spark, data_dir)
-    play(gold.pictures_to_gold(flat_attributes(replay.stream), star), replay)
-    members = _with_stored_id(star.pictures.read(), stored, "picture_id", ["picture_id"])
+    play(gold.pictures_to_gold(flat_attributes(replay.stream), warehouse), replay)
+    members = _with_stored_id(warehouse.star.pictures.read(), stored, "picture_id", ["picture_id"])
     return members.select("picture_id", "stored_id", "picture")
 
 
 def gold_fact_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream both feeds into the stored star, and read every fact with its members."""
     stored = stored_star(spark, data_dir)
-    warehouse = _warehouse_with(stored)
-    identities, attributes = replay_identity_feed(spark, data_dir), replay_attribute_feed(spark, data_dir)
-    play(gold.identities_to_gold(slim_identities(identities.stream), warehouse.star), identities)
+    warehouse, identities, attributes = concurrently(
+        spark,
+        partial(_warehouse_with, stored),
+        partial(replay_identity_feed, spark, data_dir),
+        partial(replay_attribute_feed, spark, data_dir),
+    )
+    play(gold.identities_to_gold(slim_identities(identities.stream), warehouse), identities)
     play(gold.attributes_to_gold(attributes.stream, warehouse, inherited=stored.facts), attributes)
     return with_members(*warehouse.star.read()).select(
         *version_columns(),

@@ -8,7 +8,8 @@ found (run_at, path, value, kinds) AS (
         SELECT DISTINCT run_at, outer_value.path || if(kinds = ['ARRAY'], '[]', '.' || part.key) AS inner_path,
                part.value AS inner_value, part.type AS inner_kind
         FROM (SELECT * FROM found WHERE kinds = [json_type(value)] AND kinds[1] IN ('OBJECT', 'ARRAY')) outer_value,
-             json_each(outer_value.value) part
+             json_each(if(kinds = ['ARRAY'] AND json_array_length(outer_value.value) = 0,
+                          '[null]'::JSON, outer_value.value)) part
     )
 )
 SELECT DISTINCT run_at, path[2:] AS field_path,

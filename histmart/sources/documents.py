@@ -54,14 +54,14 @@ def parse_fields(rows: DataFrame, declared: Mapping[str, DataType], columns: Seq
 
 def with_rescued_data(parsed: DataFrame, declared: Mapping[str, DataType]) -> DataFrame:
     """Add to :func:`parse_fields` the top-level values that had no place, as a JSON object or null."""
-    body, keys = F.col("body"), json_values.constant(list(declared), "array<string>")
-
-    def is_suspect(key: Column) -> Column:
-        return ~F.col("all_fit") | ~F.array_contains(keys, key)
-
-    rescued = json_values.object_text(json_values.misfits(json_values.members(body, is_suspect), declared))
-    has_suspects = F.col("is_document") & F.exists(F.json_object_keys(body), is_suspect)
-    return parsed.withColumn("rescued_data", F.when(has_suspects, rescued)).drop("all_fit")
+    cleared = F.when(F.col("all_fit"), json_values.constant(list(declared), "array<string>")).otherwise(F.array())
+    suspects = F.when(F.col("is_document"), F.array_except(F.json_object_keys("body"), cleared))
+    rescued = json_values.misfits(json_values.members(F.col("body"), F.col("_suspects")), declared)
+    return (
+        parsed.withColumn("_suspects", suspects)
+        .withColumn("rescued_data", F.when(F.array_size("_suspects") > 0, json_values.object_text(rescued)))
+        .drop("_suspects", "all_fit")
+    )
 
 
 def parse_creature_fields(rows: DataFrame, *columns: str) -> DataFrame:

@@ -70,15 +70,15 @@ class FreeRunningLayers:
         interval: str = "1 minute",
     ):
         sightings = bronze.landed_sightings(landing, options)
-        versions, star = warehouse.silver_attributes.stream(), warehouse.star
+        versions = warehouse.silver_attributes.stream()
         self._jobs = {
             "bronze_attributes": _history_job(sightings, warehouse, warehouse.attributes, options),
             "bronze_identities": _history_job(sightings, warehouse, warehouse.identities, options),
             "silver_attributes": silver.attributes_to_silver(warehouse.attributes.versions.stream(), warehouse),
             "silver_identities": silver.identities_to_silver(warehouse.identities.versions.stream(), warehouse),
-            "gold_identities": gold.identities_to_gold(warehouse.silver_identities.stream(), star),
-            "gold_types": gold.types_to_gold(versions, star),
-            "gold_pictures": gold.pictures_to_gold(versions, star),
+            "gold_identities": gold.identities_to_gold(warehouse.silver_identities.stream(), warehouse),
+            "gold_types": gold.types_to_gold(versions, warehouse),
+            "gold_pictures": gold.pictures_to_gold(versions, warehouse),
             "gold_facts": gold.facts_to_gold(warehouse),
         }
         self._interval = interval

@@ -63,19 +63,21 @@ def load_facts(
     commit_in_order({star.facts: facts, star.unresolved: unresolved}, batch)
 
 
-def types_to_gold(versions: DataFrame, star: Star) -> StreamJob:
+def types_to_gold(versions: DataFrame, warehouse: Warehouse) -> StreamJob:
     """The job that keeps the type dimension from a stream of silver attribute rows."""
-    return StreamJob(versions.select("type1", "type2"), star.checkpoint("types"), partial(load_types, star))
+    step = partial(load_types, warehouse.star)
+    return StreamJob(versions.select("type1", "type2"), warehouse.checkpoint("gold_types"), step)
 
 
-def pictures_to_gold(versions: DataFrame, star: Star) -> StreamJob:
+def pictures_to_gold(versions: DataFrame, warehouse: Warehouse) -> StreamJob:
     """The job that keeps the picture dimension from a stream of silver attribute rows."""
-    return StreamJob(versions.select("picture"), star.checkpoint("pictures"), partial(load_pictures, star))
+    step = partial(load_pictures, warehouse.star)
+    return StreamJob(versions.select("picture"), warehouse.checkpoint("gold_pictures"), step)
 
 
-def identities_to_gold(identities: DataFrame, star: Star) -> StreamJob:
+def identities_to_gold(identities: DataFrame, warehouse: Warehouse) -> StreamJob:
     """The job that keeps the identity dimension from a stream of silver identity rows."""
-    return StreamJob(identities, star.checkpoint("identities"), partial(load_identities, star))
+    return StreamJob(identities, warehouse.checkpoint("gold_identities"), partial(load_identities, warehouse.star))
 
 
 def attributes_to_gold(changes: DataFrame, warehouse: Warehouse, inherited: DataFrame | None = None) -> StreamJob:
@@ -88,7 +90,7 @@ def attributes_to_gold(changes: DataFrame, warehouse: Warehouse, inherited: Data
             concurrently(warehouse.spark, *(partial(step, versions, batch) for step in steps))
             load_facts(star, silver, versions, batch, inherited)
 
-    return StreamJob(flat_attributes(changes), star.checkpoint("attributes"), load)
+    return StreamJob(flat_attributes(changes), warehouse.checkpoint("gold_attributes"), load)
 
 
 def facts_to_gold(warehouse: Warehouse) -> StreamJob:
@@ -109,4 +111,4 @@ def facts_to_gold(warehouse: Warehouse) -> StreamJob:
         with cached(changed.where("identifier is not null").unionByName(waiting)) as touched:
             load_facts(star, silver, touched, batch)
 
-    return StreamJob(changes, star.checkpoint("facts"), load)
+    return StreamJob(changes, warehouse.checkpoint("gold_facts"), load)

@@ -47,9 +47,6 @@ class Star:
         self.facts = Table(spark, f"{path}/fact_creature", model.FACT, VERSION_KEY)
         self.unresolved = Table(spark, f"{path}/unresolved", model.UNRESOLVED, VERSION_KEY)
 
-    def checkpoint(self, stream: str) -> str:
-        return f"{self.path}/checkpoints/{stream}"
-
     def read(self) -> StarFrames:
         """The four tables. Facts are listed first, so their members are there during a load too."""
         return StarFrames(self.facts.read(), self.types.read(), self.pictures.read(), self.identities.read())
@@ -74,7 +71,7 @@ class Warehouse:
             "identity",
             Table(spark, f"{root}/restricted/bronze/identities", model.IDENTITY_HISTORY, **layout),
             Table(spark, f"{root}/restricted/quarantine/identities", model.IDENTITY_QUARANTINE),
-            values=tuple(model.IDENTITY),
+            values=tuple(model.IDENTITY_VALUES),
             tracked=tuple(model.IDENTITY),
         )
         self.unusable_lines = Table(spark, f"{root}/restricted/quarantine/lines", model.LINE_QUARANTINE)
@@ -113,9 +110,18 @@ class Warehouse:
         FileSystem(self.spark, self.root).move(draft.path, path)
         self.star = Star(self.spark, path)
 
-    def _latest_generation(self) -> int:
+    def superseded_stars(self) -> list[str]:
+        """The folders of the stars that a rebuild has replaced, or has left unfinished."""
+        drafts = f"{self.root}/gold/_drafts"
+        unfinished = [f"{drafts}/{name}" for name in FileSystem(self.spark, self.root).names(drafts)]
+        return [self._generation(number) for number in self._generations()[:-1]] + unfinished
+
+    def _generations(self) -> list[int]:
         names = FileSystem(self.spark, self.root).names(f"{self.root}/gold")
-        return max((int(name.removeprefix("generation-")) for name in names), default=0)
+        return sorted(int(name.removeprefix("generation-")) for name in names)
+
+    def _latest_generation(self) -> int:
+        return max(self._generations(), default=0)
 
     def _generation(self, number: int) -> str:
         return f"{self.root}/gold/generation-{number}"

@@ -1,15 +1,11 @@
 """Compare Spark results with DuckDB's, as bags of rows."""
 
-import importlib
-import inspect
-import pkgutil
 from collections import Counter
-from collections.abc import Callable, Iterable
+from collections.abc import Iterable
 
 import duckdb
 from pyspark.sql import DataFrame
 
-from histmart import queries
 from histmart.sources.dataset import SCHEMAS
 
 _DUCKDB_TYPES = {
@@ -20,19 +16,6 @@ _DUCKDB_TYPES = {
 }
 
 
-def all_queries() -> dict[str, Callable]:
-    """The public functions of the query modules that run on a data folder, by name."""
-    found = {}
-    for module_info in pkgutil.iter_modules(queries.__path__):
-        if module_info.name != "common":
-            module = importlib.import_module(f"{queries.__name__}.{module_info.name}")
-            for name, function in inspect.getmembers(module, inspect.isfunction):
-                is_own = function.__module__ == module.__name__ and not name.startswith("_")
-                if is_own and "data_dir" in inspect.signature(function).parameters:
-                    found[name] = function
-    return found
-
-
 def connect(data_dir: str) -> duckdb.DuckDBPyConnection:
     connection = duckdb.connect()
     for name in SCHEMAS:
