@@ -36,7 +36,8 @@ def ingest(spark: SparkSession, args: argparse.Namespace) -> None:
 
 def etl(spark: SparkSession, args: argparse.Namespace) -> None:
     """Carry the files that have landed since the last run through bronze, silver and gold."""
-    job = landing_to_star(Landing(spark, args.landing), Warehouse(spark, args.warehouse), _bronze_options(args))
+    landing, warehouse = Landing(spark, args.landing, args.batch_bytes), Warehouse(spark, args.warehouse)
+    job = landing_to_star(landing, warehouse, _bronze_options(args))
     if args.every:
         job.start(args.every).awaitTermination()
     else:
@@ -45,7 +46,7 @@ def etl(spark: SparkSession, args: argparse.Namespace) -> None:
 
 def layers(spark: SparkSession, args: argparse.Namespace) -> None:
     """Keep a stream running for each of the eight tables, until one fails or the process is stopped."""
-    landing, warehouse = Landing(spark, args.landing), Warehouse(spark, args.warehouse)
+    landing, warehouse = Landing(spark, args.landing, args.batch_bytes), Warehouse(spark, args.warehouse)
     with FreeRunningLayers(landing, warehouse, _bronze_options(args), args.every):
         spark.streams.awaitAnyTermination()
 
@@ -118,6 +119,7 @@ def _parser() -> argparse.ArgumentParser:
     for run, interval in ((etl, None), (layers, "1 minute")):
         command = add(run, **landing, **warehouse)
         command.add_argument("--every", default=interval, help="keep running and look this often, as in '1 minute'")
+        command.add_argument("--batch-bytes", type=int, help="take about this much of a backlog at a time")
         command.add_argument("--pseudonymise", action="store_true", help="mask the creatures that arrive")
         command.add_argument("--null-blind", action="store_true", help="ignore changes from or to null")
 

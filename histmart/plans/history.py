@@ -52,7 +52,8 @@ def column_changes(versions: DataFrame) -> DataFrame:
 def _moves_by_name(moves: str) -> Column:
     """Map each name in a list of moves to a struct with its least level."""
     named = f"filter({moves}, move -> move.name is not null)"
-    ranked = f"sort_array(transform({named}, m -> struct(m.name as name, m.learned_at is null as unknown, m.learned_at as level)))"
+    sortable = "struct(move.name as name, move.learned_at is null as unknown, move.learned_at as level)"
+    ranked = f"sort_array(transform({named}, move -> {sortable}))"
     least = "filter(ranked, (move, i) -> move.name is distinct from get(ranked, i - 1).name)"
     by_name = f"map_from_entries(transform({least}, move -> struct(move.name, struct(move.level as level))))"
     return F.expr(f"coalesce(transform(array({ranked}), ranked -> {by_name})[0], map())")

@@ -62,10 +62,7 @@ def hot_keys(snapshots: DataFrame, share: float = 0.01) -> DataFrame:
     keys = snapshots.selectExpr(
         "stack(2, 'id', string(id), 'picture', sprites.front_default) as (key_kind, key_value)"
     )
-    sketches = (
-        keys.where("key_value is not null")
-        .groupBy("key_kind")
-        .agg(F.count("*").alias("total_rows"), F.expr(f"approx_top_k(key_value, {candidates}, {counters})").alias("top"))
-    )
+    top = F.expr(f"approx_top_k(key_value, {candidates}, {counters})").alias("top")
+    sketches = keys.where("key_value is not null").groupBy("key_kind").agg(F.count("*").alias("total_rows"), top)
     frequent = sketches.selectExpr("key_kind", "inline(top) as (key_value, estimated_rows)", "total_rows")
     return frequent.where(F.col("estimated_rows") >= cut_off * F.col("total_rows"))

@@ -31,7 +31,8 @@ def stored_star(spark: SparkSession, data_dir: str) -> StarFrames:
 
 
 def recorded_service(spark: SparkSession, data_dir: str) -> RecordedService:
-    return RecordedService(read_table(spark, data_dir, "listing_pages"), read_table(spark, data_dir, "detail_responses"))
+    pages, responses = (read_table(spark, data_dir, name) for name in ("listing_pages", "detail_responses"))
+    return RecordedService(pages, responses)
 
 
 def replay_table(spark: SparkSession, data_dir: str, name: str, *columns: str) -> TableReplay:

@@ -17,7 +17,7 @@ from histmart.sources.tables import Batch, Table
 from histmart.streaming.bronze import BronzeOptions
 from histmart.streaming.etl import FreeRunningLayers, landing_to_star
 from histmart.streaming.replay import play
-from histmart.warehouse import Star
+from histmart.warehouse import Star, Warehouse
 
 
 class PlannedStop(Exception):
@@ -38,7 +38,7 @@ def etl_landing_to_star(spark: SparkSession, data_dir: str) -> DataFrame:
 def etl_masking_switch(spark: SparkSession, data_dir: str, masked_batch: int = 3) -> DataFrame:
     """The identity dimension after an ETL that ran with pseudonymisation on for one batch."""
     replay, warehouse = replay_landing(spark, data_dir), new_warehouse(spark)
-    for batch_no in replay.batch_numbers:
+    for batch_no in replay.batch_numbers():
         replay.deliver(batch_no)
         landing_to_star(replay.landing, warehouse, BronzeOptions(pseudonymise=batch_no == masked_batch)).run()
     return warehouse.star.identities.read().select(*version_columns(), "id", "name")
@@ -47,29 +47,34 @@ def etl_masking_switch(spark: SparkSession, data_dir: str, masked_batch: int = 3
 def etl_restart_after_stop(spark: SparkSession, data_dir: str) -> DataFrame:
     """Break the ETL off before its second batch's facts, restart it, and count all eight tables."""
     replay, warehouse = replay_landing(spark, data_dir), new_warehouse(spark)
-
-    def stop_before_facts(batch: Batch, layer: str) -> None:
-        if layer == "dimensions":
-            raise PlannedStop(f"batch {batch.number}")
-
-    job = landing_to_star(replay.landing, warehouse)
-    for batch_no in replay.batch_numbers:
+    job, batch_numbers = landing_to_star(replay.landing, warehouse), replay.batch_numbers()
+    for batch_no in batch_numbers:
         replay.deliver(batch_no)
-        if batch_no == replay.batch_numbers[:2][-1]:
-            try:
-                landing_to_star(replay.landing, warehouse, on_progress=stop_before_facts).run()
-            except StreamingQueryException as failure:
-                if PlannedStop.__name__ not in str(failure):
-                    raise
+        if batch_no == max(batch_numbers[:2]):
+            _run_until_facts(replay.landing, warehouse)
         job.run()
+    # A start without new input must change nothing.
     job.run()
     return labelled_union("table_name", **{name: _census(table) for name, table in warehouse.tables().items()})
 
 
+def _run_until_facts(landing: Landing, warehouse: Warehouse) -> None:
+    def stop_after_dimensions(batch: Batch, layer: str) -> None:
+        if layer == "dimensions":
+            raise PlannedStop(f"batch {batch.number}")
+
+    try:
+        landing_to_star(landing, warehouse, on_progress=stop_after_dimensions).run()
+    except StreamingQueryException as failure:
+        if PlannedStop.__name__ not in str(failure):
+            raise
+
+
 def _census(table: Table) -> DataFrame:
     counts = [F.count("*").alias("row_count")]
     if table.key:
-        counts += [F.count_if("is_current").alias("current_count"), F.count_distinct("identifier").alias("creature_count")]
+        counts.append(F.count_if("is_current").alias("current_count"))
+        counts.append(F.count_distinct("identifier").alias("creature_count"))
     return table.read().agg(*counts)
 
 
@@ -77,7 +82,7 @@ def etl_free_running_layers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run a stream per table while files land, checking the star meanwhile; return the final facts."""
     replay, warehouse = replay_landing(spark, data_dir), new_warehouse(spark)
     with FreeRunningLayers(replay.landing, warehouse, interval="500 milliseconds") as layers:
-        for batch_no in replay.batch_numbers:
+        for batch_no in replay.batch_numbers():
             replay.deliver(batch_no)
             if not dangling_facts(*warehouse.star.read()).isEmpty():
                 raise RuntimeError("a reader saw a fact before its members")

@@ -47,7 +47,9 @@ def history_late_repair(spark: SparkSession, data_dir: str) -> DataFrame:
     return spliced.select(*version_columns(), "origin", "height", "weight")
 
 
-def history_point_in_time(spark: SparkSession, data_dir: str, moments: Sequence[datetime] = QUARTERS_OF_2023) -> DataFrame:
+def history_point_in_time(
+    spark: SparkSession, data_dir: str, moments: Sequence[datetime] = QUARTERS_OF_2023
+) -> DataFrame:
     """Every creature, with its name, as it stood at each of ``moments``."""
     return history.point_in_time(attribute_versions(spark, data_dir), identity_versions(spark, data_dir), moments)
 

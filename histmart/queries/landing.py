@@ -16,6 +16,8 @@ from histmart.streaming.evolution import EvolvingIntake
 from histmart.streaming.intake import Intake
 from histmart.streaming.replay import play
 
+FIRST_START = datetime(2024, 7, 11)
+
 
 def landing_stream_read(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the landed files into typed rows, each with the time of its snapshot."""
@@ -37,7 +39,7 @@ def landing_stream_read(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def landing_new_files_only(spark: SparkSession, data_dir: str, started_at: datetime = datetime(2024, 7, 11)) -> DataFrame:
+def landing_new_files_only(spark: SparkSession, data_dir: str, started_at: datetime = FIRST_START) -> DataFrame:
     """The files that a stream reads if it is first started at ``started_at`` without its backlog."""
     replay = replay_landing(spark, data_dir)
     intake = Intake(replay.landing, new_folder(spark, "intake"))
@@ -55,7 +57,7 @@ def landing_schema_evolution(spark: SparkSession, data_dir: str) -> DataFrame:
     replay = replay_landing(spark, data_dir)
     intake = EvolvingIntake(replay.landing, new_folder(spark, "intake"))
     play(intake.job(), replay)
-    recorded_number = F.element_at(F.lit(replay.batch_numbers).cast("array<int>"), F.col("first_batch"))
+    recorded_number = F.element_at(F.lit(replay.batch_numbers()).cast("array<int>"), F.col("first_batch"))
     return intake.field_report().withColumn("first_batch", recorded_number)
 
 

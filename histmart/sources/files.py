@@ -46,9 +46,6 @@ class FileSystem:
         """Delete a folder that this run has made."""
         self._fs.delete(self._path(path), True)
 
-    def set_modified(self, path: str, epoch_millis: int) -> None:
-        self._fs.setTimes(self._path(path), epoch_millis, -1)
-
     def read_text(self, path: str) -> str:
         stream = self._fs.open(self._path(path))
         try:

@@ -1,6 +1,6 @@
 """The landing folder: JSON lines in ``current_timestamp=<stamp>/<name>.json``.
 
-A landed file may also be a folder of that name, with its lines in ``.txt`` parts.
+As everywhere in Spark, files and folders whose names start with ``_`` or ``.`` are hidden.
 """
 
 import uuid
@@ -15,6 +15,8 @@ from pyspark.sql.streaming import DataStreamReader
 from histmart.functions.times import as_utc, stamp_time
 from histmart.sources.files import FileSystem
 
+Reader = DataFrameReader | DataStreamReader
+
 STAMP_COLUMN = "current_timestamp"
 
 # A file stream forgets, and then ignores, files that are older than this. Late files must count.
@@ -35,18 +37,26 @@ def landed_lines(lines: DataFrame) -> DataFrame:
 
 @dataclass(frozen=True)
 class Landing:
-    """The landing folder at ``path``."""
+    """The landing folder at ``path``.
+
+    ``batch_bytes`` lets a stream work off a backlog in micro-batches of that size, oldest files
+    first. Without it, each micro-batch takes all files that have arrived.
+    """
 
     spark: SparkSession
     path: str
+    batch_bytes: int | None = None
 
     def read(self) -> DataFrame:
         """One row per landed line: file_path, modified_at, body and stamp_time."""
-        return self._lines(self.spark.read)
+        return landed_lines(self._located_lines(self.spark.read))
 
     def stream(self) -> DataFrame:
         """:meth:`read` as a stream that takes each file once."""
-        return self._lines(self.spark.readStream.option("maxFileAge", MAX_FILE_AGE))
+        reader = self.spark.readStream.option("maxFileAge", MAX_FILE_AGE)
+        if self.batch_bytes:
+            reader = reader.option("maxBytesPerTrigger", self.batch_bytes)
+        return landed_lines(self._located_lines(reader))
 
     def land(self, documents: DataFrame, suffix: str = ".json") -> list[str]:
         """Append ``documents`` (stamp, body) to the folders of their stamps, and return these."""
@@ -85,16 +95,11 @@ class Landing:
     def _incoming(self) -> str:
         return f"{self.path}/_incoming"
 
-    def _lines(self, reader: DataFrameReader | DataStreamReader) -> DataFrame:
+    def _located_lines(self, reader: Reader) -> DataFrame:
         self._files.make_folder(self.path)
-        lines = reader.text(self.path, lineSep="\n", recursiveFileLookup=True)
-        uri = "_metadata.file_path"
-        relative_uri = f"""if(endswith({uri}, '.txt'),
-                              substring_index(substring_index({uri}, '/', -3), '/', 2),
-                              substring_index({uri}, '/', -2))"""
-        located = lines.select(
+        relative_uri = "substring_index(_metadata.file_path, '/', -2)"
+        return reader.text(self.path, lineSep="\n", recursiveFileLookup=True).select(
             F.expr(f"url_decode(replace({relative_uri}, '+', '%2B'))").alias("file_path"),
             as_utc(F.col("_metadata.file_modification_time")).alias("modified_at"),
             F.col("value").alias("body"),
         )
-        return landed_lines(located)

@@ -145,8 +145,9 @@ class Table:
     @cached_property
     def _log_schema(self) -> StructType:
         """The columns in the files, then those in the folder names, as a file stream expects them."""
-        stored = [column for column in self.schema if column.name not in self.partition_by]
-        return StructType([*stored, *record(change_kind=TEXT, commit=TEXT), *(self.schema[n] for n in self.partition_by)])
+        in_files = [column for column in self.schema if column.name not in self.partition_by]
+        in_folders = [self.schema[name] for name in self.partition_by]
+        return StructType([*in_files, *record(change_kind=TEXT, commit=TEXT), *in_folders])
 
     def _folders(self, area: str) -> list[str]:
         folder = f"{self.path}/area={area}"

@@ -18,6 +18,7 @@ from histmart.sources.tables import Batch, Table
 from histmart.streaming.job import StreamJob
 
 _FIXED_COLUMNS = record(file_path=TEXT, stamp_time=TIME, rescued_data=TEXT)
+_FIELD_ORIGIN = record(field_name=TEXT, first_batch=INT, schema_version=INT)
 
 # Names that the table's own layout takes, so that no key's column may have them.
 _RESERVED_NAMES = (*_FIXED_COLUMNS.names, "area", "commit", "change_kind")
@@ -57,7 +58,7 @@ class EvolvingIntake:
         """One row per key: when it came, and how many stored documents have a value for it."""
         schema = self.schema()
         described = [(field.metadata["key"], field.metadata["batch"], field.metadata["version"]) for field in schema]
-        fields = local_rows(self._landing.spark, described, record(field_name=TEXT, first_batch=INT, schema_version=INT))
+        fields = local_rows(self._landing.spark, described, _FIELD_ORIGIN)
         typed = F.array(*(F.when(F.col(field.name).isNotNull(), field.metadata["key"]) for field in schema))
         rescued = F.coalesce(F.json_object_keys("rescued_data"), F.array())
         filled = self.table().read().select(F.explode(F.concat(typed, rescued)).alias("field_name"))

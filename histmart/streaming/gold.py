@@ -46,8 +46,9 @@ def load_facts(
         return
     key = list(VERSION_KEY)
     since = touched.groupBy("identifier").agg(F.min("valid_from").alias("since"))
-    affected = lookup(silver.log(), since, ["identifier"], "inner").where("valid_from >= since")
-    members = star.identities.read(near=touched.select("identifier"))
+    identifiers = touched.select("identifier")
+    affected = lookup(silver.log(near=identifiers), since, ["identifier"], "inner").where("valid_from >= since")
+    members = star.identities.read(near=identifiers)
     resolved = resolve_keys(silver.settle(affected.drop("since")), star.types.read(), star.pictures.read(), members)
 
     facts = as_facts(resolved).withColumn("change_kind", F.expr("if(reason is null, null, 'delete')"))

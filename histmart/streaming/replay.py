@@ -1,16 +1,13 @@
 """Deliver recorded tables to streaming jobs as files, one ``batch_no`` after the other.
 
-Spark writes all batches in one pass. Delivering a batch only renames its files.
+Spark writes all batches in one pass. Delivering a batch renames one folder, so it arrives whole.
 """
 
-from urllib.parse import unquote
-
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from histmart.functions.times import epoch_micros
 from histmart.sources.files import FileSystem
-from histmart.sources.landing import MAX_FILE_AGE, Landing
+from histmart.sources.landing import MAX_FILE_AGE, Landing, Reader
 from histmart.sources.scratch import new_folder
 from histmart.streaming.job import StreamJob
 
@@ -18,64 +15,62 @@ _FILES_PER_CORE = 4
 _MIN_ROWS_PER_FILE = 4000
 
 
-def _partitions(files: FileSystem, folder: str) -> list[tuple[str, str]]:
-    """The value and the path of each partition folder in ``folder``."""
-    return [(unquote(name.partition("=")[2]), f"{folder}/{name}") for name in files.names(folder)]
+class Replay:
+    """Holds a folder ``delivery=<batch_no>`` for each batch, until it is moved into the inbox."""
+
+    def __init__(self, spark: SparkSession):
+        folder = new_folder(spark, "replay")
+        self._held, self._inbox = f"{folder}/held", f"{folder}/inbox"
+        self._files = FileSystem(spark, folder)
+        self._files.make_folder(self._inbox)
+
+    def batch_numbers(self) -> list[int]:
+        """The numbers of all batches in order, delivered or not."""
+        names = self._files.names(self._held) + self._files.names(self._inbox)
+        return sorted(int(name.removeprefix("delivery=")) for name in names)
+
+    def deliver(self, batch_no: int) -> None:
+        self._files.move(f"{self._held}/delivery={batch_no}", f"{self._inbox}/delivery={batch_no}")
 
 
-class TableReplay:
+class TableReplay(Replay):
     """Replays ``rows`` into ``stream``, a Parquet file stream with their schema."""
 
     def __init__(self, rows: DataFrame):
         spark = rows.sparkSession
-        self._folder = new_folder(spark, "replay")
-        self._files = FileSystem(spark, self._folder)
-        held, inbox = f"{self._folder}/held", f"{self._folder}/inbox"
+        super().__init__(spark)
         # A batch that arrived as one file would be read by one task.
         file_count = _FILES_PER_CORE * spark.sparkContext.defaultParallelism
         rows_per_file = max(_MIN_ROWS_PER_FILE, rows.count() // file_count)
         writer = rows.withColumn("delivery", F.col("batch_no")).write.option("maxRecordsPerFile", rows_per_file)
-        writer.partitionBy("delivery").parquet(held)
-        self.batch_numbers = sorted(int(number) for number, _ in _partitions(self._files, held))
-        self._files.make_folder(inbox)
+        writer.partitionBy("delivery").parquet(self._held)
         reader = spark.readStream.schema(rows.schema).option("maxFileAge", MAX_FILE_AGE)
-        self.stream = reader.parquet(inbox, recursiveFileLookup=True)
+        self.stream = reader.parquet(self._inbox, recursiveFileLookup=True)
 
-    def deliver(self, batch_no: int) -> None:
-        name = f"delivery={batch_no}"
-        self._files.move(f"{self._folder}/held/{name}", f"{self._folder}/inbox/{name}")
 
+class LandingReplay(Replay):
+    """Restores recorded ``lines`` as the JSON files of ``landing``."""
 
-class LandingReplay:
-    """Restores recorded ``lines`` as the files of ``landing``, with their modification times.
+    def __init__(self, lines: DataFrame):
+        super().__init__(lines.sparkSession)
+        located = lines.selectExpr("batch_no as delivery", "file_path", "modified_at", "body")
+        located.write.partitionBy("delivery", "file_path", "modified_at").text(self._held, lineSep="\n")
+        self.landing = _RestoredLanding(lines.sparkSession, self._inbox)
 
-    Each file comes back as a folder of parts, so a huge one is written and read by many tasks.
-    """
 
-    def __init__(self, lines: DataFrame):
-        spark = lines.sparkSession
-        folder = new_folder(spark, "replay")
-        self._files = FileSystem(spark, folder)
-        self._held = f"{folder}/held"
-        millis = F.floor(epoch_micros("modified_at") / 1000).alias("millis")
-        located = lines.select("batch_no", "file_path", millis, "body")
-        located.write.partitionBy("batch_no", "file_path", "millis").text(self._held, lineSep="\n")
-        self.batch_numbers = sorted(int(number) for number, _ in _partitions(self._files, self._held))
-        self.landing = Landing(spark, f"{folder}/landing")
+class _RestoredLanding(Landing):
+    """Each file is a folder of parts, named for its recorded path and time, so many tasks can write it."""
 
-    def deliver(self, batch_no: int) -> None:
-        for file_path, file_folder in _partitions(self._files, f"{self._held}/batch_no={batch_no}"):
-            for millis, parts in _partitions(self._files, file_folder):
-                for part in self._files.names(parts):
-                    self._files.set_modified(f"{parts}/{part}", int(millis))
-                    target = f"{self.landing.path}/{file_path}/{batch_no}-{millis}-{part}"
-                    self._files.move(f"{parts}/{part}", target)
+    def _located_lines(self, reader: Reader) -> DataFrame:
+        columns = "body string, delivery int, file_path string, modified_at timestamp_ntz"
+        return reader.schema(columns).text(self.path, lineSep="\n").select("file_path", "modified_at", "body")
 
 
-def play(job: StreamJob, *replays: TableReplay | LandingReplay) -> None:
+def play(job: StreamJob, *replays: Replay) -> None:
     """Deliver the replays in step. After each batch, ``job`` resumes from its checkpoint."""
-    for batch_no in sorted({number for replay in replays for number in replay.batch_numbers}):
+    batches = {replay: set(replay.batch_numbers()) for replay in replays}
+    for batch_no in sorted(set.union(*batches.values())):
         for replay in replays:
-            if batch_no in replay.batch_numbers:
+            if batch_no in batches[replay]:
                 replay.deliver(batch_no)
         job.run()

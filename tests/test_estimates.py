@@ -126,15 +126,18 @@ def test_stat_groups_are_settled_and_tighter_than_cuts_by_total(spark, data_root
 def test_saved_models_score_later_rows_and_never_saw_the_test_labels(spark, tmp_path):
     columns = f"id bigint, base_experience bigint, type1 string, {STATS}, moves array<struct<name: string>>"
     # Every held-out row has labels that contradict the others.
-    rows = [(n, 3 * n if n % 5 else 3 * n + 50, "moss" if n % 5 else "ash", [("pace", n)], [("hum",)]) for n in range(40)]
+    rows = [(n, 3 * n, "moss", [("pace", n)], [("hum",)]) for n in range(40) if n % 5]
+    rows += [(n, 3 * n + 50, "ash", [("pace", n)], [("hum",)]) for n in range(0, 40, 5)]
     rows += [(41, 123, "ember", [("pace", 41), None], [("flare",), ("flare",), None, (None,)])]
     later = [(50, None, None, [("pace", 100)], [("flare",)]), (51, None, None, None, None)]
-    rows, later = (frame(spark, r, columns).selectExpr("*", "0 as height", "int(null) as weight") for r in (rows, later))
+    sizes = "0 as height", "int(null) as weight"
+    rows, later = (frame(spark, part, columns).selectExpr("*", *sizes) for part in (rows, later))
 
     ExperienceModel(spark, f"{tmp_path}/experience").train(with_subset(rows, "base_experience"))
     experience = ExperienceModel(spark, f"{tmp_path}/experience")
     assert experience.test_report() == pytest.approx({"test_rows": 8, "mean_absolute_error": 50})
-    assert dict(experience.score(later).select("id", "predicted").collect()) == pytest.approx({50: 300, 51: 0}, abs=0.01)
+    predictions = dict(experience.score(later).select("id", "predicted").collect())
+    assert predictions == pytest.approx({50: 300, 51: 0}, abs=0.01)
 
     TypeModel(spark, f"{tmp_path}/type").train(with_subset(rows, "type1"))
     types = TypeModel(spark, f"{tmp_path}/type")

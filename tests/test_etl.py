@@ -69,7 +69,8 @@ def test_a_stop_before_every_table_write_loses_and_repeats_nothing(spark, landin
 def test_bronze_gives_a_reason_for_every_line_it_cannot_use(landing, warehouse):
     job = landing_to_bronze(landing, warehouse)
     rivals = creature(1, "mossling", weight=1), creature(1, "mossling", weight=2), creature(1, "mossling", weight=2)
-    land(landing, day(5), *rivals, creature(None, "keyless"), '{"id": 2, "na', creature(3, "odd", species="bogfolk", x=1))
+    land(landing, day(5), *rivals, creature(None, "keyless"), '{"id": 2, "na')
+    land(landing, day(5), creature(3, "odd", species="bogfolk", x=1))
     land(landing, "latest", creature(4, "undated"))
     land(landing, day(5), creature(5, "unfinished"), suffix=".json.tmp")
     job.run()

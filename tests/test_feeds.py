@@ -54,7 +54,7 @@ def test_versions_wait_for_their_identity(spark, tmp_path, as_backlog):
     job = gate.job(*(replay.stream for replay in replays))
     if as_backlog:
         for replay in replays:
-            for batch_no in replay.batch_numbers:
+            for batch_no in replay.batch_numbers():
                 replay.deliver(batch_no)
         job.run()
     else:

@@ -9,6 +9,7 @@ from histmart.jobs.landing import Archive, rescue_fields, scrub_landing
 from histmart.sources.landing import Landing
 from histmart.streaming.evolution import EvolvingIntake
 from histmart.streaming.intake import Intake
+from histmart.streaming.replay import LandingReplay, play
 from tests.building import creature, day, frame, identifier, land
 from tests.comparing import assert_same_rows
 
@@ -21,6 +22,23 @@ def test_each_file_is_read_once_and_malformed_text_is_kept(landing, tmp_path):
     assert_same_rows(intake.lines.read().select("id", "malformed_text"), [(1, None), (None, '{"id": 2'), (3, None)])
 
 
+def test_a_backlog_can_be_taken_in_several_batches(spark, landing, tmp_path):
+    sizes = [land(landing, day(1), creature(number, "mossling")).stat().st_size for number in range(3)]
+    intake = Intake(Landing(spark, landing.path, batch_bytes=sum(sizes[:2])), f"{tmp_path}/intake")
+    intake.all_files().run()
+    assert_same_rows(intake.lines.changes().select("batch_no"), [(1,), (1,), (2,)])
+
+
+def test_a_replay_restores_files_of_any_name(spark, tmp_path):
+    paths = [f"current_timestamp={day(1)}/{name}.json" for name in ("_hidden", ".hidden", "a b+%3A", "c:d[1]*=")]
+    lines = [(batch_no, path, day(2.0001), "{}") for batch_no, path in zip((-1, -1, 5, 5), paths)]
+    columns = "batch_no int, file_path string, modified_at timestamp_ntz, body string"
+    replay = LandingReplay(frame(spark, lines, columns))
+    intake = Intake(replay.landing, str(tmp_path))
+    play(intake.new_files(day(2.0001)), replay)
+    assert_same_rows(intake.lines.read().select("file_path", "stamp_time"), [(path, day(1)) for path in paths])
+
+
 def test_the_backlog_is_skipped_only_up_to_the_first_start(landing, tmp_path):
     def land_on(number: int) -> None:
         moment = day(number).replace(tzinfo=UTC).timestamp()
@@ -47,8 +65,8 @@ def test_the_schema_widens_across_restarts_and_loses_no_value(landing, tmp_path)
         intake = EvolvingIntake(landing, f"{tmp_path}/intake")
         intake.job().run()
 
-    expected = [("id", 2, 1, 5), ("body", 2, 1, 2), ("unset", 4, 2, 0)] + [(k, 4, 2, 1) for k in ("ID", "commit", "a b")]
-    assert_same_rows(intake.field_report(), expected)
+    latecomers = [(key, 4, 2, 1) for key in ("ID", "commit", "a b")]
+    assert_same_rows(intake.field_report(), [("id", 2, 1, 5), ("body", 2, 1, 2), ("unset", 4, 2, 0), *latecomers])
     assert_same_rows(
         intake.table().read().select("id", "body.legs", "ID_2", "commit_2", "a_b.*", "rescued_data"),
         [

@@ -90,10 +90,8 @@ def test_spans_meet_those_that_share_some_time(spark, any_task_size):
         ("start", "stop"),
         ("since", "until"),
     )
-    expected = [
-        (*a, *b[1:]) for a in left for b in right if a[0] == b[0] and a[2] and b[2] and max(a[1], b[1]) < min(a[2], b[2])
-    ]
-    assert_same_rows(pairs, expected)
+    bounded = [(a, b) for a in left for b in right if a[0] == b[0] and a[2] and b[2]]
+    assert_same_rows(pairs, [(*a, *b[1:]) for a, b in bounded if max(a[1], b[1]) < min(a[2], b[2])])
 
 
 def test_walks_end_at_nulls_gaps_and_cycles(spark, any_task_size):
@@ -117,7 +115,8 @@ def test_walks_end_at_nulls_gaps_and_cycles(spark, any_task_size):
 def test_components_join_long_chains_and_stars(spark, with_edges):
     chain = random.Random(4).sample(range(300), 300)
     edges = [*zip(chain, chain[1:]), *((1000, leaf) for leaf in range(1001, 1100)), (2000, 2001), (2001, 2000)]
-    labels = connected_components(frame(spark, edges * with_edges + [(3000, 3000)], "node int, neighbour int")).collect()
+    graph = frame(spark, edges * with_edges + [(3000, 3000)], "node int, neighbour int")
+    labels = connected_components(graph).collect()
     sizes = Counter((node // 1000, component) for node, component in labels)
     assert sorted(sizes.values()) == ([2, 100, 300] if with_edges else [])
     assert all(component // 1000 == group for group, component in sizes)
