@@ -18,6 +18,9 @@ from histmart.model import TEXT, record
 _STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", "columnNameOfCorruptRecord": "flaw"}
 _HEAD, _TAIL = uuid.uuid4().hex, uuid.uuid4().hex
 
+# A colon and the first character of a number, a boolean, a list or an object.
+_OTHER_THAN_STRING = r"\s*+:\s*+[-0-9tf\[{]"
+
 # The JSON kind of a value, by the first letters of its variant schema.
 _KINDS = {
     "BIG": "integer",
@@ -79,7 +82,7 @@ def may_hide_misfit(text: Column, data_type: StructType) -> Column:
     if not keys:
         return F.lit(False)
     # A list of strings is always in doubt, and so is a text that may spell a key with escapes.
-    doubts = (_pattern_for(key) + ('"' if is_list else r'"\s*+:\s*+[^"n]') for key, is_list in keys)
+    doubts = (_pattern_for(key) + ('"' if is_list else f'"{_OTHER_THAN_STRING}') for key, is_list in keys)
     are_plain = all(_pattern_for(key) == key for key, _ in keys)
     escape = r"\\u00(?:3\d|[4-7])" if are_plain else r"\\"
     return text.rlike(f'"(?:{"|".join(doubts)})') | text.rlike(escape)

@@ -40,19 +40,18 @@ _BLOCKS_OF_RANGE = f"""
 
 def latest_covering(points: DataFrame, spans: DataFrame, key: str, at: str, start: str, end: str) -> DataFrame:
     """Each point with the covering span that starts last, or with nulls if none covers it."""
-    matched, overhangs = _sweep(points, spans, key, at, start, end)
-    is_open = F.expr("span is null and is_overhung")
-    if not matched.where(is_open).isEmpty():
+    matched, overhangs = _sweep(points, spans, key, at, start, end, find_all=False)
+    overhung = matched.where("is_overhung")
+    if not overhung.isEmpty():
         best_blocks = latest_by(overhangs, [key, "level", "number"], f"span.{start}")
-        found = _under_overhangs(matched.where(is_open), best_blocks, key, at)
-        found = latest_by(found, [key, f"point.{at}"], f"span.{start}")
-        matched = matched.where(~is_open).drop("is_overhung").unionByName(found)
+        found = latest_by(_under_overhangs(overhung, best_blocks, key, at), [key, f"point.{at}"], f"span.{start}")
+        matched = matched.where("not is_overhung").drop("is_overhung").unionByName(stage(found))
     return matched.select(key, "point.*", "span.*")
 
 
 def covering_pairs(points: DataFrame, spans: DataFrame, key: str, at: str, start: str, end: str) -> DataFrame:
     """Every pair of a point and a span that covers it."""
-    matched, overhangs = _sweep(points, spans, key, at, start, end)
+    matched, overhangs = _sweep(points, spans, key, at, start, end, find_all=True)
     nearest = matched.where("span is not null").drop("is_overhung")
     earlier = _under_overhangs(matched.where("is_overhung"), overhangs, key, at)
     return nearest.unionByName(earlier).select(key, "point.*", "span.*")
@@ -77,31 +76,39 @@ def overlapping_pairs(
     return left_inside.unionByName(right_inside.where(f"{left_start} < {right_start}"))
 
 
-def _sweep(points: DataFrame, spans: DataFrame, key: str, at: str, start: str, end: str) -> tuple[DataFrame, DataFrame]:
-    """The points with their nearest span if it covers them, and the blocks of all overhangs."""
+def _sweep(
+    points: DataFrame, spans: DataFrame, key: str, at: str, start: str, end: str, find_all: bool
+) -> tuple[DataFrame, DataFrame]:
+    """The points with their nearest span if it covers them, and the blocks of all overhangs.
+
+    A point ``is_overhung`` if an earlier span covers it: in any case for ``find_all``, and otherwise
+    only if the nearest does not.
+    """
 
     def events(rows: DataFrame, instant: str, kind: str) -> DataFrame:
-        return rows.select(
-            key,
-            F.col(instant).alias("instant"),
-            F.lit(kind == "point").alias("is_point"),
-            F.struct(*rows.drop(key).columns).alias(kind),
-        )
+        whole_row = f"struct({', '.join(name for name in rows.columns if name != key)}) as {kind}"
+        return rows.selectExpr(key, f"{instant} as instant", f"{kind == 'point'} as is_point", whole_row)
 
     real_spans = events(spans.where(f"{start} < {end}"), start, "span")
     rows = stage(events(points, at, "point").unionByName(real_spans, allowMissingColumns=True))
     timeline = Timeline(rows, [key], ["instant", "is_point"])
     rows = timeline.scan(
-        rows, earlier_end=max_before(F.col(f"span.{end}")), next_start=first_after(F.col(f"span.{start}"))
+        rows,
+        nearest=last_before(F.col("span")),
+        greatest_end=max_before(F.col(f"span.{end}")),
+        next_start=first_after(F.col(f"span.{start}")),
     )
-    rows = timeline.scan(rows, nearest=last_before(F.expr("if(is_point, null, struct(span, earlier_end))")))
+    if find_all:
+        rows = timeline.scan(rows, earlier_end=last_before(F.expr("if(is_point, null, greatest_end)")))
+    else:
+        rows = rows.selectExpr("*", f"if(nearest.{end} > instant, null, greatest_end) as earlier_end")
     swept = stage(
         rows.where(f"is_point or span.{end} > next_start").selectExpr(
             key,
             "is_point",
             "point",
-            f"if(is_point, if(nearest.span.{end} > instant, nearest.span, null), span) as span",
-            "(nearest.earlier_end > instant) is true as is_overhung",
+            f"if(is_point, if(nearest.{end} > instant, nearest, null), span) as span",
+            "(earlier_end > instant) is true as is_overhung",
             "if(is_point, null, next_start) as next_start",
         )
     )

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from histmart.functions import creatures
 from histmart.model import VERSION_KEY
 from histmart.operators.skew import lookup, with_group_totals
+from histmart.runtime import spread
 from histmart.sources.scratch import stage
 
 # The free texts of an attribute version, by the name under which they are reported.
@@ -45,7 +46,7 @@ def _texts_with_a_name(texts: DataFrame, names: DataFrame) -> DataFrame:
     candidates = lookup(texts, lengths, ["identifier"], "left_semi").select("identifier", "text").distinct()
     candidates = candidates.withColumn("text_key", F.unhex(F.sha2("text", 256)))
     pieces = (
-        lookup(candidates, lengths, ["identifier"])
+        spread(lookup(candidates, lengths, ["identifier"]), "identifier", "text_key")
         .withColumn("size", F.explode(F.expr("filter(lengths, size -> size <= length(text))")))
         .withColumn("start", F.explode(F.expr("sequence(1, length(text) - size + 1)")))
         .selectExpr("identifier", "text_key", "substring(text, start, size) as name")

@@ -37,6 +37,13 @@ def local_rows(spark: SparkSession, rows: Iterable[Sequence], schema: StructType
     return spark.createDataFrame(table, schema)
 
 
+def spread(rows: DataFrame, *keys: str) -> DataFrame:
+    """Deal ``rows`` out to all cores, ahead of work that is far greater than their size tells Spark."""
+    spark = rows.sparkSession
+    tasks = max(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))
+    return rows.repartition(tasks, *keys)
+
+
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Keep ``rows`` cached within the block. Lost partitions are recomputed from their lineage."""
