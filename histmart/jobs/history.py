@@ -15,7 +15,7 @@ from histmart.plans.snapshots import sort_out
 from histmart.runtime import concurrently
 from histmart.sources.scratch import save, stage
 from histmart.sources.tables import Batch, commit_in_order
-from histmart.warehouse import History
+from histmart.warehouse import History, Warehouse
 
 
 def validate_snapshots(snapshots: DataFrame, clean: str, quarantine: str) -> DataFrame:
@@ -62,6 +62,13 @@ def backfill(history: History, sightings: DataFrame) -> DataFrame:
     return versions
 
 
+def backfill_both(warehouse: Warehouse, snapshots: DataFrame, salt: str = "") -> list[DataFrame]:
+    """:func:`backfill` the attribute and the identity history from typed snapshot rows, side by side."""
+    sightings = sighting_plans.from_snapshots(snapshots, salt)
+    histories = warehouse.attributes, warehouse.identities
+    return concurrently(warehouse.spark, *(partial(backfill, history, sightings) for history in histories))
+
+
 def repair_intervals(history: History, feed: DataFrame, folded_away: str) -> DataFrame:
     """Rewrite ``history`` from its damaged ``feed``: fold equal neighbours, recompute every end.
 

@@ -5,6 +5,7 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 
 from histmart.functions.creatures import move_count
+from histmart.functions.times import stamp_time
 from histmart.jobs import history as history_jobs
 from histmart.plans import sightings, snapshots
 from histmart.plans.feeds import newest_versions
@@ -12,6 +13,7 @@ from histmart.queries import common
 from histmart.queries.common import labelled_union, new_warehouse, version_columns
 from histmart.runtime import concurrently
 from histmart.sources.dataset import SCHEMAS, read_table
+from histmart.sources.landing import stamp_of
 from histmart.sources.scratch import new_folder
 from histmart.sources.tables import Batch
 from histmart.streaming.bronze import (
@@ -22,7 +24,7 @@ from histmart.streaming.bronze import (
     snapshots_to_history,
 )
 from histmart.streaming.replay import play
-from histmart.warehouse import History
+from histmart.warehouse import History, Warehouse
 
 
 def _stream_snapshots(
@@ -66,16 +68,37 @@ def bronze_identity_masked(spark: SparkSession, data_dir: str) -> DataFrame:
     return bronze_identity_history(spark, data_dir, pseudonymise=True)
 
 
-def bronze_from_landing(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Stream the landed JSON into both histories, starting from nothing."""
+def _bronze_of_landing(spark: SparkSession, data_dir: str) -> Warehouse:
     replay, warehouse = common.replay_landing(spark, data_dir), new_warehouse(spark)
     play(landing_to_bronze(replay.landing, warehouse), replay)
+    return warehouse
+
+
+def bronze_from_landing(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stream the landed JSON into both histories, starting from nothing."""
+    warehouse = _bronze_of_landing(spark, data_dir)
     versions = labelled_union(
         "side", attribute=warehouse.attributes.versions.read(), identity=warehouse.identities.versions.read()
     )
     return versions.select("side", *version_columns(), "name", "weight")
 
 
+def bronze_quarantine_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many lines of each snapshot the bronze stage set aside and why, to trace faults to their source.
+
+    A line that neither history can use has side 'both'.
+    """
+    warehouse = _bronze_of_landing(spark, data_dir)
+    set_aside = labelled_union(
+        "side",
+        both=warehouse.unusable_lines.read().select("file_path", "reason"),
+        attribute=warehouse.attributes.quarantine.read().selectExpr("source as file_path", "reason"),
+        identity=warehouse.identities.quarantine.read().selectExpr("source as file_path", "reason"),
+    )
+    by_snapshot = set_aside.groupBy(stamp_time(stamp_of("file_path")).alias("stamp_time"), "side", "reason")
+    return by_snapshot.count().withColumnRenamed("count", "line_count")
+
+
 def history_change_feed(spark: SparkSession, data_dir: str) -> DataFrame:
     """The versions that each batch of the snapshot stream opened or closed, as published."""
     history = new_warehouse(spark).attributes
@@ -95,13 +118,8 @@ def history_null_blind_merge(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def history_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build both histories from all snapshots at once, so that nothing counts as late."""
-    warehouse = new_warehouse(spark)
-    rows = sightings.from_snapshots(read_table(spark, data_dir, "creature_snapshots"))
-    attributes, identities = concurrently(
-        spark,
-        partial(history_jobs.backfill, warehouse.attributes, rows),
-        partial(history_jobs.backfill, warehouse.identities, rows),
-    )
+    rows = read_table(spark, data_dir, "creature_snapshots")
+    attributes, identities = history_jobs.backfill_both(new_warehouse(spark), rows)
     versions = labelled_union("side", attribute=attributes, identity=identities)
     return versions.withColumnRenamed("run_length", "sightings").select(
         "side", *version_columns(), "last_seen", "sightings", "name", "weight"

@@ -4,7 +4,9 @@ from pyspark.errors import StreamingQueryException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from histmart.jobs.history import backfill_both
 from histmart.jobs.ingest import Ingest
+from histmart.jobs.star import rebuild_from_bronze
 from histmart.model import MEASURES
 from histmart.plans import reports
 from histmart.plans.star import with_members
@@ -35,6 +37,15 @@ def etl_landing_to_star(spark: SparkSession, data_dir: str) -> DataFrame:
     return _described_facts(warehouse.star)
 
 
+def etl_after_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Start a warehouse from the past snapshots in one batch run, then let the ETL add the landed JSON."""
+    replay, warehouse = replay_landing(spark, data_dir), new_warehouse(spark)
+    backfill_both(warehouse, read_table(spark, data_dir, "creature_snapshots"))
+    rebuild_from_bronze(warehouse)
+    play(landing_to_star(replay.landing, warehouse), replay)
+    return _described_facts(warehouse.star)
+
+
 def etl_masking_switch(spark: SparkSession, data_dir: str, masked_batch: int = 3) -> DataFrame:
     """The identity dimension after an ETL that ran with pseudonymisation on for one batch."""
     replay, warehouse = replay_landing(spark, data_dir), new_warehouse(spark)

@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 
 from histmart.functions import creatures
 from histmart.functions.times import time_literal
-from histmart.jobs.landing import Archive, rescue_fields
+from histmart.jobs.archive import Archive
+from histmart.jobs.landing import rescue_fields
 from histmart.queries.common import replay_landing
 from histmart.sources.dataset import read_table
 from histmart.sources.landing import landed_lines
@@ -70,5 +71,5 @@ def landing_rescued_fields(spark: SparkSession, data_dir: str) -> DataFrame:
 def landing_compaction(spark: SparkSession, data_dir: str) -> DataFrame:
     """Compact the landed files into a columnar archive, and sum it up by snapshot date."""
     archive = Archive(spark, new_folder(spark, "archive"))
-    archive.rebuild(landed_lines(read_table(spark, data_dir, "landing_lines")))
+    archive.add(landed_lines(read_table(spark, data_dir, "landing_lines")))
     return archive.daily_totals()

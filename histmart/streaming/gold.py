@@ -42,7 +42,7 @@ def load_facts(
     in favour of the ``inherited`` one, if the table began with any. The result therefore does not
     depend on how the input was cut into batches.
     """
-    if star.unresolved.has(batch):
+    if star.facts.has(batch):
         return
     key = list(VERSION_KEY)
     since = touched.groupBy("identifier").agg(F.min("valid_from").alias("since"))
@@ -61,7 +61,9 @@ def load_facts(
         .where("reason is not null or has_waited")
         .withColumn("change_kind", F.expr("if(reason is null, 'delete', null)"))
     )
-    commit_in_order({star.facts: facts, star.unresolved: unresolved}, batch)
+    # The dimensions may grow before a stopped batch is repeated. With the facts first, a version
+    # that resolves only the second time would end up in neither table.
+    commit_in_order({star.unresolved: unresolved, star.facts: facts}, batch)
 
 
 def types_to_gold(versions: DataFrame, warehouse: Warehouse) -> StreamJob:

@@ -4,13 +4,14 @@ import random
 from itertools import groupby
 
 import pytest
+from pyspark.errors import StreamingQueryException
 
 from histmart.jobs import star as star_jobs
 from histmart.plans.silver import flat_attributes, slim_identities
 from histmart.plans.star import with_members
 from histmart.runtime import local_rows
 from histmart.sources.dataset import SCHEMAS
-from histmart.sources.tables import Batch
+from histmart.sources.tables import Batch, Table
 from histmart.streaming import gold
 from histmart.streaming.feeds import IdentityGate, ReemissionFilter
 from histmart.streaming.replay import TableReplay, play
@@ -89,6 +90,26 @@ def test_a_fact_follows_members_that_come_and_end_later(spark, warehouse):
     assert after_identity(change_id=3, valid_to=day(5)) == ([], [("no_identity",)])
 
 
+def test_no_fact_is_lost_if_its_member_comes_between_a_stop_and_the_restart(spark, warehouse, monkeypatch):
+    star, versions = warehouse.star, flat_attributes(feed(spark, "attribute", {}))
+    warehouse.silver_attributes.commit(versions)
+    gold.load_pictures(star, versions, Batch.once())
+    gold.load_identities(star, slim_identities(feed(spark, "identity", {})), Batch.once())
+    publish = Table._publish
+
+    def stop_after_one_table(table: Table, *arguments: str) -> None:
+        publish(table, *arguments)
+        raise OSError("power cut")
+
+    with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="power cut"):
+        patch.setattr(Table, "_publish", stop_after_one_table)
+        gold.facts_to_gold(warehouse).run()
+    gold.load_types(star, versions, Batch.once())
+    for _ in range(2):
+        gold.facts_to_gold(warehouse).run()
+    assert star.facts.read().count() == 1 and star.unresolved.read().isEmpty()
+
+
 def test_a_rebuild_that_fails_leaves_the_old_star(spark, warehouse, monkeypatch):
     def rebuild(name: str) -> None:
         identities = slim_identities(feed(spark, "identity", {"name": name}))

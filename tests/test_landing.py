@@ -5,7 +5,8 @@ import os
 from datetime import UTC
 from pathlib import Path
 
-from histmart.jobs.landing import Archive, rescue_fields, scrub_landing
+from histmart.jobs.archive import Archive
+from histmart.jobs.landing import rescue_fields, scrub_landing
 from histmart.sources.landing import Landing
 from histmart.streaming.evolution import EvolvingIntake
 from histmart.streaming.intake import Intake
@@ -82,10 +83,11 @@ def test_the_schema_widens_across_restarts_and_loses_no_value(landing, tmp_path)
 def test_archiving_again_adds_no_duplicates(spark, landing, tmp_path):
     archive = Archive(spark, f"{tmp_path}/archive")
     land(landing, day(1), creature(1, "mossling"), creature(1, "mossling"), "torn")
-    archive.rebuild(landing.read())
+    archive.add(landing.read())
+    land(landing, day(1), creature(1, "mossling"))
     land(landing, day(2), creature(None, "keyless"))
-    archive.rebuild(landing.read())
-    assert_same_rows(archive.daily_totals(), [(day(1).date(), 1, 2, 1, 100, 0), (day(2).date(), 1, 1, 0, 100, 0)])
+    archive.add(landing.read())
+    assert_same_rows(archive.daily_totals(), [(day(1).date(), 1, 3, 1, 100, 0), (day(2).date(), 1, 1, 0, 100, 0)])
     assert_same_rows(archive.unusable_lines.read().select("reason", "body"), [("not_json", "torn")])
     folders = {Path(file).parent.name for file in archive.documents.read().inputFiles()}
     assert folders == {"snapshot_date=2024-01-02", "snapshot_date=2024-01-03"}
