@@ -36,8 +36,7 @@ def ingest(spark: SparkSession, args: argparse.Namespace) -> None:
 
 def etl(spark: SparkSession, args: argparse.Namespace) -> None:
     """Carry the files that have landed since the last run through bronze, silver and gold."""
-    landing, warehouse = Landing(spark, args.landing, args.batch_bytes), Warehouse(spark, args.warehouse)
-    job = landing_to_star(landing, warehouse, _bronze_options(args))
+    job = landing_to_star(*_etl_setup(spark, args))
     if args.every:
         job.start(args.every).awaitTermination()
     else:
@@ -46,8 +45,7 @@ def etl(spark: SparkSession, args: argparse.Namespace) -> None:
 
 def layers(spark: SparkSession, args: argparse.Namespace) -> None:
     """Keep a stream running for each of the eight tables, until one fails or the process is stopped."""
-    landing, warehouse = Landing(spark, args.landing, args.batch_bytes), Warehouse(spark, args.warehouse)
-    with FreeRunningLayers(landing, warehouse, _bronze_options(args), args.every):
+    with FreeRunningLayers(*_etl_setup(spark, args), args.every):
         spark.streams.awaitAnyTermination()
 
 
@@ -88,8 +86,11 @@ def _salt() -> str:
     return os.environ.get(SALT_VARIABLE, "")
 
 
-def _bronze_options(args: argparse.Namespace) -> BronzeOptions:
-    return BronzeOptions(args.pseudonymise, args.null_blind, _salt())
+def _etl_setup(spark: SparkSession, args: argparse.Namespace) -> tuple[Landing, Warehouse, BronzeOptions]:
+    landing = Landing(spark, args.landing, args.batch_bytes)
+    if args.new_files_only:
+        landing = landing.without_backlog(args.warehouse)
+    return landing, Warehouse(spark, args.warehouse), BronzeOptions(args.pseudonymise, args.null_blind, _salt())
 
 
 def _list_superseded(folders: Sequence[str]) -> None:
@@ -120,6 +121,7 @@ def _parser() -> argparse.ArgumentParser:
         command = add(run, **landing, **warehouse)
         command.add_argument("--every", default=interval, help="keep running and look this often, as in '1 minute'")
         command.add_argument("--batch-bytes", type=int, help="take about this much of a backlog at a time")
+        command.add_argument("--new-files-only", action="store_true", help="skip files older than the first start")
         command.add_argument("--pseudonymise", action="store_true", help="mask the creatures that arrive")
         command.add_argument("--null-blind", action="store_true", help="ignore changes from or to null")
 

@@ -5,14 +5,15 @@ As everywhere in Spark, files and folders whose names start with ``_`` or ``.``
 
 import uuid
 from collections.abc import Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
+from datetime import datetime
 from functools import cached_property
 
 from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
-from histmart.functions.times import as_utc, stamp_time
+from histmart.functions.times import as_utc, stamp_time, time_literal, utc_now
 from histmart.sources.files import FileSystem
 
 Reader = DataFrameReader | DataStreamReader
@@ -40,23 +41,34 @@ class Landing:
     """The landing folder at ``path``.
 
     ``batch_bytes`` lets a stream work off a backlog in micro-batches of that size, oldest files
-    first. Without it, each micro-batch takes all files that have arrived.
+    first. Without it, each micro-batch takes all files that have arrived. Files modified before
+    ``since`` (UTC) are passed over.
     """
 
     spark: SparkSession
     path: str
     batch_bytes: int | None = None
+    since: datetime | None = None
 
     def read(self) -> DataFrame:
         """One row per landed line: file_path, modified_at, body and stamp_time."""
-        return landed_lines(self._located_lines(self.spark.read))
+        return self._lines(self.spark.read)
 
     def stream(self) -> DataFrame:
         """:meth:`read` as a stream that takes each file once."""
         reader = self.spark.readStream.option("maxFileAge", MAX_FILE_AGE)
-        if self.batch_bytes:
-            reader = reader.option("maxBytesPerTrigger", self.batch_bytes)
-        return landed_lines(self._located_lines(reader))
+        return self._lines(reader.option("maxBytesPerTrigger", self.batch_bytes) if self.batch_bytes else reader)
+
+    def without_backlog(self, job_folder: str, now: datetime | None = None) -> "Landing":
+        """This landing folder ``since`` the first start of the job that owns ``job_folder``.
+
+        ``now`` (UTC; the clock by default) is recorded there and counts only the first time, so
+        files that land while the job is stopped are not lost.
+        """
+        files, marker = FileSystem(self.spark, job_folder), f"{job_folder}/first_start"
+        if "first_start" not in files.names(job_folder):
+            files.write_text(marker, (now or utc_now()).isoformat())
+        return replace(self, since=datetime.fromisoformat(files.read_text(marker)))
 
     def land(self, documents: DataFrame, suffix: str = ".json") -> list[str]:
         """Append ``documents`` (stamp, body) to the folders of their stamps, and return these."""
@@ -95,6 +107,10 @@ class Landing:
     def _incoming(self) -> str:
         return f"{self.path}/_incoming"
 
+    def _lines(self, reader: Reader) -> DataFrame:
+        lines = landed_lines(self._located_lines(reader))
+        return lines.where(F.col("modified_at") >= time_literal(self.since)) if self.since else lines
+
     def _located_lines(self, reader: Reader) -> DataFrame:
         self._files.make_folder(self.path)
         relative_uri = "substring_index(_metadata.file_path, '/', -2)"

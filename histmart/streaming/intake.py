@@ -5,10 +5,8 @@ from datetime import datetime
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from histmart.functions.times import time_literal, utc_now
 from histmart.model import DOCUMENT, FLAG, TEXT, TIME, record
 from histmart.sources.documents import parse_creatures
-from histmart.sources.files import FileSystem
 from histmart.sources.landing import Landing
 from histmart.sources.tables import Table
 from histmart.streaming.job import StreamJob
@@ -36,20 +34,8 @@ class Intake:
         return self._job(self._landing.stream().where("trim(body) != ''"))
 
     def new_files(self, started_at: datetime | None = None) -> StreamJob:
-        """The job that skips the backlog: it reads files modified at or after its first start.
-
-        ``started_at`` (UTC; the clock by default) counts only the first time, so files that land
-        while the job is stopped are not lost.
-        """
-        start = time_literal(self.first_start(started_at))
-        return self._job(self._landing.stream().where(F.col("modified_at") >= start))
-
-    def first_start(self, started_at: datetime | None = None) -> datetime:
-        """When the job first started, which is recorded now if it never has."""
-        files = FileSystem(self._landing.spark, self._folder)
-        if "first_start" not in files.names(self._folder):
-            files.write_text(f"{self._folder}/first_start", (started_at or utc_now()).isoformat())
-        return datetime.fromisoformat(files.read_text(f"{self._folder}/first_start"))
+        """The job that skips the backlog: it reads every line of the files modified since its first start."""
+        return self._job(self._landing.without_backlog(self._folder, started_at).stream())
 
     def _job(self, lines: DataFrame) -> StreamJob:
         typed = parse_creatures(lines).withColumn("malformed_text", F.expr("if(is_document, null, body)"))
