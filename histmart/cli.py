@@ -30,8 +30,13 @@ def ingest(spark: SparkSession, args: argparse.Namespace) -> None:
     """Crawl listings of the live service and land their creatures as one snapshot."""
     listings = local_rows(spark, [(uri,) for uri in args.start_uri], record(start_uri=TEXT))
     job = Ingest(LiveService(workers=args.workers), Landing(spark, args.landing), args.state)
-    for folder in job.run(crawls_starting_now(listings, args.run_at)):
+    crawls = crawls_starting_now(listings, args.run_at)
+    for folder in job.run(crawls):
         print(f"landed {folder}")
+    failed = job.failures.read().groupBy("crawl_id").count()
+    outcomes = job.landed_crawls.read().join(crawls, "crawl_id", "left_semi").join(failed, "crawl_id", "left")
+    report = outcomes.selectExpr("start_uri", "end_reason", "visited_pages", "zeroifnull(count) as failed_fetches")
+    report.show(len(args.start_uri), truncate=False)
 
 
 def etl(spark: SparkSession, args: argparse.Namespace) -> None:

@@ -18,7 +18,7 @@ from histmart.sources.tables import Batch, Table, commit_in_order
 
 _FETCH = {"crawl_id": LONG, "page_no": INT, "entry_no": INT}
 FAILED_FETCH = record(**_FETCH, url=TEXT, reason=TEXT, attempts=LONG, status=INT, error=TEXT)
-LANDED_CRAWL = record(crawl_id=LONG, run_at=TIME, start_uri=TEXT)
+LANDED_CRAWL = record(crawl_id=LONG, run_at=TIME, start_uri=TEXT, visited_pages=LONG, end_reason=TEXT)
 
 
 def crawls_starting_now(listings: DataFrame, now: datetime | None = None) -> DataFrame:
@@ -34,6 +34,7 @@ def crawls_starting_now(listings: DataFrame, now: datetime | None = None) -> Dat
 class Ingest:
     """Lands what ``service`` answers, and keeps ``landed_crawls`` and ``failures`` under ``folder``.
 
+    A listing that breaks off lands as far as it went, and its ``end_reason`` is not 'complete'.
     With ``one_per_creature``, only the latest answer for each id lands in a snapshot.
     """
 
@@ -62,14 +63,14 @@ class Ingest:
             pending = stage(crawls.join(self.landed_crawls.read(), "crawl_id", "left_anti"))
             if pending.isEmpty():
                 return
-            pages = listing.number_pages(pending, self._service.listing_pages(pending))
+            pages = stage(listing.number_pages(pending, self._service.listing_pages(pending)))
             stamps = pending.select("crawl_id", time_text("run_at").alias("stamp"))
             requests = lookup(listing.listed_urls(pages), stamps, ["crawl_id"], "inner")
             batch = Batch.once()
             with cached(listing.with_outcome(self._service.answer(requests))) as answers:
                 self._landing.prepare(self._to_land(answers.where("is_document")), batch.origin)
                 failures = answers.where("not is_document").withColumnRenamed("outcome", "reason").hint("rebalance")
-                commit_in_order({self.failures: failures, self.landed_crawls: pending}, batch)
+                commit_in_order({self.failures: failures, self.landed_crawls: listing.walk_ends(pending, pages)}, batch)
 
     def release(self) -> Iterator[str]:
         """Bring the fetched snapshots into view one by one, yielding the folder of each."""

@@ -55,27 +55,31 @@ def url_list(numbered: DataFrame) -> DataFrame:
     return urls.selectExpr("crawl_id", "url_no", "page_no", "url", "url_no > first_no as is_repeat")
 
 
-def chain_audit(crawls: DataFrame, numbered: DataFrame) -> DataFrame:
-    """One row per crawl: why its walk ended, and how much of the listing it saw."""
-    pages = stage(numbered)
-    walks = pages.groupBy("crawl_id").agg(
+def walk_ends(crawls: DataFrame, numbered: DataFrame) -> DataFrame:
+    """Add to each crawl its numbers of pages, the count that its listing declares, and why its walk ended."""
+    walks = numbered.groupBy("crawl_id").agg(
         F.count("page_no").alias("visited_pages"),
         F.expr("count_if(page_no is null)").alias("unvisited_pages"),
         F.min_by("declared_count", "page_no").alias("declared_count"),
         F.max_by("next_uri", "page_no").alias("last_next"),
     )
-    urls = listed_urls(pages).groupBy("crawl_id").agg(F.count_distinct("url").alias("distinct_urls"))
-    counts = ["visited_pages", "unvisited_pages", "distinct_urls"]
     ends = (
         crawls.join(walks, "crawl_id", "left")
-        .join(urls, "crawl_id", "left")
-        .fillna(0, counts)
+        .fillna(0, ["visited_pages", "unvisited_pages"])
         .withColumn("uri", F.expr("if(visited_pages = 0, start_uri, last_next)"))
     )
     end_reason = """case when uri is null then 'complete' when is_readable is null then 'missing'
                          when is_readable then 'cycle' else 'unreadable' end"""
-    ends = lookup(ends, pages.select("crawl_id", "uri", "is_readable"), ["crawl_id", "uri"])
-    return ends.selectExpr("crawl_id", f"{end_reason} as end_reason", *counts, "declared_count")
+    ends = lookup(ends, numbered.select("crawl_id", "uri", "is_readable"), ["crawl_id", "uri"])
+    return ends.withColumn("end_reason", F.expr(end_reason)).drop("last_next", "uri", "is_readable")
+
+
+def chain_audit(crawls: DataFrame, numbered: DataFrame) -> DataFrame:
+    """One row per crawl: why its walk ended, and how much of the listing it saw."""
+    pages = stage(numbered)
+    urls = listed_urls(pages).groupBy("crawl_id").agg(F.count_distinct("url").alias("distinct_urls"))
+    audit = walk_ends(crawls, pages).join(urls, "crawl_id", "left").fillna(0, ["distinct_urls"])
+    return audit.select("crawl_id", "end_reason", "visited_pages", "unvisited_pages", "distinct_urls", "declared_count")
 
 
 def with_outcome(answers: DataFrame) -> DataFrame:

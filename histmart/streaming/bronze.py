@@ -91,12 +91,13 @@ def quarantine_lines(warehouse: Warehouse, sightings: DataFrame, batch: Batch, o
 def load_bronze(warehouse: Warehouse, sightings: DataFrame, batch: Batch, options: BronzeOptions) -> None:
     """Merge one batch of landed lines, parsed once, into both histories."""
     with cached(sightings):
+        # This fills the cache. Jobs that started together would each parse the lines for themselves.
+        quarantine_lines(warehouse, sightings, batch, options)
         usable = sightings.where("flaw is null")
         concurrently(
             warehouse.spark,
             partial(merge_history, warehouse.attributes, usable, batch, options),
             partial(merge_history, warehouse.identities, usable, batch, options),
-            partial(quarantine_lines, warehouse, sightings, batch, options),
         )
 
 

@@ -87,11 +87,11 @@ def attributes_to_gold(changes: DataFrame, warehouse: Warehouse, inherited: Data
     """The job that takes a stream of attribute changes through silver, types and pictures to facts."""
     star, silver = warehouse.star, warehouse.silver_attributes
 
-    def load(versions: DataFrame, batch: Batch) -> None:
-        with cached(versions):
-            steps = (silver.commit, partial(load_types, star), partial(load_pictures, star))
-            concurrently(warehouse.spark, *(partial(step, versions, batch) for step in steps))
-            load_facts(star, silver, versions, batch, inherited)
+    def load(flat_rows: DataFrame, batch: Batch) -> None:
+        silver.commit(flat_rows, batch)
+        versions = silver.changes(batch)
+        concurrently(warehouse.spark, *(partial(step, star, versions, batch) for step in (load_types, load_pictures)))
+        load_facts(star, silver, versions, batch, inherited)
 
     return StreamJob(flat_attributes(changes), warehouse.checkpoint("gold_attributes"), load)
 

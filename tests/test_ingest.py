@@ -48,6 +48,8 @@ def test_every_fetch_lands_whole_or_is_kept_aside(service, crawls, landing, tmp_
         ingest.failures.read().select("url", "reason", "attempts", "error"),
         [("down", "no_body", 3, "KeyError: 'down'"), ("html", "not_json", 1, None)],
     )
+    walks = ingest.landed_crawls.read().select("start_uri", "visited_pages", "end_reason")
+    assert_same_rows(walks, [("list/1", 2, "cycle"), ("gone", 0, "unreadable")])
 
 
 def test_no_crawl_lands_twice_wherever_a_run_stops(service, crawls, landing, tmp_path, monkeypatch):
