@@ -135,7 +135,9 @@ def _parser() -> argparse.ArgumentParser:
     add(erase, **warehouse, requests="a Parquet table of request_id and id")
 
     command = add(query, data="the folder of recorded tables")
-    command.add_argument("name", choices=all_queries(), metavar="name", help="one of: %(choices)s")
+    command.add_argument("name", choices=all_queries(), metavar="name", help="one of the queries below")
+    command.epilog = "\n".join(f"{name}\n    {run.__doc__.splitlines()[0]}" for name, run in all_queries().items())
+    command.formatter_class = argparse.RawDescriptionHelpFormatter
     command.add_argument("--output", metavar="PATH", help="write the result here as Parquet instead of showing it")
     return parser
 

@@ -24,18 +24,7 @@ from histmart.sources.scratch import stage
 
 # Block ``number`` of ``level`` is the microseconds from number << level up to (number + 1) << level.
 # The top level is longer than ten thousand years.
-_LEVELS = "sequence(0, 59)"
-_BLOCKS_OF_POINT = f"transform({_LEVELS}, level -> struct(level, shiftright(tick, level) as number))"
-# A range is tiled by the blocks that lie in it while the block above them does not.
-_BLOCKS_OF_RANGE = f"""
-    filter(
-        flatten(transform({_LEVELS}, level -> array(
-            struct(level, shiftright(first_tick - 1, level) + 1 as number, 1 as parity),
-            struct(level, shiftright(end_tick, level) - 1 as number, 0 as parity)))),
-        block -> block.number & 1 = block.parity
-            and shiftleft(block.number, block.level) >= first_tick
-            and shiftleft(block.number + 1, block.level) <= end_tick)
-"""
+_EACH_LEVEL = "explode(sequence(0, 59)) as level"
 
 
 def latest_covering(points: DataFrame, spans: DataFrame, key: str, at: str, start: str, end: str) -> DataFrame:
@@ -113,15 +102,22 @@ def _sweep(
         )
     )
     ticks = {"first_tick": epoch_micros("next_start"), "end_tick": epoch_micros(f"span.{end}")}
-    overhangs = swept.where("not is_point").withColumns(ticks)
-    return (
-        swept.where("is_point").select(key, "point", "span", "is_overhung"),
-        overhangs.selectExpr(key, "span", f"inline({_BLOCKS_OF_RANGE})").drop("parity"),
-    )
+    blocks = _tiled(swept.where("not is_point").withColumns(ticks)).select(key, "span", "level", "number")
+    return swept.where("is_point").select(key, "point", "span", "is_overhung"), blocks
+
+
+def _tiled(ranges: DataFrame) -> DataFrame:
+    """A row for each block that lies between first_tick and end_tick while the block above it does not.
+
+    On each level that can only be the first block inside if its number is odd, or the last if even.
+    """
+    candidates = "posexplode(array(shiftright(end_tick, level) - 1, shiftright(first_tick - 1, level) + 1))"
+    is_inside = "shiftleft(number, level) >= first_tick and shiftleft(number + 1, level) <= end_tick"
+    blocks = ranges.selectExpr("*", _EACH_LEVEL).selectExpr("*", f"{candidates} as (parity, number)")
+    return blocks.where(f"number & 1 = parity and {is_inside}")
 
 
 def _under_overhangs(points: DataFrame, blocks: DataFrame, key: str, at: str) -> DataFrame:
-    probes = points.withColumn("tick", epoch_micros(f"point.{at}")).selectExpr(
-        key, "point", f"inline({_BLOCKS_OF_POINT})"
-    )
+    probes = points.select(key, "point", epoch_micros(f"point.{at}").alias("tick")).selectExpr("*", _EACH_LEVEL)
+    probes = probes.selectExpr("*", "shiftright(tick, level) as number")
     return lookup(probes, blocks, [key, "level", "number"], "inner").select(key, "point", "span")

@@ -58,11 +58,11 @@ def fold_runs(sightings: DataFrame, tracked: Collection[str], newest: DataFrame
 def _settle_crowds(sightings: DataFrame, crowds: HotKeys, tracked: Collection[str]) -> tuple[DataFrame, DataFrame]:
     """The sightings with only the winner of each crowded time, which no slicing can split, and the conflicts."""
     crowded, state = crowds.only(sightings), state_of(tracked)
-    winners = stage(latest_by(crowded, VERSION_KEY, "precedence"))
+    winners = stage(latest_by(crowded, VERSION_KEY, "precedence").drop("precedence"))
     compared = lookup(crowded, winners.select(*VERSION_KEY, state.alias("winner")), VERSION_KEY)
     conflicts = compared.where(state != F.col("winner")).drop("winner", "precedence")
     return (
-        crowds.without(sightings).unionByName(winners),
+        crowds.without(sightings).unionByName(winners, allowMissingColumns=True),
         conflicts.selectExpr("*", "'conflict' as rejection", "false as is_stored"),
     )
 
@@ -145,6 +145,5 @@ def _mend_seams(folded: DataFrame) -> DataFrame:
     )
     # The number of slices is bounded, and so is this broadcast.
     rows = lookup(folded, F.broadcast(mended), VERSION_KEY).where("edge_state is null or mended is not null")
-    return rows.withColumns({name: F.expr(f"if(mended is null, {name}, mended.{name})") for name in _EXTENT}).drop(
-        "mended"
-    )
+    extents = {name: F.expr(f"if(mended is null, {name}, mended.{name})") for name in _EXTENT}
+    return rows.withColumns(extents).drop("mended")
