@@ -17,7 +17,7 @@ def walk_chains(links: DataFrame, chain: Sequence[str]) -> DataFrame:
     is missing or was visited already.
     """
     links = links.select(*chain, "node", "successor", "is_first")
-    long_chains = HotKeys.find(links, chain)
+    long_chains = HotKeys.find(links, chain, exactly=True)
     walked = _walk_within_tasks(long_chains.without(links), chain)
     return walked.unionByName(_walk_by_doubling(long_chains.only(links), chain)) if long_chains else walked
 

@@ -13,6 +13,9 @@ from histmart.runtime import local_rows, rows_per_task
 # outside the heaviest MAX_SPLITS holds at most that fraction of the rows, a fair share for a task.
 MAX_SPLITS = 32_768
 
+# How many rows of a key that is just hot end up in the sample. Its size is then known to about 6 percent.
+_SAMPLES_PER_HOT_KEY = 256
+
 
 def top_by(rows: DataFrame, keys: Sequence[str], order: Sequence[Column], n: int) -> DataFrame:
     """The first ``n`` rows of each key in ``order``, numbered from 1 in ``rank_no``.
@@ -58,11 +61,13 @@ class HotKeys:
     sizes: Sequence[int]
 
     @classmethod
-    def find(cls, rows: DataFrame, keys: Sequence[str]) -> "HotKeys":
-        """Count the rows of each key, in one job that reads only the key columns."""
+    def find(cls, rows: DataFrame, keys: Sequence[str], exactly: bool = False) -> "HotKeys":
+        """Count the rows of each key in one job: from a sample, or ``exactly`` where memory depends on it."""
         spark = rows.sparkSession
-        sizes = rows.groupBy(*keys).count().where(f"count > {rows_per_task(spark)}")
-        heaviest = sizes.orderBy(F.desc("count")).limit(MAX_SPLITS).collect()
+        limit = rows_per_task(spark)
+        stride = 1 if exactly else max(limit // _SAMPLES_PER_HOT_KEY, 1)
+        sizes = rows.sample(1 / stride, seed=0).groupBy(*keys).agg((F.count("*") * stride).alias("size"))
+        heaviest = sizes.where(f"size > {limit}").orderBy(F.desc("size")).limit(MAX_SPLITS).collect()
         return cls(spark, sizes.schema[:-1], [row[:-1] for row in heaviest], [row[-1] for row in heaviest])
 
     def __bool__(self) -> bool:

@@ -67,10 +67,14 @@ class Table:
     partition_by: Sequence[str] = ()
     _written: list[str] = field(default_factory=list, init=False, repr=False)
 
-    def read(self, near: DataFrame | None = None) -> DataFrame:
-        """The table's rows. Given ``near``, those that agree with none of its rows may be left out."""
+    def read(self, near: DataFrame | None = None, worth_a_shuffle: bool = False) -> DataFrame:
+        """The table's rows. Given ``near``, those that agree with none of its rows may be left out.
+
+        A large table leaves them out if ``near`` is small enough to broadcast, or if the work that
+        follows is so heavy that doing so is ``worth_a_shuffle``.
+        """
         base, changes = self._live_folders()
-        rows = self._narrowed(base + changes, near)
+        rows = self._narrowed(base + changes, near, worth_a_shuffle)
         return self.settle(rows) if changes else rows.drop("change_kind", "commit")
 
     def log(self, near: DataFrame | None = None) -> DataFrame:
@@ -166,15 +170,14 @@ class Table:
             rows = local_rows(self.spark, [], self._log_schema)
         return rows.selectExpr(*(f"`{name}`" for name in self.schema.names), "change_kind", "commit")
 
-    def _narrowed(self, folders: list[str], near: DataFrame | None) -> DataFrame:
-        """Keep a large table out of a shuffle if the keys that are asked for are few enough to broadcast."""
+    def _narrowed(self, folders: list[str], near: DataFrame | None, worth_a_shuffle: bool = False) -> DataFrame:
         rows = self._read_folders(folders)
         if near is None or sum(map(self._files.size, folders)) <= small_table_bytes(self.spark):
             return rows
         keys = stage(near.distinct())
-        if keys.count() > broadcast_keys(self.spark):
-            return rows
-        return lookup(rows, F.broadcast(keys), keys.columns, "left_semi")
+        if keys.count() <= broadcast_keys(self.spark):
+            return lookup(rows, F.broadcast(keys), keys.columns, "left_semi")
+        return lookup(rows, keys, keys.columns, "left_semi") if worth_a_shuffle else rows
 
     def _as_feed(self, log: DataFrame) -> DataFrame:
         derived = {

@@ -48,7 +48,7 @@ def load_facts(
     since = touched.groupBy("identifier").agg(F.min("valid_from").alias("since"))
     identifiers = touched.select("identifier")
     affected = lookup(silver.log(near=identifiers), since, ["identifier"], "inner").where("valid_from >= since")
-    members = star.identities.read(near=identifiers)
+    members = star.identities.read(near=identifiers, worth_a_shuffle=True)
     resolved = resolve_keys(silver.settle(affected.drop("since")), star.types.read(), star.pictures.read(), members)
 
     facts = as_facts(resolved).withColumn("change_kind", F.expr("if(reason is null, null, 'delete')"))

@@ -72,13 +72,14 @@ def test_purging_leaves_the_folders_of_earlier_runs(spark, table, rows):
     assert Path(earlier).exists() and not Path(own).exists()
 
 
-def test_a_large_table_is_narrowed_only_by_keys_that_fit_a_broadcast(spark, table, rows):
+def test_a_large_table_is_narrowed_by_few_keys_and_by_many_only_on_request(spark, table, rows):
     table.commit(rows(a=1, b=2, c=3))
     keys = rows(a=0, b=0).select("key")
     with setting(spark, SMALL_TABLE_BYTES, 0):
         assert_same_rows(table.read(near=keys), rows(a=1, b=2))
         with setting(spark, BROADCAST_KEYS, 1):
             assert_same_rows(table.read(near=keys), rows(a=1, b=2, c=3))
+            assert_same_rows(table.read(near=keys, worth_a_shuffle=True), rows(a=1, b=2))
 
 
 def test_staged_rows_lie_in_the_shared_folder_until_their_scope_ends(spark, rows):
