@@ -52,15 +52,30 @@ def spoiled(value: object, dice: random.Random) -> object:
     return [spoiled(item, dice) for item in value] if isinstance(value, list) else value
 
 
+def garbled(text: str, dice: random.Random) -> str:
+    cut = dice.randrange(len(text))
+    return text[:cut] + dice.choice(["", *'{}[]",:\\ 1.-']) + text[cut + dice.choice([0, 1, 1, 9, 999]) :]
+
+
+def as_document(text: str | None) -> dict | None:
+    """What Python's parser makes of a text. ``int`` rejects NaN and Infinity, which are not JSON."""
+    try:
+        value = json.loads(text or "", parse_constant=int)
+    except ValueError:
+        return None
+    return value if isinstance(value, dict) else None
+
+
 def test_documents_are_read_as_a_strict_parser_reads_them(spark):
     dice = random.Random(1)
     whole = json.loads(creature(1, "mossling", moves=[{"name": "hum", "learned_at": 2}] * 2, order=3, habitat="bog"))
     texts = ODD_DOCUMENTS + [json.dumps({key: spoiled(v, dice) for key, v in whole.items()}) for _ in range(400)]
-    rows = parse_creatures(frame(spark, [(text,) for text in texts + NOT_DOCUMENTS], "body string")).collect()
-    assert len(rows) == len(texts + NOT_DOCUMENTS)
+    texts += NOT_DOCUMENTS + [garbled(text, dice) for text in texts * 8]
+    rows = parse_creatures(frame(spark, [(text,) for text in texts], "body string")).collect()
+    assert len(rows) == len(texts) and all(as_document(text) is None for text in NOT_DOCUMENTS)
     for row in (row.asDict(recursive=True) for row in rows):
-        assert row["is_document"] == (row["body"] not in NOT_DOCUMENTS), row["body"]
-        document = json.loads(row["body"]) if row["is_document"] else {}
+        assert row["is_document"] == (as_document(row["body"]) is not None), row["body"]
+        document = as_document(row["body"]) or {}
         for column, key in JSON_KEYS.items():
             assert row[column] == typed(document.get(key), DECLARED[key]), row["body"]
         placed = {key for key, value in document.items() if key in DECLARED and fits(value, DECLARED[key])}
