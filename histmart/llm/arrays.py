@@ -6,6 +6,9 @@ import numpy as np
 import pyarrow as pa
 import xxhash
 
+# With this table, words are runs of letters and digits with A-Z lower-cased. All beyond ASCII are letters.
+TERM_BYTES = bytes(byte if byte > 127 or chr(byte).isalnum() else 32 for byte in range(256)).lower()
+
 _LOW_BYTES = np.array([(1 << 8 * count) - 1 for count in range(9)], np.uint64)
 _LONG_WORD_BYTES = 32
 
@@ -34,7 +37,7 @@ def owners_of(bounds: np.ndarray) -> np.ndarray:
     return np.repeat(np.arange(len(bounds) - 1), np.diff(bounds))
 
 
-def ranges(starts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+def ranges(starts: np.ndarray | int, sizes: np.ndarray) -> np.ndarray:
     """``start, start + 1, ...`` for each start and size, one range after the other."""
     ends = np.cumsum(sizes, dtype=np.int64)
     shifts = np.repeat(starts - ends + sizes, sizes)
@@ -101,10 +104,10 @@ class Words:
         data[self.ends], kept[self.ends] = 32, True
         return data[kept].tobytes(), bounds_of(self.ends - self.starts + 1)
 
-    def hashes(self) -> np.ndarray:
-        """A 64-bit hash of each word, the same in every task."""
+    def hashes(self, first_bytes: int | None = None) -> np.ndarray:
+        """A 64-bit hash of each word, or of its ``first_bytes``, that is the same in every task."""
         eights = np.ndarray(len(self.data) - 7, "<u8", self.data, strides=1)
-        sizes = self.ends - self.starts
+        sizes = (self.ends - self.starts).clip(0, first_bytes)
         hashes = combine(sizes.view(np.uint64), eights[self.starts] & _LOW_BYTES[np.minimum(sizes, 8)])
         longer = np.flatnonzero(sizes > 8)
         for done in range(8, _LONG_WORD_BYTES, 8):

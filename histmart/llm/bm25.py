@@ -5,15 +5,13 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 
-from histmart.llm.arrays import Words, bounds_of, owners_of, ranges, run_bounds
+from histmart.llm.arrays import TERM_BYTES, Words, bounds_of, owners_of, ranges, run_bounds
 
 # Document frequencies are counted in this many slots, picked by a term's hash. That bounds their size.
 TERM_SLOTS = 1 << 20
 # The usual constants: how fast a term's count saturates, and how much a document's length matters.
 SATURATION, LENGTH_WEIGHT = 1.2, 0.75
 
-# Terms are runs of letters and digits, with A-Z lower-cased. All characters beyond ASCII count as letters.
-_TERM_BYTES = bytes(byte if byte > 127 or chr(byte).isalnum() else 32 for byte in range(256)).lower()
 # A posting is sorted as one long: the term's hash above this many bits for the document's number.
 _DOCUMENT_BITS = 20
 # A term in at least this share of a shard's documents gets a dense row of weights in place of a list.
@@ -24,7 +22,7 @@ class Postings:
     """One entry for each distinct term of each text, sorted by term."""
 
     def __init__(self, texts: pa.Array):
-        words = Words(texts, _TERM_BYTES)
+        words = Words(texts, TERM_BYTES)
         self.lengths = np.diff(words.bounds)
         entries = np.sort(words.hashes().view(np.int64) << _DOCUMENT_BITS | owners_of(words.bounds))
         bounds = run_bounds(entries)

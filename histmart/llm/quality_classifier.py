@@ -105,7 +105,8 @@ def fit_quality_model(
 
         size = 2 * waves + 1
         equations = sum_over_partitions(examples, add_equations, (size, size + 1))
-        inverse = np.linalg.inv(equations[:, :-1] + ridge * np.eye(size))
+        # By eigenvalues: the threaded LU of some BLAS builds hangs in a process that has forked, as this one has.
+        inverse = np.linalg.pinv(equations[:, :-1] + ridge * np.eye(size), hermitian=True)
         weights = inverse @ equations[:, -1]
 
         @F.arrow_udf("double")

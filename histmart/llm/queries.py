@@ -15,11 +15,13 @@ from histmart.llm.quality_rules import fit_references, judge_quality
 from histmart.llm.simhash import near_duplicate_groups
 from histmart.llm.substring_dedup import remove_repeats
 from histmart.llm.top_k import top_k
+from histmart.llm.toxicity import fit_toxicity_model
 from histmart.llm.url_filter import judge_urls
 from histmart.runtime import local_rows
 
 # The labels that each classifier never sees, as (fold, number of folds), and the score from which it predicts 1.
 QUALITY_HELD_OUT, QUALITY_THRESHOLD = (0, 5), 0.3
+TOXICITY_HELD_OUT, TOXICITY_THRESHOLD = (1, 3), 0.7
 
 # The allow and block list, as (verdict, host, path).
 URL_RULES = (
@@ -76,6 +78,13 @@ def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     return judge_urls(read_table(spark, data_dir, "pages"), rules).select("page_id", "host", "path", "rule", "verdict")
 
 
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's chance of being labelled as toxic."""
+    docs = read_table(spark, data_dir, "documents")
+    model = fit_toxicity_model(docs, _seen_labels(spark, data_dir, TOXICITY_HELD_OUT))
+    return _predictions(model.score(docs), TOXICITY_HELD_OUT, TOXICITY_THRESHOLD)
+
+
 def near_duplicate_components(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's SimHash of 4-word shingles, and the least id among those linked to it within four bits."""
     groups = near_duplicate_groups(read_table(spark, data_dir, "documents"), shingle_words=4, max_distance=4)
