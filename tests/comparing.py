@@ -2,12 +2,11 @@
 
 from collections import Counter
 from collections.abc import Iterable
+from pathlib import Path
 
 import duckdb
 from pyspark.sql import DataFrame
 
-from histmart.sources.dataset import SCHEMAS
-
 _DUCKDB_TYPES = {
     "VARCHAR": "string",
     "VARCHAR[]": "array<string>",
@@ -18,8 +17,8 @@ _DUCKDB_TYPES = {
 
 def connect(data_dir: str) -> duckdb.DuckDBPyConnection:
     connection = duckdb.connect()
-    for name in SCHEMAS:
-        connection.sql(f"CREATE VIEW {name} AS SELECT * FROM '{data_dir}/{name}.parquet'")
+    for path in Path(data_dir).glob("*.parquet"):
+        connection.sql(f"CREATE VIEW {path.stem} AS SELECT * FROM '{path}'")
     return connection
 
 
