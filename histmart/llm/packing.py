@@ -3,8 +3,8 @@
 One pass counts document frequencies over the whole corpus. Documents are then dealt to shards of equal
 size by the MinHash of their terms, which tends to bring similar ones together. Each shard builds a BM25
 index. The document that opens a window is its seed, and the seed's best unused neighbours fill the
-window. The last of them is cut at the window's end, and its rest seeds the next window. So only the
-last sequence of a shard has any padding.
+window; if they run out, the next unused document takes over as the seed. The last one is cut at the
+window's end, and its rest seeds the next window. So only a shard's last sequence has any padding.
 """
 
 from collections.abc import Callable
@@ -43,7 +43,7 @@ def pack_documents(
 
     Returns a row per piece: ``length`` of the ``doc_tokens`` ids of ``doc_id``, from ``start`` on, lie at
     ``offset`` in ``sequence_id``. ``ids`` holds them as little-endian unsigned 32-bit numbers, and ``score``
-    is the document's BM25 score for the window's seed, or null for the seed. Sequence ids have gaps.
+    is the document's BM25 score for its seed, or null for a seed. Sequence ids have gaps.
 
     A null or empty text is a lone separator, and a long one runs through as many sequences as it needs.
     Every row is packed, also a repeated one or one without an id. Equal scores go to the smaller id. No
@@ -138,7 +138,7 @@ def _encoder(tokenizer: str) -> Callable[[bytes], np.ndarray]:
 
 
 def _fill_windows(index: InvertedIndex, sizes: list[int], length: int) -> tuple[list[int], np.ndarray]:
-    """The order in which a shard's documents are laid out, and the score that chose each."""
+    """The order in which a shard's documents are laid out, and the score that chose each; 0 for a seed."""
     barred = np.zeros(len(sizes))
     order, chosen_by = [], []
     room, scores = length, barred
@@ -146,8 +146,8 @@ def _fill_windows(index: InvertedIndex, sizes: list[int], length: int) -> tuple[
         best = int(scores.argmax())
         order.append(best)
         chosen_by.append(scores[best])
+        is_seed = scores[best] == 0 or sizes[best] > room
         barred[best] = scores[best] = -np.inf
-        is_seed = room == length or sizes[best] > room
         room = (room - sizes[best]) % length or length
         if room == length:
             scores = barred
@@ -171,6 +171,6 @@ def _pieces(doc_ids: pa.Array, ids: list[np.ndarray], scores: np.ndarray, length
             "sequence_id": first_sequence + sequences,
             "offset": offsets,
             "ids": binary_array(np.concatenate(ids, dtype="<u4"), cuts),
-            "score": pa.array(scores[owners], mask=offsets == 0),
+            "score": pa.array(scores[owners], mask=(offsets == 0) | (scores[owners] == 0)),
         }
     )

@@ -14,7 +14,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from histmart.llm.arrays import Words, combine, flat_bytes, opens_run, owners_of
+from histmart.llm.arrays import Words, combine, flat_bytes, opens_run, owners_of, ranges
 from histmart.llm.calibration import Calibration
 from histmart.llm.frames import bytes_of, map_texts, sum_over_partitions, with_fields
 from histmart.llm.labels import one_label_each
@@ -26,6 +26,8 @@ _SENTENCE_MARKS = ".,;:'\"()-"
 _BYTE_KINDS = (ascii_uppercase, digits, "\n", _SENTENCE_MARKS, set(punctuation) - set(_SENTENCE_MARKS))
 _KIND_OF_BYTE = bytes(next((n for n, kind in enumerate(_BYTE_KINDS, 1) if chr(b) in kind), 0) for b in range(256))
 _STATISTICS = len(_BYTE_KINDS) + 6
+# Words are compared within passages of this length, or else every long text would look repetitive.
+_PASSAGE_WORDS = 128
 # A statistic that hardly varies among the examples is scaled as if it varied this much.
 _LEAST_SPREAD = 0.02
 # Raw scores are rounded to this many steps per unit for the calibration.
@@ -34,13 +36,17 @@ _SCORE_STEPS = 256
 
 @dataclass(frozen=True)
 class FourierFeatures:
-    """Features whose inner products approximate a Gaussian kernel, and a constant as the last."""
+    """Features whose inner products approximate a Gaussian kernel, and a constant as the last.
 
-    centre: np.ndarray
+    The kernel knows nothing far from the examples, so statistics are held within the range of those.
+    """
+
+    lowest: np.ndarray
+    highest: np.ndarray
     frequencies: np.ndarray
 
     def __call__(self, statistics: np.ndarray) -> np.ndarray:
-        angles = (statistics - self.centre) @ self.frequencies
+        angles = statistics.clip(self.lowest, self.highest) @ self.frequencies
         waves = np.hstack([np.cos(angles), np.sin(angles)]) / np.sqrt(angles.shape[1])
         return np.column_stack([waves, np.ones(len(waves))])
 
@@ -95,9 +101,9 @@ def fit_quality_model(
     measured = docs.select(F.col(id_col).alias("id"), statistics.alias("statistics"))
     with scratch_scope(spark):
         examples = stage(lookup(measured, one_label_each(labels, id_col, label_col), ["id"], "inner").drop("id"))
-        centre, spread = _moments(examples)
+        lowest, highest, spread = _summary(examples)
         draws = np.random.default_rng(seed).normal(size=(_STATISTICS, waves))
-        features = FourierFeatures(centre, draws / (bandwidth * np.maximum(spread, _LEAST_SPREAD))[:, None])
+        features = FourierFeatures(lowest, highest, draws / (bandwidth * np.maximum(spread, _LEAST_SPREAD))[:, None])
 
         def add_equations(total: np.ndarray, batch: pa.RecordBatch) -> None:
             rows = features(as_matrix(batch["statistics"]))
@@ -125,7 +131,7 @@ def document_statistics(texts: pa.Array) -> np.ndarray:
     """A row per text: the logs of its words and of their mean length, then the roots of some shares.
 
     These are the shares of each kind of byte, of short words, of words that repeat the word before
-    or any earlier one, and of word triples that repeat an earlier one.
+    or one of their passage, and of word triples that repeat any earlier one.
     """
     count = len(texts)
     data, byte_bounds = flat_bytes(texts)
@@ -147,7 +153,7 @@ def document_statistics(texts: pa.Array) -> np.ndarray:
     marked = (
         owners[sizes <= 3],
         owners[~opens_run(hashes, owners)],
-        repeats(hashes, owners),
+        repeats(combine(hashes, (ranges(0, n_words) // _PASSAGE_WORDS).view(np.uint64)), owners),
         repeats(triples, owners[2:][in_one_text]),
     )
     some_words = np.maximum(n_words, 1)
@@ -161,8 +167,8 @@ def document_statistics(texts: pa.Array) -> np.ndarray:
     )
 
 
-def _moments(examples: DataFrame) -> np.ndarray:
-    """The mean and the standard deviation of each statistic; zeros if there are no examples."""
+def _summary(examples: DataFrame) -> np.ndarray:
+    """The minimum, maximum and standard deviation of each statistic; zeros if there are no examples."""
     columns = [F.col("statistics")[place] for place in range(_STATISTICS)]
-    moments = examples.select([F.array([*map(moment, columns)]) for moment in (F.mean, F.stddev_pop)]).first()
-    return np.nan_to_num(np.array(moments, float))
+    summary = examples.select([F.array([*map(measure, columns)]) for measure in (F.min, F.max, F.stddev_pop)])
+    return np.nan_to_num(np.array(summary.first(), float))
