@@ -18,6 +18,11 @@ from histmart.model import TEXT, record
 _STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", "columnNameOfCorruptRecord": "flaw"}
 _HEAD, _TAIL = uuid.uuid4().hex, uuid.uuid4().hex
 
+# Parsers reprint numbers through a double. Wrapped into strings that start with this mark, they stay as written.
+_NUMBER_MARK = uuid.uuid4().hex
+# Everything up to the next number outside a string, and that number.
+_NEXT_NUMBER = r'\G((?:[^"\d-]++|"(?:[^"\\]++|\\.)*+")*+)([\d-][\d.eE+-]*+)'
+
 # A colon and the first character of a number, a boolean, a list or an object.
 _OTHER_THAN_STRING = r"\s*+:\s*+[-0-9tf\[{]"
 
@@ -137,16 +142,37 @@ def _checked_sql(value: str, data_type: DataType) -> str:
     return f"if({fits}, try_cast({value} as {data_type.simpleString()}), null)"
 
 
+def _with_marked_numbers(document: Column) -> Column:
+    return F.regexp_replace(document, _NEXT_NUMBER, f'$1"{_NUMBER_MARK}$2"')
+
+
+def _with_plain_numbers(text: Column) -> Column:
+    return F.regexp_replace(text, f'"{_NUMBER_MARK}([^"]*)"', "$1")
+
+
+def _kind(variant: Column) -> Column:
+    """The JSON kind of a value of a document with marked numbers, and null for null."""
+
+    def of_string(text: Column) -> Column:
+        as_integer = F.substr(text, F.lit(len(_NUMBER_MARK) + 1)).try_cast("bigint")
+        return F.when(~text.startswith(_NUMBER_MARK), "string").when(as_integer.isNull(), "number").otherwise("integer")
+
+    parsed = F.try_element_at(constant(_KINDS, "map<string,string>"), F.substring(F.schema_of_variant(variant), 1, 3))
+    return _let(parsed, lambda kind: F.when(kind == "string", of_string(variant.cast("string"))).otherwise(kind))
+
+
 def members(document: Column, keys: Column | None = None) -> Column:
     """All members of a well-formed JSON object's text, or those among ``keys``: a list of (key, kind, text).
 
-    ``kind`` is 'integer' (64 bits), 'number', 'string', 'boolean', 'array' or 'object', and null
-    for null. ``text`` is the value as JSON. Of a repeated key the last member counts.
+    ``kind`` is 'integer' (64 bits), 'number', 'string', 'boolean', 'array' or 'object', and null for
+    null. ``text`` is the value as JSON, with every number as written. Of a repeated key the last counts.
     """
-    # A variant knows its kind but prints 12.0 as 12. A plain text keeps that, but loses its quotes.
-    written = F.map_entries(F.from_json(document, "map<string,string>"))
-    variants = F.map_values(F.from_json(document, "map<string,variant>"))
-    pairs = F.zip_with(written, variants, lambda entry, variant: entry.withField("variant", variant))
+
+    # A variant knows its kind but sorts the keys of objects. A plain text keeps them, but loses its quotes.
+    def both_forms(marked: Column) -> Column:
+        written = F.map_entries(F.from_json(marked, "map<string,string>"))
+        variants = F.map_values(F.from_json(marked, "map<string,variant>"))
+        return F.zip_with(written, variants, lambda entry, variant: entry.withField("variant", variant))
 
     def last_of_each_key(wanted: Column) -> Column:
         def is_last(member: Column, position: Column) -> Column:
@@ -155,15 +181,61 @@ def members(document: Column, keys: Column | None = None) -> Column:
         has_repeats = F.size(F.array_distinct(wanted["key"])) < F.size(wanted)
         return F.when(has_repeats, F.filter(wanted, is_last)).otherwise(wanted)
 
-    def described(member: Column) -> Column:
-        letters = F.substring(F.schema_of_variant(member["variant"]), 1, 3)
-        kind = F.try_element_at(constant(_KINDS, "map<string,string>"), letters)
-        text = F.when(kind != "string", member["value"]).otherwise(F.to_json(member["variant"]))
-        return F.struct(member["key"].alias("key"), kind.alias("kind"), text.alias("text"))
+    def described(member: Column, kind: Column) -> Column:
+        text = F.when(kind.isin("array", "object"), member["value"]).otherwise(F.to_json(member["variant"]))
+        return F.struct(member["key"].alias("key"), kind.alias("kind"), _with_plain_numbers(text).alias("text"))
 
+    pairs = _let(_with_marked_numbers(document), both_forms)
     if keys is not None:
         pairs = F.filter(pairs, lambda member: F.array_contains(keys, member["key"]))
-    return F.transform(_let(pairs, last_of_each_key), described)
+    distinct = _let(pairs, last_of_each_key)
+    return F.transform(distinct, lambda member: _let(_kind(member["variant"]), lambda kind: described(member, kind)))
+
+
+def nested_misfits(document: Column, declared: StructType) -> Column:
+    """The non-null values of a document, at any depth, that ``declared`` has no place for.
+
+    They come as :func:`members` whose keys are JSON Pointers, each value whole.
+    """
+
+    def rescued(value: Column, pointer: Column, kind: Column) -> Column:
+        text = _with_plain_numbers(F.to_json(value))
+        member = F.struct(pointer.alias("key"), kind.alias("kind"), text.alias("text"))
+        return F.when(kind.isNull(), F.array()).otherwise(F.array(member))
+
+    def at(value: Column, pointer: Column, expected: DataType) -> Column:
+        def judged(kind: Column) -> Column:
+            fits = kind.isin(_FITTING_KINDS[expected.typeName()])
+            return F.when(fits, below(value, pointer, expected)).otherwise(rescued(value, pointer, kind))
+
+        return _let(_kind(value), judged)
+
+    def of_member(member: Column, parent: Column, expected: StructType) -> Column:
+        step = F.regexp_replace(F.regexp_replace(member["key"], "~", "~0"), "/", "~1")
+        value, pointer = member["value"], F.concat_ws("/", parent, step)
+        found = _let(_kind(value), lambda kind: rescued(value, pointer, kind))
+        for field in expected:
+            found = F.when(member["key"] == field.name, at(value, pointer, field.dataType)).otherwise(found)
+        return found
+
+    def below(value: Column, pointer: Column, expected: DataType) -> Column:
+        if isinstance(expected, StructType):
+            entries = F.map_entries(value.cast("map<string,variant>"))
+            return F.flatten(F.transform(entries, lambda member: of_member(member, pointer, expected)))
+        if isinstance(expected, ArrayType):
+            items, item_type = value.cast("array<variant>"), expected.elementType
+            return F.flatten(F.transform(items, lambda item, n: at(item, F.concat_ws("/", pointer, n), item_type)))
+        return F.array()
+
+    return below(F.parse_json(_with_marked_numbers(document)), F.lit(""), declared)
+
+
+def pointer_pattern(declared: DataType) -> str:
+    """A regular expression for the JSON Pointers of all places that ``declared`` has."""
+    if isinstance(declared, StructType):
+        steps = {field.name.replace("~", "~0").replace("/", "~1"): field.dataType for field in declared}
+        return f"(?:{'|'.join(f'/{_pattern_for(step)}{pointer_pattern(inner)}' for step, inner in steps.items())})?"
+    return rf"(?:/\d+{pointer_pattern(declared.elementType)})?" if isinstance(declared, ArrayType) else ""
 
 
 def misfits(some_members: Column, declared: Mapping[str, DataType]) -> Column:

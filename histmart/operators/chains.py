@@ -18,29 +18,29 @@ def walk_chains(links: DataFrame, chain: Sequence[str]) -> DataFrame:
     """
     links = links.select(*chain, "node", "successor", "is_first")
     long_chains = HotKeys.find(links, chain, exactly=True)
-    walked = _walk_within_tasks(long_chains.without(links), chain)
+    walked = _walk_within_rows(long_chains.without(links), chain)
     return walked.unionByName(_walk_by_doubling(long_chains.only(links), chain)) if long_chains else walked
 
 
-def _visit(first: object, nodes: Sequence, successors: Sequence) -> list:
-    unvisited = dict(zip(nodes, successors))
-    visited, node = [], first
-    while node in unvisited:
-        visited.append(node)
-        node = unvisited.pop(node)
-    return visited
+def _walk_within_rows(links: DataFrame, chain: Sequence[str]) -> DataFrame:
+    """For chains that were counted and found small enough to be one row.
 
-
-def _walk_within_tasks(links: DataFrame, chain: Sequence[str]) -> DataFrame:
-    """For chains that were counted and found small enough to be one row."""
-    gathered = links.groupBy(*chain).agg(
-        F.expr("max(if(is_first, node, null))").alias("first_node"),
-        F.collect_list(F.struct("node", "successor")).alias("links"),
-    )
-    node_type = links.schema["node"].dataType.simpleString()
-    visit = F.udf(_visit, f"array<{node_type}>", useArrow=True)
-    visited = F.posexplode(visit("first_node", "links.node", "links.successor"))
-    walked = gathered.select(*chain, visited.alias("offset", "node"))
+    A binary search turns each successor into its place in the sorted list, and the same pointer doubling
+    as below runs on that list. A node that leads nowhere points at itself, so every walk ends in repeats.
+    """
+    gathered = links.groupBy(*chain).agg(F.expr("sort_array(collect_list(struct(node, successor, is_first))) as links"))
+    strides = "transform(sequence(int(log2(size(links))), 0, -1), power -> shiftleft(1, power))"
+    search = "aggregate(strides, 0, (at, by) -> if(get(links, at + by).node <= link.successor, at + by, at), {})"
+    jumps = f"transform(links, (link, own) -> {search.format('at -> if(links[at].node = link.successor, at, own)')})"
+    visited = f"""aggregate(
+        strides,
+        named_struct('path', array(int(array_position(links.is_first, true)) - 1), 'jumps', {jumps}),
+        (walk, stride) -> named_struct(
+            'path', concat(walk.path, transform(walk.path, place -> walk.jumps[place])),
+            'jumps', transform(walk.jumps, place -> walk.jumps[place])),
+        walk -> transform(array_distinct(walk.path), place -> links[place].node))"""
+    started = gathered.where("array_contains(links.is_first, true)").withColumn("strides", F.expr(strides))
+    walked = started.selectExpr(*chain, f"posexplode({visited}) as (offset, node)")
     return walked.selectExpr(*chain, "node", "bigint(offset + 1) as step")
 
 

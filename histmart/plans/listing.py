@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from histmart.functions import json_values
 from histmart.model import LONG, TEXT, records
 from histmart.operators.chains import walk_chains
 from histmart.operators.skew import lookup, with_group_totals
@@ -18,14 +19,18 @@ def number_pages(crawls: DataFrame, pages: DataFrame) -> DataFrame:
     """Parse each crawl's ``pages`` (crawl_id, uri, body) and number those on its chain.
 
     The chain follows ``next`` from the crawl's start_uri, and stops before a page that is missing,
-    unreadable or visited already. ``page_no`` counts from 1 and is null off the chain.
+    unreadable or visited already. ``page_no`` counts from 1 and is null off the chain. A ``next`` that
+    is no string leads nowhere: it shows as JSON in ``next_uri``, and the page has no ``successor``.
     """
-    parsed = parse_fields(pages, _PAGE, ["declared_count", "next_uri", "results"]).selectExpr(
-        "crawl_id", "uri", "is_document as is_readable", "next_uri", "results.url as urls", "declared_count"
+    parsed = parse_fields(pages, _PAGE, ["declared_count", "successor", "results"])
+    misfit = json_values.misfits(json_values.members(F.col("body"), F.lit(["next"])), _PAGE)
+    next_uri = F.coalesce("successor", F.when(F.expr("is_document and not all_fit"), F.get(misfit, 0)["text"]))
+    parsed = parsed.withColumn("next_uri", next_uri).selectExpr(
+        "crawl_id", "uri", "is_document as is_readable", "next_uri", "successor", "results.url urls", "declared_count"
     )
     parsed = stage(lookup(parsed, crawls.select("crawl_id", "start_uri"), ["crawl_id"], "inner"))
     links = parsed.where("is_readable").selectExpr(
-        "crawl_id", "uri as node", "next_uri as successor", "uri = start_uri as is_first"
+        "crawl_id", "uri as node", "successor", "uri = start_uri as is_first"
     )
     walked = walk_chains(links, ["crawl_id"]).selectExpr("crawl_id", "node as uri", "int(step) as page_no")
     return parsed.drop("start_uri").join(walked, ["crawl_id", "uri"], "left")
@@ -56,22 +61,27 @@ def url_list(numbered: DataFrame) -> DataFrame:
 
 
 def walk_ends(crawls: DataFrame, numbered: DataFrame) -> DataFrame:
-    """Add to each crawl its numbers of pages, the count that its listing declares, and why its walk ended."""
+    """Add to each crawl its numbers of pages, the count that its listing declares, and why its walk ended.
+
+    ``stopped_at`` is the uri before which the walk stopped, if there is one.
+    """
     walks = numbered.groupBy("crawl_id").agg(
         F.count("page_no").alias("visited_pages"),
         F.expr("count_if(page_no is null)").alias("unvisited_pages"),
         F.min_by("declared_count", "page_no").alias("declared_count"),
-        F.max_by("next_uri", "page_no").alias("last_next"),
+        F.max_by(F.struct("next_uri", "successor"), "page_no").alias("last_page"),
     )
     ends = (
         crawls.join(walks, "crawl_id", "left")
         .fillna(0, ["visited_pages", "unvisited_pages"])
-        .withColumn("uri", F.expr("if(visited_pages = 0, start_uri, last_next)"))
+        .withColumn("uri", F.expr("if(visited_pages = 0, start_uri, last_page.successor)"))
     )
-    end_reason = """case when uri is null then 'complete' when is_readable is null then 'missing'
+    end_reason = """case when coalesce(uri, last_page.next_uri) is null then 'complete'
+                         when is_readable is null then 'missing'
                          when is_readable then 'cycle' else 'unreadable' end"""
     ends = lookup(ends, numbered.select("crawl_id", "uri", "is_readable"), ["crawl_id", "uri"])
-    return ends.withColumn("end_reason", F.expr(end_reason)).drop("last_next", "uri", "is_readable")
+    ends = ends.withColumn("end_reason", F.expr(end_reason)).withColumnRenamed("uri", "stopped_at")
+    return ends.drop("last_page", "is_readable")
 
 
 def chain_audit(crawls: DataFrame, numbered: DataFrame) -> DataFrame:
