@@ -7,16 +7,19 @@ read from the environment variable HISTMART_SALT, so that it shows in no list of
 import argparse
 import os
 from collections.abc import Callable, Sequence
-from datetime import datetime
+from dataclasses import replace
+from datetime import date, datetime
 
 from pyspark.sql import SparkSession
 
 from histmart.jobs import privacy
 from histmart.jobs.ingest import Ingest, crawls_starting_now
 from histmart.jobs.star import rebuild_from_bronze
+from histmart.jobs.withdrawal import withdraw_snapshots
 from histmart.model import TEXT, record
 from histmart.queries import all_queries
 from histmart.runtime import local_rows
+from histmart.sources.documents import DECLARED_SCHEMA
 from histmart.sources.landing import Landing
 from histmart.sources.service import LiveService
 from histmart.streaming.bronze import BronzeOptions
@@ -39,6 +42,14 @@ def ingest(spark: SparkSession, args: argparse.Namespace) -> None:
     report.show(len(args.start_uri), truncate=False)
 
 
+def retry(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Ask the live service again for failed pages and creatures, and land them under their crawls' stamps."""
+    job = Ingest(LiveService(workers=args.workers), Landing(spark, args.landing), args.state)
+    for folder in job.retry():
+        print(f"landed {folder}")
+    job.failures.read().groupBy("reason").count().show()
+
+
 def etl(spark: SparkSession, args: argparse.Namespace) -> None:
     """Carry the files that have landed since the last run through bronze, silver and gold."""
     job = landing_to_star(*_etl_setup(spark, args))
@@ -54,8 +65,13 @@ def layers(spark: SparkSession, args: argparse.Namespace) -> None:
         spark.streams.awaitAnyTermination()
 
 
+def withdraw(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Take the snapshots of one day back out of all layers, and keep them from being loaded again."""
+    withdraw_snapshots(Landing(spark, args.landing), Warehouse(spark, args.warehouse), args.day, _rules(args))
+
+
 def rebuild(spark: SparkSession, args: argparse.Namespace) -> None:
-    """Derive silver and the star from bronze again, after a backfill, a repair or a change of rules."""
+    """Derive silver and the star from bronze again, after a backfill or a change of rules."""
     rebuild_from_bronze(Warehouse(spark, args.warehouse))
 
 
@@ -78,6 +94,13 @@ def erase(spark: SparkSession, args: argparse.Namespace) -> None:
     _list_superseded(privacy.erase(Warehouse(spark, args.warehouse), spark.read.parquet(args.requests), _salt()))
 
 
+def receipts(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Count the erasure receipts that are final and pending, and list the folders that they wait for."""
+    found = privacy.receipts(Warehouse(spark, args.warehouse))
+    found.groupBy("is_pending").count().show()
+    _list_superseded(sorted(folder for (folder,) in found.selectExpr("explode(folders)").distinct().collect()))
+
+
 def query(spark: SparkSession, args: argparse.Namespace) -> None:
     """Run a named query on a folder of recorded tables."""
     result = all_queries()[args.name](spark, args.data)
@@ -91,11 +114,17 @@ def _salt() -> str:
     return os.environ.get(SALT_VARIABLE, "")
 
 
+def _rules(args: argparse.Namespace) -> BronzeOptions:
+    return BronzeOptions(null_blind=args.null_blind, salt=_salt(), rescue_nested=args.rescue_nested)
+
+
 def _etl_setup(spark: SparkSession, args: argparse.Namespace) -> tuple[Landing, Warehouse, BronzeOptions]:
-    landing = Landing(spark, args.landing, args.batch_bytes)
+    landing = Landing(spark, args.landing)
     if args.new_files_only:
         landing = landing.without_backlog(args.warehouse)
-    return landing, Warehouse(spark, args.warehouse), BronzeOptions(args.pseudonymise, args.null_blind, _salt())
+    first_schema = DECLARED_SCHEMA if args.evolve_schema else None
+    options = replace(_rules(args), pseudonymise=args.pseudonymise, evolve_from=first_schema)
+    return landing, Warehouse(spark, args.warehouse), options
 
 
 def _list_superseded(folders: Sequence[str]) -> None:
@@ -117,20 +146,27 @@ def _parser() -> argparse.ArgumentParser:
 
     landing, warehouse = {"landing": "the landing folder"}, {"warehouse": "the root folder of the tables"}
 
-    command = add(ingest, **landing, state="the folder that keeps landed crawls and failed fetches")
+    for run in (retry, ingest):
+        command = add(run, **landing, state="the folder that keeps landed crawls and failed fetches")
+        command.add_argument("--workers", type=int, default=LiveService.workers, help="tasks that fetch side by side")
     command.add_argument("start_uri", nargs="+", help="the first page of a listing")
-    command.add_argument("--workers", type=int, default=LiveService.workers, help="tasks that fetch side by side")
     command.add_argument("--run-at", type=datetime.fromisoformat, help="the snapshot's time in UTC (default: now)")
 
-    for run, interval in ((etl, None), (layers, "1 minute")):
+    def add_merging(run: Callable) -> argparse.ArgumentParser:
         command = add(run, **landing, **warehouse)
+        command.add_argument("--null-blind", action="store_true", help="ignore changes from or to null")
+        command.add_argument("--rescue-nested", action="store_true", help="also rescue values inside lists and structs")
+        return command
+
+    for run, interval in ((etl, None), (layers, "1 minute")):
+        command = add_merging(run)
         command.add_argument("--every", default=interval, help="keep running and look this often, as in '1 minute'")
-        command.add_argument("--batch-bytes", type=int, help="take about this much of a backlog at a time")
         command.add_argument("--new-files-only", action="store_true", help="skip files older than the first start")
         command.add_argument("--pseudonymise", action="store_true", help="mask the creatures that arrive")
-        command.add_argument("--null-blind", action="store_true", help="ignore changes from or to null")
+        command.add_argument("--evolve-schema", action="store_true", help="from now on, add unknown keys to the schema")
+    add_merging(withdraw).add_argument("day", type=date.fromisoformat, help="the date of the snapshots, in UTC")
 
-    for run in (rebuild, compact, mask_all):
+    for run in (rebuild, compact, mask_all, receipts):
         add(run, **warehouse)
     add(erase, **warehouse, requests="a Parquet table of request_id and id")
 

@@ -1,10 +1,12 @@
 """Batch work on snapshots and histories: validate, split, backfill and repair."""
 
+from collections.abc import Callable
 from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from histmart.functions.states import state_of
 from histmart.functions.times import OPEN_END, query_time
 from histmart.model import ATTRIBUTE_VALUES, IDENTITY, VERSION, VERSION_KEY
 from histmart.operators.skew import lookup
@@ -13,16 +15,18 @@ from histmart.plans import sightings as sighting_plans
 from histmart.plans.feeds import HAS_KEY
 from histmart.plans.snapshots import sort_out
 from histmart.runtime import concurrently
-from histmart.sources.scratch import save, stage
+from histmart.sources.scratch import keep, save, scratch_scope, stage
 from histmart.sources.tables import Batch, commit_in_order
+from histmart.streaming.bronze import admitted
 from histmart.warehouse import History, Warehouse
 
 
 def validate_snapshots(snapshots: DataFrame, clean: str, quarantine: str) -> DataFrame:
     """Write the 'ok' rows to ``clean`` and the others to ``quarantine``; return both, read back."""
-    accepted, rejected = sort_out(snapshots)
-    writes = partial(save, accepted, clean), partial(save, rejected, quarantine)
-    return DataFrame.unionByName(*concurrently(snapshots.sparkSession, *writes))
+    with scratch_scope(snapshots.sparkSession):
+        accepted, rejected = sort_out(snapshots)
+        writes = partial(save, accepted, clean), partial(save, rejected, quarantine)
+        return DataFrame.unionByName(*concurrently(snapshots.sparkSession, *writes))
 
 
 def split_personal_data(snapshots: DataFrame, shared: str, restricted: str) -> tuple[DataFrame, DataFrame]:
@@ -52,14 +56,17 @@ def backfill(history: History, sightings: DataFrame) -> DataFrame:
     """
     if history.versions.exists():
         raise ValueError(f"{history.versions.path} has versions already")
+    sightings = admitted(history, sightings)
     usable = sightings.where("flaw is null").select(*VERSION_KEY, "precedence", *history.values)
-    versions = build_versions(usable, history.tracked)
-    writes = {
-        history.quarantine: sightings.where("flaw is not null").withColumnRenamed("flaw", "reason").hint("rebalance"),
-        history.versions: versions.withColumns({"modified_at": query_time(), "change_kind": F.lit("insert")}),
-    }
-    commit_in_order(writes, Batch.once())
-    return versions
+    flawed = sightings.where("flaw is not null").withColumnRenamed("flaw", "reason")
+    with scratch_scope(sightings.sparkSession):
+        versions = build_versions(usable, history.tracked)
+        writes = {
+            history.quarantine: flawed.hint("rebalance"),
+            history.versions: versions.withColumns({"modified_at": query_time(), "change_kind": F.lit("insert")}),
+        }
+        extents = versions.select(*VERSION_KEY, "last_seen", "run_length")
+        return _written(history, extents, partial(commit_in_order, writes, Batch.once()))
 
 
 def backfill_both(warehouse: Warehouse, snapshots: DataFrame, salt: str = "") -> list[DataFrame]:
@@ -76,38 +83,56 @@ def repair_intervals(history: History, feed: DataFrame, folded_away: str) -> Dat
     the repaired versions with their ``run_length``.
     """
     keyed = feed.where(HAS_KEY).selectExpr(*VERSION_KEY, "change_id as precedence", *history.values)
-    repaired = build_versions(keyed, history.tracked)
-    gone = keyed.select(*VERSION_KEY).subtract(repaired.select(*VERSION_KEY))
     keyless = feed.where(f"not ({HAS_KEY})").withColumns(
         {"reason": F.lit("no_key"), "source": F.expr("concat('change ', change_id)")}
     )
-    concurrently(
-        feed.sparkSession,
-        partial(history.quarantine.commit, keyless.hint("rebalance")),
-        partial(save, gone, folded_away),
-        partial(history.versions.rewrite, repaired.withColumn("modified_at", query_time())),
-    )
-    return repaired
+    with scratch_scope(feed.sparkSession):
+        repaired = build_versions(keyed, history.tracked)
+        return _written(
+            history,
+            repaired.select(*VERSION_KEY, "run_length"),
+            partial(history.quarantine.commit, keyless.hint("rebalance")),
+            partial(save, keyed.select(*VERSION_KEY).subtract(repaired.select(*VERSION_KEY)), folded_away),
+            partial(history.versions.rewrite, repaired.withColumn("modified_at", query_time())),
+        )
 
 
 def splice_late(history: History, sightings: DataFrame) -> DataFrame:
     """Put the ``sightings`` that came too late for the merge at their true place in ``history``.
 
-    Only the creatures with such a sighting change, in one commit. Returns their new versions, with
+    Only the creatures with such a sighting change, in one amendment. Returns their new versions, with
     the ``origin`` of each: 'stored' or 'late'.
     """
     columns, versions = [*VERSION_KEY, *history.values], history.versions.read()
-    newest = stage(versions.groupBy("identifier").agg(F.max("valid_from").alias("newest_from")))
-    # Most sightings are later than the whole history, and need not be joined at all.
-    early = sightings.where(F.col("valid_from") <= newest.agg(F.max("newest_from")).scalar())
-    late = lookup(early, newest, ["identifier"], "inner").where("valid_from <= newest_from")
-    late = stage(late.selectExpr(*columns, "precedence", "'late' as origin"))
-    stored = lookup(versions, late.select("identifier").distinct(), ["identifier"], "left_semi")
-    stored = stage(stored.selectExpr(*columns, "'stored' as origin"))
-
-    rows = stored.unionByName(late, allowMissingColumns=True)
-    rows = rows.withColumn("precedence", F.expr("struct(origin = 'stored', precedence)"))
-    spliced = build_versions(rows, history.tracked)
-    gone = stored.join(spliced, list(VERSION_KEY), "left_anti")
-    history.versions.amend(spliced.withColumn("modified_at", query_time()), gone)
-    return spliced
+    with scratch_scope(sightings.sparkSession):
+        newest = stage(versions.groupBy("identifier").agg(F.max("valid_from").alias("newest_from")))
+        # Most sightings are later than the whole history, and need not be joined at all.
+        early = admitted(history, sightings).where(F.col("valid_from") <= newest.agg(F.max("newest_from")).scalar())
+        late = lookup(early, newest, ["identifier"], "inner").where("valid_from <= newest_from")
+        late = stage(late.selectExpr(*columns, "precedence", "'late' as origin"))
+        stored = stage(lookup(versions, late.select("identifier").distinct(), ["identifier"], "left_semi"))
+
+        rows = stored.selectExpr(*columns, "'stored' as origin").unionByName(late, allowMissingColumns=True)
+        rows = rows.withColumn("precedence", F.expr("struct(origin = 'stored', precedence)"))
+        spliced = build_versions(rows, history.tracked)
+        origins = spliced.select(*VERSION_KEY, "origin")
+        return _written(history, origins, partial(replace_versions, history, stored, spliced))
+
+
+def replace_versions(history: History, stored: DataFrame, wanted: DataFrame, batch: Batch | None = None) -> None:
+    """Amend ``history`` so that it has the ``wanted`` versions in place of these ``stored`` ones.
+
+    Only the differences are written. :func:`histmart.streaming.etl.carry_repairs` takes them further.
+    """
+    state = state_of(["valid_to", "is_current", *history.values])
+    before, after = stored.select(*VERSION_KEY, state.alias("old")), wanted.select(*VERSION_KEY, state.alias("new"))
+    kind = "case when new is null then 'delete' when old is null then 'insert' else 'update' end as change_kind"
+    differences = before.join(after, list(VERSION_KEY), "full").where("old is distinct from new")
+    changes = differences.selectExpr(*VERSION_KEY, "new.*", kind)
+    history.versions.amend(changes.withColumn("modified_at", query_time()), batch)
+
+
+def _written(history: History, notes: DataFrame, *writes: Callable[[], object]) -> DataFrame:
+    """Do the ``writes``, and read back the versions that have ``notes``. Only these notes stay in scratch."""
+    notes, *_ = concurrently(notes.sparkSession, partial(keep, notes), *writes)
+    return history.versions.read().join(notes, list(VERSION_KEY))

@@ -11,14 +11,16 @@ from histmart.model import INT, LONG, TEXT, TIME, record
 from histmart.operators.skew import latest_by, lookup
 from histmart.plans import listing
 from histmart.runtime import cached
-from histmart.sources.landing import Landing
+from histmart.sources.landing import Landing, line_digest
 from histmart.sources.scratch import scratch_scope, stage
 from histmart.sources.service import Service
-from histmart.sources.tables import Batch, Table, commit_in_order
+from histmart.sources.tables import Batch, Table, as_deletions, commit_in_order
 
 _FETCH = {"crawl_id": LONG, "page_no": INT, "entry_no": INT}
 FAILED_FETCH = record(**_FETCH, url=TEXT, reason=TEXT, attempts=LONG, status=INT, error=TEXT)
-LANDED_CRAWL = record(crawl_id=LONG, run_at=TIME, start_uri=TEXT, visited_pages=LONG, end_reason=TEXT)
+LANDED_CRAWL = record(crawl_id=LONG, run_at=TIME, start_uri=TEXT, visited_pages=LONG, end_reason=TEXT, stopped_at=TEXT)
+LANDED_URL = record(crawl_id=LONG, url=TEXT, attempts=LONG, landed_by=TEXT, run_at=TIME, line_digest=TEXT)
+VISITED_PAGE = record(crawl_id=LONG, page_no=INT, uri=TEXT)
 
 
 def crawls_starting_now(listings: DataFrame, now: datetime | None = None) -> DataFrame:
@@ -32,18 +34,24 @@ def crawls_starting_now(listings: DataFrame, now: datetime | None = None) -> Dat
 
 
 class Ingest:
-    """Lands what ``service`` answers, and keeps ``landed_crawls`` and ``failures`` under ``folder``.
+    """Lands what ``service`` answers, and keeps ``landed_crawls``, ``landed_urls`` and ``failures`` under ``folder``.
 
     A listing that breaks off lands as far as it went, and its ``end_reason`` is not 'complete'.
-    With ``one_per_creature``, only the latest answer for each id lands in a snapshot.
+    With ``one_per_creature``, only the latest answer for each id lands in a snapshot. A ``strict``
+    job asks only once for a url that is listed again, and counts a document without an id as a failure.
     """
 
-    def __init__(self, service: Service, landing: Landing, folder: str, one_per_creature: bool = False):
+    def __init__(
+        self, service: Service, landing: Landing, folder: str, one_per_creature: bool = False, strict: bool = False
+    ):
         self._service = service
         self._landing = landing
         self._one_per_creature = one_per_creature
-        self.landed_crawls = Table(landing.spark, f"{folder}/landed_crawls", LANDED_CRAWL)
+        self._strict = strict
+        self.landed_crawls = Table(landing.spark, f"{folder}/landed_crawls", LANDED_CRAWL, key=["crawl_id"])
+        self.landed_urls = Table(landing.spark, f"{folder}/landed_urls", LANDED_URL)
         self.failures = Table(landing.spark, f"{folder}/failures", FAILED_FETCH, key=list(_FETCH))
+        self._visited = Table(landing.spark, f"{folder}/visited_pages", VISITED_PAGE)
 
     def run(self, crawls: DataFrame) -> list[str]:
         """Land the ``crawls`` (crawl_id, run_at, start_uri) that have not landed yet.
@@ -54,30 +62,86 @@ class Ingest:
         return list(self.release())
 
     def fetch(self, crawls: DataFrame) -> None:
-        """Walk the listings, fetch every listed url and write the documents, still out of sight.
+        """Walk the listings, fetch every listed url and write the documents, still out of sight."""
+        with scratch_scope(self._landing.spark):
+            pending = stage(crawls.join(self.landed_crawls.read(), "crawl_id", "left_anti"))
+            if not pending.isEmpty():
+                unwalked = pending.selectExpr("*", "0L as visited_pages", "start_uri as stopped_at")
+                self._ask(unwalked, self.failures.read().limit(0), pending, "first_run")
 
-        Recording the crawls in ``landed_crawls`` decides the run. A stop before it lands nothing,
-        and after it the next :meth:`release` finishes the work, so no crawl lands twice.
+    def retry(self) -> list[str]:
+        """Ask again for the failed urls, and go on with the listings that broke off at a failed page.
+
+        What is recovered lands under its crawl's own stamp, and nothing that has succeeded is asked
+        for again. Returns the snapshot folders that got files.
         """
         with scratch_scope(self._landing.spark):
-            pending = stage(crawls.join(self.landed_crawls.read(), "crawl_id", "left_anti"))
-            if pending.isEmpty():
-                return
-            pages = stage(listing.number_pages(pending, self._service.listing_pages(pending)))
-            stamps = pending.select("crawl_id", time_text("run_at").alias("stamp"))
-            requests = lookup(listing.listed_urls(pages), stamps, ["crawl_id"], "inner")
-            batch = Batch.once()
-            with cached(listing.with_outcome(self._service.answer(requests))) as answers:
-                self._landing.prepare(self._to_land(answers.where("is_document")), batch.origin)
-                failures = answers.where("not is_document").withColumnRenamed("outcome", "reason").hint("rebalance")
-                commit_in_order({self.failures: failures, self.landed_crawls: listing.walk_ends(pending, pages)}, batch)
+            crawls, failed = stage(self.landed_crawls.read()), stage(self.failures.read())
+            broken = crawls.where("stopped_at is not null and end_reason != 'cycle'")
+            if not (broken.isEmpty() and failed.isEmpty()):
+                self._ask(broken, failed, crawls, "retry")
+        return list(self.release())
 
     def release(self) -> Iterator[str]:
         """Bring the fetched snapshots into view one by one, yielding the folder of each."""
         for run in self._landing.prepared_runs():
-            if self.landed_crawls.has(Batch(run, 0)):
+            if self.landed_urls.has(Batch(run, 0)):
                 yield from self._landing.release(run)
 
+    def _ask(self, unfinished: DataFrame, failed: DataFrame, crawls: DataFrame, run_name: str) -> None:
+        """Walk the ``unfinished`` crawls on, and ask for their new urls and for the ``failed`` ones.
+
+        Recording the urls in ``landed_urls`` decides the run. A stop before it lands nothing, and
+        after it the next :meth:`release` finishes the work, so no url lands twice.
+        """
+        pages, walked = self._walk_on(unfinished)
+        repeated = failed.selectExpr(
+            *_FETCH, "url", "attempts as earlier_attempts", "struct(reason, status, error) as earlier"
+        )
+        requests = listing.listed_urls(pages).unionByName(repeated, allowMissingColumns=True)
+        if self._strict or run_name == "retry":
+            requests = latest_by(requests, ["crawl_id", "url"], "earlier_attempts", "page_no", "entry_no")
+        requests = lookup(requests, self.landed_urls.read(), ["crawl_id", "url"], "left_anti")
+        requests = lookup(requests, crawls.select("crawl_id", "run_at"), ["crawl_id"], "inner")
+        answers = listing.with_outcome(self._service.answer(requests.fillna({"earlier_attempts": 0})))
+        totals = {
+            "stamp": time_text("run_at"),
+            "attempts": F.expr("earlier_attempts + attempts"),
+            "last": F.expr("coalesce(if(attempts = 0, earlier, null), struct(outcome as reason, status, error))"),
+        }
+        batch, succeeded = Batch.once(), F.expr("outcome = 'ok'" if self._strict else "is_document")
+        with cached(answers.withColumns(totals)) as answers:
+            self._landing.prepare(self._to_land(answers.where(succeeded)), batch.origin)
+            failures = answers.where(~succeeded).select(*_FETCH, "url", "attempts", "last.*")
+            settled = as_deletions(failed.select(*_FETCH).join(failures, list(_FETCH), "left_anti"))
+            landed = answers.where(succeeded).withColumn("landed_by", F.lit(run_name))
+            records = {
+                self.landed_urls: landed.select("*", line_digest()),
+                self.failures: failures.unionByName(settled, allowMissingColumns=True).hint("rebalance"),
+                self._visited: pages,
+                self.landed_crawls: walked,
+            }
+            commit_in_order(records, batch)
+
+    def _walk_on(self, crawls: DataFrame) -> tuple[DataFrame, DataFrame]:
+        """The pages from where each crawl had ``stopped_at``, and the crawls as they stand after those."""
+        starts = crawls.selectExpr("crawl_id", "stopped_at as start_uri")
+        progress = crawls.select("crawl_id", "visited_pages")
+        # A run that was stopped may have noted pages beyond its crawl's progress.
+        visited = lookup(self._visited.read(), progress, ["crawl_id"], "inner").where("page_no <= visited_pages")
+        visited = visited.selectExpr("crawl_id", "uri", "true as is_readable").distinct()
+        unseen = self._service.listing_pages(starts, visited).join(visited, ["crawl_id", "uri"], "left_anti")
+        pages = stage(listing.number_pages(starts, unseen))
+
+        ends = listing.walk_ends(starts, pages.unionByName(visited, allowMissingColumns=True))
+        ends = ends.selectExpr("crawl_id", "visited_pages as new_pages", "end_reason", "stopped_at")
+        walked = crawls.drop("end_reason", "stopped_at").join(ends, "crawl_id")
+        pages = lookup(pages.where("page_no is not null"), progress, ["crawl_id"])
+        return (
+            pages.withColumn("page_no", F.expr("int(visited_pages + page_no)")),
+            walked.withColumn("visited_pages", F.expr("visited_pages + new_pages")),
+        )
+
     def _to_land(self, documents: DataFrame) -> DataFrame:
         if not self._one_per_creature:
             return documents

@@ -1,8 +1,9 @@
 """Take personal data out of stored tables, or move them to a key that cannot be guessed.
 
-Masking and erasure rewrite their tables and then purge the files that the rewrite superseded. Only
-files written in the same run are removed. Those of earlier runs are returned, for the owner of the
-storage to delete. Run these jobs once the streams have caught up and are stopped.
+Masking and erasure restate their tables, so that neither a table nor its change stream serves the old
+rows, and then purge the superseded files. Only files written in the same run are removed. Those of
+earlier runs are returned, for the owner of the storage to delete. Run these jobs once the streams have
+caught up and are stopped.
 """
 
 from functools import partial
@@ -12,26 +13,29 @@ from pyspark.sql import functions as F
 
 from histmart.functions.privacy import MASKED_ID, identifier_of, masked_identity, masked_member
 from histmart.operators.skew import lookup
-from histmart.runtime import concurrently
+from histmart.runtime import concurrently, local_rows
 from histmart.sources.documents import parse_creature_fields
+from histmart.sources.files import FileSystem
 from histmart.sources.scratch import save, scratch_scope, stage
-from histmart.sources.tables import Table
+from histmart.sources.tables import Batch, Table, commit_in_order
+from histmart.streaming.bronze import without_erased_texts
+from histmart.streaming.etl import carry_repairs
 from histmart.warehouse import Warehouse
 
 
 def _rewrite_and_purge(warehouse: Warehouse, rewrites: dict[Table, DataFrame]) -> list[str]:
     tables = [table for table in rewrites if table.exists()]
-    concurrently(warehouse.spark, *(partial(table.rewrite, rewrites[table]) for table in tables))
+    concurrently(warehouse.spark, *(partial(table.restate, rewrites[table]) for table in tables))
     return [folder for table in tables for folder in table.purge()] + warehouse.superseded_stars()
 
 
 def mask_all(warehouse: Warehouse) -> list[str]:
     """Mask every stored identity in all layers. Keys and validity stay, so facts keep their links."""
+    carry_repairs(warehouse)
     rewrites = {
         table: table.read().withColumns(mask)
         for table, mask in (
-            (warehouse.identities.versions, masked_identity()),
-            (warehouse.identities.quarantine, masked_identity()),
+            *((table, masked_identity()) for table in warehouse.identities.own_tables().values()),
             (warehouse.unusable_lines, {"body": F.expr("string(null)")}),
             (warehouse.silver_identities, masked_member()),
             (warehouse.star.identities, masked_member()),
@@ -44,39 +48,48 @@ def erase(warehouse: Warehouse, requests: DataFrame, salt: str = "") -> list[str
     """Carry out erasure ``requests`` (request_id, id), and write a receipt for each new one.
 
     The creatures' identity versions are deleted. Their dimension members are masked instead, so
-    that their facts stay usable.
+    that their facts stay usable. Their identifiers are remembered, and no later snapshot brings them back.
     """
-    history, dimension = warehouse.identities.versions, warehouse.star.identities
+    carry_repairs(warehouse)
+    history, dimension, batch = warehouse.identities.versions, warehouse.star.identities, Batch.once()
     with scratch_scope(warehouse.spark):
         requests = requests.select("request_id", identifier_of(F.col("id"), salt).alias("identifier"))
         erased = stage(requests.where("identifier is not null").select("identifier").distinct())
 
-        # Receipts come first, while there is something to count. A rerun keeps those that it finds.
-        receipts = requests.join(warehouse.erasure_receipts.read(), "request_id", "left_anti")
-        for table, count in ((history, "versions_deleted"), (dimension, "members_masked")):
-            counts = table.read(near=erased).groupBy("identifier").agg(F.count("*").alias(count))
-            receipts = lookup(receipts, counts, ["identifier"]).fillna(0, [count])
-        warehouse.erasure_receipts.commit(receipts)
-
-        rewrites = {
-            table: lookup(table.read(), erased, ["identifier"], "left_anti")
-            for table in (history, warehouse.identities.quarantine, warehouse.silver_identities)
-        }
+        personal = (*warehouse.identities.own_tables().values(), warehouse.evolved_lines, warehouse.silver_identities)
+        rewrites = {table: lookup(table.read(), erased, ["identifier"], "left_anti") for table in personal}
         members = lookup(dimension.read(), erased.withColumn("is_erased", F.lit(True)), ["identifier"])
         rewrites[dimension] = members.withColumns(
             {name: F.when(F.col("is_erased"), mask).otherwise(F.col(name)) for name, mask in masked_member().items()}
         )
-        if warehouse.unusable_lines.exists():
-            rewrites[warehouse.unusable_lines] = _without_erased_texts(warehouse.unusable_lines.read(), erased, salt)
+        lines = parse_creature_fields(warehouse.unusable_lines.read(), "id")
+        lines = lines.withColumn("identifier", identifier_of(F.col("id"), salt))
+        rewrites[warehouse.unusable_lines] = without_erased_texts(lines, erased)
+
+        # Receipts come first, while there is something to count. A rerun keeps those that it finds.
+        new_receipts = requests.join(warehouse.erasure_receipts.read(), "request_id", "left_anti")
+        for table, count in ((history, "versions_deleted"), (dimension, "members_masked")):
+            counts = table.read(near=erased).groupBy("identifier").agg(F.count("*").alias(count))
+            new_receipts = lookup(new_receipts, counts, ["identifier"]).fillna(0, [count])
+        folders = [folder for table in rewrites for folder in table.folders()] + warehouse.superseded_stars()
+        leftovers, erasure = warehouse.erasure_leftovers, F.when(F.col("identifier").isNotNull(), batch.origin)
+        records = {
+            warehouse.erased: erased.subtract(warehouse.erased.read()),
+            leftovers: local_rows(warehouse.spark, [(batch.origin, folder) for folder in folders], leftovers.schema),
+            warehouse.erasure_receipts: new_receipts.withColumn("erasure", erasure),
+        }
+        commit_in_order(records, batch)
         return _rewrite_and_purge(warehouse, rewrites)
 
 
-def _without_erased_texts(lines: DataFrame, erased: DataFrame, salt: str) -> DataFrame:
-    """Quarantined lines without their text if it is an erased creature's, or cannot be checked."""
-    keyed = parse_creature_fields(lines, "id").withColumn("identifier", identifier_of(F.col("id"), salt))
-    return lookup(keyed, erased.withColumn("is_erased", F.lit(True)), ["identifier"]).withColumn(
-        "body", F.expr("if(is_document and is_erased is null, body, null)")
-    )
+def receipts(warehouse: Warehouse) -> DataFrame:
+    """The erasure receipts. One ``is_pending`` while some of its ``folders`` with the old rows still exist."""
+    files, listed = FileSystem(warehouse.spark, warehouse.root), warehouse.erasure_leftovers
+    existing = [row for row in listed.read().collect() if files.exists(row.folder)]
+    remaining = local_rows(warehouse.spark, existing, listed.schema)
+    folders = remaining.groupBy("erasure").agg(F.sort_array(F.collect_list("folder")).alias("folders"))
+    described = lookup(warehouse.erasure_receipts.read(), folders, ["erasure"]).drop("erasure")
+    return described.withColumn("is_pending", F.col("folders").isNotNull())
 
 
 def rekey(attributes: DataFrame, identities: DataFrame, salt: str, target: Warehouse) -> DataFrame:

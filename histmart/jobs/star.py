@@ -12,10 +12,11 @@ from histmart.plans.silver import flat_attributes, slim_identities
 from histmart.plans.star import NATURAL_KEYS, as_facts, resolve_keys, with_identity_member
 from histmart.plans.star_checks import dangling_facts
 from histmart.runtime import concurrently
-from histmart.sources.scratch import scratch_scope, stage
+from histmart.sources.scratch import keep, scratch_scope, stage
 from histmart.sources.tables import Batch
 from histmart.streaming import gold
-from histmart.warehouse import Star, Warehouse
+from histmart.streaming.etl import carry_repairs
+from histmart.warehouse import Star, StarFrames, Warehouse
 
 
 def rebuild(warehouse: Warehouse, versions: DataFrame, identities: DataFrame) -> None:
@@ -43,9 +44,11 @@ def rebuild(warehouse: Warehouse, versions: DataFrame, identities: DataFrame) ->
 def rebuild_from_bronze(warehouse: Warehouse) -> None:
     """Derive silver and the star from the histories as they stand.
 
-    Backfills and repairs do not pass through the ETL, so this follows them. The streams must be
+    Backfills and rewrites do not pass through the ETL, so this follows them. The streams must be
     stopped meanwhile, and go on from their checkpoints afterwards.
     """
+    # Otherwise the ETL would apply these repairs on top of the new star.
+    carry_repairs(warehouse)
     # A row without a change_id gives way to any later change.
     attributes, identities = (
         history.versions.read().withColumn("change_id", F.expr("bigint(null)"))
@@ -62,6 +65,14 @@ def rebuild_from_bronze(warehouse: Warehouse) -> None:
     rebuild(warehouse, warehouse.silver_attributes.read(), named.unionByName(erased))
 
 
+def look_up_keys(star: Star, versions: DataFrame, dimensions: StarFrames) -> DataFrame:
+    """Add the keys that silver ``versions`` find in ``dimensions``. Those that lack one are kept aside in ``star``."""
+    with scratch_scope(star.spark):
+        resolved = keep(resolve_keys(versions, dimensions.types, dimensions.pictures, dimensions.identities))
+    star.unresolved.commit(resolved.where("reason is not null"))
+    return resolved
+
+
 def rekey_facts(star: Star, identities: DataFrame) -> DataFrame:
     """Point each fact at the member of ``identities`` that was valid when it began.
 
@@ -71,11 +82,11 @@ def rekey_facts(star: Star, identities: DataFrame) -> DataFrame:
     facts = star.facts.read().withColumnRenamed("identity_id", "old_identity_id")
     outcome = """case when identity_id is null then 'unresolved'
                       when identity_id = old_identity_id then 'kept' else 'rekeyed' end"""
-    judged = with_identity_member(facts, identities).withColumns(
-        {"outcome": F.expr(outcome), "identity_id": F.coalesce("identity_id", "old_identity_id")}
-    )
+    with scratch_scope(star.spark):
+        judged = keep(with_identity_member(facts, identities).withColumn("outcome", F.expr(outcome)))
     star.facts.commit(judged.where("outcome = 'rekeyed'"))
-    return judged
+    named = lookup(judged, identities.select("identity_id", "name"), ["identity_id"])
+    return named.withColumn("identity_id", F.coalesce("identity_id", "old_identity_id"))
 
 
 def merge_duplicate_members(star: Star) -> DataFrame:

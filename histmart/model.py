@@ -85,7 +85,11 @@ _REJECTION = {"reason": TEXT, "source": TEXT, "identifier": TEXT, "valid_from":
 ATTRIBUTE_QUARANTINE = record(**_REJECTION, **ATTRIBUTE_VALUES)
 IDENTITY_QUARANTINE = record(**_REJECTION, **IDENTITY_VALUES)
 LINE_QUARANTINE = record(reason=TEXT, file_path=TEXT, body=TEXT)
-ERASURE_RECEIPT = record(request_id=LONG, versions_deleted=LONG, members_masked=LONG)
+ERASURE_RECEIPT = record(request_id=LONG, versions_deleted=LONG, members_masked=LONG, erasure=TEXT)
+LOADED_FILE = record(batch_no=INT, file_uri=TEXT, stamp_time=TIME, is_masked=FLAG)
+EVOLVED_LINE = record(
+    identifier=TEXT, valid_from=TIME, source=TEXT, schema_version=INT, misfit_keys=ArrayType(TEXT), rescued_data=TEXT
+)
 
 SILVER_ATTRIBUTES = record(
     **VERSION,
@@ -106,4 +110,4 @@ DIM_TYPE = record(type_id=LONG, type1=TEXT, type2=TEXT)
 DIM_PICTURE = record(picture_id=LONG, picture=TEXT)
 DIM_IDENTITY = record(identity_id=LONG, **VERSION, id=LONG, name=TEXT, change_id=LONG)
 FACT = record(**VERSION, identity_id=LONG, type_id=LONG, picture_id=LONG, **MEASURES)
-UNRESOLVED = StructType([*SILVER_ATTRIBUTES, StructField("reason", TEXT)])
+UNRESOLVED = record(**VERSION, type1=TEXT, type2=TEXT, picture=TEXT, reason=TEXT)

@@ -30,9 +30,9 @@ def fold_runs(sightings: DataFrame, tracked: Collection[str], newest: DataFrame
     row) and ``run_length``. Other rows have a ``rejection``: 'conflict' if they lost against a
     different sighting of the same time, or 'late'.
 
-    ``newest`` has at most one stored version (valid_from, is_current, values) per identifier, which
-    the fold continues from. Sightings up to its time are late. If it is current it starts a run,
-    which is returned, marked ``is_stored``, only if another one follows.
+    ``newest`` has stored versions (valid_from, is_current, values). The fold continues from each
+    identifier's latest one and ignores the others. Sightings up to its time are late. If it is current
+    it starts a run, which is returned, marked ``is_stored``, only if another one follows.
     """
     columns = sightings.drop("precedence").columns
     slicing = Slicing(sightings, ["identifier"], "valid_from")
@@ -99,7 +99,7 @@ def _fold_slices(rows: DataFrame, tracked: Collection[str]) -> DataFrame:
             "slice_end": F.max("valid_from").over(whole_slice),
         }
     )
-    role = """case when is_stored then if(is_current, 'run', null)
+    role = """case when is_stored then if(is_current and is_late is null, 'run', null)
                    when not is_winner then if(is_repeat, null, 'conflict')
                    when is_late then 'late'
                    when not is_repeat then 'run' end"""

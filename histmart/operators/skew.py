@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType, StructField, StructType
 
-from histmart.runtime import local_rows, rows_per_task
+from histmart.runtime import estimated_bytes, local_rows, rows_per_task, small_table_bytes
 
 # The most keys, or slices of keys, that get tasks of their own. It bounds what is broadcast. A key
 # outside the heaviest MAX_SPLITS holds at most that fraction of the rows, a fair share for a task.
@@ -16,6 +16,9 @@ MAX_SPLITS = 32_768
 # How many rows of a key that is just hot end up in the sample. Its size is then known to about 6 percent.
 _SAMPLES_PER_HOT_KEY = 256
 
+# An input that is no larger than a task's share of rows of this size is not searched for hot keys.
+_ROW_BYTES = 500
+
 
 def top_by(rows: DataFrame, keys: Sequence[str], order: Sequence[Column], n: int) -> DataFrame:
     """The first ``n`` rows of each key in ``order``, numbered from 1 in ``rank_no``.
@@ -65,6 +68,8 @@ class HotKeys:
         """Count the rows of each key in one job: from a sample, or ``exactly`` where memory depends on it."""
         spark = rows.sparkSession
         limit = rows_per_task(spark)
+        if not exactly and estimated_bytes(rows) < min(limit * _ROW_BYTES, small_table_bytes(spark)):
+            return cls(spark, rows.select(*keys).schema, [], [])
         stride = 1 if exactly else max(limit // _SAMPLES_PER_HOT_KEY, 1)
         sizes = rows.sample(1 / stride, seed=0).groupBy(*keys).agg((F.count("*") * stride).alias("size"))
         heaviest = sizes.where(f"size > {limit}").orderBy(F.desc("size")).limit(MAX_SPLITS).collect()

@@ -9,8 +9,8 @@ from pyspark.sql import functions as F
 _LANES = 4096
 
 
-def fill_keys(rows: DataFrame, key: str, natural_key: Sequence[str], used: DataFrame) -> DataFrame:
-    """Give each row whose ``key`` is null a new one, greater than every ``key`` in ``used``.
+def fill_keys(rows: DataFrame, key: str, natural_key: Sequence[str], greatest_used: int) -> DataFrame:
+    """Give each row whose ``key`` is null a new one, beyond ``greatest_used``.
 
     ``natural_key`` must be unique. New keys depend only on the rows, so a task that is run again
     hands out the same ones. They are nearly dense for a large batch.
@@ -18,5 +18,4 @@ def fill_keys(rows: DataFrame, key: str, natural_key: Sequence[str], used: DataF
     lane = F.pmod(F.xxhash64(*natural_key), F.lit(_LANES))
     earlier = Window.partitionBy(lane).orderBy(*natural_key).rowsBetween(Window.unboundedPreceding, -1)
     place = F.count_if(F.col(key).isNull()).over(earlier)
-    greatest_used = used.agg(F.greatest(F.max(key), F.lit(0))).scalar()
-    return rows.withColumn(key, F.coalesce(key, greatest_used + 1 + place * _LANES + lane))
+    return rows.withColumn(key, F.coalesce(key, place * _LANES + lane + greatest_used + 1))

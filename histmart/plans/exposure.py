@@ -7,7 +7,7 @@ from histmart.functions import creatures
 from histmart.model import VERSION_KEY
 from histmart.operators.skew import lookup, with_group_totals
 from histmart.runtime import spread
-from histmart.sources.scratch import stage
+from histmart.sources.scratch import keep, scratch_scope, stage
 
 # The free texts of an attribute version, by the name under which they are reported.
 _TEXTS = {
@@ -27,17 +27,19 @@ def leaks(attributes: DataFrame, identities: DataFrame) -> DataFrame:
     texts = attributes.selectExpr(*VERSION_KEY, f"stack({len(_TEXTS)}, {pairs}) as (column_name, text)")
     texts = texts.where("text is not null")
     names = identities.where("name != ''").select("identifier", "name").distinct()
-    names = stage(with_group_totals(names, ["identifier"], are_few=F.count("*") <= FEW_NAMES))
+    # The staged names must not outlast the call.
+    with scratch_scope(identities.sparkSession):
+        names = stage(with_group_totals(names, ["identifier"], are_few=F.count("*") <= FEW_NAMES))
 
-    few_names = names.where("are_few").groupBy("identifier").agg(F.collect_list("name").alias("names"))
-    found = _texts_with_a_name(texts, names.where("not are_few")).withColumn("is_found", F.lit(True))
-    checked = lookup(lookup(texts, few_names, ["identifier"]), found, ["identifier", "text"]).selectExpr(
-        *VERSION_KEY,
-        "column_name",
-        "exists(regexp_extract_all(text, '[0-9]+', 0), digits -> sha2(digits, 256) = identifier) as leaks_id",
-        "coalesce(is_found, exists(names, name -> contains(text, name)), false) as leaks_name",
-    )
-    return checked.where("leaks_id or leaks_name")
+        few_names = names.where("are_few").groupBy("identifier").agg(F.collect_list("name").alias("names"))
+        found = _texts_with_a_name(texts, names.where("not are_few")).withColumn("is_found", F.lit(True))
+        checked = lookup(lookup(texts, few_names, ["identifier"]), found, ["identifier", "text"]).selectExpr(
+            *VERSION_KEY,
+            "column_name",
+            "exists(regexp_extract_all(text, '[0-9]+', 0), digits -> sha2(digits, 256) = identifier) as leaks_id",
+            "coalesce(is_found, exists(names, name -> contains(text, name)), false) as leaks_name",
+        )
+        return keep(checked.where("leaks_id or leaks_name"))
 
 
 def _texts_with_a_name(texts: DataFrame, names: DataFrame) -> DataFrame:

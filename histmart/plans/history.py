@@ -15,7 +15,7 @@ from histmart.operators.components import connected_components
 from histmart.operators.intervals import covering_pairs, overlapping_pairs
 from histmart.operators.skew import latest_by, with_group_totals
 from histmart.operators.timeline import count_before, first_after, last_before, scan_timelines, scan_versions
-from histmart.sources.scratch import stage
+from histmart.sources.scratch import keep, scratch_scope, stage
 
 
 def integrity_findings(versions: DataFrame) -> DataFrame:
@@ -168,10 +168,12 @@ def closed_interval_matches(attributes: DataFrame, identities: DataFrame) -> Dat
 def alias_groups(identities: DataFrame) -> DataFrame:
     """Group the identifiers that any chain of shared names links, under the smallest of them."""
     name = f"nullif(nullif(lower(trim(name)), ''), '{MASKED_NAME.lower()}')"
-    names = stage(identities.selectExpr("identifier as node", f"{name} as name").distinct())
-    # Linking every holder of a name to one of them connects as much as linking all pairs would.
-    links = with_group_totals(names.where("name is not null"), ["name"], neighbour=F.min("node"))
-    labelled = names.select("node").distinct().join(connected_components(links), "node", "left")
-    labelled = stage(labelled.selectExpr("node as identifier", "coalesce(component, node) as component"))
-    groups = with_group_totals(labelled, ["component"], group_key=F.min("identifier"), group_size=F.count("*"))
-    return groups.drop("component")
+    # The staged names must not outlast the call.
+    with scratch_scope(identities.sparkSession):
+        names = stage(identities.selectExpr("identifier as node", f"{name} as name").distinct())
+        # Linking every holder of a name to one of them connects as much as linking all pairs would.
+        links = with_group_totals(names.where("name is not null"), ["name"], neighbour=F.min("node"))
+        labelled = names.select("node").distinct().join(connected_components(links), "node", "left")
+        labelled = stage(labelled.selectExpr("node as identifier", "coalesce(component, node) as component"))
+        groups = with_group_totals(labelled, ["component"], group_key=F.min("identifier"), group_size=F.count("*"))
+        return keep(groups.drop("component"))

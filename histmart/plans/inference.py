@@ -2,9 +2,10 @@
 
 import json
 import re
+from collections import defaultdict
 from collections.abc import Iterator
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DataType, FractionalType, StructType
 
@@ -28,10 +29,12 @@ _TYPE_OF_KINDS = """
 """
 _KINDS = {dict: "object", list: "array", str: "string", bool: "boolean", int: "integer", float: "number"}
 
-# A variant's schema merges the objects of a list whose keys differ only in case. So the shape of a
-# value that has a key with capitals, or escapes that may be capitals, includes all keys as written.
-_ANY_KEY = r'"(?:[^"\\]|\\.)*+"(?=\s*:)'
-_KEY_WITH_CAPITALS = r'[\p{Lu}\\][^"]*+"\s*:'
+# Everything up to the next key of a well-formed text, and that key. No character is read more than twice.
+_STRING = r'"(?:[^"\\]++|\\.)*+"'
+_NEXT_KEY = rf'\G(?:[^"]++|{_STRING}(?!\s*+:))*+({_STRING})'
+
+# A schema is gathered in one place. With more paths than this, the keys are data and no schema is meant.
+MAX_PATHS = 20_000
 
 
 def _describe(value: object, steps: list) -> Iterator[tuple[list, str | None]]:
@@ -58,8 +61,16 @@ def _kinds_by_path(documents: DataFrame, group: str) -> DataFrame:
     Documents of one shape tell the same about the schema. So the JVM keeps one example of each
     shape, before any shuffle, and only the examples are taken apart in Python.
     """
-    body = F.col("body")
-    spelling = F.when(body.rlike(_KEY_WITH_CAPITALS), F.regexp_extract_all(body, F.lit(_ANY_KEY), 0))
+    # A variant's schema merges the objects of a list whose keys differ only in case. So the shape of a
+    # document with such keys, or with escapes that may hide them, includes all its keys as written.
+    keys = F.regexp_extract_all("body", F.lit(_NEXT_KEY), 1)
+
+    def may_be_merged(distinct: Column) -> Column:
+        folded = F.array_distinct(F.transform(distinct, lambda key: F.lower(key)))
+        return (F.size(folded) < F.size(distinct)) | F.concat_ws("", distinct).contains("\\")
+
+    is_plain = ~F.col("body").rlike(r"[\p{Lu}\\]")
+    spelling = F.when(~is_plain & F.exists(F.array(F.array_distinct(keys)), may_be_merged), keys)
     shapes = documents.groupBy(group, F.schema_of_variant("document"), spelling)
     kinds = F.udf(_distinct_kinds, "array<struct<steps:array<string>,kind:string>>", useArrow=True)
     return shapes.agg(F.any_value("body").alias("example")).select(group, F.inline(kinds("example")))
@@ -98,10 +109,42 @@ def infer_new_fields(lines: DataFrame, known: list[str]) -> dict[str, DataType]:
     shapes = unseen.groupBy("key", F.expr("left(schema_of_variant(value), 3)")).agg(
         F.count_if(~F.is_variant_null("value")).alias("votes"), F.schema_of_variant_agg("value").alias("shape")
     )
-    commonest = {key: shape for _, shape, key in sorted(shapes.select("votes", "shape", "key").collect())}
+    commonest = {key: shape for _, shape, key in sorted(_gathered(shapes.select("votes", "shape", "key")))}
     return {key: _column_type(_parse_shape(shape)) for key, shape in commonest.items()}
 
 
+def widened(schema: StructType, lines: DataFrame) -> StructType:
+    """``schema`` with the keys, at any depth, that the documents among ``lines`` have beyond it.
+
+    New keys come last, typed as by :func:`infer_leaf_types`. A known type never changes, and a value
+    that does not fit it adds nothing.
+    """
+    documents = with_document(lines).where("document is not null").withColumn("all_lines", F.lit("all"))
+    paths = _kinds_by_path(documents, "all_lines").groupBy("steps").agg(F.expr(_TYPE_OF_KINDS))
+    inner_types: dict[tuple, dict] = defaultdict(dict)
+    for (*parent, step), type_name in _gathered(paths.where("size(steps) > 0")):
+        inner_types[tuple(parent)][step] = type_name
+
+    def grown(steps: tuple, known: DataType | None) -> DataType:
+        type_name = known.typeName() if known is not None else inner_types[steps[:-1]][steps[-1]]
+        if type_name == "struct":
+            fields = {field.name: field.dataType for field in known or ()}
+            fields |= dict.fromkeys(sorted(inner_types[steps].keys() - {None, *fields}))
+            return record(**{key: grown((*steps, key), inner) for key, inner in fields.items()})
+        if type_name == "array":
+            return ArrayType(grown((*steps, None), known and known.elementType))
+        return known or DataType.fromDDL(type_name)
+
+    return grown((), schema)
+
+
+def _gathered(paths: DataFrame) -> list[Row]:
+    found = paths.limit(MAX_PATHS + 1).collect()
+    if len(found) > MAX_PATHS:
+        raise ValueError(f"the documents have over {MAX_PATHS} distinct fields; their keys seem to be data")
+    return found
+
+
 def _parse_shape(shape: str) -> DataType:
     """A variant's schema is a SQL type, except that it says OBJECT for STRUCT."""
     return DataType.fromDDL(re.sub(r"(`[^`]*`)|OBJECT<", lambda found: found[1] or "STRUCT<", shape))

@@ -2,29 +2,34 @@
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from histmart.functions import json_values
 from histmart.functions.privacy import identifier_of
 from histmart.functions.times import stamp_time
-from histmart.model import IDENTITY
-from histmart.operators.skew import latest_by
-from histmart.sources.documents import parse_creatures
+from histmart.model import IDENTITY, VERSION_KEY
+from histmart.operators.skew import latest_by, lookup
+from histmart.runtime import broadcast_keys, estimated_bytes, small_table_bytes
+from histmart.sources.documents import DECLARED_SCHEMA, parse_creatures
+from histmart.sources.scratch import stage
 
 
 def _flaw() -> Column:
     return F.expr("case when id is null then 'no_id' when valid_from is null then 'bad_stamp' end")
 
 
-def _split_rescued() -> dict[str, Column]:
+def _split_rescued(rows: DataFrame, as_pointers: bool) -> DataFrame:
     """A misfit id, name, species or list of forms is personal data too, and must not go with the attributes."""
-    rescued = F.col("rescued_data")
-    keys, personal = F.json_object_keys(rescued), F.lit(list(IDENTITY))
-    has_personal = F.arrays_overlap(keys, personal)
+    rescued, names = F.col("_rescued"), "|".join(IDENTITY)
+    keys = F.json_object_keys(rescued)
+    personal = F.filter(keys, lambda key: key.rlike(rf"\A/({names})(/|\z)" if as_pointers else rf"\A({names})\z"))
 
     def part(wanted: Column) -> Column:
-        return F.when(has_personal, json_values.object_text(json_values.members(rescued, wanted)))
+        return F.when(F.array_size(personal) > 0, json_values.object_text(json_values.members(rescued, wanted)))
 
-    return {"rescued_data": part(F.array_except(keys, personal)).otherwise(rescued), "rescued_identity": part(personal)}
+    shareable = part(F.array_except(keys, personal)).otherwise(rescued)
+    parts = {"rescued_data": shareable, "rescued_identity": part(personal)}
+    return rows.withColumnRenamed("rescued_data", "_rescued").withColumns(parts).drop("_rescued")
 
 
 def from_snapshots(snapshots: DataFrame, salt: str = "") -> DataFrame:
@@ -41,20 +46,38 @@ def from_snapshots(snapshots: DataFrame, salt: str = "") -> DataFrame:
     return keyed.withColumn("flaw", _flaw())
 
 
-def from_lines(lines: DataFrame, salt: str = "") -> DataFrame:
+def from_lines(
+    lines: DataFrame, salt: str = "", schema: StructType = DECLARED_SCHEMA, rescue_nested: bool = False
+) -> DataFrame:
     """The same for landed lines. They have no order, so the greatest text has precedence."""
-    keyed = parse_creatures(lines).withColumns(
+    keyed = _split_rescued(parse_creatures(lines, schema, rescue_nested), rescue_nested).withColumns(
         {
             "identifier": identifier_of(F.col("id"), salt),
             "valid_from": F.col("stamp_time"),
             "precedence": F.col("body"),
             "source": F.col("file_path"),
-            **_split_rescued(),
         }
     )
     return keyed.withColumn("flaw", F.when(F.col("is_document"), _flaw()).otherwise("not_json"))
 
 
+def without_idle_precedence(sightings: DataFrame) -> DataFrame:
+    """Blank the precedence of most sightings that have no rival, so that a large batch shuffles few texts.
+
+    The keys with rivals are hashed into a bitmap of fixed size, which is broadcast. A key that shares
+    its bit with one of them only keeps a text that it does not need.
+    """
+    spark = sightings.sparkSession
+    if estimated_bytes(sightings) <= small_table_bytes(spark):
+        return sightings
+    slot = F.pmod(F.xxhash64(*VERSION_KEY), F.lit(64 * max(broadcast_keys(spark), 1)))
+    place = {"word": F.shiftright(slot, 6), "bit": F.call_function("shiftleft", F.expr("1L"), (slot % 64).cast("int"))}
+    rivalries = sightings.groupBy(*VERSION_KEY).count().where("count > 1").withColumns(place)
+    bitmap = stage(rivalries.groupBy("word").agg(F.bit_or("bit").alias("bits")))
+    marked = lookup(sightings.withColumns(place), F.broadcast(bitmap), ["word"])
+    return marked.withColumn("precedence", F.expr("if(bit & bits != 0, precedence, null)")).drop(*place, "bits")
+
+
 def usable(snapshots: DataFrame) -> DataFrame:
     """The snapshot rows that have an id and a readable stamp, as sightings."""
     return from_snapshots(snapshots).where("id is not null and valid_from is not null")

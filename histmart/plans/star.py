@@ -12,21 +12,21 @@ from histmart.operators.surrogate_keys import fill_keys
 NATURAL_KEYS = {"type_id": ("type1", "type2"), "picture_id": ("picture",)}
 
 
-def unseen_members(dimension: DataFrame, key: str, versions: DataFrame) -> DataFrame:
+def unseen_members(dimension: DataFrame, key: str, versions: DataFrame, greatest_used: int) -> DataFrame:
     """The members that ``versions`` need and ``dimension`` lacks, under new values of ``key``."""
     natural_key = NATURAL_KEYS[key]
     both = versions.select(*natural_key).unionByName(dimension, allowMissingColumns=True)
-    return fill_keys(smallest_keys(both, key).where(f"{key} is null"), key, natural_key, dimension)
+    return fill_keys(smallest_keys(both, key).where(f"{key} is null"), key, natural_key, greatest_used)
 
 
-def identity_members(identities: DataFrame, known: DataFrame, used: DataFrame) -> DataFrame:
-    """Named identity versions as members to upsert.
-
-    A member among the ``known`` ones keeps its key; the others get one beyond all ``used`` keys.
-    """
-    named = latest_by(identities.where("name is not null"), VERSION_KEY, "change_id")
-    keys = known.groupBy(*VERSION_KEY).agg(F.max("identity_id").alias("identity_id"))
-    return fill_keys(named.join(keys, list(VERSION_KEY), "left"), "identity_id", VERSION_KEY, used)
+def identity_members(identities: DataFrame, known: DataFrame, greatest_used: int) -> DataFrame:
+    """Named identity versions as members to upsert. One among the ``known`` members keeps its key."""
+    change = F.struct("change_id", "valid_to", "is_current", "id", "name").alias("change")
+    both = identities.where("name is not null").select(*VERSION_KEY, change)
+    both = both.unionByName(known.select(*VERSION_KEY, "identity_id"), allowMissingColumns=True)
+    members = both.groupBy(*VERSION_KEY).agg(*(F.max(name).alias(name) for name in ("change", "identity_id")))
+    members = members.where("change is not null").select(*VERSION_KEY, "identity_id", "change.*")
+    return fill_keys(members, "identity_id", VERSION_KEY, greatest_used)
 
 
 def smallest_keys(dimension: DataFrame, key: str) -> DataFrame:
@@ -35,10 +35,8 @@ def smallest_keys(dimension: DataFrame, key: str) -> DataFrame:
 
 
 def with_identity_member(rows: DataFrame, identities: DataFrame) -> DataFrame:
-    """Add identity_id and name of the member that covers each row's valid_from, if there is one."""
-    members = identities.selectExpr(
-        "identifier", "identity_id", "name", "valid_from as member_from", "valid_to as member_to"
-    )
+    """Add the identity_id of the member that covers each row's valid_from, if there is one."""
+    members = identities.selectExpr("identifier", "identity_id", "valid_from as member_from", "valid_to as member_to")
     covered = latest_covering(rows, members, "identifier", "valid_from", "member_from", "member_to")
     return covered.drop("member_from", "member_to")
 
@@ -54,7 +52,7 @@ def resolve_keys(
         natural_key = NATURAL_KEYS[key]
         usable = dimension.where(f"{natural_key[0]} is not null")
         versions = lookup(versions, smallest_keys(usable, key), natural_key)
-    resolved = with_identity_member(versions, identities).drop("name")
+    resolved = with_identity_member(versions, identities)
     lacks = (f"if({name}_id is null, 'no_{name}', null)" for name in ("type", "picture", "identity"))
     return resolved.withColumn("reason", F.expr(f"nullif(concat_ws(',', {', '.join(lacks)}), '')"))
 

@@ -1,25 +1,48 @@
 """The ETL from end to end."""
 
+from collections.abc import Sequence
+from datetime import date
+from functools import partial
+
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-from histmart.jobs.history import backfill_both
+from histmart.functions.states import state_of
+from histmart.jobs import privacy
+from histmart.jobs.history import backfill_both, splice_late
 from histmart.jobs.ingest import Ingest
 from histmart.jobs.star import rebuild_from_bronze
-from histmart.model import MEASURES
-from histmart.plans import reports
+from histmart.jobs.withdrawal import withdraw_snapshots
+from histmart.model import MEASURES, TEXT, VERSION_KEY, record
+from histmart.plans import reports, sightings
 from histmart.plans.star import with_members
 from histmart.plans.star_checks import dangling_facts
-from histmart.queries.common import labelled_union, new_warehouse, recorded_service, replay_landing, version_columns
+from histmart.queries.common import (
+    attribute_versions,
+    identity_versions,
+    labelled_union,
+    new_warehouse,
+    recorded_service,
+    replay_landing,
+    valid_to_text,
+    version_columns,
+)
+from histmart.runtime import concurrently
 from histmart.sources.dataset import read_table
+from histmart.sources.documents import DECLARED, column_types
 from histmart.sources.landing import Landing
 from histmart.sources.scratch import new_folder
 from histmart.sources.tables import Batch, Table
 from histmart.streaming.bronze import BronzeOptions
-from histmart.streaming.etl import FreeRunningLayers, landing_to_star
+from histmart.streaming.etl import FreeRunningLayers, carry_repairs, landing_to_star
 from histmart.streaming.replay import play
-from histmart.warehouse import Star, Warehouse
+from histmart.warehouse import Star, StarFrames, Warehouse
+
+# The declared fields as they were before the source had pictures from behind.
+FIRST_SCHEMA = record(**DECLARED | {"sprites": record(front_default=TEXT)})
+BAD_SNAPSHOT_DAY = date(2024, 7, 11)
 
 
 class PlannedStop(Exception):
@@ -79,6 +102,8 @@ def _run_until_facts(landing: Landing, warehouse: Warehouse) -> None:
     except StreamingQueryException as failure:
         if PlannedStop.__name__ not in str(failure):
             raise
+    else:
+        raise RuntimeError("the ETL ended without the planned stop")
 
 
 def _census(table: Table) -> DataFrame:
@@ -102,6 +127,101 @@ def etl_free_running_layers(spark: SparkSession, data_dir: str) -> DataFrame:
     return _described_facts(warehouse.star)
 
 
+def etl_evolving_schema(spark: SparkSession, data_dir: str, first_schema: StructType = FIRST_SCHEMA) -> DataFrame:
+    """Run the ETL on a schema that widens, and tell for each attribute version how its line was read."""
+    replay, root = replay_landing(spark, data_dir), new_warehouse(spark).root
+    for batch_no in replay.batch_numbers():
+        replay.deliver(batch_no)
+        landing_to_star(replay.landing, Warehouse(spark, root), BronzeOptions(evolve_from=first_schema)).run()
+
+    warehouse = Warehouse(spark, root)
+    columns = zip(warehouse.document_schema.names, column_types(warehouse.document_schema))
+    added = F.array([F.when(F.col(column).isNotNull(), key) for key, column in columns if key not in DECLARED])
+    lines = warehouse.evolved_lines.changes().select(
+        *VERSION_KEY,
+        "batch_no",
+        "schema_version",
+        F.concat_ws(",", F.array_sort(added.cast("array<string>"))).alias("added_fields"),
+        F.concat_ws(",", F.array_sort("misfit_keys")).alias("misfit_fields"),
+    )
+    opened = warehouse.attributes.versions.changes().where("change_kind = 'insert'")
+    back_picture = F.get_json_object(F.to_json("sprites"), "$.back_default").alias("back_picture")
+    versions = lines.join(opened.select(*VERSION_KEY, "batch_no", back_picture), [*VERSION_KEY, "batch_no"])
+    facts = with_members(*warehouse.star.read()).select(*VERSION_KEY, "name", "bmi")
+    return versions.drop("batch_no").join(facts, list(VERSION_KEY), "left")
+
+
+def etl_late_repair(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Splice late snapshots into a loaded warehouse's history, carry that to the star, and compare its facts."""
+    warehouse = new_warehouse(spark)
+    concurrently(
+        spark,
+        partial(warehouse.attributes.versions.rewrite, attribute_versions(spark, data_dir)),
+        partial(warehouse.identities.versions.rewrite, identity_versions(spark, data_dir)),
+    )
+    rebuild_from_bronze(warehouse)
+    before = warehouse.star.read()
+    splice_late(warehouse.attributes, sightings.from_snapshots(read_table(spark, data_dir, "creature_snapshots")))
+    carry_repairs(warehouse)
+    return _fact_changes(before, warehouse.star.read(), compared=["valid_to", "is_current"]).selectExpr(
+        *(*VERSION_KEY, "change_kind", "valid_to", "is_current", "bmi", "type1", "type2", "picture", "identity_from"),
+        "old.type_id as old_type_id",
+        "new.type_id",
+        "old.picture_id as old_picture_id",
+        "new.picture_id",
+    )
+
+
+def etl_snapshot_withdrawal(spark: SparkSession, data_dir: str, day: date = BAD_SNAPSHOT_DAY) -> DataFrame:
+    """Load all snapshots, take those of ``day`` back out, and compare the facts before and after."""
+    replay, warehouse = replay_landing(spark, data_dir), new_warehouse(spark)
+    play(landing_to_star(replay.landing, warehouse), replay)
+    before = warehouse.star.read()
+    withdraw_snapshots(replay.landing, Warehouse(spark, warehouse.root), day)
+    compared = ["valid_to", "is_current", "name", "type1", "picture", "weight", "identity_from"]
+    return _fact_changes(before, warehouse.star.read(), compared).selectExpr(
+        *VERSION_KEY, "change_kind", *compared, "old.identity_id as old_identity_id", "new.identity_id"
+    )
+
+
+def _fact_changes(before: StarFrames, after: StarFrames, compared: Sequence[str]) -> DataFrame:
+    """Each fact of either star as it last stood, with its ``change_kind`` and its ``old`` and ``new`` form."""
+
+    def described(star: StarFrames, name: str) -> DataFrame:
+        facts = with_members(*star).withColumn("valid_to", valid_to_text())
+        state = state_of(compared).alias("state")
+        return facts.select(*VERSION_KEY, F.struct(state, *facts.drop(*VERSION_KEY).columns).alias(name))
+
+    kind = """case when old is null then 'inserted' when new is null then 'deleted'
+                   when old.state = new.state then 'kept' else 'updated' end as change_kind"""
+    both = described(before, "old").join(described(after, "new"), list(VERSION_KEY), "full")
+    return both.withColumn("last", F.coalesce("new", "old")).selectExpr(*VERSION_KEY, kind, "last.*", "old", "new")
+
+
+def etl_lasting_erasure(spark: SparkSession, data_dir: str, erase_after_batch: int = 2) -> DataFrame:
+    """Erase creatures between two runs of the ETL, and list the identities that each layer has in the end."""
+    replay, root = replay_landing(spark, data_dir), new_warehouse(spark).root
+
+    def load(batch_numbers: list[int]) -> None:
+        for batch_no in batch_numbers:
+            replay.deliver(batch_no)
+            landing_to_star(replay.landing, Warehouse(spark, root)).run()
+
+    load([batch_no for batch_no in replay.batch_numbers() if batch_no <= erase_after_batch])
+    privacy.erase(Warehouse(spark, root), read_table(spark, data_dir, "erasure_requests"))
+    load([batch_no for batch_no in replay.batch_numbers() if batch_no > erase_after_batch])
+
+    warehouse = Warehouse(spark, root)
+    rows = labelled_union(
+        "table_name",
+        bronze=warehouse.identities.versions.read(),
+        silver=warehouse.silver_identities.read(),
+        dimension=warehouse.star.identities.read(),
+        fact=with_members(*warehouse.star.read()),
+    )
+    return rows.select("table_name", *version_columns(), "id", "name")
+
+
 def crawl_to_catalogue(spark: SparkSession, data_dir: str) -> DataFrame:
     """Crawl, land each snapshot, run the ETL on it, and return the creatures that are current."""
     landing, warehouse = Landing(spark, new_folder(spark, "landing")), new_warehouse(spark)

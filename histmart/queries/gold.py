@@ -8,7 +8,7 @@ from histmart.jobs import star as star_jobs
 from histmart.model import MEASURES, VERSION_KEY
 from histmart.plans import star_checks
 from histmart.plans.silver import flat_attributes, slim_identities
-from histmart.plans.star import resolve_keys, with_members
+from histmart.plans.star import with_members
 from histmart.queries.common import (
     attribute_versions,
     identity_versions,
@@ -117,8 +117,7 @@ def star_full_rebuild(spark: SparkSession, data_dir: str) -> DataFrame:
 def star_key_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
     """The keys that each version finds in the stored dimensions. The unresolved are kept aside."""
     stored, versions = stored_star(spark, data_dir), flat_attributes(attribute_versions(spark, data_dir))
-    resolved = resolve_keys(versions, stored.types, stored.pictures, stored.identities)
-    new_warehouse(spark).star.unresolved.commit(resolved.where("reason is not null"))
+    resolved = star_jobs.look_up_keys(new_warehouse(spark).star, versions, stored)
     return resolved.selectExpr(*VERSION_KEY, "type_id", "picture_id", "identity_id", "reason is null as is_resolved")
 
 

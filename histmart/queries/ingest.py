@@ -10,8 +10,9 @@ from histmart.plans.inference import infer_leaf_types
 from histmart.queries.common import recorded_service
 from histmart.sources.dataset import read_table
 from histmart.sources.documents import parse_creature_fields
-from histmart.sources.landing import Landing
+from histmart.sources.landing import Landing, line_digest
 from histmart.sources.scratch import new_folder
+from histmart.sources.service import RecordedAttempts
 
 
 def _numbered_pages(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -45,10 +46,28 @@ def ingest_snapshot_landing(spark: SparkSession, data_dir: str) -> DataFrame:
     landing = Landing(spark, new_folder(spark, "landing"))
     ingest = Ingest(recorded_service(spark, data_dir), landing, new_folder(spark, "ingest"))
     ingest.run(read_table(spark, data_dir, "crawl_runs"))
-    return landed_creatures(landing)
+    return _landed_creatures(landing)
 
 
-def landed_creatures(landing: Landing) -> DataFrame:
+def ingest_retry_failed(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Crawl with one attempt per request, retry the failures in a second run, and tell what became of each url."""
+    landing, state = Landing(spark, new_folder(spark, "landing")), new_folder(spark, "ingest")
+    recordings = [read_table(spark, data_dir, name) for name in ("listing_pages", "detail_responses")]
+    Ingest(RecordedAttempts(*recordings), landing, state, strict=True).run(read_table(spark, data_dir, "crawl_runs"))
+    second_run = Ingest(RecordedAttempts(*recordings, persistent=True), landing, state, strict=True)
+    second_run.retry()
+
+    documents = parse_creature_fields(landing.read(), "id", "name", "weight")
+    documents = documents.select("stamp_time", line_digest(), "id", "name", "weight").distinct()
+    landed = second_run.landed_urls.read().withColumnRenamed("run_at", "stamp_time")
+    landed = lookup(landed, documents, ["stamp_time", "line_digest"], "inner").selectExpr(
+        "crawl_id", "url", "attempts", "'ok' as outcome", "landed_by", "stamp_time", "id", "name", "weight"
+    )
+    failed = second_run.failures.read().selectExpr("crawl_id", "url", "attempts", "reason as outcome")
+    return landed.unionByName(failed, allowMissingColumns=True)
+
+
+def _landed_creatures(landing: Landing) -> DataFrame:
     """A short description of each document in a landing folder."""
     documents = parse_creature_fields(landing.read(), "id", "name", "height", "weight", "moves")
     return documents.select("stamp_time", "id", "name", "height", "weight", move_count().alias("move_count"))

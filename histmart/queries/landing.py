@@ -4,13 +4,16 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from histmart.functions import creatures
 from histmart.functions.times import time_literal
 from histmart.jobs.archive import Archive
-from histmart.jobs.landing import rescue_fields
+from histmart.jobs.landing import rescue_fields, rescue_nested_values
+from histmart.model import TEXT, record, records
 from histmart.queries.common import replay_landing
 from histmart.sources.dataset import read_table
+from histmart.sources.documents import DECLARED
 from histmart.sources.landing import landed_lines
 from histmart.sources.scratch import new_folder
 from histmart.streaming.evolution import EvolvingIntake
@@ -19,6 +22,15 @@ from histmart.streaming.replay import play
 
 FIRST_START = datetime(2024, 7, 11)
 
+# A schema that has drifted from the source: it lacks two inner fields, and misjudges two newer ones.
+_DRIFT = {
+    "sprites": record(front_default=TEXT),
+    "abilities": records(name=TEXT),
+    "calls": record(latest=TEXT, seconds=TEXT),
+    "tags": records(name=TEXT),
+}
+DRIFTED_SCHEMA = record(**DECLARED | _DRIFT)
+
 
 def landing_stream_read(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the landed files into typed rows, each with the time of its snapshot."""
@@ -68,6 +80,12 @@ def landing_rescued_fields(spark: SparkSession, data_dir: str) -> DataFrame:
     return rescue_fields(lines, new_folder(spark, "documents"))
 
 
+def landing_nested_rescue(spark: SparkSession, data_dir: str, schema: StructType = DRIFTED_SCHEMA) -> DataFrame:
+    """The values inside lists and structs that ``schema`` has no place for, kept beside the typed documents."""
+    lines = landed_lines(read_table(spark, data_dir, "landing_lines"))
+    return rescue_nested_values(lines, schema, new_folder(spark, "documents"))
+
+
 def landing_compaction(spark: SparkSession, data_dir: str) -> DataFrame:
     """Compact the landed files into a columnar archive, and sum it up by snapshot date."""
     archive = Archive(spark, new_folder(spark, "archive"))

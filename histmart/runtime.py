@@ -31,6 +31,11 @@ def broadcast_keys(spark: SparkSession) -> int:
     return int(spark.conf.get(BROADCAST_KEYS, "500000"))
 
 
+def estimated_bytes(rows: DataFrame) -> int:
+    """Catalyst's estimate of the size of ``rows``. It takes no job, and errs on the large side for joins."""
+    return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+
+
 def local_rows(spark: SparkSession, rows: Iterable[Sequence], schema: StructType) -> DataFrame:
     """A few rows as a DataFrame. Going through Arrow spares every job a set of Python workers."""
     table = pa.Table.from_pylist([dict(zip(schema.names, row)) for row in rows], to_arrow_schema(schema))

@@ -7,13 +7,15 @@ from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import DataType
+from pyspark.sql.types import DataType, StructType
 
 from histmart.functions import json_values
 from histmart.model import DOCUMENT, JSON_KEYS, record
+from histmart.sources.schemas import column_name, storable
 
 # The declared type of each JSON key of a creature document.
 DECLARED = {JSON_KEYS[column]: data_type for column, data_type in DOCUMENT.items()}
+DECLARED_SCHEMA = record(**DECLARED)
 
 
 def _allow_repeated_keys(rows: DataFrame) -> None:
@@ -28,16 +30,18 @@ def with_document(rows: DataFrame) -> DataFrame:
     return rows.withColumn("document", F.explode(F.array(json_values.json_object(F.col("body")))))
 
 
-def parse_fields(rows: DataFrame, declared: Mapping[str, DataType], columns: Sequence[str] | None = None) -> DataFrame:
+def parse_fields(
+    rows: DataFrame, declared: Mapping[str, DataType], columns: Sequence[str] | None = None, rename: bool = False
+) -> DataFrame:
     """Add ``is_document``, and the ``declared`` keys of ``body`` under their own names or as ``columns``.
 
     A value of the wrong JSON kind, at any depth, is null and spoils no other. Nearly all texts have
     none, and one typed pass reads them; those are marked ``all_fit``. Only the rest is checked
-    value by value.
+    value by value. With ``rename``, inner fields get plain names.
     """
     _allow_repeated_keys(rows)
-    body, by_key = F.col("body"), record(**declared)
-    by_column = record(**dict(zip(columns or declared, declared.values())))
+    body, by_key = F.col("body"), record(**{key: storable(kind, rename=False) for key, kind in declared.items()})
+    by_column = record(**dict(zip(columns or declared, (storable(kind, rename) for kind in declared.values()))))
     fitting = F.when(~json_values.may_hide_misfit(body, by_key), json_values.parse_whole(body, by_key))
     doubtful = F.when(F.col("_fitting").isNull(), json_values.outline(json_values.json_object(body), by_key))
     parsed = F.struct(
@@ -64,15 +68,31 @@ def with_rescued_data(parsed: DataFrame, declared: Mapping[str, DataType]) -> Da
     )
 
 
+def with_nested_rescue(parsed: DataFrame, declared: Mapping[str, DataType]) -> DataFrame:
+    """As :func:`with_rescued_data`, but for the values at any depth, with JSON Pointers as their keys."""
+    rescued = json_values.object_text(json_values.nested_misfits(F.col("body"), record(**declared)))
+    return parsed.withColumn("rescued_data", F.when(F.col("is_document"), rescued)).drop("all_fit")
+
+
 def parse_creature_fields(rows: DataFrame, *columns: str) -> DataFrame:
     """Add ``is_document`` and just the named declared columns of a creature to rows with a ``body``."""
     declared = {JSON_KEYS[column]: DOCUMENT[column] for column in columns}
     return parse_fields(rows, declared, columns).drop("all_fit")
 
 
-def parse_creatures(rows: DataFrame) -> DataFrame:
-    """Add ``is_document``, all declared columns and ``rescued_data`` to rows with a ``body``."""
-    return with_rescued_data(parse_fields(rows, DECLARED, list(DOCUMENT)), DECLARED)
+def column_types(schema: StructType) -> dict[str, DataType]:
+    """The column and its type for each key of a creature's ``schema``. Undeclared keys get a prefix."""
+    declared_columns, types = {key: column for column, key in JSON_KEYS.items()}, {}
+    for field in schema:
+        types[declared_columns.get(field.name) or column_name(f"added_{field.name}", types)] = storable(field.dataType)
+    return types
+
+
+def parse_creatures(rows: DataFrame, schema: StructType = DECLARED_SCHEMA, rescue_nested: bool = False) -> DataFrame:
+    """Add ``is_document``, the :func:`column_types` of ``schema`` and ``rescued_data`` to rows with a ``body``."""
+    declared = {field.name: field.dataType for field in schema}
+    parsed = parse_fields(rows, declared, list(column_types(schema)), rename=True)
+    return (with_nested_rescue if rescue_nested else with_rescued_data)(parsed, declared)
 
 
 def document_text() -> Column:

@@ -26,6 +26,9 @@ class FileSystem:
         names = (path.rpartition("/")[2] for path in listing.split("\n") if path)
         return sorted(name for name in names if not name.startswith(("_", ".")))
 
+    def exists(self, path: str) -> bool:
+        return self._fs.exists(self._path(path))
+
     def size(self, path: str) -> int:
         """The number of bytes in the file or under the folder."""
         return self._fs.getContentSummary(self._path(path)).getLength()

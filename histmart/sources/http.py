@@ -75,8 +75,8 @@ class Client:
         for chunk in batched(pages, _ROWS_PER_BATCH):
             yield pa.RecordBatch.from_pylist(list(chunk), to_arrow_schema(PAGE))
 
-    def _walk(self, crawl_id: int, start_uri: str) -> Iterator[dict]:
-        visited, uri = set(), start_uri
+    def _walk(self, crawl_id: int, start_uri: str, known: list[str] | None = None) -> Iterator[dict]:
+        visited, uri = set(known or ()), start_uri
         while isinstance(uri, str) and uri not in visited:
             visited.add(uri)
             body = self.request(uri)["body"]

@@ -1,4 +1,4 @@
-"""The landing folder: JSON lines in ``current_timestamp=<stamp>/<name>.json``.
+"""The landing folder: JSON lines in ``current_timestamp=<stamp>/<name>.json``, or in a subfolder there.
 
 As everywhere in Spark, files and folders whose names start with ``_`` or ``.`` are hidden.
 """
@@ -30,6 +30,16 @@ def stamp_of(file_path: str) -> Column:
     return F.replace(stamp, F.lit("%3A"), F.lit(":"))
 
 
+def as_line() -> Column:
+    """A document's ``body`` as it lands. In well-formed JSON a line break can only be spacing."""
+    return F.expr(r"replace(replace(body, '\r', ' '), '\n', ' ')")
+
+
+def line_digest() -> Column:
+    """The SHA-256 by which a ``body`` is found again among the landed lines."""
+    return F.sha2(as_line(), 256).alias("line_digest")
+
+
 def landed_lines(lines: DataFrame) -> DataFrame:
     """Keep the lines of finished files, and add the ``stamp_time`` of their ``file_path``."""
     finished = lines.where(F.col("file_path").endswith(".json"))
@@ -38,26 +48,23 @@ def landed_lines(lines: DataFrame) -> DataFrame:
 
 @dataclass(frozen=True)
 class Landing:
-    """The landing folder at ``path``.
+    """The landing folder at ``path``. Files modified before ``since`` (UTC) are passed over.
 
-    ``batch_bytes`` lets a stream work off a backlog in micro-batches of that size, oldest files
-    first. Without it, each micro-batch takes all files that have arrived. Files modified before
-    ``since`` (UTC) are passed over.
+    A micro-batch always takes all files that have arrived. Cutting a backlog anywhere else would make
+    the history merge call the lines behind the cut late.
     """
 
     spark: SparkSession
     path: str
-    batch_bytes: int | None = None
     since: datetime | None = None
 
     def read(self) -> DataFrame:
-        """One row per landed line: file_path, modified_at, body and stamp_time."""
+        """One row per landed line: file_path, file_uri, modified_at, body and stamp_time."""
         return self._lines(self.spark.read)
 
     def stream(self) -> DataFrame:
         """:meth:`read` as a stream that takes each file once."""
-        reader = self.spark.readStream.option("maxFileAge", MAX_FILE_AGE)
-        return self._lines(reader.option("maxBytesPerTrigger", self.batch_bytes) if self.batch_bytes else reader)
+        return self._lines(self.spark.readStream.option("maxFileAge", MAX_FILE_AGE))
 
     def without_backlog(self, job_folder: str, now: datetime | None = None) -> "Landing":
         """This landing folder ``since`` the first start of the job that owns ``job_folder``.
@@ -78,26 +85,25 @@ class Landing:
 
     def prepare(self, documents: DataFrame, run: str) -> None:
         """Write ``documents`` (stamp, body) as they are, where no reader sees them yet."""
-        # In well-formed JSON a line break can only be spacing.
-        line = F.expr(r"replace(replace(body, '\r', ' '), '\n', ' ')")
-        lines = documents.select(line, F.col("stamp").alias(STAMP_COLUMN))
+        lines = documents.select(as_line(), F.col("stamp").alias(STAMP_COLUMN))
         lines.write.partitionBy(STAMP_COLUMN).text(f"{self._incoming}/{run}")
 
     def prepared_runs(self) -> list[str]:
         return self._files.names(self._incoming)
 
     def release(self, run: str, suffix: str = ".json") -> Iterator[str]:
-        """Move a prepared run's files into view, oldest snapshot first, yielding each folder.
+        """Move a prepared run's snapshots into view, oldest first, yielding the folder of each.
 
-        Files are only ever added. After a stop, releasing again moves the files that are left.
+        Each appears whole, with one rename. If its stamp has a folder already, it becomes a subfolder
+        there, so files are only ever added. After a stop, releasing again moves the snapshots that are left.
         """
         for snapshot in self._files.names(f"{self._incoming}/{run}"):
             source, target = f"{self._incoming}/{run}/{snapshot}", f"{self.path}/{snapshot}"
-            parts = self._files.names(source)
-            for part in parts:
-                self._files.move(f"{source}/{part}", f"{target}/{part.removesuffix('.txt')}{suffix}")
-            if parts:
-                yield target
+            for part in self._files.names(source):
+                if part.endswith(".txt"):
+                    self._files.move(f"{source}/{part}", f"{source}/{part.removesuffix('.txt')}{suffix}")
+            self._files.move(source, f"{target}/added-{run}" if self._files.exists(target) else target)
+            yield target
 
     @cached_property
     def _files(self) -> FileSystem:
@@ -113,9 +119,10 @@ class Landing:
 
     def _located_lines(self, reader: Reader) -> DataFrame:
         self._files.make_folder(self.path)
-        relative_uri = "substring_index(_metadata.file_path, '/', -2)"
+        relative_uri = f"regexp_extract(_metadata.file_path, '({STAMP_COLUMN}=[^/]*/)?[^/]*/[^/]*$', 0)"
         return reader.text(self.path, lineSep="\n", recursiveFileLookup=True).select(
             F.expr(f"url_decode(replace({relative_uri}, '+', '%2B'))").alias("file_path"),
+            F.col("_metadata.file_path").alias("file_uri"),
             as_utc(F.col("_metadata.file_modification_time")).alias("modified_at"),
             F.col("value").alias("body"),
         )

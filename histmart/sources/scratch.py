@@ -33,6 +33,13 @@ def new_folder(spark: SparkSession, label: str) -> str:
     return f"{_shared_folder(spark)}/{label}-{uuid.uuid4().hex}"
 
 
+def scratch_folder(spark: SparkSession) -> str:
+    """An unused path in the shared folder, which the enclosing :func:`scratch_scope` removes again."""
+    folder = new_folder(spark, "stage")
+    _staged_in_scope.get([]).append(folder)
+    return folder
+
+
 def save(rows: DataFrame, folder: str) -> DataFrame:
     """Write ``rows`` as Parquet to a ``folder`` that does not exist yet, and read them back."""
     rows.write.parquet(folder)
@@ -45,9 +52,12 @@ def stage(rows: DataFrame) -> DataFrame:
     This cuts their lineage in a way that survives the loss of executors, and gives later plans
     true sizes and column pruning.
     """
-    folder = new_folder(rows.sparkSession, "stage")
-    _staged_in_scope.get([]).append(folder)
-    return save(rows, folder)
+    return save(rows, scratch_folder(rows.sparkSession))
+
+
+def keep(rows: DataFrame) -> DataFrame:
+    """As :func:`stage`, for a result that must outlast its scope. It should hold no personal data."""
+    return save(rows, new_folder(rows.sparkSession, "result"))
 
 
 @contextmanager

@@ -7,7 +7,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from histmart.operators.skew import latest_by, lookup
+from histmart.operators.skew import latest_by, lookup, top_by
+from histmart.operators.timeline import count_before, scan_timelines
+from histmart.plans.listing import with_outcome
+from histmart.sources.documents import with_document
 from histmart.sources.http import ANSWER, PAGE, Client
 from histmart.sources.scratch import stage
 
@@ -15,8 +18,8 @@ from histmart.sources.scratch import stage
 class Service(Protocol):
     """What the ingest job needs from the service."""
 
-    def listing_pages(self, crawls: DataFrame) -> DataFrame:
-        """At least the pages that each crawl reaches: one row (crawl_id, uri, body) for each."""
+    def listing_pages(self, crawls: DataFrame, visited: DataFrame | None = None) -> DataFrame:
+        """At least the pages (crawl_id, uri, body) that each crawl reaches before one that it has ``visited``."""
 
     def answer(self, requests: DataFrame) -> DataFrame:
         """Each request (crawl_id, url, ...) with attempts, status, body, error and response_id."""
@@ -29,7 +32,7 @@ class RecordedService:
     pages: DataFrame
     responses: DataFrame
 
-    def listing_pages(self, crawls: DataFrame) -> DataFrame:
+    def listing_pages(self, crawls: DataFrame, visited: DataFrame | None = None) -> DataFrame:
         return latest_by(self.pages, ["crawl_id", "uri"], "page_id").select(*PAGE.names)
 
     def answer(self, requests: DataFrame) -> DataFrame:
@@ -42,6 +45,34 @@ class RecordedService:
         )
 
 
+@dataclass(frozen=True)
+class RecordedAttempts:
+    """Answers from the same tables, but successive requests get successive recordings.
+
+    A request is made once or, if ``persistent``, until it succeeds or its recordings run out. Requests
+    must be distinct, and say in ``earlier_attempts`` how many recordings they have used up.
+    """
+
+    pages: DataFrame
+    responses: DataFrame
+    persistent: bool = False
+
+    def listing_pages(self, crawls: DataFrame, visited: DataFrame | None = None) -> DataFrame:
+        pages = with_document(lookup(self.pages, crawls.select("crawl_id"), ["crawl_id"], "left_semi"))
+        is_passed_over = F.col("document").isNull() & self.persistent
+        return top_by(pages, ["crawl_id", "uri"], [is_passed_over, F.asc("page_id")], 1).select(*PAGE.names)
+
+    def answer(self, requests: DataFrame) -> DataFrame:
+        key = ["crawl_id", "url"]
+        recorded = lookup(self.responses, requests.select(*key, "earlier_attempts"), key, "inner")
+        numbered = scan_timelines(stage(recorded), key, ["response_id"], before=count_before())
+        tried = numbered.withColumn("attempts", F.expr("before + 1 - earlier_attempts"))
+        judged = with_outcome(tried.where("attempts >= 1" if self.persistent else "attempts = 1"))
+        first_success_or_last = [F.expr("if(outcome = 'ok', attempts, null)").asc_nulls_last(), F.desc("attempts")]
+        final = top_by(judged, key, first_success_or_last, 1).select(*key, "attempts", "status", "body", "response_id")
+        return lookup(requests, final, key).fillna({"attempts": 0}).withColumn("error", F.expr("string(null)"))
+
+
 @dataclass(frozen=True)
 class LiveService:
     """Asks the service itself, with a ``client`` in each of ``workers`` tasks.
@@ -52,10 +83,12 @@ class LiveService:
     client: Client = Client()
     workers: int = 64
 
-    def listing_pages(self, crawls: DataFrame) -> DataFrame:
+    def listing_pages(self, crawls: DataFrame, visited: DataFrame | None = None) -> DataFrame:
         """Listings are walked side by side. Within one, only a page tells where the next is."""
-        starts = crawls.select("crawl_id", "start_uri").repartition(self.workers)
-        return stage(starts.mapInArrow(self.client.walk_listings, PAGE))
+        starts = crawls.select("crawl_id", "start_uri")
+        if visited is not None:
+            starts = lookup(starts, visited.groupBy("crawl_id").agg(F.collect_list("uri").alias("known")), ["crawl_id"])
+        return stage(starts.repartition(self.workers).mapInArrow(self.client.walk_listings, PAGE))
 
     def answer(self, requests: DataFrame) -> DataFrame:
         schema = StructType([*requests.schema, *ANSWER])

@@ -6,14 +6,16 @@ A table is a partitioned Parquet folder::
     area=base/commit=<number>/              all rows at that point, from a compaction or a rewrite
 
 A batch writes only what it changes, and ``changes`` doubles as the stream that feeds the next
-layer. Folders are written aside and renamed into place, so readers never see half a commit. Like
-Spark's own stream checkpoints, this needs a file system with atomic rename, and one writer at a time.
+layer. A *restatement* is a change that holds all rows; nothing from before it is served any more.
+Folders are written aside and renamed into place, so readers never see half a commit. Like Spark's
+own stream checkpoints, this needs a file system with atomic rename, and one writer at a time.
 """
 
 import uuid
 from collections.abc import Sequence
 from dataclasses import dataclass, field
 from functools import cached_property, partial
+from itertools import accumulate
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
@@ -30,8 +32,11 @@ from histmart.sources.scratch import stage
 # share of it. The second condition bounds how often a row is rewritten, however large the table.
 COMMITS_PER_COMPACTION = 32
 GROWTH_PER_COMPACTION = 0.25
+# With this many it is compacted in any case, and so is a large table whose commits outweigh its base.
+MAX_COMMITS = 1024
 
-_AMENDMENT = "amendment-"
+_AMENDMENT, _RESTATEMENT = "amendment-", "restatement-"
+_GREATEST_KEY = "_greatest_key"
 
 
 class Batch(NamedTuple):
@@ -45,6 +50,15 @@ class Batch(NamedTuple):
         """A batch for work that does not come from a stream."""
         return cls(label + uuid.uuid4().hex, 0)
 
+    @classmethod
+    def amendment(cls, name: str = "") -> "Batch":
+        """A batch that corrects the past, and so may delete rows. One with a ``name`` is the same each time."""
+        return cls(_AMENDMENT + name, 0) if name else cls.once(_AMENDMENT)
+
+    @property
+    def is_amendment(self) -> bool:
+        return self.origin.startswith(_AMENDMENT)
+
     def __str__(self) -> str:
         return f"{self.origin}.{self.number}"
 
@@ -54,9 +68,10 @@ class Table:
     """A table under ``path``.
 
     Without a ``key``, commits append. With one, a committed row replaces the stored row of that
-    key, or deletes it if its ``change_kind`` is 'delete'. A commit holds one row per key, unless
-    ``sequence`` names a column: then its greatest value wins, within and across commits. Each value
-    of ``partition_by`` gets a folder of its own within a commit.
+    key, or deletes it if its ``change_kind`` is 'delete'. A commit holds one row per key. If
+    ``sequence`` names a column, its greatest value wins, within and across commits. Each value of
+    ``partition_by`` gets a folder of its own within a commit. Each commit notes the greatest
+    ``surrogate_key`` so far.
     """
 
     spark: SparkSession
@@ -65,6 +80,7 @@ class Table:
     key: Sequence[str] = ()
     sequence: Sequence[str] = ()
     partition_by: Sequence[str] = ()
+    surrogate_key: str | None = None
     _written: list[str] = field(default_factory=list, init=False, repr=False)
 
     def read(self, near: DataFrame | None = None, worth_a_shuffle: bool = False) -> DataFrame:
@@ -74,6 +90,8 @@ class Table:
         follows is so heavy that doing so is ``worth_a_shuffle``.
         """
         base, changes = self._live_folders()
+        if near is None and self.key and changes and self._is_large(base):
+            return self._read_past_base(self._read_folders(base), self._read_folders(changes))
         rows = self._narrowed(base + changes, near, worth_a_shuffle)
         return self.settle(rows) if changes else rows.drop("change_kind", "commit")
 
@@ -94,47 +112,64 @@ class Table:
         return any(self._live_folders())
 
     def has(self, batch: Batch) -> bool:
-        return any(folder.endswith(f".{batch}") for folder in self._folders("changes"))
+        return any(folder.endswith(f".{batch}") for folder in self._all_folders())
+
+    def last_write(self) -> Batch | None:
+        """Names the latest commit, rewrite or compaction."""
+        return next(map(_batch_of, reversed(self._all_folders())), None)
 
-    def is_amended(self) -> bool:
-        """Whether :meth:`log` may hold rows that :meth:`amend` has deleted."""
-        return any(f".{_AMENDMENT}" in folder.rpartition("/")[2] for folder in self._live_folders()[1])
+    def amendments(self) -> list[Batch]:
+        """The batches of :meth:`amend`, oldest first."""
+        return [batch for batch in map(_batch_of, self._folders("changes")) if batch.is_amendment]
 
-    def changes(self, batch: Batch | None = None) -> DataFrame:
+    def greatest_key(self) -> int:
+        """The greatest ``surrogate_key`` that was ever written, and at least 0."""
+        folders = self._all_folders()
+        if folders and self._files.exists(f"{folders[-1]}/{_GREATEST_KEY}"):
+            return int(self._files.read_text(f"{folders[-1]}/{_GREATEST_KEY}"))
+        return self._greatest_key_in(folders) if folders else 0
+
+    def changes(self, batch: Batch | None = None, with_deletions: bool = False) -> DataFrame:
         """The rows that ``batch``, or any, added or replaced, with change_id, batch_no and change_kind."""
-        suffix = f".{batch}" if batch else ""
-        folders = [folder for folder in self._folders("changes") if folder.endswith(suffix)]
-        return self._as_feed(self._read_folders(folders))
+        folders = [folder for folder in self._folders("changes") if batch in (None, _batch_of(folder))]
+        return self._as_feed(self._read_folders(folders), with_deletions)
 
-    def stream(self) -> DataFrame:
+    def stream(self, with_deletions: bool = False) -> DataFrame:
         """:meth:`changes` as a streaming DataFrame."""
         folder = f"{self.path}/area=changes"
         self._files.make_folder(folder)
-        return self._as_feed(self.spark.readStream.schema(self._log_schema).parquet(folder))
+        return self._as_feed(self.spark.readStream.schema(self._log_schema).parquet(folder), with_deletions)
 
     def commit(self, rows: DataFrame, batch: Batch | None = None) -> None:
         """Append or upsert ``rows``, unless the table has ``batch`` already."""
-        commit_in_order({self: rows}, batch or Batch.once())
+        distinct = latest_by(rows, self.key, *self.sequence) if self.sequence else rows
+        commit_in_order({self: distinct}, batch or Batch.once())
 
-    def amend(self, rows: DataFrame, gone: DataFrame) -> None:
-        """Upsert ``rows`` and delete the keys in ``gone``, in one commit."""
-        deletions = gone.selectExpr(*self.key, "'delete' as change_kind")
-        self.commit(rows.unionByName(deletions, allowMissingColumns=True), Batch.once(_AMENDMENT))
+    def amend(self, rows: DataFrame, batch: Batch | None = None) -> None:
+        """Commit corrections and deletions, as a batch that later layers find among the :meth:`amendments`."""
+        self.commit(rows, batch or Batch.amendment())
 
-    def rewrite(self, rows: DataFrame) -> None:
+    def rewrite(self, rows: DataFrame, batch: Batch | None = None) -> None:
         """Make ``rows``, one per key, the whole table. The change stream does not carry this."""
-        self._publish(self._draft(rows.drop("change_kind")), "base")
+        self._publish(self._draft(rows.drop("change_kind")), "base", f".{batch}" if batch else "")
+
+    def restate(self, rows: DataFrame) -> None:
+        """Make ``rows`` the whole table and its whole past: the change stream begins anew with them."""
+        self._publish(self._draft(rows.drop("change_kind")), "changes", f".{Batch.once(_RESTATEMENT)}")
 
     def compact(self) -> None:
         """Fold the commits into a new base, so that reading needs no shuffle."""
         self.rewrite(self.read())
 
+    def folders(self) -> list[str]:
+        """All folders that hold rows, those of unfinished writes too."""
+        drafts = f"{self.path}/_drafts"
+        return self._all_folders() + [f"{drafts}/{name}" for name in self._files.names(drafts)]
+
     def superseded(self) -> list[str]:
         """Folders that :meth:`read` no longer needs. Streams that lag behind may still do."""
-        base, changes = self._live_folders()
-        drafts = [f"{self.path}/_drafts/{name}" for name in self._files.names(f"{self.path}/_drafts")]
-        folders = [*self._folders("base"), *self._folders("changes"), *drafts]
-        return [folder for folder in folders if folder not in base + changes]
+        live = set().union(*self._live_folders())
+        return [folder for folder in self.folders() if folder not in live]
 
     def purge(self) -> list[str]:
         """Remove the superseded folders that this object wrote; return those of earlier runs."""
@@ -146,7 +181,7 @@ class Table:
     def _files(self) -> FileSystem:
         return FileSystem(self.spark, self.path)
 
-    @cached_property
+    @property
     def _log_schema(self) -> StructType:
         """The columns in the files, then those in the folder names, as a file stream expects them."""
         in_files = [column for column in self.schema if column.name not in self.partition_by]
@@ -157,11 +192,30 @@ class Table:
         folder = f"{self.path}/area={area}"
         return [f"{folder}/{name}" for name in self._files.names(folder)]
 
+    def _all_folders(self) -> list[str]:
+        return sorted(self._folders("base") + self._folders("changes"), key=_commit_number)
+
     def _live_folders(self) -> tuple[list[str], list[str]]:
-        """The latest base, if there is one, and the changes since."""
-        base = self._folders("base")[-1:]
-        since = max(map(_commit_number, base), default=0)
-        return base, [folder for folder in self._folders("changes") if _commit_number(folder) > since]
+        """The latest base or restatement, if there is one, and the changes since."""
+        folders, bases = self._all_folders(), f"{self.path}/area=base"
+        base = [folder for folder in folders if folder.startswith(bases) or _is_restatement(folder)][-1:]
+        return base, folders[folders.index(*base) + 1 :] if base else folders
+
+    def _is_large(self, folders: list[str]) -> bool:
+        return any(size > small_table_bytes(self.spark) for size in accumulate(map(self._files.size, folders)))
+
+    def _read_past_base(self, base: DataFrame, changes: DataFrame) -> DataFrame:
+        """Settle only the changed keys if they are few. The rest of the base passes without a shuffle."""
+        if changes.count() > broadcast_keys(self.spark):
+            return self.settle(base.union(changes))
+        changed = F.broadcast(changes.select(*self.key))
+        rivals = changes.union(lookup(base, changed, self.key, "left_semi")) if self.sequence else changes
+        return lookup(base, changed, self.key, "left_anti").drop("change_kind", "commit").union(self.settle(rivals))
+
+    def _greatest_key_in(self, folders: list[str]) -> int:
+        reader = self.spark.read.schema(StructType([self.schema[self.surrogate_key]]))
+        keys = reader.parquet(*folders, recursiveFileLookup=True).where(f"{self.surrogate_key} > 0")
+        return (keys.orderBy(F.desc(self.surrogate_key)).first() or [0])[0]
 
     def _read_folders(self, folders: list[str]) -> DataFrame:
         if folders:
@@ -172,44 +226,66 @@ class Table:
 
     def _narrowed(self, folders: list[str], near: DataFrame | None, worth_a_shuffle: bool = False) -> DataFrame:
         rows = self._read_folders(folders)
-        if near is None or sum(map(self._files.size, folders)) <= small_table_bytes(self.spark):
+        if near is None or not self._is_large(folders):
             return rows
         keys = stage(near.distinct())
         if keys.count() <= broadcast_keys(self.spark):
             return lookup(rows, F.broadcast(keys), keys.columns, "left_semi")
         return lookup(rows, keys, keys.columns, "left_semi") if worth_a_shuffle else rows
 
-    def _as_feed(self, log: DataFrame) -> DataFrame:
+    def _as_feed(self, log: DataFrame, with_deletions: bool) -> DataFrame:
         derived = {
             "change_id": F.expr("bigint(substring_index(commit, '.', 1))"),
             "batch_no": F.expr("int(substring_index(commit, '.', -1))"),
         }
         missing = {name: value for name, value in derived.items() if name not in self.schema.names}
-        return log.where("change_kind is distinct from 'delete'").withColumns(missing).drop("commit")
+        start = max(map(_commit_number, filter(_is_restatement, self._folders("changes"))), default=0)
+        served = log.where(f"commit >= '{start:010d}' and ({with_deletions} or change_kind is distinct from 'delete')")
+        return served.withColumns(missing).drop("commit")
 
     def _draft(self, rows: DataFrame) -> str:
         draft = f"{self.path}/_drafts/{uuid.uuid4().hex}"
         kind = record(change_kind=TEXT) if "change_kind" in rows.columns else ()
         rows.to(StructType([*self.schema, *kind])).write.partitionBy(*self.partition_by).parquet(draft)
+        if self.surrogate_key:
+            greatest = max(self.greatest_key(), self._greatest_key_in([draft]))
+            self._files.write_text(f"{draft}/{_GREATEST_KEY}", str(greatest))
         return draft
 
     def _publish(self, draft: str, area: str, suffix: str = "") -> None:
-        numbers = map(_commit_number, self._folders("base") + self._folders("changes"))
+        numbers = map(_commit_number, self._all_folders())
         folder = f"{self.path}/area={area}/commit={max(numbers, default=0) + 1:010d}{suffix}"
         self._files.move(draft, folder)
         self._written.append(folder)
 
     def _is_due_for_compaction(self) -> bool:
         base, changes = self._live_folders()
-        if len(changes) < COMMITS_PER_COMPACTION:
+        if len(changes) < COMMITS_PER_COMPACTION and not (self.key and len(changes) > 1 and self._is_large(changes)):
             return False
-        return sum(map(self._files.size, changes)) >= GROWTH_PER_COMPACTION * sum(map(self._files.size, base))
+        growth = GROWTH_PER_COMPACTION if len(changes) >= COMMITS_PER_COMPACTION else 1
+        has_grown = sum(map(self._files.size, changes)) >= growth * sum(map(self._files.size, base))
+        return has_grown or len(changes) >= MAX_COMMITS
 
 
 def _commit_number(folder: str) -> int:
     return int(folder.rpartition("=")[2].partition(".")[0])
 
 
+def _batch_of(folder: str) -> Batch:
+    """The batch in a folder's name. A base without one goes by its commit number."""
+    origin, _, number = folder.rpartition("=")[2].partition(".")[2].rpartition(".")
+    return Batch(origin, int(number)) if origin else Batch("base", _commit_number(folder))
+
+
+def _is_restatement(folder: str) -> bool:
+    return "/area=changes/" in folder and _batch_of(folder).origin.startswith(_RESTATEMENT)
+
+
+def as_deletions(keys: DataFrame) -> DataFrame:
+    """Rows that delete these ``keys`` when they are committed."""
+    return keys.withColumn("change_kind", F.lit("delete"))
+
+
 def commit_in_order(writes: dict[Table, DataFrame], batch: Batch) -> None:
     """Write rows to several tables side by side, and publish them in the order given.
 

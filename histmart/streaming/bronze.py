@@ -5,17 +5,19 @@ from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from histmart.functions.privacy import masked_identity
 from histmart.functions.times import query_time
 from histmart.model import VERSION_KEY
-from histmart.operators.skew import latest_by
+from histmart.operators.skew import latest_by, lookup
 from histmart.operators.versions import merge_sightings, overwrite_versions
 from histmart.plans import sightings as sighting_plans
+from histmart.plans.inference import widened
 from histmart.runtime import cached, concurrently
 from histmart.sources.landing import Landing
 from histmart.sources.tables import Batch, commit_in_order
-from histmart.streaming.job import StreamJob, by_delivery
+from histmart.streaming.job import Step, StreamJob, by_delivery
 from histmart.warehouse import History, Warehouse
 
 
@@ -26,12 +28,18 @@ class BronzeOptions:
     ``pseudonymise`` masks personal data before it is written, and overwrites every stored version
     of the creatures that arrive. It may change between runs; what was masked stays masked.
     ``null_blind`` lets a change from or to null pass without a new version. ``salt`` goes into the
-    identifier and must never change for a warehouse.
+    identifier and must never change for a warehouse. ``rescue_nested`` also rescues the values inside
+    lists and structs that have no place.
+
+    With ``evolve_from``, documents are read under a stored schema that starts as this one and widens
+    whenever a batch brings unknown keys. A warehouse that has such a schema keeps evolving it.
     """
 
     pseudonymise: bool = False
     null_blind: bool = False
     salt: str = ""
+    rescue_nested: bool = False
+    evolve_from: StructType | None = None
 
 
 DEFAULT_OPTIONS = BronzeOptions()
@@ -44,15 +52,19 @@ def merge_history(
     if history.versions.has(batch):
         return
     masking = options.pseudonymise and history.side == "identity"
+    sightings = admitted(history, sightings)
     if masking:
-        sightings = sightings.withColumns(masked_identity())
+        sightings = sightings.withColumns(masked_identity()).to(sightings.schema)
     columns = [*VERSION_KEY, "source", *history.values]
     usable = sightings.where("flaw is null").select(*columns, "precedence")
     sighted = usable.select("identifier")
     if masking:
+        # The heads hold clear values. They are emptied, and made anew when a merge next needs them.
+        if history.heads.has(history.versions.last_write()):
+            history.heads.restate(history.heads.read().limit(0))
         judged = overwrite_versions(history.versions.read(near=sighted), usable, history.tracked)
     else:
-        judged = merge_sightings(_newest(history, sighted), usable, history.tracked, options.null_blind)
+        judged = merge_sightings(_heads(history, sighted), usable, history.tracked, options.null_blind)
 
     is_rejected = "outcome in ('late', 'conflict')"
     flawed = sightings.where("flaw is not null").selectExpr("flaw as reason", *columns)
@@ -62,20 +74,29 @@ def merge_history(
     )
     # Once the history has the batch, all its sightings look late. So the quarantine goes first.
     quarantined = flawed.unionByName(rejected, allowMissingColumns=True).hint("rebalance")
-    commit_in_order({history.quarantine: quarantined, history.versions: changes}, batch)
+    writes = {history.quarantine: quarantined, history.versions: changes}
+    commit_in_order(writes if masking else writes | {history.heads: changes.where("is_current")}, batch)
+
+
+def admitted(history: History, sightings: DataFrame) -> DataFrame:
+    """The ``sightings`` that neither a withdrawal nor an erasure keeps out of ``history``."""
+    if history.withdrawn_days.exists():
+        dated = sightings.withColumn("day", F.to_date("valid_from"))
+        sightings = lookup(dated, history.withdrawn_days.read(), ["day"], "left_anti").drop("day")
+    if history.erased and history.erased.exists():
+        sightings = lookup(sightings, history.erased.read(), ["identifier"], "left_anti")
+    return sightings
 
 
-def _newest(history: History, identifiers: DataFrame) -> DataFrame:
-    """The newest version of at least these identifiers."""
-    if history.versions.is_amended():
-        versions = history.versions.read(near=identifiers).select(*VERSION_KEY, "is_current", *history.values)
-        return latest_by(versions, ["identifier"], "valid_from")
-    # Without deletions the log need not be settled, and the values of closed versions are never read.
-    log = history.versions.log(near=identifiers)
-    keys = [*VERSION_KEY, "is_current", "commit"]
-    current = log.where("is_current").select(*keys, *history.values)
-    candidates = current.unionByName(log.where("not is_current").select(*keys), allowMissingColumns=True)
-    return latest_by(candidates, ["identifier"], "valid_from", "commit").drop("commit")
+def _heads(history: History, identifiers: DataFrame) -> DataFrame:
+    """The newest version of at least these identifiers, and a few that were so before.
+
+    The history itself is read only if something other than a merge has written to it since.
+    """
+    last_write = history.versions.last_write()
+    if last_write and not history.heads.has(last_write):
+        history.heads.rewrite(latest_by(history.versions.read(), ["identifier"], "valid_from"), last_write)
+    return history.heads.log(near=identifiers).select(*VERSION_KEY, "is_current", *history.values)
 
 
 def quarantine_lines(warehouse: Warehouse, sightings: DataFrame, batch: Batch, options: BronzeOptions) -> None:
@@ -83,34 +104,79 @@ def quarantine_lines(warehouse: Warehouse, sightings: DataFrame, batch: Batch, o
     flawed = sightings.where("flaw is not null").selectExpr(
         "flaw as reason",
         "source as file_path",
+        "identifier",
         "string(null) as body" if options.pseudonymise else "precedence as body",
     )
+    if warehouse.erased.exists():
+        flawed = without_erased_texts(flawed, warehouse.erased.read())
     warehouse.unusable_lines.commit(flawed.hint("rebalance"), batch)
 
 
-def load_bronze(warehouse: Warehouse, sightings: DataFrame, batch: Batch, options: BronzeOptions) -> None:
+def without_erased_texts(lines: DataFrame, erased: DataFrame) -> DataFrame:
+    """Blank each ``body`` whose identifier is ``erased``, or is unknown and so may be."""
+    checked = lookup(lines, erased.withColumn("is_erased", F.lit(True)), ["identifier"])
+    return checked.withColumn("body", F.expr("if(identifier is null or is_erased, null, body)")).drop("is_erased")
+
+
+def is_evolving(warehouse: Warehouse, options: BronzeOptions) -> bool:
+    return options.evolve_from is not None or warehouse.schemas.count() > 0
+
+
+def parse_lines(lines: DataFrame, warehouse: Warehouse, options: BronzeOptions) -> DataFrame:
+    """Landed lines as sightings. A line's text is kept once, as its precedence."""
+    sightings = sighting_plans.from_lines(lines, options.salt, warehouse.document_schema, options.rescue_nested)
+    return sightings.drop("body", "file_path", "modified_at")
+
+
+def landing_to_bronze(landing: Landing, warehouse: Warehouse, options: BronzeOptions = DEFAULT_OPTIONS) -> StreamJob:
+    """The job that keeps both histories from the landing folder."""
+    lines, checkpoint = landing.stream(), warehouse.checkpoint("bronze")
+    if is_evolving(warehouse, options):
+        return StreamJob(lines, checkpoint, partial(_load_evolving, warehouse, options=options))
+    return StreamJob(parse_lines(lines, warehouse, options), checkpoint, partial(_load, warehouse, options=options))
+
+
+def _load(
+    warehouse: Warehouse, sightings: DataFrame, batch: Batch, options: BronzeOptions, *more_steps: Step
+) -> None:
     """Merge one batch of landed lines, parsed once, into both histories."""
     with cached(sightings):
         # This fills the cache. Jobs that started together would each parse the lines for themselves.
         quarantine_lines(warehouse, sightings, batch, options)
         usable = sightings.where("flaw is null")
+        batch_facts = {"batch_no": F.lit(batch.number), "is_masked": F.lit(options.pseudonymise)}
+        files = usable.select("file_uri", "stamp_time").distinct().withColumns(batch_facts)
+        usable = sighting_plans.without_idle_precedence(usable)
         concurrently(
             warehouse.spark,
             partial(merge_history, warehouse.attributes, usable, batch, options),
             partial(merge_history, warehouse.identities, usable, batch, options),
+            partial(warehouse.loaded_files.commit, files, batch),
+            *(partial(step, usable, batch) for step in more_steps),
         )
 
 
-def landed_sightings(landing: Landing, options: BronzeOptions) -> DataFrame:
-    """The landing folder as a stream of sightings. A line's text is kept once, as its precedence."""
-    sightings = sighting_plans.from_lines(landing.stream(), options.salt)
-    return sightings.drop("body", "file_path", "modified_at", "stamp_time")
+def _load_evolving(warehouse: Warehouse, lines: DataFrame, batch: Batch, options: BronzeOptions) -> None:
+    """Widen the schema for a batch, then load it. Keys added at the top level go to ``evolved_lines``.
 
+    A schema is stored before any row that needs it, so a batch that is repeated finds it and adds none.
+    """
+    if not warehouse.schemas.count():
+        warehouse.schemas.add(options.evolve_from)
+    stored = warehouse.schemas.latest()
+    schema = widened(stored, lines)
+    if schema != stored:
+        warehouse.schemas.add(schema)
+    warehouse.use_schema(schema)
+
+    def keep_added_fields(sightings: DataFrame, batch: Batch) -> None:
+        misfits = (F.coalesce(F.json_object_keys(name), F.array()) for name in ("rescued_data", "rescued_identity"))
+        described = latest_by(admitted(warehouse.identities, sightings), VERSION_KEY, "precedence").withColumns(
+            {"schema_version": F.lit(warehouse.schemas.count() - 1), "misfit_keys": F.concat(*misfits)}
+        )
+        warehouse.evolved_lines.commit(described, batch)
 
-def landing_to_bronze(landing: Landing, warehouse: Warehouse, options: BronzeOptions = DEFAULT_OPTIONS) -> StreamJob:
-    """The job that keeps both histories from the landing folder."""
-    step = partial(load_bronze, warehouse, options=options)
-    return StreamJob(landed_sightings(landing, options), warehouse.checkpoint("bronze"), step)
+    _load(warehouse, parse_lines(lines, warehouse, options), batch, options, keep_added_fields)
 
 
 def snapshots_to_history(

@@ -9,8 +9,10 @@ from pyspark.sql.streaming import StreamingQuery
 from histmart.model import VERSION_KEY
 from histmart.plans.silver import flat_attributes, slim_identities
 from histmart.runtime import cached, concurrently
+from histmart.sources.files import FileSystem
 from histmart.sources.landing import Landing
-from histmart.sources.tables import Batch, commit_in_order
+from histmart.sources.scratch import scratch_scope
+from histmart.sources.tables import Batch, as_deletions, commit_in_order
 from histmart.streaming import bronze, gold, silver
 from histmart.streaming.bronze import DEFAULT_OPTIONS, BronzeOptions
 from histmart.streaming.job import StreamJob
@@ -29,29 +31,67 @@ def landing_to_star(
     two tables resumes with the first one that is missing. ``on_progress`` is told when a batch has
     passed 'bronze', 'dimensions' and 'facts'.
     """
-    star = warehouse.star
+    to_bronze = bronze.landing_to_bronze(landing, warehouse, options)
 
-    def load(sightings: DataFrame, batch: Batch) -> None:
-        bronze.load_bronze(warehouse, sightings, batch, options)
+    def load(rows: DataFrame, batch: Batch) -> None:
+        carry_repairs(warehouse)
+        to_bronze.step(rows, batch)
         on_progress(batch, "bronze")
+        _carry_to_star(warehouse, batch, partial(on_progress, batch))
 
-        versions = flat_attributes(warehouse.attributes.versions.changes(batch))
-        identities = slim_identities(warehouse.identities.versions.changes(batch))
-        flat_rows = {warehouse.silver_attributes: versions, warehouse.silver_identities: identities}
-        concurrently(
-            warehouse.spark,
-            partial(commit_in_order, flat_rows, batch),
-            partial(gold.load_types, star, versions, batch),
-            partial(gold.load_pictures, star, versions, batch),
-            partial(gold.load_identities, star, identities, batch),
-        )
-        on_progress(batch, "dimensions")
+    return StreamJob(to_bronze.source, warehouse.checkpoint("etl"), load)
 
-        touched = versions.select(*VERSION_KEY).union(identities.select(*VERSION_KEY))
-        gold.load_facts(star, warehouse.silver_attributes, touched, batch)
-        on_progress(batch, "facts")
 
-    return StreamJob(bronze.landed_sightings(landing, options), warehouse.checkpoint("etl"), load)
+def carry_repairs(warehouse: Warehouse) -> None:
+    """Apply the histories' amendments that have not reached the star yet, deletions included.
+
+    Every remaining member keeps its key. After a stop, running this or the ETL again finishes the work.
+    """
+    folder, files = f"{warehouse.root}/carried_repairs", FileSystem(warehouse.spark, warehouse.root)
+    for history in (warehouse.attributes, warehouse.identities):
+        carried = set(files.names(folder))
+        for batch in history.versions.amendments():
+            if str(batch) not in carried:
+                with scratch_scope(warehouse.spark):
+                    _carry_to_star(warehouse, batch)
+                files.write_text(f"{folder}/{batch}", "")
+
+
+def _carry_to_star(warehouse: Warehouse, batch: Batch, on_progress: Callable[[str], None] = lambda layer: None) -> None:
+    """Take what the histories have committed under ``batch`` through silver and the dimensions to the facts."""
+    star, histories = warehouse.star, (warehouse.attributes.versions, warehouse.identities.versions)
+    attribute_changes, identity_changes = (table.changes(batch, with_deletions=True) for table in histories)
+    is_stored = "change_kind is distinct from 'delete'"
+    versions = flat_attributes(attribute_changes.where(is_stored))
+    identities = slim_identities(identity_changes.where(is_stored))
+
+    def dropped(changes: DataFrame, kept: DataFrame) -> DataFrame:
+        return as_deletions(changes.select(*VERSION_KEY, "change_id").join(kept, list(VERSION_KEY), "left_anti"))
+
+    def for_silver(changes: DataFrame, kept: DataFrame) -> DataFrame:
+        return kept.unionByName(dropped(changes, kept), allowMissingColumns=True) if batch.is_amendment else kept
+
+    flat_rows = {
+        warehouse.silver_attributes: for_silver(attribute_changes, versions),
+        warehouse.silver_identities: for_silver(identity_changes, identities),
+    }
+    concurrently(
+        warehouse.spark,
+        partial(commit_in_order, flat_rows, batch),
+        partial(gold.load_types, star, versions, batch),
+        partial(gold.load_pictures, star, versions, batch),
+        partial(gold.load_identities, star, identities, batch),
+    )
+    on_progress("dimensions")
+
+    # New members come before the facts and old ones go after them, so no fact is ever without its own.
+    leaving = dropped(identity_changes, identities.where("name is not null")) if batch.is_amendment else None
+    touched = (attribute_changes if batch.is_amendment else versions).select(*VERSION_KEY)
+    touched = touched.union(identity_changes.select(*VERSION_KEY))
+    gold.load_facts(star, warehouse.silver_attributes, touched, batch, leaving=leaving)
+    if leaving is not None:
+        star.identities.commit(leaving, batch._replace(number=batch.number + 1))
+    on_progress("facts")
 
 
 class FreeRunningLayers:
@@ -69,11 +109,9 @@ class FreeRunningLayers:
         options: BronzeOptions = DEFAULT_OPTIONS,
         interval: str = "1 minute",
     ):
-        sightings = bronze.landed_sightings(landing, options)
         versions = warehouse.silver_attributes.stream()
         self._jobs = {
-            "bronze_attributes": _history_job(sightings, warehouse, warehouse.attributes, options),
-            "bronze_identities": _history_job(sightings, warehouse, warehouse.identities, options),
+            **_bronze_jobs(landing, warehouse, options),
             "silver_attributes": silver.attributes_to_silver(warehouse.attributes.versions.stream(), warehouse),
             "silver_identities": silver.identities_to_silver(warehouse.identities.versions.stream(), warehouse),
             "gold_identities": gold.identities_to_gold(warehouse.silver_identities.stream(), warehouse),
@@ -107,6 +145,17 @@ class FreeRunningLayers:
             stream.stop()
 
 
+def _bronze_jobs(landing: Landing, warehouse: Warehouse, options: BronzeOptions) -> dict[str, StreamJob]:
+    """A stream for each history, or one for both if they share a schema that evolves."""
+    if bronze.is_evolving(warehouse, options):
+        return {"bronze": bronze.landing_to_bronze(landing, warehouse, options)}
+    sightings = bronze.parse_lines(landing.stream(), warehouse, options)
+    return {
+        "bronze_attributes": _history_job(sightings, warehouse, warehouse.attributes, options),
+        "bronze_identities": _history_job(sightings, warehouse, warehouse.identities, options),
+    }
+
+
 def _history_job(sightings: DataFrame, warehouse: Warehouse, history: History, options: BronzeOptions) -> StreamJob:
     def merge(rows: DataFrame, batch: Batch) -> None:
         with cached(rows):

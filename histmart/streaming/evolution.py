@@ -1,9 +1,5 @@
 """Read the landing folder without a declared schema, adding a column for each new top-level key."""
 
-import json
-import re
-from itertools import count
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -12,8 +8,8 @@ from histmart.model import INT, TEXT, TIME, record
 from histmart.plans.inference import infer_new_fields
 from histmart.runtime import local_rows
 from histmart.sources.documents import parse_fields, with_rescued_data
-from histmart.sources.files import FileSystem
 from histmart.sources.landing import Landing
+from histmart.sources.schemas import SchemaStore, column_name
 from histmart.sources.tables import Batch, Table
 from histmart.streaming.job import StreamJob
 
@@ -35,8 +31,7 @@ class EvolvingIntake:
     def __init__(self, landing: Landing, folder: str):
         self._landing = landing
         self._folder = folder
-        self._schemas = f"{folder}/schemas"
-        self._files = FileSystem(landing.spark, folder)
+        self._schemas = SchemaStore(landing.spark, f"{folder}/schemas")
 
     def job(self) -> StreamJob:
         lines = self._landing.stream().select("file_path", "stamp_time", "body")
@@ -44,10 +39,7 @@ class EvolvingIntake:
 
     def schema(self) -> StructType:
         """The latest schema. Each field's metadata has its JSON key, version and first batch."""
-        latest = max(self._files.names(self._schemas), default=None)
-        if latest is None:
-            return StructType()
-        return StructType.fromJson(json.loads(self._files.read_text(f"{self._schemas}/{latest}")))
+        return self._schemas.latest() or StructType()
 
     def table(self) -> Table:
         """The documents under the latest schema. Earlier rows are null in later columns."""
@@ -78,17 +70,9 @@ class EvolvingIntake:
         schema = self.schema()
         unseen = infer_new_fields(lines, known=[field.metadata["key"] for field in schema])
         if unseen:
-            version = len(self._files.names(self._schemas)) + 1
+            version = self._schemas.count() + 1
             for key, data_type in sorted(unseen.items()):
                 origin = {"key": key, "version": version, "batch": batch.number}
-                schema.add(_column_name(key, schema), data_type, metadata=origin)
-            self._files.write_text(f"{self._schemas}/{version:06d}.json", schema.json())
+                schema.add(column_name(key, [*_RESERVED_NAMES, *schema.names]), data_type, metadata=origin)
+            self._schemas.add(schema)
         return schema
-
-
-def _column_name(key: str, schema: StructType) -> str:
-    """A plain column name for a key. Keys that differ only in case need different ones."""
-    taken = {name.lower() for name in (*_RESERVED_NAMES, *schema.names)}
-    plain = re.sub(r"\W", "_", key, flags=re.ASCII) or "_"
-    candidates = (plain if number == 1 else f"{plain}_{number}" for number in count(1))
-    return next(name for name in candidates if name.lower() not in taken)

@@ -1,11 +1,13 @@
 """Gold: load silver rows into the dimensions and the fact table."""
 
+from collections.abc import Iterable, Sequence
 from functools import partial, reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from histmart.model import VERSION_KEY
+from histmart.functions.states import state_of
+from histmart.model import FACT, MEASURES, UNRESOLVED, VERSION_KEY
 from histmart.operators.skew import lookup
 from histmart.plans.silver import flat_attributes
 from histmart.plans.star import as_facts, identity_members, resolve_keys, unseen_members
@@ -14,56 +16,94 @@ from histmart.sources.tables import Batch, Table, commit_in_order
 from histmart.streaming.job import StreamJob
 from histmart.warehouse import Star, Warehouse
 
+_FROM_SILVER = ("valid_to", "is_current", "type1", "type2", "picture", *MEASURES)
+_FACT_VALUES = [name for name in FACT.names if name not in VERSION_KEY]
+_UNRESOLVED_VALUES = [name for name in UNRESOLVED.names if name not in VERSION_KEY]
+
 
 def load_types(star: Star, versions: DataFrame, batch: Batch) -> None:
     """Add the type pairs of silver ``versions`` that the dimension lacks."""
-    star.types.commit(unseen_members(star.types.read(), "type_id", versions), batch)
+    star.types.commit(unseen_members(star.types.read(), "type_id", versions, star.types.greatest_key()), batch)
 
 
 def load_pictures(star: Star, versions: DataFrame, batch: Batch) -> None:
     """Add the pictures of silver ``versions`` that the dimension lacks."""
-    star.pictures.commit(unseen_members(star.pictures.read(), "picture_id", versions), batch)
+    known = star.pictures.read(near=versions.select("picture"))
+    star.pictures.commit(unseen_members(known, "picture_id", versions, star.pictures.greatest_key()), batch)
 
 
 def load_identities(star: Star, identities: DataFrame, batch: Batch) -> None:
     """Upsert silver ``identities`` into the dimension. A member's key never changes."""
     known = star.identities.log(near=identities.select("identifier"))
-    star.identities.commit(identity_members(identities, known, used=star.identities.log()), batch)
+    commit_in_order({star.identities: identity_members(identities, known, star.identities.greatest_key())}, batch)
 
 
 def load_facts(
-    star: Star, silver: Table, touched: DataFrame, batch: Batch, inherited: DataFrame | None = None
+    star: Star,
+    silver: Table,
+    touched: DataFrame,
+    batch: Batch,
+    inherited: DataFrame | None = None,
+    leaving: DataFrame | None = None,
 ) -> None:
-    """Bring the facts in line with ``silver`` and the dimensions as they stand.
+    """Bring the facts in line with ``silver`` and the dimensions as they stand, writing only what differs.
 
     ``touched`` has the (identifier, valid_from) of changed versions and changed identity members.
     A member matters to every fact from its start on, so each identifier's versions are resolved
     again from its earliest change. One that lacks a member is kept aside, and its fact is withdrawn
     in favour of the ``inherited`` one, if the table began with any. The result therefore does not
-    depend on how the input was cut into batches.
+    depend on how the input was cut into batches. No fact is left with a member that is ``leaving``.
     """
     if star.facts.has(batch):
         return
-    key = list(VERSION_KEY)
-    since = touched.groupBy("identifier").agg(F.min("valid_from").alias("since"))
     identifiers = touched.select("identifier")
-    affected = lookup(silver.log(near=identifiers), since, ["identifier"], "inner").where("valid_from >= since")
-    members = star.identities.read(near=identifiers, worth_a_shuffle=True)
-    resolved = resolve_keys(silver.settle(affected.drop("since")), star.types.read(), star.pictures.read(), members)
-
-    facts = as_facts(resolved).withColumn("change_kind", F.expr("if(reason is null, null, 'delete')"))
+    logs = {
+        "version": _entries(silver, identifiers, _FROM_SILVER),
+        "fact": _entries(star.facts, identifiers, _FACT_VALUES),
+        "waiting": _entries(star.unresolved, identifiers, _UNRESOLVED_VALUES),
+    }
     if inherited is not None:
-        restored = inherited.join(resolved.where("reason is not null"), key, "left_semi")
-        facts = facts.join(restored, key, "left_anti").unionByName(restored, allowMissingColumns=True)
-    waited = star.unresolved.log().selectExpr(*key, "true as has_waited").distinct()
-    unresolved = (
-        resolved.join(waited, key, "left")
-        .where("reason is not null or has_waited")
-        .withColumn("change_kind", F.expr("if(reason is null, 'delete', null)"))
+        logs["inherited"] = inherited.select(*VERSION_KEY, F.struct(state_of(_FACT_VALUES).alias("state")))
+    # One shuffle settles the affected versions of all these tables, and puts them side by side.
+    entries = _stacked(log.toDF(*VERSION_KEY, name) for name, log in logs.items())
+    since = touched.groupBy("identifier").agg(F.min("valid_from").alias("since"))
+    affected = (
+        lookup(entries, since, ["identifier"], "inner")
+        .where("valid_from >= since")
+        .groupBy(*VERSION_KEY)
+        .agg(*(F.max(name).alias(name) for name in logs))
+        .where("version is not null")
+        .select(*VERSION_KEY, "version.state.*", *(F.col(name)["state"].alias(name) for name in logs))
+        .withColumn("is_alive", F.col("version").isNotNull())
+        .drop("version")
     )
+
+    members = star.identities.read(near=identifiers, worth_a_shuffle=True)
+    if leaving is not None:
+        members = members.join(leaving, list(VERSION_KEY), "left_anti")
+    pictures = star.pictures.read(near=affected.select("picture"))
+    resolved = as_facts(resolve_keys(affected, star.types.read(), pictures, members))
+
+    def differences(stored: str, wanted: Column) -> DataFrame:
+        rows = resolved.withColumn("wanted", wanted).where(f"wanted is distinct from {stored}")
+        return rows.selectExpr(*VERSION_KEY, "wanted.*", "if(wanted is null, 'delete', null) as change_kind")
+
+    fact = F.when(F.expr("is_alive and reason is null"), state_of(_FACT_VALUES))
+    waiting = F.when(F.expr("is_alive and reason is not null"), state_of(_UNRESOLVED_VALUES))
+    facts = differences("fact", fact if inherited is None else fact.otherwise(F.col("inherited")))
     # The dimensions may grow before a stopped batch is repeated. With the facts first, a version
     # that resolves only the second time would end up in neither table.
-    commit_in_order({star.unresolved: unresolved, star.facts: facts}, batch)
+    commit_in_order({star.unresolved: differences("waiting", waiting), star.facts: facts}, batch)
+
+
+def _entries(table: Table, identifiers: DataFrame, values: Sequence[str]) -> DataFrame:
+    """The table's log as keys and entries. The ``state`` of a key's greatest entry is its ``values``, or null."""
+    state = F.when(F.expr("change_kind is distinct from 'delete'"), state_of(values)).alias("state")
+    return table.log(near=identifiers).select(*VERSION_KEY, F.struct(*table.sequence, "commit", state))
+
+
+def _stacked(parts: Iterable[DataFrame]) -> DataFrame:
+    return reduce(partial(DataFrame.unionByName, allowMissingColumns=True), parts)
 
 
 def types_to_gold(versions: DataFrame, warehouse: Warehouse) -> StreamJob:
@@ -106,7 +146,7 @@ def facts_to_gold(warehouse: Warehouse) -> StreamJob:
     keyed = [table.stream().select(*VERSION_KEY) for table in (silver, star.identities)]
     # A new type or picture names no version; it only makes the job look at the waiting ones.
     prompts = [table.stream().selectExpr("string(null) as identifier") for table in (star.types, star.pictures)]
-    changes = reduce(partial(DataFrame.unionByName, allowMissingColumns=True), keyed + prompts)
+    changes = _stacked(keyed + prompts)
 
     def load(changed: DataFrame, batch: Batch) -> None:
         may_resolve = "type1 is not null and picture is not null and reason != 'no_identity'"

@@ -63,7 +63,8 @@ class _RestoredLanding(Landing):
 
     def _located_lines(self, reader: Reader) -> DataFrame:
         columns = "body string, delivery int, file_path string, modified_at timestamp_ntz"
-        return reader.schema(columns).text(self.path, lineSep="\n").select("file_path", "modified_at", "body")
+        lines = reader.schema(columns).text(self.path, lineSep="\n")
+        return lines.selectExpr("file_path", "_metadata.file_path as file_uri", "modified_at", "body")
 
 
 def play(job: StreamJob, *replays: Replay) -> None:

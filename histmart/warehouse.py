@@ -2,14 +2,17 @@
 
 import uuid
 from collections.abc import Collection
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import DateType, StructType
 
 from histmart import model
-from histmart.model import VERSION_KEY
+from histmart.model import TEXT, VERSION_KEY, record
+from histmart.sources.documents import DECLARED_SCHEMA, column_types
 from histmart.sources.files import FileSystem
+from histmart.sources.schemas import SchemaStore
 from histmart.sources.tables import Table
 
 _BY_CHANGE = ("change_id",)
@@ -17,13 +20,27 @@ _BY_CHANGE = ("change_id",)
 
 @dataclass(frozen=True)
 class History:
-    """A bronze history table, its quarantine, and the columns that its versions hold and track."""
+    """A bronze history table, its quarantine, and the columns that its versions hold and track.
+
+    ``heads`` repeats each identifier's newest version, which is all that a merge needs to read.
+    Sightings of the ``withdrawn_days``, and those of ``erased`` identifiers, are not taken in.
+    """
 
     side: str
     versions: Table
+    heads: Table
     quarantine: Table
     values: Collection[str]
     tracked: Collection[str]
+    withdrawn_days: Table
+    erased: Table | None = None
+
+    def own_tables(self) -> dict[str, Table]:
+        return {"versions": self.versions, "heads": self.heads, "quarantine": self.quarantine}
+
+    def copy_at(self, folder: str) -> "History":
+        """An empty history under ``folder`` that follows the same rules."""
+        return replace(self, **{name: replace(own, path=f"{folder}/{name}") for name, own in self.own_tables().items()})
 
 
 class StarFrames(NamedTuple):
@@ -41,9 +58,11 @@ class Star:
     def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
         self.path = path
-        self.types = Table(spark, f"{path}/dim_type", model.DIM_TYPE)
-        self.pictures = Table(spark, f"{path}/dim_picture", model.DIM_PICTURE)
-        self.identities = Table(spark, f"{path}/dim_identity", model.DIM_IDENTITY, VERSION_KEY, _BY_CHANGE)
+        self.types = Table(spark, f"{path}/dim_type", model.DIM_TYPE, surrogate_key="type_id")
+        self.pictures = Table(spark, f"{path}/dim_picture", model.DIM_PICTURE, surrogate_key="picture_id")
+        self.identities = Table(
+            spark, f"{path}/dim_identity", model.DIM_IDENTITY, VERSION_KEY, _BY_CHANGE, surrogate_key="identity_id"
+        )
         self.facts = Table(spark, f"{path}/fact_creature", model.FACT, VERSION_KEY)
         self.unresolved = Table(spark, f"{path}/unresolved", model.UNRESOLVED, VERSION_KEY)
 
@@ -58,24 +77,35 @@ class Warehouse:
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root
-        # A merge reads only the keys of closed versions, so they are stored apart from current ones.
-        layout = {"key": VERSION_KEY, "partition_by": ("is_current",)}
+        self.withdrawn_days = Table(spark, f"{root}/withdrawn_days", record(day=DateType()))
+        self.erased = Table(spark, f"{root}/restricted/erased", record(identifier=TEXT))
         self.attributes = History(
             "attribute",
-            Table(spark, f"{root}/bronze/attributes", model.ATTRIBUTE_HISTORY, **layout),
+            Table(spark, f"{root}/bronze/attributes", model.ATTRIBUTE_HISTORY, VERSION_KEY),
+            Table(spark, f"{root}/bronze/attribute_heads", model.ATTRIBUTE_HISTORY, ["identifier"]),
             Table(spark, f"{root}/quarantine/attributes", model.ATTRIBUTE_QUARANTINE),
             values=tuple(model.ATTRIBUTE_VALUES),
             tracked=tuple(model.ATTRIBUTES),
+            withdrawn_days=self.withdrawn_days,
         )
         self.identities = History(
             "identity",
-            Table(spark, f"{root}/restricted/bronze/identities", model.IDENTITY_HISTORY, **layout),
+            Table(spark, f"{root}/restricted/bronze/identities", model.IDENTITY_HISTORY, VERSION_KEY),
+            Table(spark, f"{root}/restricted/bronze/identity_heads", model.IDENTITY_HISTORY, ["identifier"]),
             Table(spark, f"{root}/restricted/quarantine/identities", model.IDENTITY_QUARANTINE),
             values=tuple(model.IDENTITY_VALUES),
             tracked=tuple(model.IDENTITY),
+            withdrawn_days=self.withdrawn_days,
+            erased=self.erased,
         )
+        self.loaded_files = Table(spark, f"{root}/loaded_files", model.LOADED_FILE)
         self.unusable_lines = Table(spark, f"{root}/restricted/quarantine/lines", model.LINE_QUARANTINE)
         self.erasure_receipts = Table(spark, f"{root}/erasure_receipts", model.ERASURE_RECEIPT)
+        self.erasure_leftovers = Table(spark, f"{root}/erasure_leftovers", record(erasure=TEXT, folder=TEXT))
+        # Only an ETL with an evolving schema writes these two.
+        self.schemas = SchemaStore(spark, f"{root}/schemas")
+        self.evolved_lines = Table(spark, f"{root}/restricted/bronze/evolved_lines", model.EVOLVED_LINE)
+        self.use_schema(self.schemas.latest() or DECLARED_SCHEMA)
         self.silver_attributes = Table(
             spark, f"{root}/silver/attributes", model.SILVER_ATTRIBUTES, VERSION_KEY, _BY_CHANGE
         )
@@ -84,6 +114,15 @@ class Warehouse:
         )
         self.star = Star(spark, self._generation(self._latest_generation()))
 
+    def use_schema(self, schema: StructType) -> None:
+        """Read documents under ``schema`` from now on, and give the bronze tables its types."""
+        self.document_schema, types = schema, column_types(schema)
+        for history in (self.attributes, self.identities):
+            for table in history.own_tables().values():
+                table.schema = record(**{field.name: types.get(field.name, field.dataType) for field in table.schema})
+        added = {name: data_type for name, data_type in types.items() if name not in model.DOCUMENT}
+        self.evolved_lines.schema = StructType([*model.EVOLVED_LINE, *record(**added)])
+
     def checkpoint(self, stream: str) -> str:
         return f"{self.root}/checkpoints/{stream}"
 

@@ -3,15 +3,20 @@
 import hashlib
 import json
 import uuid
+from collections.abc import Callable
 from datetime import datetime, timedelta
 from pathlib import Path
 
 import pyarrow.parquet as pq
+import pytest
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import DataType
 
+from histmart.plans.star_checks import dangling_facts
 from histmart.runtime import local_rows
 from histmart.sources.landing import Landing
+from histmart.sources.tables import Table
+from histmart.warehouse import Warehouse
 
 OPEN_END = datetime(9999, 12, 31)
 
@@ -54,3 +59,28 @@ def land(landing: Landing, stamp: object, *lines: str, suffix: str = ".json") ->
 def stored_text(folder: str) -> str:
     """Every value in every Parquet file under ``folder``, hidden ones included."""
     return "".join(str(pq.ParquetFile(path).read().to_pydict()) for path in Path(folder).rglob("*.parquet"))
+
+
+def stop_once_per_write(monkeypatch: pytest.MonkeyPatch) -> None:
+    """Make the first attempt at each distinct table write fail, as a power cut would."""
+    publish, stopped = Table._publish, set()
+
+    def publish_or_stop(table: Table, draft: str, area: str, suffix: str = "") -> None:
+        write = table.path, table.last_write()
+        if "/stage-" not in table.path and write not in stopped:
+            stopped.add(write)
+            raise OSError("power cut")
+        publish(table, draft, area, suffix)
+
+    monkeypatch.setattr(Table, "_publish", publish_or_stop)
+
+
+def despite_stops(job: Callable[[], object], warehouse: Warehouse) -> int:
+    """Run ``job`` until it ends, checking after each stop that every fact has its members. Returns the stops."""
+    for stops in range(30):
+        try:
+            job()
+            return stops
+        except OSError:
+            assert dangling_facts(*warehouse.star.read()).isEmpty()
+    raise AssertionError("the job never ended")

@@ -5,7 +5,7 @@ from contextlib import contextmanager
 import pytest
 from pyspark.sql import SparkSession
 
-from histmart.runtime import ROWS_PER_TASK
+from histmart.runtime import ROWS_PER_TASK, SMALL_TABLE_BYTES
 from histmart.sources.landing import Landing
 from histmart.warehouse import Warehouse
 
@@ -49,7 +49,7 @@ def setting(spark: SparkSession, name: str, value: object) -> Iterator[None]:
 @pytest.fixture(params=[1_000_000, 12], ids=["whole keys", "split keys"])
 def any_task_size(request: pytest.FixtureRequest, spark: SparkSession) -> Iterator[None]:
     """Run a test once with no hot keys, and once with every key of over a dozen rows hot."""
-    with setting(spark, ROWS_PER_TASK, request.param):
+    with setting(spark, ROWS_PER_TASK, request.param), setting(spark, SMALL_TABLE_BYTES, 0):
         yield
 
 

@@ -2,14 +2,17 @@
 
 import json
 import random
+import time
 from datetime import datetime
 
+import pytest
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DataType, StructType
 
 from histmart.functions.times import stamp_time, time_text
-from histmart.model import DOUBLE, FLAG, JSON_KEYS, LONG, TEXT
-from histmart.plans.inference import infer_leaf_types
+from histmart.model import DOUBLE, FLAG, JSON_KEYS, LONG, TEXT, record, records
+from histmart.plans import inference
+from histmart.plans.inference import infer_leaf_types, widened
 from histmart.sources.documents import DECLARED, parse_creatures, parse_fields
 from tests.building import creature, frame
 from tests.comparing import assert_same_rows
@@ -113,6 +116,23 @@ def test_inference_looks_at_every_value_under_a_path(spark):
     }
 
 
+def test_inference_takes_linear_time_in_a_huge_value(spark):
+    texts = [json.dumps({"blob": blob}) for blob in ("A" * 1_000_000, '\\"Q' * 300_000)]
+    start = time.monotonic()
+    leaves = infer_leaf_types(frame(spark, [(1, text) for text in texts], "run int, body string"), "run")
+    assert_same_rows(leaves, [(1, "blob", "string")])
+    assert time.monotonic() - start < 30
+
+
+def test_a_schema_widens_at_any_depth_but_not_through_misfits(spark, monkeypatch):
+    texts = ['{"a": [{"x": "misfit", "y": 1}, {"y": 2.5}], "b": {"lost": 1}, "d": null}', '{"a": {"lost": 1}, "c": {}}']
+    lines, schema = frame(spark, [(text,) for text in texts], "body string"), record(b=LONG, a=records(x=LONG))
+    assert widened(schema, lines) == record(b=LONG, a=records(x=LONG, y=DOUBLE), c=record(), d=TEXT)
+    monkeypatch.setattr(inference, "MAX_PATHS", 3)
+    with pytest.raises(ValueError, match="keys seem to be data"):
+        widened(schema, lines)
+
+
 def test_only_whole_stamps_are_readable(spark):
     readable = {
         "2024-07-01 02%3A41%3A52": datetime(2024, 7, 1, 2, 41, 52),
@@ -125,6 +145,6 @@ def test_only_whole_stamps_are_readable(spark):
     stamps = frame(spark, [(stamp,) for stamp in [*readable, *unreadable]], "stamp string")
     assert_same_rows(
         stamps.withColumn("time", stamp_time(F.col("stamp"))).withColumn("text", time_text("time")),
-        [(stamp, time, f"{time:%Y-%m-%d %H:%M:%S.%f}") for stamp, time in readable.items()]
+        [(stamp, moment, f"{moment:%Y-%m-%d %H:%M:%S.%f}") for stamp, moment in readable.items()]
         + [(stamp, None, None) for stamp in unreadable],
     )

@@ -6,18 +6,22 @@ from pathlib import Path
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from histmart.functions.times import utc_now
 from histmart.jobs import privacy
 from histmart.jobs.history import backfill, splice_late
 from histmart.jobs.star import rebuild_from_bronze
 from histmart.plans import sightings
 from histmart.plans.star import with_members
 from histmart.plans.star_checks import dangling_facts, integrity_findings
+from histmart.runtime import SMALL_TABLE_BYTES
+from histmart.sources.documents import DECLARED_SCHEMA
 from histmart.sources.tables import Table
 from histmart.streaming.bronze import BronzeOptions, landing_to_bronze
 from histmart.streaming.etl import landing_to_star
 from histmart.warehouse import Warehouse
 from tests.building import OPEN_END, creature, day, frame, identifier, land, stored_text
 from tests.comparing import assert_same_rows
+from tests.conftest import setting
 
 
 def facts(warehouse: Warehouse):
@@ -88,6 +92,61 @@ def test_bronze_gives_a_reason_for_every_line_it_cannot_use(landing, warehouse):
     assert "mossling" not in shareable and "bogfolk" not in shareable
 
 
+def test_a_backlog_gives_the_same_history_in_whatever_order_its_files_came(landing, warehouse):
+    for number, weight in ((1, 1), (3, 3), (3, 4), (2, 2)):
+        land(landing, day(number), creature(1, "mossling", weight=weight))
+    landing_to_bronze(landing, warehouse).run()
+    versions = warehouse.attributes.versions.read().select("valid_from", "weight")
+    assert_same_rows(versions, [(day(1), 1), (day(2), 2), (day(3), 4)])
+
+
+def test_a_merge_reads_no_history_and_stamps_only_what_it_opens_or_closes(landing, warehouse, monkeypatch):
+    job, history = landing_to_bronze(landing, warehouse), warehouse.attributes.versions
+    land(landing, day(1), creature(1, "mossling", weight=1), creature(2, "steady", weight=9))
+    land(landing, day(2), creature(1, "mossling", weight=2))
+    job.run()
+    read_folders, opened, between = Table._read_folders, [], utc_now()
+    land(landing, day(3), creature(1, "mossling", weight=3), creature(2, "steady", weight=9))
+    with monkeypatch.context() as patch:
+        patch.setattr(Table, "_read_folders", lambda table, paths: opened.extend(paths) or read_folders(table, paths))
+        job.run()
+    assert opened and all("_heads/" in folder for folder in opened)
+    stamped = [(row.weight, row.modified_at > between) for row in history.read().collect()]
+    assert_same_rows(stamped, [(1, False), (2, True), (3, True), (9, False)])
+
+
+def test_a_large_batch_shuffles_only_the_texts_of_rivals(spark):
+    columns = "identifier string, valid_from timestamp_ntz, precedence string"
+    rows = frame(spark, [("a", day(1), "x"), ("a", day(1), "y"), ("a", day(2), "z")], columns)
+    with setting(spark, SMALL_TABLE_BYTES, 0):
+        assert_same_rows(sightings.without_idle_precedence(rows).select("precedence"), [("x",), ("y",), (None,)])
+
+
+def test_nested_rescue_keeps_personal_values_out_of_the_attribute_history(landing, warehouse):
+    land(landing, day(1), creature(1, "mossling", species={"nickname": "mossy"}, sprites={"front_shiny": "s.png"}))
+    landing_to_bronze(landing, warehouse, BronzeOptions(rescue_nested=True)).run()
+    assert warehouse.attributes.versions.read().first().rescued_data == '{"/sprites/front_shiny":"s.png"}'
+    assert warehouse.identities.versions.read().first().rescued_identity == '{"/species/nickname":"mossy"}'
+
+
+def test_keys_added_inside_declared_fields_are_stored_and_compared(spark, landing, warehouse):
+    def load(number: int, options: BronzeOptions = BronzeOptions(), **fields: object) -> None:
+        land(landing, day(number), creature(1, "mossling", **fields))
+        landing_to_star(landing, Warehouse(spark, warehouse.root), options).run()
+
+    load(1, BronzeOptions(evolve_from=DECLARED_SCHEMA), moves=[{"name": "hum", "notes": {}}])
+    load(2, moves=[{"name": "hum", "notes": {}}], habitat="bog", species={"name": "moss", "rank": 1})
+    load(3, BronzeOptions(pseudonymise=True), moves=[{"name": "hum", "Name": 7, "notes": {"a b": True}}], habitat=5)
+
+    reopened = Warehouse(spark, warehouse.root)
+    moves = [(day(1), [("hum", None, (None,), None)], None), (day(3), [("hum", None, (True,), 7)], '{"habitat":5}')]
+    assert_same_rows(reopened.attributes.versions.read().select("valid_from", "moves", "rescued_data"), moves)
+    lines = reopened.evolved_lines.read().select("schema_version", "added_habitat", "misfit_keys")
+    assert_same_rows(lines, [(1, None, []), (2, "bog", []), (3, None, ["habitat"])])
+    assert_same_rows(reopened.identities.versions.read().select("name", "species.rank"), [("CreatureName", None)] * 2)
+    assert reopened.schemas.count() == 4 and facts(reopened).count() == 2
+
+
 def test_masking_reaches_the_star_and_old_names_never_return(landing, warehouse):
     def run(pseudonymise: bool) -> dict:
         landing_to_star(landing, warehouse, BronzeOptions(pseudonymise)).run()
@@ -134,7 +193,8 @@ def test_erasure_and_masking_leave_no_clear_value_in_any_file(spark, landing, wa
     requests = frame(spark, [(10, 1), (11, 1), (12, 99), (13, None)], "request_id bigint, id bigint")
     for _ in range(2):
         assert privacy.erase(warehouse, requests, salt="pepper") == []
-        assert_same_rows(warehouse.erasure_receipts.read(), [(10, 1, 1), (11, 1, 1), (12, 0, 0), (13, 0, 0)])
+        final = privacy.receipts(warehouse).where("not is_pending").drop("folders", "is_pending")
+        assert_same_rows(final, [(10, 1, 1), (11, 1, 1), (12, 0, 0), (13, 0, 0)])
     remains = stored_text(warehouse.root).lower()
     assert "forgetme" not in remains and "keepme" in remains
     assert_same_rows(facts(warehouse).select("name"), [("Creaturename",), ("Keepme",)])

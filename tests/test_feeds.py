@@ -16,7 +16,7 @@ from histmart.streaming import gold
 from histmart.streaming.feeds import IdentityGate, ReemissionFilter
 from histmart.streaming.replay import TableReplay, play
 from histmart.warehouse import Warehouse
-from tests.building import OPEN_END, day
+from tests.building import OPEN_END, day, frame, stored_text
 from tests.comparing import assert_same_rows
 
 DEFAULTS = {
@@ -45,6 +45,8 @@ def test_reemissions_are_judged_in_change_order_whatever_the_delivery(spark, any
     play(reemissions.job(replay.stream), replay)
     firsts = [(next(run)["change_id"],) for _, run in groupby(rows, key=lambda row: row["name"])]
     assert_same_rows(reemissions.log.read().select("change_id"), firsts)
+    assert all(row.name == rows[row.change_id]["name"] for row in reemissions.log.read().collect())
+    assert "name" not in stored_text(f"{tmp_path}/seen")
 
 
 @pytest.mark.parametrize("as_backlog", [False, True])
@@ -90,6 +92,19 @@ def test_a_fact_follows_members_that_come_and_end_later(spark, warehouse):
     assert after_identity(change_id=3, valid_to=day(5)) == ([], [("no_identity",)])
 
 
+def test_facts_take_the_smallest_keys_and_are_written_only_when_they_differ(spark, any_task_size, warehouse):
+    star = warehouse.star
+    star.types.rewrite(frame(spark, [(9, "moss", None), (4, "moss", None)], "type_id long, type1 string, type2 string"))
+    star.pictures.rewrite(frame(spark, [(8, "plain.png"), (3, "plain.png")], "picture_id long, picture string"))
+    gold.load_identities(star, slim_identities(feed(spark, "identity", {})), Batch.once())
+    old, new = {"valid_to": day(2), "is_current": False}, {"valid_from": day(2)}
+    again, closed = old | {"batch_no": 2, "change_id": 2}, new | {"batch_no": 3, "change_id": 3, "valid_to": day(3)}
+    replay = TableReplay(feed(spark, "attribute", old, new, again, closed))
+    play(gold.attributes_to_gold(replay.stream, warehouse), replay)
+    written = star.facts.changes().select("batch_no", "valid_from", "type_id", "picture_id")
+    assert_same_rows(written, [(1, day(1), 4, 3), (1, day(2), 4, 3), (3, day(2), 4, 3)])
+
+
 def test_no_fact_is_lost_if_its_member_comes_between_a_stop_and_the_restart(spark, warehouse, monkeypatch):
     star, versions = warehouse.star, flat_attributes(feed(spark, "attribute", {}))
     warehouse.silver_attributes.commit(versions)

@@ -7,15 +7,16 @@ from urllib.error import HTTPError
 import pytest
 
 from histmart.jobs.ingest import Ingest, check_fetches, crawls_starting_now
+from histmart.plans import listing
 from histmart.sources import http
 from histmart.sources.http import Client, http_get
 from histmart.sources.service import LiveService
 from histmart.sources.tables import Table
-from tests.building import day, frame
+from tests.building import day, frame, stop_once_per_write
 from tests.comparing import assert_same_rows
 
 
-def page(next_uri: str | None, *urls: str | None) -> str:
+def page(next_uri: object, *urls: str | None) -> str:
     return json.dumps({"next": next_uri, "results": [{"url": url} for url in urls]})
 
 
@@ -68,6 +69,43 @@ def test_no_crawl_lands_twice_wherever_a_run_stops(service, crawls, landing, tmp
     assert_same_rows(landing.read().select("stamp_time", "body"), [(day(n), b) for n in (1, 2) for b in LANDED])
 
 
+def test_a_retry_lands_what_failed_once_and_asks_for_nothing_else(spark, landing, tmp_path, monkeypatch):
+    def job(bodies: dict) -> Ingest:
+        def fetch(url: str) -> tuple[int, str]:
+            with open(f"{tmp_path}/asked", "a") as log:
+                print(url, file=log)
+            return 200, bodies[url]
+
+        return Ingest(LiveService(Client(fetch, attempts=1), workers=1), landing, f"{tmp_path}/state", strict=True)
+
+    crawl = crawls_starting_now(frame(spark, [("list/1",)], "start_uri string"), day(1))
+    job({"list/1": page("list/2", "a", "b", "b", "dead"), "a": '{"id": 1}', "b": "{}"}).run(crawl)
+    recovered = job({"list/2": page("list/1", "a", "c"), "b": '{"id": 2}', "c": '{"id": 3}', "dead": "Bad Gateway"})
+    stop_once_per_write(monkeypatch)
+    with pytest.raises(OSError, match="power cut"):
+        recovered.retry()
+    with pytest.raises(OSError, match="power cut"):
+        recovered.retry()
+    monkeypatch.undo()
+    recovered.retry()
+
+    assert_same_rows(landing.read().select("stamp_time", "body"), [(day(1), f'{{"id": {n}}}') for n in (1, 2, 3)])
+    assert_same_rows(recovered.failures.read().select("url", "reason", "attempts"), [("dead", "not_json", 2)])
+    assert_same_rows(recovered.landed_crawls.read().select("visited_pages", "end_reason"), [(2, "cycle")])
+    asked = (tmp_path / "asked").read_text().split()
+    assert asked.count("list/1") == asked.count("a") == 1
+
+
+def test_a_next_that_is_no_string_leads_nowhere(spark):
+    crawls = frame(spark, [(1, "1"), (2, "1")], "crawl_id bigint, start_uri string")
+    recorded = [(1, "1", page(2, "a")), (1, "2", page(None)), (2, "1", '{"next": null, "count": "many"}')]
+    pages = listing.number_pages(crawls, frame(spark, recorded, "crawl_id bigint, uri string, body string"))
+    assert_same_rows(listing.visited_pages(pages), [(1, 1, "1", "2", 1), (2, 1, "1", None, 0)])
+    audit = listing.chain_audit(crawls, pages)
+    assert_same_rows(audit.select("crawl_id", "end_reason"), [(1, "missing"), (2, "complete")])
+    assert "Python" not in pages._jdf.queryExecution().executedPlan().toString()
+
+
 def test_urls_that_are_not_ok_go_to_the_retry_list(spark, service, crawls, tmp_path):
     check_fetches(crawls(day(1)), service, f"{tmp_path}/retry")
     retries = spark.read.parquet(f"{tmp_path}/retry").select("url", "outcome")

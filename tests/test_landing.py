@@ -6,7 +6,9 @@ from datetime import UTC
 from pathlib import Path
 
 from histmart.jobs.archive import Archive
-from histmart.jobs.landing import rescue_fields, scrub_landing
+from histmart.jobs.landing import rescue_fields, rescue_nested_values, scrub_landing
+from histmart.sources.documents import DECLARED_SCHEMA
+from histmart.sources.files import FileSystem
 from histmart.sources.landing import Landing
 from histmart.streaming.evolution import EvolvingIntake
 from histmart.streaming.intake import Intake
@@ -23,11 +25,19 @@ def test_each_file_is_read_once_and_malformed_text_is_kept(landing, tmp_path):
     assert_same_rows(intake.lines.read().select("id", "malformed_text"), [(1, None), (None, '{"id": 2'), (3, None)])
 
 
-def test_a_backlog_can_be_taken_in_several_batches(spark, landing, tmp_path):
-    sizes = [land(landing, day(1), creature(number, "mossling")).stat().st_size for number in range(3)]
-    intake = Intake(Landing(spark, landing.path, batch_bytes=sum(sizes[:2])), f"{tmp_path}/intake")
-    intake.all_files().run()
-    assert_same_rows(intake.lines.changes().select("batch_no"), [(1,), (1,), (2,)])
+def test_a_reader_never_sees_part_of_a_snapshot(spark, landing, monkeypatch):
+    move, seen = FileSystem.move, []
+
+    def move_and_look(files: FileSystem, source: str, target: str) -> None:
+        move(files, source, target)
+        seen.append(landing.read().count())
+
+    monkeypatch.setattr(FileSystem, "move", move_and_look)
+    documents = spark.range(0, 6, 1, 3).selectExpr(f"'{day(1)}' as stamp", "to_json(struct(id)) as body")
+    landing.land(documents)
+    landing.land(documents)
+    assert sorted(set(seen)) == [0, 6, 12]
+    assert_same_rows(landing.read().groupBy("stamp_time").count(), [(day(1), 12)])
 
 
 def test_a_replay_restores_files_of_any_name(spark, tmp_path):
@@ -101,6 +111,42 @@ def test_rescued_values_keep_their_json_form(spark, tmp_path):
     assert [row.string_value for row in rescued] == ["12", None, None, 'a "hum"\n', None, None]
 
 
+def test_numbers_stay_as_written_when_rescued_or_scrubbed(spark, tmp_path):
+    values = {
+        "weight": "1e400",
+        "height": "12345678901234567.5",
+        "order": "-0.12345678901234567890123",
+        "is_default": '[{"b":1.10,"a":"2.50 \\" 3e0"},-0,99999999999999999999]',
+    }
+    members = ",".join(f'"{key}":{text}' for key, text in values.items())
+    columns = "line_id bigint, stamp_time timestamp_ntz, file_path string, body string"
+    lines = frame(spark, [(1, None, f"current_timestamp={day(1)}/a.json", f'{{"id":1,{members}}}')], columns)
+    rescued = rescue_fields(lines, f"{tmp_path}/typed").select("field_name", "json_value", "json_kind")
+    assert_same_rows(rescued, [(*member, kind) for member, kind in zip(values.items(), ["number"] * 3 + ["array"])])
+    target = Landing(spark, f"{tmp_path}/scrubbed")
+    scrub_landing(lines, frame(spark, [(1,)], "id bigint"), target)
+    assert target.read().first().body == f'{{{members},"identifier":"{identifier(1)}"}}'
+
+
+def test_values_inside_lists_and_structs_are_rescued_and_leave_null_in_their_place(spark, tmp_path):
+    moves = '[7, {"name": "hum", "learned_at": 1.50, "Name": [1]}, null, {"learned_at": "x", "learned_at": 2}]'
+    bodies = [f'{{"moves": {moves}, "sprites": {{"a/b~": true, "gone": null}}, "habitat": {{"x": 1}}}}', '{"id": 1}']
+    columns = "line_id bigint, stamp_time timestamp_ntz, body string"
+    lines = frame(spark, [(n, None, body) for n, body in enumerate(bodies)], columns)
+    assert_same_rows(
+        rescue_nested_values(lines, DECLARED_SCHEMA, f"{tmp_path}/typed"),
+        [
+            (0, "/moves/0", "misfit", "integer", "7", "7"),
+            (0, "/moves/1/learned_at", "misfit", "number", "1.50", "1.50"),
+            (0, "/moves/1/Name", "undeclared", "array", None, "[1]"),
+            (0, "/sprites/a~1b~0", "undeclared", "boolean", "true", "true"),
+        ],
+    )
+    odd, plain = spark.read.parquet(f"{tmp_path}/typed").orderBy("line_id").collect()
+    assert odd.moves == [None, ("hum", None), None, (None, 2)]
+    assert json.loads(odd.rescued_data)["/habitat"] == {"x": 1} and plain.rescued_data is None
+
+
 def test_scrubbing_copies_the_landing_folder_without_erased_data(spark, tmp_path):
     erased = '{"id": 1, "name": "forgetme", "habitat": "bog", "height": "12", "order": 3.0, "moves": null}'
     bodies = [erased, '{"id":  2}', '{"id": 1, "name": "forget', '{"id": 3}']

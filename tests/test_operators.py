@@ -123,9 +123,8 @@ def test_components_join_long_chains_and_stars(spark, with_edges):
 
 
 def test_new_keys_are_unused_and_do_not_depend_on_partitioning(spark):
-    used = frame(spark, [(7,), (90,)], "key bigint")
     rows = spark.range(20_000).selectExpr("nullif(id, 5) as name", "if(id = 3, 7L, null) as key")
-    keys, again = (dict(fill_keys(rows.repartition(n), "key", ["name"], used).collect()) for n in (3, 7))
+    keys, again = (dict(fill_keys(rows.repartition(n), "key", ["name"], 90).collect()) for n in (3, 7))
     assert keys == again
     assert keys.pop(3) == 7
     assert len(set(keys.values())) == len(keys) and min(keys.values()) > 90

@@ -9,7 +9,7 @@ from histmart.model import LONG, TEXT, record
 from histmart.runtime import BROADCAST_KEYS, SMALL_TABLE_BYTES
 from histmart.sources import tables
 from histmart.sources.scratch import scratch_scope, stage
-from histmart.sources.tables import Batch, Table, commit_in_order
+from histmart.sources.tables import Batch, Table, as_deletions, commit_in_order
 from tests.building import frame
 from tests.comparing import assert_same_rows
 from tests.conftest import setting
@@ -54,10 +54,10 @@ def test_a_failed_write_shows_in_no_table(spark, tmp_path, table, rows):
 def test_compaction_keeps_rows_deletions_and_known_batches(table, rows, monkeypatch):
     monkeypatch.setattr(tables, "COMMITS_PER_COMPACTION", 3)
     table.commit(rows(a=1, b=1), Batch("feed", 1))
-    table.amend(rows(c=2), gone=rows(a=None))
-    assert table.is_amended() and not table.superseded()
+    table.amend(rows(c=2).unionByName(as_deletions(rows(a=None)), allowMissingColumns=True))
+    assert len(table.amendments()) == 1 and not table.superseded()
     table.commit(rows(b=3))
-    assert len(table.superseded()) == 3 and not table.is_amended()
+    assert len(table.superseded()) == 3
     table.commit(rows(a=1, b=1), Batch("feed", 1))
     assert_same_rows(table.read(), rows(b=3, c=2))
 
@@ -82,6 +82,27 @@ def test_a_large_table_is_narrowed_by_few_keys_and_by_many_only_on_request(spark
             assert_same_rows(table.read(near=keys, worth_a_shuffle=True), rows(a=1, b=2))
 
 
+def test_a_commit_holds_one_row_per_key_and_a_large_base_is_read_without_a_shuffle(spark, tmp_path, rows, capsys):
+    table = Table(spark, str(tmp_path), SCHEMA, key=["key"], sequence=["value"])
+    table.rewrite(rows(a=5, b=5, c=5, d=5))
+    table.commit(rows(a=6, b=4).union(rows(a=7)).unionByName(as_deletions(rows(c=6)), allowMissingColumns=True))
+    assert table.log().count() == 7
+    with setting(spark, SMALL_TABLE_BYTES, 0):
+        settled = table.read()
+    settled.explain()
+    untouched = capsys.readouterr().out.partition("FileScan")[0]
+    assert "LeftAnti" in untouched and "Exchange" not in untouched
+    assert_same_rows(settled, rows(a=7, b=5, d=5))
+
+
+def test_the_greatest_key_is_known_without_reading_any_row(spark, tmp_path, rows, monkeypatch):
+    table = Table(spark, str(tmp_path), SCHEMA, surrogate_key="value")
+    for batch in (rows(a=8), rows(), rows(b=3)):
+        table.commit(batch)
+    monkeypatch.delattr(Table, "_greatest_key_in")
+    assert Table(spark, table.path, SCHEMA, surrogate_key="value").greatest_key() == 8
+
+
 def test_staged_rows_lie_in_the_shared_folder_until_their_scope_ends(spark, rows):
     kept = stage(rows(a=1))
     with scratch_scope(spark):
