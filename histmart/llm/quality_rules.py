@@ -237,7 +237,8 @@ def _completed(shares: Column) -> Column:
 
 def _word_shares(words: Column, common: Column) -> Column:
     def shares(places: Column) -> Column:
-        return F.transform(common, lambda _, at: (F.size(places) - F.size(F.array_remove(places, at + 1))) / F.size(words))
+        counts = F.transform(common, lambda _, at: F.size(places) - F.size(F.array_remove(places, at + 1)))
+        return F.transform(counts, lambda count: count / F.size(words))
 
     places = F.transform(words, lambda word: F.coalesce(F.array_position(common, _short_form(word)), F.lit(0)))
     return _completed(_let(F.array_remove(places, 0), shares))

@@ -113,5 +113,5 @@ def _seen_labels(spark: SparkSession, data_dir: str, held_out: tuple[int, int])
 
 
 def _predictions(scored: DataFrame, held_out: tuple[int, int], threshold: float) -> DataFrame:
-    predicted = (F.col("score") >= threshold).cast("int")
-    return scored.select("doc_id", in_fold("doc_id", *held_out).alias("held_out"), "score", predicted.alias("predicted"))
+    predicted = (F.col("score") >= threshold).cast("int").alias("predicted")
+    return scored.select("doc_id", in_fold("doc_id", *held_out).alias("held_out"), "score", predicted)

@@ -36,8 +36,8 @@ WITH texts AS (
 ), placed AS (
     SELECT doc_id, unnest(words) AS word, unnest(range(len(words))) AS place, len(words) AS n_words FROM texts
 ), windows AS (
-    SELECT *, string_agg(word, ' ') OVER (PARTITION BY doc_id ORDER BY place ROWS BETWEEN CURRENT ROW AND 19 FOLLOWING) AS content
-    FROM placed
+    SELECT *, string_agg(word, ' ') OVER ahead AS content FROM placed
+    WINDOW ahead AS (PARTITION BY doc_id ORDER BY place ROWS BETWEEN CURRENT ROW AND 19 FOLLOWING)
 ), numbered AS (
     SELECT *, place + 20 <= n_words AND row_number() OVER (PARTITION BY content ORDER BY doc_id, place) > 1 AS repeats
     FROM windows
@@ -60,12 +60,13 @@ WITH texts AS (
 ), placed AS (
     SELECT doc_id, unnest(words) AS word, unnest(range(len(words))) AS place FROM texts
 ), windows AS (
-    SELECT *, string_agg(word, ' ') OVER (PARTITION BY doc_id ORDER BY place ROWS BETWEEN CURRENT ROW AND 7 FOLLOWING) AS content
-    FROM placed
+    SELECT *, string_agg(word, ' ') OVER ahead AS content FROM placed
+    WINDOW ahead AS (PARTITION BY doc_id ORDER BY place ROWS BETWEEN CURRENT ROW AND 7 FOLLOWING)
 ), twins AS (
     SELECT doc_id, place FROM windows QUALIFY count(*) OVER (PARTITION BY doc_id, content) > 1
 ), covered AS (
-    SELECT doc_id, count(DISTINCT place) AS total FROM (SELECT doc_id, unnest(range(place, place + 8)) AS place FROM twins)
+    SELECT doc_id, count(DISTINCT place) AS total
+    FROM (SELECT doc_id, unnest(range(place, place + 8)) AS place FROM twins)
     GROUP BY doc_id
 )
 SELECT doc_id, len(words) AS n_words, length(regexp_replace(whole, '[\x20\x09-\x0D]', '', 'g')) AS word_chars,

@@ -31,7 +31,8 @@ def judge_urls(
     stay, and no pages give no rows. Other columns pass through, unless a result column replaces them.
     """
     rules = rules.select("verdict", _lower("host").alias("host"), text_of("path").alias("path"))
-    rules = rules.where("host != '' and verdict is not null").groupBy("host", "path").agg(F.max("verdict").alias("verdict"))
+    rules = rules.where("host != '' and verdict is not null")
+    rules = rules.groupBy("host", "path").agg(F.max("verdict").alias("verdict"))
     shapes = _shapes(rules)
     expression = F.concat("host", "path")
     precedence = F.struct(F.length(expression), F.length("host"), expression.alias("rule"), "verdict")

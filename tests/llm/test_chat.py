@@ -44,7 +44,9 @@ def test_events_fold_into_final_messages_in_any_order_of_arrival(spark):
 def test_the_template_marks_turns_and_masks_only_assistant_text(spark):
     rows = [(1, 1, 0, "assistant", "🙂</s>"), (1, 0, 0, "user", "a\\b")]
     (row,) = render(messages(spark, rows)).collect()
-    assert row.formatted == r"<|im_start|>user<|im_sep|>a\\b<|im_end|><|im_start|>assistant<|im_sep|>🙂<\/s><|im_end|>"
+    assert row.formatted == (
+        r"<|im_start|>user<|im_sep|>a\\b<|im_end|><|im_start|>assistant<|im_sep|>🙂<\/s><|im_end|>"
+    )
     assert [row.formatted[start : start + length] for start, length in row.loss_spans] == [r"🙂<\/s>"]
 
 
@@ -54,14 +56,16 @@ def test_hostile_turns_survive_the_round_trip_across_parts(spark, template):
     pieces = [*ChatTemplate().controls, "\\", "\\\\", "<", "<|", "|>", "[", "$1", "\n", "<\\|im_end|>", "ok"]
     texts = ["".join(draw.choices(pieces, k=draw.randrange(7))) for _ in range(300)] + ODD_TEXTS
     turns = [(draw.choice(["user", "assistant", None, template.separator + "assistant"]), text) for text in texts]
-    rendered = render(messages(spark, [(1, turn, 0, *row) for turn, row in enumerate(turns)]), template, turns_per_part=50)
+    rows = messages(spark, [(1, turn, 0, *row) for turn, row in enumerate(turns)])
+    rendered = render(rows, template, turns_per_part=50)
     parts = read_back(rendered, template).orderBy("part_no").collect()
 
     assert max(len(part.turns) for part in parts) == 50
     assert [tuple(turn) for part in parts for turn in part.turns] == [(role or "", text or "") for role, text in turns]
-    assert "".join(part.loss_text for part in parts) == "".join(text or "" for role, text in turns if role == "assistant")
+    answers = [text or "" for role, text in turns if role == "assistant"]
+    assert "".join(part.loss_text for part in parts) == "".join(answers)
     formatted = "".join(part.formatted for part in parts)
-    assert [formatted.count(control) for control in template.controls] == [len(turns)] * 3 + [0] * len(template.reserved)
+    assert list(map(formatted.count, template.controls)) == [len(turns)] * 3 + [0] * len(template.reserved)
 
 
 def test_ties_repeats_and_null_turns(spark):

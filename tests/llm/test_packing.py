@@ -33,12 +33,13 @@ def topical(draw, count):
 def bm25(texts):
     counts = [Counter(text.split()) for text in texts]
     holders = Counter(term for own in counts for term in own)
+    rarity = {term: math.log1p((len(texts) - n + 0.5) / (n + 0.5)) for term, n in holders.items()}
     mean = sum(own.total() for own in counts) / len(texts)
 
     def score(query, other):
         damping = SATURATION * (1 - LENGTH_WEIGHT + LENGTH_WEIGHT * counts[other].total() / mean)
-        rarity = {term: math.log1p((len(texts) - holders[term] + 0.5) / (holders[term] + 0.5)) for term in counts[query]}
-        return sum(rarity.get(term, 0) * n * (SATURATION + 1) / (n + damping) for term, n in counts[other].items())
+        shared = {term: n for term, n in counts[other].items() if term in counts[query]}
+        return sum(rarity[term] * n * (SATURATION + 1) / (n + damping) for term, n in shared.items())
 
     return score
 

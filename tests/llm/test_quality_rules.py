@@ -33,7 +33,8 @@ def brute_force(text):
     windows = [tuple(words[start : start + 8]) for start in range(len(words) - 7)]
     seen = Counter(windows)
     repeated = {start + step for start, window in enumerate(windows) if seen[window] > 1 for step in range(8)}
-    symbols, failed = len(re.findall(r"[#*$%&|<>]", text or "")), len(words) < 20 or 100 * len(repeated) > 30 * len(words)
+    symbols = len(re.findall(r"[#*$%&|<>]", text or ""))
+    failed = len(words) < 20 or 100 * len(repeated) > 30 * len(words)
     return len(words), sum(map(len, words)), symbols, len(lines) - len(set(lines)), len(repeated), failed
 
 
@@ -70,12 +71,12 @@ def test_distances_are_jensen_shannon_distances(spark, references):
 
 def test_prose_stays_under_any_language_and_junk_goes(spark, references):
     draw = random.Random(3)
-    clean = [(language, prose(draw, size)) for language in ("en", "de", None, "rare") for size in (20, 60, 99, 2000) * 5]
+    clean = [(lang, prose(draw, size)) for lang in ("en", "de", None, "rare") for size in (20, 60, 99, 2000) * 5]
     # Junk made up for the test: shouting, symbols, numbers, and a list without any function word.
     words = prose(draw, 400).split()
     junk = [" ".join(words).upper(), "### ".join(words), " ".join(map(str, range(400)))]
     junk.append(" ".join(word for word in words if len(word) > 5))
-    judged = judge_quality(table(spark, clean + [(language, text) for text in junk for language in ("en", None)]), references)
+    judged = judge_quality(table(spark, clean + [(lang, text) for text in junk for lang in ("en", None)]), references)
     assert_same_rows(judged.where("kept").select("lang", "text"), clean)
 
 

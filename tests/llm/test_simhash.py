@@ -38,7 +38,8 @@ def test_every_pattern_of_up_to_four_errors_leaves_a_shared_key():
     draw = np.random.default_rng(0)
     for errors in np.array_split(np.array(patterns, np.uint64).view(np.int64), 200):
         prints = draw.integers(-(2**63), 2**63, len(errors))
-        keyed = np.sort(np.concatenate([rows << 40 | keys for rows, keys in map(golay.fuzzy_keys, (prints, prints ^ errors))]))
+        both = map(golay.fuzzy_keys, (prints, prints ^ errors))
+        keyed = np.sort(np.concatenate([rows << 40 | keys for rows, keys in both]))
         assert np.bincount(keyed[1:][keyed[1:] == keyed[:-1]] >> 40, minlength=len(errors)).all()
 
 
@@ -58,7 +59,8 @@ def test_groups_equal_brute_force(spark, max_distance, bucket_rows):
 
 
 def test_one_row_of_each_group_stays(spark):
-    rows = [(5, "a b c d e")] * 3 + [(9, "A b c  d e"), (None, "a b c d e"), (None, "x"), (None, "X"), (2, None), (1, "")]
+    rows = [(5, "a b c d e")] * 3 + [(9, "A b c  d e"), (None, "a b c d e")]
+    rows += [(None, "x"), (None, "X"), (2, None), (1, "")]
     docs = with_clashes(documents(spark, rows), "doc", "_doc", "first", "rank_no", "fingerprint")
     kept = drop_near_duplicates(docs)
     assert kept.columns == docs.columns

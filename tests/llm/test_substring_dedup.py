@@ -91,5 +91,6 @@ def test_repeated_rows_are_one_document_and_null_ids_come_last(spark):
 
 def test_extra_columns_and_empty_tables(spark):
     docs = with_clashes(documents(spark, [(1, "a b"), (2, "a b")]), "doc", "tie", "_stretches", "n_removed")
-    assert_same_rows(remove_repeats(docs, 2).select("doc", "_stretches", "n_removed"), [("extra", "extra", n) for n in (0, 2)])
+    result = remove_repeats(docs, 2).select("doc", "_stretches", "n_removed")
+    assert_same_rows(result, [("extra", "extra", n) for n in (0, 2)])
     assert outcome(docs.limit(0)) == []
