@@ -42,6 +42,11 @@ def local_rows(spark: SparkSession, rows: Iterable[Sequence], schema: StructType
     return spark.createDataFrame(table, schema)
 
 
+def gathered_if_tiny(rows: DataFrame) -> DataFrame:
+    """Read an input of a few small files in one task. Plans over such inputs need no shuffle, and write one file."""
+    return rows.coalesce(1) if estimated_bytes(rows) < small_table_bytes(rows.sparkSession) // 128 else rows
+
+
 def spread(rows: DataFrame, *keys: str) -> DataFrame:
     """Deal ``rows`` out to all cores, ahead of work that is far greater than their size tells Spark."""
     spark = rows.sparkSession

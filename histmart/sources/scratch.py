@@ -10,6 +10,7 @@ from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
+from histmart.runtime import gathered_if_tiny
 from histmart.sources.files import FileSystem
 
 _staged_in_scope: ContextVar[list[str]] = ContextVar("staged_in_scope")
@@ -43,7 +44,7 @@ def scratch_folder(spark: SparkSession) -> str:
 def save(rows: DataFrame, folder: str) -> DataFrame:
     """Write ``rows`` as Parquet to a ``folder`` that does not exist yet, and read them back."""
     rows.write.parquet(folder)
-    return rows.sparkSession.read.schema(rows.schema).parquet(folder)
+    return gathered_if_tiny(rows.sparkSession.read.schema(rows.schema).parquet(folder))
 
 
 def stage(rows: DataFrame) -> DataFrame:

@@ -24,7 +24,7 @@ from pyspark.sql.types import StructType
 
 from histmart.model import TEXT, record
 from histmart.operators.skew import latest_by, lookup
-from histmart.runtime import broadcast_keys, concurrently, local_rows, small_table_bytes
+from histmart.runtime import broadcast_keys, concurrently, gathered_if_tiny, local_rows, small_table_bytes
 from histmart.sources.files import FileSystem
 from histmart.sources.scratch import stage
 
@@ -219,7 +219,8 @@ class Table:
 
     def _read_folders(self, folders: list[str]) -> DataFrame:
         if folders:
-            rows = self.spark.read.schema(self._log_schema).option("basePath", self.path).parquet(*folders)
+            reader = self.spark.read.schema(self._log_schema).option("basePath", self.path)
+            rows = gathered_if_tiny(reader.parquet(*folders))
         else:
             rows = local_rows(self.spark, [], self._log_schema)
         return rows.selectExpr(*(f"`{name}`" for name in self.schema.names), "change_kind", "commit")

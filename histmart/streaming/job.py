@@ -6,7 +6,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from histmart.runtime import cached
+from histmart.runtime import cached, gathered_if_tiny
 from histmart.sources.scratch import scratch_scope
 from histmart.sources.tables import Batch
 
@@ -41,7 +41,7 @@ class StreamJob:
         # The id lives in the checkpoint. A new checkpoint counts from 0 again, but under a new id.
         query_id = spark.sparkContext.getLocalProperty("sql.streaming.queryId")
         with scratch_scope(spark):
-            self.step(rows, Batch(query_id, batch_id + 1))
+            self.step(gathered_if_tiny(rows), Batch(query_id, batch_id + 1))
 
 
 def by_delivery(step: Step) -> Step:
