@@ -54,11 +54,13 @@ def with_lookup(rows: DataFrame, keys: dict[str, Column], table: DataFrame) -> D
 
     The keys are compared null-safely, which also leaves adaptive execution free to split a hot one.
     """
-    holder = unused_name(rows, "found")
-    found = table.select(F.struct("*").alias(holder))
-    joined = rows.join(found, [key.eqNullSafe(F.col(holder)[name]) for name, key in keys.items()], "left")
+    holder, own = unused_name(rows, "found"), {name: unused_name(rows, f"own_{name}") for name in keys}
+    # As columns of their own, the keys do not drag what they are computed from into the shuffle.
+    keyed = rows.withColumns({own[name]: key for name, key in keys.items()})
+    matches = [F.col(own[name]).eqNullSafe(F.col(holder)[name]) for name in keys]
+    joined = keyed.join(table.select(F.struct("*").alias(holder)), matches, "left")
     others = [name for name in table.columns if name not in keys]
-    return joined.drop(*others).select("*", *(f"{holder}.{name}" for name in others)).drop(holder)
+    return joined.drop(*others, *own.values()).select("*", *(f"{holder}.{name}" for name in others)).drop(holder)
 
 
 def broadcast_if_small(table: DataFrame, row_count: int) -> DataFrame:
