@@ -12,6 +12,8 @@ from histmart.runtime import broadcast_keys
 
 _BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
 _LAST_ID = 2**63 - 1
+# Partial sums travel in stripes of this many doubles, and those of this many partitions meet first.
+_STRIPE, _FAN_IN = 4096, 1024
 
 
 def text_of(column: str) -> Column:
@@ -105,16 +107,29 @@ def per_worker[T](spark: SparkSession, build: Callable[..., T], *data: object) -
 def sum_over_partitions(
     rows: DataFrame, add_batch: Callable[[np.ndarray, pa.RecordBatch], None], shape: tuple[int, ...]
 ) -> np.ndarray:
-    """Let ``add_batch`` add all rows into one array of doubles per partition, and add those up in a tree."""
+    """Let ``add_batch`` add all rows into one array of doubles per partition, and add those up.
+
+    The arrays are added in stripes and in two levels, so the sum reaches the caller only once.
+    """
     limit_batches(rows.sparkSession)
+    columns = "start long, stripe binary"
 
     def partial_sum(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total = np.zeros(shape)
         for batch in batches:
             add_batch(total, batch)
-        if total.any():
-            yield pa.record_batch({"total": [total.tobytes()]})
-
-    partial_sums = rows.mapInArrow(partial_sum, "total binary").rdd.map(lambda row: np.frombuffer(row.total))
-    total = partial_sums.treeAggregate(0.0, np.add, np.add, depth=4)
-    return np.broadcast_to(total, np.prod(shape)).reshape(shape)
+        for start in range(0, total.size, _STRIPE):
+            if (stripe := total.ravel()[start : start + _STRIPE]).any():
+                yield pa.record_batch({"start": [start], "stripe": [stripe.tobytes()]})
+
+    def add_up(stripes: pa.Table) -> pa.Table:
+        added = sum(np.frombuffer(stripe.as_buffer()) for stripe in stripes["stripe"])
+        return pa.table({"start": stripes["start"][:1], "stripe": [added.tobytes()]})
+
+    sums = rows.mapInArrow(partial_sum, columns).withColumn("branch", F.expr(f"spark_partition_id() div {_FAN_IN}"))
+    for level in (["start", "branch"], ["start"]):
+        sums = sums.groupBy(*level).applyInArrow(add_up, columns)
+    result = np.zeros(shape)
+    for start, stripe in sums.collect():
+        result.ravel()[start : start + _STRIPE] = np.frombuffer(stripe)
+    return result

@@ -56,7 +56,7 @@ def pack_documents(
     totals = sum_over_partitions(texts.select("text"), _count, (2 + TERM_SLOTS + _TOPICS,))
     sizes, frequencies, topic_loads = _parts_of(totals)
     corpus = per_worker(spark, CorpusStatistics, *sizes, frequencies)
-    encoder = per_worker(spark, _encoder, read_tokenizer(tokenizer_path))
+    encoder = per_worker(spark, _encoder, *_encoder_tables(read_tokenizer(tokenizer_path)))
     topic_starts = np.cumsum(topic_loads) - topic_loads
 
     # The topics lie end to end and shards are equal lengths of that line, so a hot topic spans many.
@@ -115,24 +115,32 @@ def _topics(postings: Postings) -> np.ndarray:
     return least % _TOPICS
 
 
-def _encoder(tokenizer: str) -> Callable[[bytes], np.ndarray]:
-    """Gives the ids of the tokenizers library through tiktoken, which is several times as fast."""
+def _encoder_tables(tokenizer: str) -> tuple[bytes, pa.Table, dict[str, int], np.ndarray]:
+    """The arguments of :func:`_encoder`, in a compact form, since each worker holds on to them."""
     vocabulary = Vocabulary(tokenizer)
-    id_of_rank = np.array([*vocabulary.ids, *vocabulary.added.values()], np.uint32)
-    fast = tiktoken.Encoding(
-        "packing",
-        pat_str=WORD_PATTERN,
-        mergeable_ranks={vocabulary.tokens[rank]: rank for rank in vocabulary.reachable_ranks()},
-        special_tokens={token: rank for rank, token in enumerate(vocabulary.added, len(vocabulary.ids))},
+    ranks = vocabulary.reachable_ranks()
+    return (
+        tokenizer.encode(),
+        pa.table({"token": [vocabulary.tokens[rank] for rank in ranks], "rank": ranks}),
+        {token: rank for rank, token in enumerate(vocabulary.added, len(vocabulary.ids))},
+        np.array([*vocabulary.ids, *vocabulary.added.values()], np.uint32),
     )
 
+
+def _encoder(
+    tokenizer: bytes, ranks: pa.Table, added: dict[str, int], id_of_rank: np.ndarray
+) -> Callable[[bytes], np.ndarray]:
+    """Gives the ids of the tokenizers library through tiktoken, which is several times as fast."""
+    mergeable = dict(zip(*ranks.to_pydict().values()))
+    fast = tiktoken.Encoding("packing", pat_str=WORD_PATTERN, mergeable_ranks=mergeable, special_tokens=added)
+
     def encode(data: bytes) -> np.ndarray:
         text = data.decode(errors="replace")
         try:
             return id_of_rank[fast.encode_to_numpy(text, allowed_special="all")]
         except ValueError:
             # Its pattern matcher gives up on about a million white space characters in a row.
-            return np.array(Tokenizer.from_str(tokenizer).encode(text, add_special_tokens=False).ids, np.uint32)
+            return np.array(Tokenizer.from_buffer(tokenizer).encode(text, add_special_tokens=False).ids, np.uint32)
 
     return encode
 
