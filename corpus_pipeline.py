@@ -18,7 +18,8 @@ from histmart.sources.scratch import stage
 
 def apply_quality_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents that are too short or repetitive, empty ones among them, or unlike every language."""
-    return judge_quality(_boxed(docs, "text", "lang"), fit_references(docs)).where("kept").select("row.*")
+    judged = judge_quality(_boxed(docs), fit_references(docs), text_col="row.text", language_col="row.lang")
+    return judged.where("kept").select("row.*")
 
 
 def apply_quality_classifier(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -27,7 +28,7 @@ def apply_quality_classifier(spark: SparkSession, docs: DataFrame, sf_dir: str)
     The model learns from the labelled documents in ``sf_dir`` as they came, because the rules have
     already taken most bad examples out of ``docs``.
     """
-    scored = quality_model(spark, sf_dir).score(_boxed(docs, "text"))
+    scored = quality_model(spark, sf_dir).score(_boxed(docs), "row.text")
     return scored.where(F.col("score") >= QUALITY_THRESHOLD).select("row.*")
 
 
@@ -44,7 +45,7 @@ def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
     row = F.col("row").withField("text", F.col("kept_text"))
     if "n_chars" in docs.columns:
         row = row.withField("n_chars", F.length("kept_text").cast(docs.schema["n_chars"].dataType))
-    cut = remove_repeats(_boxed(docs, "doc_id", "text"), window=20)
+    cut = remove_repeats(_boxed(docs), window=20, id_col="row.doc_id", text_col="row.text")
     return cut.select(F.when(F.col("n_removed") > 0, row).otherwise(F.col("row")).alias("row")).select("row.*")
 
 
@@ -71,6 +72,6 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     return last(spark, docs, sf_dir)
 
 
-def _boxed(docs: DataFrame, *needed: str) -> DataFrame:
-    """The ``needed`` columns beside the whole ``row``, in which no result column can replace anything."""
-    return docs.select(F.struct("*").alias("row"), *needed)
+def _boxed(docs: DataFrame) -> DataFrame:
+    """Each row as one struct, in which no result column can replace anything."""
+    return docs.select(F.struct("*").alias("row"))
