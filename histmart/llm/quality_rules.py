@@ -20,9 +20,8 @@ SYMBOLS = "#*$%&|<>"
 REPEAT_WINDOW = 8
 
 _SPACE = r"\x20\x09-\x0D"
-_PLAIN_LETTERS = r"\p{Ll}\p{Lo}\p{Lm}\p{M}"
-# The classes after white space and plain letters: capitals, digits and punctuation. The last is all else.
-_RARER_CLASSES = (r"[\p{Lu}\p{Lt}]", r"\p{N}", rf"[\p{{P}}&&[^{SYMBOLS}]]")
+# White space, letters that are no capitals, capitals, digits and punctuation. A last class is all else.
+_CLASSES = (f"[{_SPACE}]", r"[\p{Ll}\p{Lo}\p{Lm}\p{M}]", r"[\p{Lu}\p{Lt}]", r"\p{N}", rf"[\p{{P}}&&[^{SYMBOLS}]]")
 # The function words of a language are short. Longer words always count as "any other".
 _COMMON_WORD_CHARS = 5
 
@@ -70,7 +69,7 @@ def fit_references(
     texts = texts.where(F.col("language").isNotNull() & F.col("text").rlike(f"[^{_SPACE}]"))
     # In whole thousandths, so that an exact median keeps at most a thousand counters.
     shares = F.transform(_class_shares(F.col("text")), lambda share: F.round(share * 1000))
-    medians = F.array([F.median(F.col("shares")[place]) for place in range(len(_RARER_CLASSES) + 3)])
+    medians = F.array([F.median(F.col("shares")[place]) for place in range(len(_CLASSES) + 1)])
     languages = (
         with_fields(texts, F.struct(shares.alias("shares")))
         .groupBy("language")
@@ -160,16 +159,8 @@ def _without(text: Column, characters: str) -> Column:
     return F.regexp_replace(text, f"{characters}+", "")
 
 
-def _spaced(text: Column) -> Column:
-    return F.regexp_replace(text, r"[\x09-\x0D]", " ")
-
-
 def _words(text: Column) -> Column:
-    return F.array_remove(F.split(_spaced(text), " "), "")
-
-
-def _word_chars(text: Column) -> Column:
-    return F.length(F.replace(_spaced(text), F.lit(" ")))
+    return F.array_remove(F.split(F.regexp_replace(text, r"[\x09-\x0D]", " "), " "), "")
 
 
 def _short_form(word: Column) -> Column:
@@ -218,16 +209,18 @@ def _repeat_words(words: Column) -> Column:
 
 
 def _class_shares(text: Column) -> Column:
-    """The shares of white space, plain letters, the rarer classes and all else in a text that is not empty."""
+    """The share of each class of characters in a text that is not empty."""
 
     def shares(known: Column) -> Column:
-        size, in_words, rest = known["size"], known["in_words"], known["rest"]
-        rarer = [F.length(rest) - F.length(_without(rest, characters)) for characters in _RARER_CLASSES]
-        counts = F.array(size - in_words, in_words - F.length(rest), *rarer)
+        size, blanks, rest = known["size"], known["blanks"], known["rest"]
+        spaces, letters, *rarer = (F.length(rest) - F.length(_without(rest, characters)) for characters in _CLASSES)
+        counts = F.array(blanks + spaces, size - blanks - F.length(rest) + letters, *rarer)
         return _completed(F.transform(counts, lambda count: count / size))
 
-    rest = _without(text, f"[{_PLAIN_LETTERS}{_SPACE}]")
-    return _let(F.struct(F.length(text).alias("size"), _word_chars(text).alias("in_words"), rest.alias("rest")), shares)
+    # Blanks and a-z make up most texts, and are taken out first by far cheaper means.
+    blanks = F.octet_length(text) - F.octet_length(F.replace(text, F.lit(" ")))
+    rest = _without(text, "[a-z ]")
+    return _let(F.struct(F.length(text).alias("size"), blanks.alias("blanks"), rest.alias("rest")), shares)
 
 
 def _completed(shares: Column) -> Column:
