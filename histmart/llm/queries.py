@@ -17,7 +17,7 @@ from histmart.llm.substring_dedup import remove_repeats
 from histmart.llm.top_k import top_k
 from histmart.llm.toxicity import fit_toxicity_model
 from histmart.llm.url_filter import judge_urls
-from histmart.runtime import local_rows
+from histmart.runtime import estimated_bytes, local_rows, small_table_bytes
 
 # The labels that each classifier never sees, as (fold, number of folds), and the score from which it predicts 1.
 QUALITY_HELD_OUT, QUALITY_THRESHOLD = (0, 5), 0.3
@@ -32,14 +32,25 @@ URL_RULES = (
     ("block", "net", "/fr/"),
 )
 
+_WORTH_SPREADING_BYTES = 4 << 20
+
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{data_dir}/{name}.parquet")
 
 
+def read_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The documents. A modest table in a single file is dealt out, since one core would get all its texts."""
+    docs = read_table(spark, data_dir, "documents")
+    is_modest = _WORTH_SPREADING_BYTES < estimated_bytes(docs) <= small_table_bytes(spark)
+    if is_modest and len(docs.inputFiles()) == 1:
+        return docs.repartition(spark.sparkContext.defaultParallelism)
+    return docs
+
+
 def packed_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where each piece of each document lies in the sequences of 1024 tokens."""
-    return with_checksums(pack_documents(read_table(spark, data_dir, "documents"))).drop("ids")
+    return with_checksums(pack_documents(read_documents(spark, data_dir))).drop("ids")
 
 
 def with_checksums(pieces: DataFrame) -> DataFrame:
@@ -51,7 +62,7 @@ def with_checksums(pieces: DataFrame) -> DataFrame:
 def repeats_removed(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many words each document loses to earlier passages of 20 words, and a digest of the rest."""
     kept_words = F.trim(F.regexp_replace("kept_text", r"[\x20\x09-\x0D]{2,}|[\x09-\x0D]", " "))
-    cut = remove_repeats(read_table(spark, data_dir, "documents").select("doc_id", "text"))
+    cut = remove_repeats(read_documents(spark, data_dir).select("doc_id", "text"))
     return cut.select("doc_id", "n_words", "n_removed", F.sha2(kept_words, 256).alias("kept_sha256"))
 
 
@@ -63,7 +74,7 @@ def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def token_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's number of tokens, and digests of its ids and of the text that they decode to."""
-    coded = bpe.decode(bpe.encode(read_table(spark, data_dir, "documents")))
+    coded = bpe.decode(bpe.encode(read_documents(spark, data_dir)))
     return coded.select(
         "doc_id",
         F.size("ids").cast("long").alias("n_tokens"),
@@ -80,31 +91,31 @@ def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's chance of being labelled as toxic."""
-    docs = read_table(spark, data_dir, "documents")
+    docs = read_documents(spark, data_dir)
     model = fit_toxicity_model(docs, _seen_labels(spark, data_dir, TOXICITY_HELD_OUT))
     return _predictions(model.score(docs), TOXICITY_HELD_OUT, TOXICITY_THRESHOLD)
 
 
 def near_duplicate_components(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's SimHash of 4-word shingles, and the least id among those linked to it within four bits."""
-    groups = near_duplicate_groups(read_table(spark, data_dir, "documents"), shingle_words=4, max_distance=4)
+    groups = near_duplicate_groups(read_documents(spark, data_dir), shingle_words=4, max_distance=4)
     return groups.select("doc_id", F.format_string("%016x", "fingerprint").alias("fingerprint"), "component_id")
 
 
 def quality_model(spark: SparkSession, data_dir: str) -> QualityModel:
     """The quality classifier, fitted to the labelled documents outside the held-out fold."""
-    return fit_quality_model(read_table(spark, data_dir, "documents"), _seen_labels(spark, data_dir, QUALITY_HELD_OUT))
+    return fit_quality_model(read_documents(spark, data_dir), _seen_labels(spark, data_dir, QUALITY_HELD_OUT))
 
 
 def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's chance of being labelled as good."""
-    scored = quality_model(spark, data_dir).score(read_table(spark, data_dir, "documents"))
+    scored = quality_model(spark, data_dir).score(read_documents(spark, data_dir))
     return _predictions(scored, QUALITY_HELD_OUT, QUALITY_THRESHOLD)
 
 
 def quality_measures(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's counts and divergences, and whether the quality rules keep it."""
-    docs = read_table(spark, data_dir, "documents").select("doc_id", "text", "lang")
+    docs = read_documents(spark, data_dir).select("doc_id", "text", "lang")
     return judge_quality(docs, fit_references(docs)).drop("text", "lang")
 
 
