@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from histmart.llm.packing import pack_documents
 from histmart.llm.quality_rules import fit_references, judge_quality
-from histmart.llm.queries import QUALITY_THRESHOLD, quality_model, read_table, with_checksums
+from histmart.llm.queries import QUALITY_THRESHOLD, quality_model, read_documents, with_checksums
 from histmart.llm.simhash import drop_near_duplicates
 from histmart.llm.substring_dedup import remove_repeats
 from histmart.sources.scratch import stage
@@ -66,7 +66,7 @@ STAGES = [
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply the stages to ``documents``. Each reads what the one before wrote as Parquet to the shared folder."""
     *cleaning, (_, last) = STAGES
-    docs = read_table(spark, sf_dir, "documents")
+    docs = read_documents(spark, sf_dir)
     for _, function in cleaning:
         docs = stage(function(spark, docs, sf_dir))
     return last(spark, docs, sf_dir)
