@@ -61,7 +61,8 @@ def fit_references(
 ) -> list[Reference]:
     """Describe the languages of ``docs`` from all their texts.
 
-    Class shares are medians over documents, which a minority of junk does not move. A language needs
+    Class shares are medians over documents, which a minority of junk does not move. A text counts a word
+    once for each different word after it, so repeating a phrase makes no word common. A language needs
     ``min_documents`` texts with a word, and the ``max_languages`` largest are described. Rows without
     a language are left out, repeated rows count again, and equally common words go by their spelling.
     """
@@ -79,11 +80,17 @@ def fit_references(
         .limit(max_languages)
     )
 
-    words = texts.select("language", F.explode(_words(F.col("text"))).alias("word"))
-    counts = words.groupBy("language", _short_form(F.col("word")).alias("word")).count()
+    def pairs(words: Column) -> Column:
+        following = F.slice(words, 2, F.size(words))
+        return F.array_distinct(F.zip_with(words, following, lambda word, after: F.concat_ws(" ", word, after)))
+
+    uses = texts.select("language", F.explode(_let(_words(F.col("text")), pairs)).alias("pair"))
+    counts = uses.groupBy("language", _short_form(F.substring_index("pair", " ", 1)).alias("word")).count()
     totals = counts.groupBy("language").agg(F.sum("count").alias("total"))
-    commonest = top_by(counts, ["language"], [F.col("word").isNull(), F.desc("count"), F.asc("word")], common_words)
-    entry = F.when(F.col("word").isNotNull(), F.struct("rank_no", "word", "count"))
+    # Sorting the others last, where a filter would do, lets both uses of the counts share one pass over the texts.
+    is_spelled = F.col("word").rlike(r"\A[\p{L}\p{M}]+\z")
+    commonest = top_by(counts, ["language"], [is_spelled.desc(), F.desc("count"), F.asc("word")], common_words)
+    entry = F.when(is_spelled, F.struct("rank_no", "word", "count"))
     lists = commonest.groupBy("language").agg(F.array_sort(F.collect_list(entry)).alias("common"))
     described = languages.join(totals, "language").join(lists, "language")
     return [

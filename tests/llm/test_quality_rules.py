@@ -59,6 +59,13 @@ def test_references_hold_the_common_words_of_languages_with_enough_texts(referen
     assert all(sum(reference.class_shares) == pytest.approx(1) for reference in references)
 
 
+def test_a_phrase_that_floods_a_third_of_the_texts_does_not_turn_prose_into_junk(spark):
+    draw = random.Random(5)
+    clean = [("en", prose(draw, 300)) for _ in range(40)]
+    docs = table(spark, clean + [("en", prose(draw, 100) + " buy now" * 300) for _ in range(20)])
+    assert_same_rows(judge_quality(docs, fit_references(docs)).where("kept").select("lang", "text"), clean)
+
+
 def test_distances_are_jensen_shannon_distances(spark, references):
     text, english = prose(random.Random(2), 200) + " 42 € #", references[1]
     (row,) = judge_quality(table(spark, [("en", text)]), references).collect()
