@@ -48,17 +48,20 @@ def withdraw_snapshots(
     if warehouse.attributes.versions.exists() and not warehouse.loaded_files.exists():
         raise ValueError(f"{warehouse.root} has no record of the files in each batch")
     spark, batch = warehouse.spark, Batch.amendment(f"withdrawal-{day}")
-    warehouse.withdrawn_days.commit(spark.range(1).select(F.lit(day).alias("day")), batch)
+    pending = [side for side in (warehouse.attributes, warehouse.identities) if not side.versions.has(batch)]
     with scratch_scope(spark):
-        if pending := [side for side in (warehouse.attributes, warehouse.identities) if not side.versions.has(batch)]:
+        if pending:
             files = warehouse.loaded_files.read()
             lines = lookup(landing.read(), files.select("file_uri", "batch_no"), ["file_uri"], "inner")
-            sightings = bronze.parse_lines(lines, warehouse, options).where("flaw is null")
-            is_withdrawn = F.to_date("stamp_time") == day
-            creatures = stage(sightings.where(is_withdrawn).select("identifier").distinct())
-            sightings = stage(lookup(sightings, creatures, ["identifier"], "left_semi"))
-            replay = partial(_merge_again, creatures=creatures, sightings=sightings, loads=_loads(files))
-            concurrently(spark, *(partial(replay, history, batch, options) for history in pending))
+            parse = partial(bronze.parse_lines, warehouse=warehouse, options=options)
+            withdrawn = parse(lines.where(F.to_date("stamp_time") == day)).where("flaw is null")
+            creatures = stage(withdrawn.select("identifier").distinct())
+            sightings = stage(lookup(parse(lines).where("flaw is null"), creatures, ["identifier"], "left_semi"))
+            drafts = concurrently(spark, *(partial(_Draft, history, creatures, sightings, day) for history in pending))
+
+            warehouse.withdrawn_days.commit(spark.range(1).select(F.lit(day).alias("day")), batch)
+            loads = _loads(files)
+            concurrently(spark, *(partial(draft.merge_and_apply, loads, options, batch) for draft in drafts))
     carry_repairs(warehouse)
 
 
@@ -72,37 +75,40 @@ def _loads(files: DataFrame) -> list[_Load]:
     return loads
 
 
-def _merge_again(
-    history: History,
-    batch: Batch,
-    options: BronzeOptions,
-    creatures: DataFrame,
-    sightings: DataFrame,
-    loads: list[_Load],
-) -> None:
-    stored = stage(lookup(history.versions.read(near=creatures), creatures, ["identifier"], "left_semi"))
-    # Versions that no landed line accounts for came from a backfill or a repair. The merge goes on from those.
-    landed = sightings.selectExpr(*VERSION_KEY, "true as is_landed").distinct()
-    marked = with_group_totals(
-        lookup(stored, landed, VERSION_KEY),
-        ["identifier"],
-        kept_until=F.expr("max(if(is_landed, null, valid_from))"),
-        newest_from=F.max("valid_from"),
-    )
-    reopens = "valid_from = kept_until and kept_until < newest_from"
-    kept = marked.where("valid_from <= kept_until").withColumns(
-        {"valid_to": F.expr(f"if({reopens}, {OPEN_END}, valid_to)"), "is_current": F.expr(f"is_current or {reopens}")}
-    )
-    draft = history.copy_at(scratch_folder(stored.sparkSession))
-    draft.versions.rewrite(kept)
-    if bronze.admitted(history, draft.versions.read()).count() < draft.versions.read().count():
-        raise ValueError(f"{history.versions.path} was backfilled or repaired past the withdrawn day")
-
-    for load in loads:
-        own = sightings.where(F.col("batch_no").between(load.first, load.last))
-        bronze.merge_history(draft, own, Batch.once(), replace(options, pseudonymise=load.is_masked))
-    rebuilt = draft.versions.read()
-    replace_versions(history, stored, _still_masked(rebuilt, stored) if history.side == "identity" else rebuilt, batch)
+class _Draft:
+    """A scratch copy of some creatures' history, as it was before any of their landed ``sightings``."""
+
+    def __init__(self, history: History, creatures: DataFrame, sightings: DataFrame, day: date):
+        self._history, self._sightings = history, sightings
+        self._stored = stage(lookup(history.versions.read(near=creatures), creatures, ["identifier"], "left_semi"))
+        self._copy = history.copy_at(scratch_folder(sightings.sparkSession))
+        self._copy.versions.rewrite(self._not_from_landing())
+        if not self._copy.versions.read().where(F.to_date("valid_from") == day).isEmpty():
+            raise ValueError(f"{history.versions.path} was backfilled or repaired past the withdrawn day")
+
+    def merge_and_apply(self, loads: list[_Load], options: BronzeOptions, batch: Batch) -> None:
+        """Merge the sightings that are still admitted, and amend the history to match."""
+        for load in loads:
+            own = self._sightings.where(F.col("batch_no").between(load.first, load.last))
+            bronze.merge_history(self._copy, own, Batch.once(), replace(options, pseudonymise=load.is_masked))
+        rebuilt = self._copy.versions.read()
+        if self._history.side == "identity":
+            rebuilt = _still_masked(rebuilt, self._stored)
+        replace_versions(self._history, self._stored, rebuilt, batch)
+
+    def _not_from_landing(self) -> DataFrame:
+        """The versions up to the last that no landed line accounts for, and so came from a backfill or repair."""
+        landed = self._sightings.selectExpr(*VERSION_KEY, "true as is_landed").distinct()
+        marked = with_group_totals(
+            lookup(self._stored, landed, VERSION_KEY),
+            ["identifier"],
+            kept_until=F.expr("max(if(is_landed, null, valid_from))"),
+            newest_from=F.max("valid_from"),
+        )
+        reopens = F.expr("valid_from = kept_until and kept_until < newest_from")
+        valid_to = F.when(reopens, F.expr(OPEN_END)).otherwise(F.col("valid_to"))
+        kept = marked.where("valid_from <= kept_until")
+        return kept.withColumns({"valid_to": valid_to, "is_current": F.col("is_current") | reopens})
 
 
 def _still_masked(rebuilt: DataFrame, stored: DataFrame) -> DataFrame:

@@ -119,7 +119,8 @@ class Landing:
 
     def _located_lines(self, reader: Reader) -> DataFrame:
         self._files.make_folder(self.path)
-        relative_uri = f"regexp_extract(_metadata.file_path, '({STAMP_COLUMN}=[^/]*/)?[^/]*/[^/]*$', 0)"
+        in_folder, in_subfolder = (f"substring_index(_metadata.file_path, '/', {-depth})" for depth in (2, 3))
+        relative_uri = f"if(startswith({in_subfolder}, '{STAMP_COLUMN}='), {in_subfolder}, {in_folder})"
         return reader.text(self.path, lineSep="\n", recursiveFileLookup=True).select(
             F.expr(f"url_decode(replace({relative_uri}, '+', '%2B'))").alias("file_path"),
             F.col("_metadata.file_path").alias("file_uri"),
