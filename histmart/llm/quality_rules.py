@@ -61,8 +61,8 @@ def fit_references(
 ) -> list[Reference]:
     """Describe the languages of ``docs`` from all their texts.
 
-    Class shares are medians over documents, which a minority of junk does not move. A text counts a word
-    once for each different word after it, so repeating a phrase makes no word common. A language needs
+    Class shares are medians over documents, which a minority of junk does not move. A text counts a short
+    word once for each different word after it, so repeating a phrase makes none common. A language needs
     ``min_documents`` texts with a word, and the ``max_languages`` largest are described. Rows without
     a language are left out, repeated rows count again, and equally common words go by their spelling.
     """
@@ -80,12 +80,11 @@ def fit_references(
         .limit(max_languages)
     )
 
-    def pairs(words: Column) -> Column:
-        following = F.slice(words, 2, F.size(words))
-        return F.array_distinct(F.zip_with(words, following, lambda word, after: F.concat_ws(" ", word, after)))
-
-    uses = texts.select("language", F.explode(_let(_words(F.col("text")), pairs)).alias("pair"))
-    counts = uses.groupBy("language", _short_form(F.substring_index("pair", " ", 1)).alias("word")).count()
+    # Each text gives a row for each distinct pair, and one row without a pair for all its long words.
+    uses = with_fields(texts, _let(_words(F.col("text")), _word_uses))
+    uses = uses.selectExpr("language", "long_words", "explode(array_append(pairs, string(null))) as pair")
+    counts = uses.groupBy("language", F.lower(F.substring_index("pair", " ", 1)).alias("word"))
+    counts = counts.agg(F.expr("sum(if(pair is null, long_words, 1))").alias("count"))
     totals = counts.groupBy("language").agg(F.sum("count").alias("total"))
     # Sorting the others last, where a filter would do, lets both uses of the counts share one pass over the texts.
     is_spelled = F.col("word").rlike(r"\A[\p{L}\p{M}]+\z")
@@ -174,6 +173,19 @@ def _short_form(word: Column) -> Column:
     return F.when(F.length(word) <= _COMMON_WORD_CHARS, F.lower(word))
 
 
+def _word_uses(words: Column) -> Column:
+    """The distinct ``pairs`` of a short word and the word after it, and the number of ``long_words``."""
+
+    def pair(word: Column, after: Column) -> Column:
+        return F.when(F.length(word) <= _COMMON_WORD_CHARS, F.concat(word, F.lit(" "), F.coalesce(after, F.lit(""))))
+
+    def uses(pairs: Column) -> Column:
+        return F.struct(F.array_distinct(pairs).alias("pairs"), (F.size(words) - F.size(pairs)).alias("long_words"))
+
+    paired = F.zip_with(words, F.slice(words, 2, F.size(words)), pair)
+    return _let(F.filter(paired, lambda found: found.isNotNull()), uses)
+
+
 def _surplus(items: Column) -> Column:
     """How many items equal an earlier one."""
     return _let(items, lambda known: F.size(known) - F.size(F.array_distinct(known)))
