@@ -8,6 +8,7 @@ which runs from 0 to 1. Everything here is built-in Spark expressions, and judgi
 import json
 from collections.abc import Callable, Sequence
 from dataclasses import asdict, dataclass
+from string import whitespace
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -20,8 +21,11 @@ SYMBOLS = "#*$%&|<>"
 REPEAT_WINDOW = 8
 
 _SPACE = r"\x20\x09-\x0D"
-# White space, letters that are no capitals, capitals, digits and punctuation. A last class is all else.
-_CLASSES = (f"[{_SPACE}]", r"[\p{Ll}\p{Lo}\p{Lm}\p{M}]", r"[\p{Lu}\p{Lt}]", r"\p{N}", rf"[\p{{P}}&&[^{SYMBOLS}]]")
+# The classes between white space and "all else": letters that are no capitals, capitals, digits and punctuation.
+_CLASSES = (r"[\p{Ll}\p{Lo}\p{Lm}\p{M}]", r"[\p{Lu}\p{Lt}]", r"\p{N}", rf"[\p{{P}}&&[^{SYMBOLS}]]")
+# White space and the small letters of Latin-1 make up most texts, and are taken out first. Listed one by one,
+# not as ranges, they become a lookup table in Java, which is far cheaper than the classes above.
+_PLAIN = f"[{whitespace}{''.join(char for char in map(chr, range(256)) if char.islower())}]"
 # The function words of a language are short. Longer words always count as "any other".
 _COMMON_WORD_CHARS = 5
 
@@ -50,6 +54,10 @@ class Reference:
     words: Sequence[str]
     word_shares: Sequence[float]
 
+    def __post_init__(self) -> None:
+        if any("," in word for word in self.words):
+            raise ValueError("a common word cannot hold a comma")
+
 
 def fit_references(
     docs: DataFrame,
@@ -69,8 +77,9 @@ def fit_references(
     texts = docs.select(F.col(language_col).cast("string").alias("language"), text_of(text_col).alias("text"))
     texts = texts.where(F.col("language").isNotNull() & F.col("text").rlike(f"[^{_SPACE}]"))
     # In whole thousandths, so that an exact median keeps at most a thousand counters.
-    shares = F.transform(_class_shares(F.col("text")), lambda share: F.round(share * 1000))
-    medians = F.array([F.median(F.col("shares")[place]) for place in range(len(_CLASSES) + 1)])
+    characters = F.struct(_characters(F.col("text"), _space_count(F.col("text"))))
+    shares = F.transform(_let(characters, _class_shares), lambda share: F.round(share * 1000))
+    medians = F.array([F.median(F.col("shares")[place]) for place in range(len(_CLASSES) + 2)])
     languages = (
         with_fields(texts, F.struct(shares.alias("shares")))
         .groupBy("language")
@@ -81,7 +90,7 @@ def fit_references(
     )
 
     # Each text gives a row for each distinct pair, and one row without a pair for all its long words.
-    uses = with_fields(texts, _let(_words(F.col("text")), _word_uses))
+    uses = with_fields(texts, _let(F.array_remove(_pieces(F.col("text")), ""), _word_uses))
     uses = uses.selectExpr("language", "long_words", "explode(array_append(pairs, string(null))) as pair")
     counts = uses.groupBy("language", F.lower(F.substring_index("pair", " ", 1)).alias("word"))
     counts = counts.agg(F.expr("sum(if(pair is null, long_words, 1))").alias("count"))
@@ -122,24 +131,24 @@ def judge_quality(
     """
     text, language = text_of(text_col), F.col(language_col).cast("string")
 
-    def verdict(words: Column, counts: Column) -> Column:
+    def verdict(parts: Column, counts: Column) -> Column:
         n_words = counts["n_words"]
         failed = (n_words < limits.min_words) | (100 * counts["n_repeat_words"] > limits.max_repeat_percent * n_words)
         return _let(
-            F.when(~failed, _best_fit(text, words, language, references, limits)),
+            F.when(~failed, _best_fit(parts, language, references, limits)),
             lambda fit: F.struct(
-                *(counts[name].alias(name) for name in _counts(text, words)),
+                *(counts[name].alias(name) for name in _counts(text, parts)),
                 failed.alias("base_failed"),
                 (~failed & F.coalesce(fit["excess"] <= 0, F.lit(True))).alias("kept"),
                 *(fit[name].alias(name) for name in ("reference", "class_distance", "word_distance")),
             ),
         )
 
-    def measures(words: Column) -> Column:
-        counts = F.struct([count.cast("long").alias(name) for name, count in _counts(text, words).items()])
-        return _let(counts, lambda known: verdict(words, known))
+    def measures(parts: Column) -> Column:
+        counts = F.struct([count.cast("long").alias(name) for name, count in _counts(text, parts).items()])
+        return _let(counts, lambda known: verdict(parts, known))
 
-    return with_fields(docs, _let(_words(text), measures))
+    return with_fields(docs, _let(_parts(text), measures))
 
 
 def jensen_shannon_distance(shares: Column, other_shares: Column) -> Column:
@@ -165,19 +174,39 @@ def _without(text: Column, characters: str) -> Column:
     return F.regexp_replace(text, f"{characters}+", "")
 
 
-def _words(text: Column) -> Column:
-    return F.array_remove(F.split(F.regexp_replace(text, r"[\x09-\x0D]", " "), " "), "")
+def _pieces(text: Column) -> Column:
+    """``text`` cut at each white space character. The pieces that are not empty are its words."""
+    return F.split(F.regexp_replace(text, r"[\x09-\x0D]", " "), " ")
+
+
+def _space_count(text: Column) -> Column:
+    blanks = F.octet_length(text) - F.octet_length(F.replace(text, F.lit(" ")))
+    return blanks + F.regexp_count(text, F.lit(r"[\x09-\x0D]"))
+
+
+def _characters(text: Column, spaces: Column) -> list[Column]:
+    """The ``size`` of a text, its number of ``spaces``, and the ``rest`` without these and the plain letters."""
+    return [F.length(text).alias("size"), spaces.alias("spaces"), _without(text, _PLAIN).alias("rest")]
+
+
+def _parts(text: Column) -> Column:
+    """What all measures start from: the ``words`` of a text and its :func:`_characters`."""
+
+    def parts(pieces: Column) -> Column:
+        return F.struct(F.array_remove(pieces, "").alias("words"), *_characters(text, F.size(pieces) - 1))
 
+    return _let(_pieces(text), parts)
 
-def _short_form(word: Column) -> Column:
-    return F.when(F.length(word) <= _COMMON_WORD_CHARS, F.lower(word))
+
+def _is_short(word: Column) -> Column:
+    return F.length(word) <= _COMMON_WORD_CHARS
 
 
 def _word_uses(words: Column) -> Column:
     """The distinct ``pairs`` of a short word and the word after it, and the number of ``long_words``."""
 
     def pair(word: Column, after: Column) -> Column:
-        return F.when(F.length(word) <= _COMMON_WORD_CHARS, F.concat(word, F.lit(" "), F.coalesce(after, F.lit(""))))
+        return F.when(_is_short(word), F.concat(word, F.lit(" "), F.coalesce(after, F.lit(""))))
 
     def uses(pairs: Column) -> Column:
         return F.struct(F.array_distinct(pairs).alias("pairs"), (F.size(words) - F.size(pairs)).alias("long_words"))
@@ -191,55 +220,65 @@ def _surplus(items: Column) -> Column:
     return _let(items, lambda known: F.size(known) - F.size(F.array_distinct(known)))
 
 
-def _counts(text: Column, words: Column) -> dict[str, Column]:
+def _counts(text: Column, parts: Column) -> dict[str, Column]:
     return {
-        "n_words": F.size(words),
-        "word_chars": F.length(F.concat_ws("", words)),
-        "n_symbols": F.length(_without(text, f"[^{SYMBOLS}]")),
+        "n_words": F.size(parts["words"]),
+        "word_chars": parts["size"] - parts["spaces"],
+        "n_symbols": F.length(_without(parts["rest"], f"[^{SYMBOLS}]")),
         "n_dup_lines": _surplus(F.filter(F.split(text, "\n"), lambda line: line.rlike(f"[^{_SPACE}]"))),
-        "n_repeat_words": _repeat_words(words),
+        "n_repeat_words": _let(parts["words"], _repeat_words),
     }
 
 
 def _repeat_words(words: Column) -> Column:
-    """How many words lie in a window that occurs twice. Hashes clear most texts; the rest compare words."""
+    """How many words lie in a window that occurs twice.
+
+    A hash of four words of each window clears most texts. The others have their whole windows compared.
+    """
+
+    def paired(items: Column, gap: int) -> Column:
+        def hashes(known: Column) -> Column:
+            return F.zip_with(known, F.slice(known, gap + 1, F.size(known)), lambda a, b: F.xxhash64(a, b))
 
-    def doubled(hashes: Column, width: int) -> Column:
-        return _let(hashes, lambda h: F.zip_with(h, F.slice(h, width + 1, F.size(h)), lambda a, b: F.xxhash64(a, b)))
+        return _let(items, hashes)
 
+    # A window's start follows it as one more word, since strings sort several times as fast as structs.
     def window_at(start: Column) -> Column:
-        content = F.concat_ws(" ", *(words[start + step] for step in range(REPEAT_WINDOW)))
-        return F.struct(content.alias("content"), start.alias("start"))
+        spaced = (part for step in range(REPEAT_WINDOW) for part in (words[start + step], F.lit(" ")))
+        return F.concat(*spaced, start.cast("string"))
 
     def repeated(ordered: Column) -> Column:
-        def has_twin(window: Column, place: Column) -> Column:
-            return window["content"].isin(F.get(ordered, place - 1)["content"], F.get(ordered, place + 1)["content"])
+        def twins(contents: Column) -> Column:
+            return F.filter(ordered, lambda _, at: contents[at].isin(F.get(contents, at - 1), F.get(contents, at + 1)))
 
-        return F.sort_array(F.filter(ordered, has_twin)["start"])
+        found = _let(F.transform(ordered, lambda window: F.substring_index(window, " ", REPEAT_WINDOW)), twins)
+        return F.sort_array(F.transform(found, lambda window: F.substring_index(window, " ", -1).cast("int")))
 
     def covered(starts: Column) -> Column:
         gaps = F.transform(starts, lambda start, place: F.least(F.get(starts, place + 1) - start, F.lit(REPEAT_WINDOW)))
         return _sum(gaps)
 
-    hashes = doubled(doubled(doubled(words, 1), 2), 4)
     windows = F.sort_array(F.transform(F.sequence(F.lit(0), F.size(words) - REPEAT_WINDOW), window_at))
-    may_repeat = (F.size(words) > REPEAT_WINDOW) & (_surplus(hashes) > 0)
+    may_repeat = F.when(F.size(words) > REPEAT_WINDOW, _surplus(paired(paired(words, 2), REPEAT_WINDOW - 3)) > 0)
     return F.when(may_repeat, _let(_let(windows, repeated), covered)).otherwise(0)
 
 
-def _class_shares(text: Column) -> Column:
-    """The share of each class of characters in a text that is not empty."""
+def _class_shares(characters: Column) -> Column:
+    """The share of each class among the :func:`_characters` of a text that is not empty."""
+    size, spaces = characters["size"], characters["spaces"]
 
-    def shares(known: Column) -> Column:
-        size, blanks, rest = known["size"], known["blanks"], known["rest"]
-        spaces, letters, *rarer = (F.length(rest) - F.length(_without(rest, characters)) for characters in _CLASSES)
-        counts = F.array(blanks + spaces, size - blanks - F.length(rest) + letters, *rarer)
+    def left_over(rest: Column, classes: Sequence[str]) -> Column:
+        """The length of ``rest``, and of what remains as the classes are taken out in turn."""
+        if not classes:
+            return F.array(F.length(rest))
+        return _let(rest, lambda own: F.concat(left_over(own, ()), left_over(_without(own, classes[0]), classes[1:])))
+
+    def shares(left: Column) -> Column:
+        letters, *rarer = (left[place] - left[place + 1] for place in range(len(_CLASSES)))
+        counts = F.array(spaces, size - spaces - left[0] + letters, *rarer)
         return _completed(F.transform(counts, lambda count: count / size))
 
-    # Blanks and a-z make up most texts, and are taken out first by far cheaper means.
-    blanks = F.octet_length(text) - F.octet_length(F.replace(text, F.lit(" ")))
-    rest = _without(text, "[a-z ]")
-    return _let(F.struct(F.length(text).alias("size"), blanks.alias("blanks"), rest.alias("rest")), shares)
+    return _let(left_over(characters["rest"], _CLASSES), shares)
 
 
 def _completed(shares: Column) -> Column:
@@ -252,12 +291,18 @@ def _word_shares(words: Column, common: Column) -> Column:
         counts = F.transform(common, lambda _, at: F.size(places) - F.size(F.array_remove(places, at + 1)))
         return F.transform(counts, lambda count: count / F.size(words))
 
-    places = F.transform(words, lambda word: F.coalesce(F.array_position(common, _short_form(word)), F.lit(0)))
-    return _completed(_let(F.array_remove(places, 0), shares))
+    def places_in(listed: Column) -> Column:
+        def place(word: Column) -> Column:
+            return F.when(_is_short(word), F.find_in_set(F.lower(word), listed)).otherwise(0)
+
+        return F.array_remove(F.transform(words, place), 0)
+
+    return _completed(_let(_let(F.array_join(common, ","), places_in), shares))
 
 
-def _best_fit(text: Column, words: Column, language: Column, references: Sequence[Reference], limits: Limits) -> Column:
+def _best_fit(parts: Column, language: Column, references: Sequence[Reference], limits: Limits) -> Column:
     """The comparison with the text's own language if that passes, and else the one with the least ``excess``."""
+    words = parts["words"]
     known = F.from_json(
         F.lit(json.dumps([asdict(reference) for reference in references])),
         "array<struct<language string, class_shares array<double>, words array<string>, word_shares array<double>>>",
@@ -267,7 +312,7 @@ def _best_fit(text: Column, words: Column, language: Column, references: Sequenc
         by_class = jensen_shannon_distance(classes, reference["class_shares"])
         by_word = jensen_shannon_distance(_word_shares(words, reference["words"]), _completed(reference["word_shares"]))
         distances = F.array(
-            F.when(F.length(text) >= limits.min_chars_for_classes, by_class),
+            F.when(parts["size"] >= limits.min_chars_for_classes, by_class),
             F.when(F.size(words) >= limits.min_words_for_common, by_word),
         )
         return _let(distances, lambda both: outcome(reference["language"], both[0], both[1]))
@@ -285,4 +330,4 @@ def _best_fit(text: Column, words: Column, language: Column, references: Sequenc
         own = nearest(F.filter(known, lambda reference: reference["language"] == language))
         return _let(own, lambda fit: F.when(language.isNull() | (fit["excess"] > 0), nearest(known)).otherwise(fit))
 
-    return F.when(F.size(words) > 0, _let(_class_shares(text), choose))
+    return F.when(F.size(words) > 0, _let(_class_shares(parts), choose))

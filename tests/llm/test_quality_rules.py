@@ -5,7 +5,7 @@ from collections import Counter
 
 import pytest
 
-from histmart.llm.quality_rules import Limits, fit_references, judge_quality
+from histmart.llm.quality_rules import Limits, Reference, fit_references, judge_quality
 from histmart.model import TEXT, record
 from histmart.runtime import local_rows
 from tests.comparing import assert_same_rows
@@ -49,6 +49,8 @@ def test_counts_equal_brute_force(spark, references):
     texts = ["".join(draw.choices(pieces[: draw.randint(1, 8)], k=draw.randrange(90))) for _ in range(400)]
     long = prose(draw, 60_000)
     texts += [*ODD_TEXTS, *ODD_TEXTS, long + " " + long[:3000], "a " * 8, "a " * 9]
+    # Two windows that agree in all words but one.
+    texts += ["a b c d e f g h " + "a b c d e f g h".replace(word, word + "\x01") for word in "abcdefgh"]
     judged = judge_quality(with_clashes(table(spark, [("en", text) for text in texts]), "n_words", "kept"), references)
     assert_same_rows(judged.select("text", *_COUNTS), [(text, *brute_force(text)) for text in texts])
     assert judged.where("kept is null or kept and base_failed").collect() == []
@@ -76,6 +78,15 @@ def test_distances_are_jensen_shannon_distances(spark, references):
     assert row.word_distance == pytest.approx(distance(*completed))
 
 
+def test_letters_and_marks_of_any_script_fall_into_their_classes(spark):
+    kinds = " \t\n\r", "aßµÿªжー漢\u0301", "AÞЖǅ", "7²٣", ".«¿、", "#×÷€\xa0🙂"
+    text, even = "".join(kinds) * 10, [1 / len(kinds)] * len(kinds)
+    (row,) = judge_quality(table(spark, [("any", text)]), [Reference("any", even, [], [])], Limits(0, 100)).collect()
+    assert row.class_distance == pytest.approx(distance([10 * len(kind) / len(text) for kind in kinds], even))
+    with pytest.raises(ValueError):
+        Reference("any", even, ["so,"], [0.1])
+
+
 def test_prose_stays_under_any_language_and_junk_goes(spark, references):
     draw = random.Random(3)
     clean = [(lang, prose(draw, size)) for lang in ("en", "de", None, "rare") for size in (20, 60, 99, 2000) * 5]
