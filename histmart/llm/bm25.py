@@ -18,13 +18,27 @@ _DOCUMENT_BITS = 20
 _DENSE_SHARE = 1 / 16
 
 
-class Postings:
-    """One entry for each distinct term of each text, sorted by term."""
+class Terms:
+    """The terms of a batch of texts, in their order, and the ``lengths`` of the texts in terms."""
 
     def __init__(self, texts: pa.Array):
         words = Words(texts, TERM_BYTES)
         self.lengths = np.diff(words.bounds)
-        entries = np.sort(words.hashes().view(np.int64) << _DOCUMENT_BITS | owners_of(words.bounds))
+        self._bounds, self._shifted = words.bounds, words.hashes().view(np.int64) << _DOCUMENT_BITS
+
+    def min_hashes(self) -> np.ndarray:
+        """The least term of each text, or -1 if it has none."""
+        least, has_terms = np.full(len(self.lengths), -1), self.lengths > 0
+        least[has_terms] = np.minimum.reduceat(self._shifted, self._bounds[:-1][has_terms]) >> _DOCUMENT_BITS
+        return least
+
+
+class Postings(Terms):
+    """One entry for each distinct term of each text, sorted by term."""
+
+    def __init__(self, texts: pa.Array):
+        super().__init__(texts)
+        entries = np.sort(self._shifted | owners_of(self._bounds))
         bounds = run_bounds(entries)
         self.terms, self.documents = np.divmod(entries[bounds[:-1]], 1 << _DOCUMENT_BITS)
         self.counts = np.diff(bounds)

@@ -7,19 +7,20 @@ window; if they run out, the next unused document takes over as the seed. The la
 window's end, and its rest seeds the next window. So only a shard's last sequence has any padding.
 """
 
+import re
 from collections.abc import Callable
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
 import tiktoken
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from tokenizers import Tokenizer
 
 from histmart.llm.arrays import binary_array, bounds_of, flat_bytes, slices_of
-from histmart.llm.bm25 import TERM_SLOTS, CorpusStatistics, InvertedIndex, Postings
+from histmart.llm.bm25 import TERM_SLOTS, CorpusStatistics, InvertedIndex, Postings, Terms
 from histmart.llm.frames import bytes_of, per_worker, sum_over_partitions
-from histmart.llm.vocabulary import WORD_PATTERN, Vocabulary, read_tokenizer
+from histmart.llm.vocabulary import WHITE_SPACE, WORD_PATTERN, Vocabulary, read_tokenizer
 
 _PIECE_COLUMNS = (
     "doc_id long, start long, length long, doc_tokens long, sequence_id long, offset long, ids binary, score double"
@@ -62,7 +63,7 @@ def pack_documents(
     # The topics lie end to end and shards are equal lengths of that line, so a hot topic spans many.
     @F.arrow_udf("long")
     def shard_of(batch: pa.Array, draws: pa.Array) -> pa.Array:
-        topics = np.concatenate([_topics(Postings(batch[rows])) for rows in slices_of(batch)])
+        topics = np.concatenate([_topics(Terms(batch[rows])) for rows in slices_of(batch)])
         places = topic_starts[topics] + draws.to_numpy() * topic_loads[topics]
         return pa.array((places // shard_bytes).astype(np.int64))
 
@@ -109,38 +110,37 @@ def _count(totals: np.ndarray, batch: pa.RecordBatch) -> None:
         np.add.at(topic_loads, _topics(postings), np.diff(flat_bytes(texts)[1]) + float(_DOCUMENT_BYTES))
 
 
-def _topics(postings: Postings) -> np.ndarray:
-    least = np.full(len(postings.lengths), np.iinfo(np.int64).max)
-    np.minimum.at(least, postings.documents, postings.terms)
-    return least % _TOPICS
+def _topics(terms: Terms) -> np.ndarray:
+    return terms.min_hashes() % _TOPICS
 
 
-def _encoder_tables(tokenizer: str) -> tuple[bytes, pa.Table, dict[str, int], np.ndarray]:
+def _encoder_tables(tokenizer: str) -> tuple[pa.Table, dict[str, int], np.ndarray]:
     """The arguments of :func:`_encoder`, in a compact form, since each worker holds on to them."""
     vocabulary = Vocabulary(tokenizer)
     ranks = vocabulary.reachable_ranks()
     return (
-        tokenizer.encode(),
         pa.table({"token": [vocabulary.tokens[rank] for rank in ranks], "rank": ranks}),
         {token: rank for rank, token in enumerate(vocabulary.added, len(vocabulary.ids))},
         np.array([*vocabulary.ids, *vocabulary.added.values()], np.uint32),
     )
 
 
-def _encoder(
-    tokenizer: bytes, ranks: pa.Table, added: dict[str, int], id_of_rank: np.ndarray
-) -> Callable[[bytes], np.ndarray]:
-    """Gives the ids of the tokenizers library through tiktoken, which is several times as fast."""
-    mergeable = dict(zip(*ranks.to_pydict().values()))
-    fast = tiktoken.Encoding("packing", pat_str=WORD_PATTERN, mergeable_ranks=mergeable, special_tokens=added)
+def _encoder(ranks: pa.Table, added: dict[str, int], id_of_rank: np.ndarray) -> Callable[[bytes], np.ndarray]:
+    """Gives the ids of the tokenizers library through tiktoken, which is several times as fast.
+
+    The word pattern looks ahead only to part the last of several spaces before a word from the others. Texts
+    are cut at those places instead, which spares tiktoken its slow matcher and that one's limit on long runs.
+    """
+    mergeable, pattern = dict(zip(*ranks.to_pydict().values())), WORD_PATTERN.replace(r"\s+(?!\S)|", "")
+    fast = tiktoken.Encoding("packing", pat_str=pattern, mergeable_ranks=mergeable, special_tokens=added)
+    not_added = "".join(f"(?!{re.escape(token)})" for token in added)
+    run_ends = re.compile(f"[{WHITE_SPACE}][{WHITE_SPACE}]{not_added}[^{WHITE_SPACE}]").finditer
 
     def encode(data: bytes) -> np.ndarray:
         text = data.decode(errors="replace")
-        try:
-            return id_of_rank[fast.encode_to_numpy(text, allowed_special="all")]
-        except ValueError:
-            # Its pattern matcher gives up on about a million white space characters in a row.
-            return np.array(Tokenizer.from_buffer(tokenizer).encode(text, add_special_tokens=False).ids, np.uint32)
+        cuts = 0, *(match.start() + 1 for match in run_ends(text)), len(text)
+        parts = [fast.encode_to_numpy(text[start:end], allowed_special="all") for start, end in pairwise(cuts)]
+        return id_of_rank[np.concatenate(parts)]
 
     return encode
 

@@ -19,6 +19,8 @@ DEFAULT_TOKENIZER = "byte_bpe_50k.json"
 
 # The word pattern of byte-level BPE.
 WORD_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+# What that pattern takes for white space, as the inside of a character class.
+WHITE_SPACE = r"\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
 # Up to here, all Unicode versions of the last ten years agree on what is a letter, a digit or a space.
 _LAST_SETTLED_CHARACTER = chr(0x52F)
 # The last byte but one of every white space character beyond ASCII.

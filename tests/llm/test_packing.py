@@ -49,6 +49,9 @@ def test_every_token_lies_in_one_piece_and_sequences_are_full(spark, length, sha
     draw = random.Random(length)
     texts = [prose(draw, draw.randint(1, 400)) for _ in range(80)]
     texts += [*texts[:5], *ODD_TEXTS, "a<|endoftext|>b", " " * 1_100_000 + "x"]
+    spaces = [char for char in map(chr, range(0x3001)) if char.isspace()]
+    marks = ["\n", "\n", " ", "\xa0", "\u180e", "\u200b", "a", "7", "'s", "!", "<|endoftext|>"]
+    texts += ["".join(draw.choices([space, space, *marks], k=400)) for space in spaces]
     pieces = pack_documents(documents(spark, enumerate(texts)), length, shard_bytes=shard_bytes).collect()
 
     library, by_document = Tokenizer.from_str(read_tokenizer()), grouped(pieces, "doc_id", "start")
