@@ -79,21 +79,29 @@ def backfill_both(warehouse: Warehouse, snapshots: DataFrame, salt: str = "") ->
 def repair_intervals(history: History, feed: DataFrame, folded_away: str) -> DataFrame:
     """Rewrite ``history`` from its damaged ``feed``: fold equal neighbours, recompute every end.
 
-    The keys that no longer exist are written to ``folded_away``, for later layers to drop. Returns
-    the repaired versions with their ``run_length``.
+    The keys that no longer exist are written to ``folded_away``. A history that has versions already
+    takes only the differences, as an amendment that reaches silver and the star. Erased identities and
+    withdrawn days stay out, however old the feed is. Returns the repaired versions with their ``run_length``.
     """
+    # A feed needs every tracked column, but may come without the rescued values.
+    lacking = {name: F.expr("string(null)") for name in history.values if name not in (*history.tracked, *feed.columns)}
+    feed = admitted(history, feed.withColumns(lacking))
     keyed = feed.where(HAS_KEY).selectExpr(*VERSION_KEY, "change_id as precedence", *history.values)
     keyless = feed.where(f"not ({HAS_KEY})").withColumns(
         {"reason": F.lit("no_key"), "source": F.expr("concat('change ', change_id)")}
     )
     with scratch_scope(feed.sparkSession):
         repaired = build_versions(keyed, history.tracked)
+        if history.versions.exists():
+            write_versions = partial(replace_versions, history, history.versions.read(), repaired)
+        else:
+            write_versions = partial(history.versions.rewrite, repaired.withColumn("modified_at", query_time()))
         return _written(
             history,
             repaired.select(*VERSION_KEY, "run_length"),
             partial(history.quarantine.commit, keyless.hint("rebalance")),
             partial(save, keyed.select(*VERSION_KEY).subtract(repaired.select(*VERSION_KEY)), folded_away),
-            partial(history.versions.rewrite, repaired.withColumn("modified_at", query_time())),
+            write_versions,
         )
 
 

@@ -5,7 +5,7 @@ from pathlib import Path
 import pytest
 
 from histmart.jobs import privacy
-from histmart.jobs.history import backfill, splice_late
+from histmart.jobs.history import backfill, repair_intervals, splice_late
 from histmart.jobs.withdrawal import withdraw_snapshots
 from histmart.plans import sightings
 from histmart.plans.star import with_members
@@ -46,6 +46,21 @@ def test_a_late_repair_reaches_the_star_through_any_stop(spark, landing, warehou
     assert warehouse.silver_attributes.read().count() == 4
 
 
+def test_an_interval_repair_reaches_the_star_and_touches_nothing_else(landing, warehouse, tmp_path):
+    for number in (1, 2, 3):
+        land(landing, day(number), creature(1, "mossling", weight=100 * number), creature(2, "steady"))
+    landing_to_star(landing, warehouse).run()
+    keys, versions = set(facts(warehouse, "name", "identity_id", "type_id").collect()), warehouse.attributes.versions
+
+    repair_intervals(warehouse.attributes, versions.changes().replace(200, 100, "weight"), f"{tmp_path}/gone")
+    published = versions.changes(*versions.amendments(), with_deletions=True).select("valid_from", "change_kind")
+    assert_same_rows(published, [(day(1), "update"), (day(2), "delete")])
+    carry_repairs(warehouse)
+    periods = [(day(1), day(3), 100), (day(3), OPEN_END, 300)]
+    assert_same_rows(facts(warehouse), [("Steady", day(1), OPEN_END, 100), *(("Mossling", *row) for row in periods)])
+    assert set(facts(warehouse, "name", "identity_id", "type_id").collect()) == keys
+
+
 def test_a_withdrawn_snapshot_leaves_no_trace_and_never_loads_again(spark, landing, warehouse, monkeypatch):
     etl = landing_to_star(landing, warehouse)
     land(landing, day(1), creature(1, "mossling"), creature(2, "steady"))

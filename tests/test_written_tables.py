@@ -45,6 +45,14 @@ def test_an_interval_repair_writes_the_history_and_what_it_dropped(spark, wareho
     assert_same_rows(warehouse.attributes.quarantine.read().select("reason"), [("no_key",)])
 
 
+def test_a_repair_from_an_old_feed_brings_no_erased_identity_back(spark, warehouse, tmp_path):
+    warehouse.erased.commit(spark.sql("select 'a' as identifier"))
+    old = feed(spark, "identity", {"name": "forgetme"}, {"name": "forgetme", "valid_from": None}, {"identifier": "b"})
+    history_jobs.repair_intervals(warehouse.identities, old, f"{tmp_path}/gone")
+    assert_same_rows(warehouse.identities.versions.read().select("identifier"), [("b",)])
+    assert warehouse.identities.quarantine.read().isEmpty()
+
+
 def test_rekeying_writes_both_histories_and_keeps_the_rest_restricted(spark, warehouse):
     attributes = feed(spark, "attribute", {"weight": 5}, {"identifier": "orphan"})
     privacy.rekey(attributes, feed(spark, "identity", {"id": 7}), "pepper", warehouse)
