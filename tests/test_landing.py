@@ -7,6 +7,8 @@ from pathlib import Path
 
 from histmart.jobs.archive import Archive
 from histmart.jobs.landing import rescue_fields, rescue_nested_values, scrub_landing
+from histmart.queries.landing import FIRST_START, landing_new_files_only, landing_stream_read
+from histmart.sources.dataset import read_table
 from histmart.sources.documents import DECLARED_SCHEMA
 from histmart.sources.files import FileSystem
 from histmart.sources.landing import Landing
@@ -40,6 +42,25 @@ def test_a_reader_never_sees_part_of_a_snapshot(spark, landing, monkeypatch):
     assert_same_rows(landing.read().groupBy("stamp_time").count(), [(day(1), 12)])
 
 
+def test_real_files_are_read_like_their_replay(spark, landing, data_root, tmp_path):
+    data_dir = f"{data_root}/sf0.001"
+    for line in read_table(spark, data_dir, "landing_lines").collect():
+        path, modified = Path(landing.path, line.file_path), line.modified_at.replace(tzinfo=UTC).timestamp()
+        path.parent.mkdir(parents=True, exist_ok=True)
+        with path.open("a", encoding="utf-8") as file:
+            file.write(f"{line.body}\n")
+        os.utime(path, (modified, modified))
+    whole, recent = Intake(landing, f"{tmp_path}/whole"), Intake(landing, f"{tmp_path}/recent")
+    whole.all_files().run()
+    recent.new_files(FIRST_START).run()
+
+    columns = "file_path", "stamp_time", "is_document", "id", "name", "weight"
+    assert_same_rows(whole.lines.read().select(*columns), landing_stream_read(spark, data_dir).select(*columns))
+    replayed = landing_new_files_only(spark, data_dir).select("file_path", "line_count")
+    assert_same_rows(recent.lines.read().groupBy("file_path").count(), replayed)
+    assert 0 < recent.lines.read().count() < whole.lines.read().count()
+
+
 def test_a_replay_restores_files_of_any_name(spark, tmp_path):
     paths = [f"current_timestamp={day(1)}/{name}.json" for name in ("_hidden", ".hidden", "a b+%3A", "c:d[1]*=")]
     lines = [(batch_no, path, day(2.0001), "{}") for batch_no, path in zip((-1, -1, 5, 5), paths)]
