@@ -71,6 +71,22 @@ def test_a_replay_restores_files_of_any_name(spark, tmp_path):
     assert_same_rows(intake.lines.read().select("file_path", "stamp_time"), [(path, day(1)) for path in paths])
 
 
+def test_looking_for_replayed_files_starts_no_job(spark):
+    lines = [(1, f"current_timestamp={day(1)}/{number}_a.json", day(number / 7), "{}") for number in range(40)]
+    lines += [(1, "untimed.json", None, "{}"), (1, "packed.json.gz", day(1), "{}"), (1, None, day(1), "{}")]
+    columns = "batch_no int, file_path string, modified_at timestamp_ntz, body string"
+    replay, context = LandingReplay(frame(spark, lines * 2, columns)), spark.sparkContext
+    replay.deliver(1)
+
+    context.setLocalProperty("spark.jobGroup.id", "listing")
+    try:
+        landed = replay.landing.read()
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+    assert_same_rows(landed.select("file_path", "modified_at", "body"), [line[1:] for line in lines[:-2]] * 2)
+    assert context.statusTracker().getJobIdsForGroup("listing") == []
+
+
 def test_the_backlog_is_skipped_only_up_to_the_first_start(landing, tmp_path):
     def land_on(number: int) -> None:
         moment = day(number).replace(tzinfo=UTC).timestamp()
