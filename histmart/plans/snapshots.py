@@ -38,11 +38,9 @@ def sort_out(snapshots: DataFrame) -> tuple[DataFrame, DataFrame]:
 
 def merge_preview(snapshots: DataFrame, newest: DataFrame) -> DataFrame:
     """The actions that each creature's latest sighting would cause, given the ``newest`` versions."""
-    stored = newest.select(
-        "identifier",
-        F.struct("valid_from", "weight", "is_current", state_of(ATTRIBUTES).alias("state")).alias("stored"),
-    )
-    compared = sightings.latest_sightings(snapshots).withColumn("state", state_of(ATTRIBUTES))
+    state = fingerprint_of(ATTRIBUTES).alias("state")
+    stored = newest.select("identifier", F.struct("valid_from", "weight", "is_current", state).alias("stored"))
+    compared = sightings.latest_sightings(snapshots.select("id", "stamp", "arrival_id", "weight", state))
     actions = """case when stored is null then array('insert')
                       when valid_from <= stored.valid_from then array('late')
                       when not stored.is_current then array('insert')
@@ -60,9 +58,10 @@ def merge_preview(snapshots: DataFrame, newest: DataFrame) -> DataFrame:
 def month_diff(snapshots: DataFrame) -> DataFrame:
     """The creatures that appeared, vanished or changed from one month with sightings to the next."""
     dated = sightings.usable(snapshots).withColumn("month", F.expr("trunc(date(valid_from), 'month')"))
-    month_ends = latest_by(dated, ["id", "month"], "valid_from", "arrival_id")
     state = F.struct(fingerprint_of(ATTRIBUTES).alias("attributes"), fingerprint_of(IDENTITY).alias("identity"))
-    states = stage(month_ends.select("id", "month", state.alias("state")))
+    # Picking the latest rows sorts all that a task has read, so the wide values become digests first.
+    digests = dated.select("id", "month", "valid_from", "arrival_id", state.alias("state"))
+    states = stage(latest_by(digests, ["id", "month"], "valid_from", "arrival_id").select("id", "month", "state"))
 
     # Both windows hold one row per month at most.
     calendar = Window.orderBy("month")
