@@ -8,12 +8,14 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from histmart.functions.privacy import MASKED_ID, MASKED_NAME, masked_identity
+from histmart.functions.privacy import MASKED_ID, MASKED_NAME, identifier_of, masked_identity
 from histmart.functions.times import OPEN_END
 from histmart.jobs.history import replace_versions
 from histmart.model import VERSION_KEY
-from histmart.operators.skew import lookup, with_group_totals
-from histmart.runtime import concurrently
+from histmart.operators.skew import lookup
+from histmart.plans.sightings import without_idle_precedence
+from histmart.runtime import cached, concurrently
+from histmart.sources.documents import parse_creature_fields
 from histmart.sources.landing import Landing
 from histmart.sources.scratch import scratch_folder, scratch_scope, stage
 from histmart.sources.tables import Batch
@@ -53,18 +55,33 @@ def withdraw_snapshots(
         if pending:
             files = warehouse.loaded_files.read()
             lines = lookup(landing.read(), files.select("file_uri", "batch_no"), ["file_uri"], "inner")
-            parse = partial(bronze.parse_lines, warehouse=warehouse, options=options)
-            withdrawn = parse(lines.where(F.to_date("stamp_time") == day)).where("flaw is null")
+            is_withdrawn = F.to_date("stamp_time") == day
+            withdrawn = stage(_sighted_keys(lines.where(is_withdrawn), options.salt))
             creatures = stage(withdrawn.select("identifier").distinct())
-            sightings = stage(lookup(parse(lines).where("flaw is null"), creatures, ["identifier"], "left_semi"))
-            drafts = concurrently(spark, *(partial(_Draft, history, creatures, sightings, day) for history in pending))
+            sightings = _sightings_of(creatures, bronze.parse_lines(lines.where(~is_withdrawn), warehouse, options))
+            landed = withdrawn.union(sightings.select(*VERSION_KEY))
+            drafts = concurrently(spark, *(partial(_Draft, history, creatures, landed, day) for history in pending))
 
             warehouse.withdrawn_days.commit(spark.range(1).select(F.lit(day).alias("day")), batch)
             loads = _loads(files)
-            concurrently(spark, *(partial(draft.merge_and_apply, loads, options, batch) for draft in drafts))
+            concurrently(spark, *(partial(draft.merge_and_apply, sightings, loads, options, batch) for draft in drafts))
     carry_repairs(warehouse)
 
 
+def _sighted_keys(lines: DataFrame, salt: str) -> DataFrame:
+    """The identifier and valid_from of the usable ``lines``, of which only the id is parsed."""
+    usable = parse_creature_fields(lines, "id").where("id is not null")
+    return usable.select(identifier_of(F.col("id"), salt), "stamp_time").toDF(*VERSION_KEY)
+
+
+def _sightings_of(creatures: DataFrame, sightings: DataFrame) -> DataFrame:
+    """The usable ``sightings`` of these ``creatures``, staged without the texts that settle no rivalry."""
+    with cached(sightings.where("flaw is null").drop("file_uri")) as usable:
+        # This fills the cache, so that its true size is known.
+        usable.count()
+        return stage(lookup(without_idle_precedence(usable), creatures, ["identifier"], "left_semi"))
+
+
 def _loads(files: DataFrame) -> list[_Load]:
     """Batches in order. One that brought nothing late joins the one before, which changes no version."""
     batches = files.groupBy("batch_no").agg(F.min("stamp_time"), F.max("stamp_time"), F.max("is_masked"))
@@ -76,35 +93,35 @@ def _loads(files: DataFrame) -> list[_Load]:
 
 
 class _Draft:
-    """A scratch copy of some creatures' history, as it was before any of their landed ``sightings``."""
+    """A scratch copy of some creatures' history, as it was before any of the ``landed`` keys were sighted."""
 
-    def __init__(self, history: History, creatures: DataFrame, sightings: DataFrame, day: date):
-        self._history, self._sightings = history, sightings
+    def __init__(self, history: History, creatures: DataFrame, landed: DataFrame, day: date):
+        self._history = history
         self._stored = stage(lookup(history.versions.read(near=creatures), creatures, ["identifier"], "left_semi"))
-        self._copy = history.copy_at(scratch_folder(sightings.sparkSession))
-        self._copy.versions.rewrite(self._not_from_landing())
+        self._copy = history.copy_at(scratch_folder(creatures.sparkSession))
+        self._copy.versions.rewrite(self._not_from_landing(landed))
         if not self._copy.versions.read().where(F.to_date("valid_from") == day).isEmpty():
             raise ValueError(f"{history.versions.path} was backfilled or repaired past the withdrawn day")
 
-    def merge_and_apply(self, loads: list[_Load], options: BronzeOptions, batch: Batch) -> None:
-        """Merge the sightings that are still admitted, and amend the history to match."""
+    def merge_and_apply(self, sightings: DataFrame, loads: list[_Load], options: BronzeOptions, batch: Batch) -> None:
+        """Merge the ``sightings`` that are still admitted, and amend the history to match."""
         for load in loads:
-            own = self._sightings.where(F.col("batch_no").between(load.first, load.last))
+            own = sightings.where(F.col("batch_no").between(load.first, load.last))
             bronze.merge_history(self._copy, own, Batch.once(), replace(options, pseudonymise=load.is_masked))
         rebuilt = self._copy.versions.read()
         if self._history.side == "identity":
             rebuilt = _still_masked(rebuilt, self._stored)
         replace_versions(self._history, self._stored, rebuilt, batch)
 
-    def _not_from_landing(self) -> DataFrame:
+    def _not_from_landing(self, landed: DataFrame) -> DataFrame:
         """The versions up to the last that no landed line accounts for, and so came from a backfill or repair."""
-        landed = self._sightings.selectExpr(*VERSION_KEY, "true as is_landed").distinct()
-        marked = with_group_totals(
-            lookup(self._stored, landed, VERSION_KEY),
-            ["identifier"],
-            kept_until=F.expr("max(if(is_landed, null, valid_from))"),
-            newest_from=F.max("valid_from"),
+        landed = landed.selectExpr(*VERSION_KEY, "true as is_landed").distinct()
+        bounds = (
+            lookup(self._stored.select(*VERSION_KEY), landed, VERSION_KEY)
+            .groupBy("identifier")
+            .agg(F.expr("max(if(is_landed, null, valid_from)) as kept_until"), F.max("valid_from").alias("newest_from"))
         )
+        marked = lookup(self._stored, stage(bounds.where("kept_until is not null")), ["identifier"], "inner")
         reopens = F.expr("valid_from = kept_until and kept_until < newest_from")
         valid_to = F.when(reopens, F.expr(OPEN_END)).otherwise(F.col("valid_to"))
         kept = marked.where("valid_from <= kept_until")

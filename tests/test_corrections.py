@@ -10,6 +10,7 @@ from histmart.jobs.withdrawal import withdraw_snapshots
 from histmart.plans import sightings
 from histmart.plans.star import with_members
 from histmart.sources.files import FileSystem
+from histmart.streaming import bronze
 from histmart.streaming.bronze import landing_to_bronze
 from histmart.streaming.etl import carry_repairs, landing_to_star
 from histmart.streaming.job import StreamJob
@@ -103,6 +104,32 @@ def test_a_withdrawal_keeps_backfilled_versions_and_masks(spark, landing, wareho
         withdraw_snapshots(landing, warehouse, day(0).date())
 
 
+def test_a_withdrawal_parses_other_days_once_and_moves_only_rivals_texts(landing, warehouse, monkeypatch):
+    rivals = [creature(1, "mossling", weight=weight) for weight in (300, 200)]
+    land(landing, day(1), creature(1, "mossling"))
+    land(landing, day(2), creature(1, "wrong", weight=1))
+    land(landing, day(3), *rivals)
+    landing_to_bronze(landing, warehouse).run()
+    parse, merge, parsed, moved = bronze.parse_lines, bronze.merge_history, [], set()
+
+    def parse_and_note(lines, *others, **named):
+        parsed.extend(row.stamp_time for row in lines.collect())
+        return parse(lines, *others, **named)
+
+    def merge_and_note(history, rows, *others):
+        moved.update(row.precedence for row in rows.collect())
+        merge(history, rows, *others)
+
+    monkeypatch.setattr(bronze, "parse_lines", parse_and_note)
+    monkeypatch.setattr(bronze, "merge_history", merge_and_note)
+    monkeypatch.setattr(sightings, "small_table_bytes", lambda spark: 0)
+    withdraw_snapshots(landing, warehouse, day(2).date())
+    assert sorted(parsed) == [day(1), day(3), day(3)]
+    assert moved == {None, *rivals}
+    versions = warehouse.attributes.versions.read().select("valid_from", "valid_to", "weight")
+    assert_same_rows(versions, [(day(1), day(3), 100), (day(3), OPEN_END, 300)])
+
+
 def test_an_erased_identity_is_served_nowhere_and_never_returns(spark, landing, warehouse, tmp_path, monkeypatch):
     for number, name in ((1, "forgetme"), (2, "forgetme again")):
         land(landing, day(number), creature(1, name, weight=number), creature(2, "keepme"), creature(None, name))
