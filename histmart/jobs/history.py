@@ -61,9 +61,12 @@ def backfill(history: History, sightings: DataFrame) -> DataFrame:
     flawed = sightings.where("flaw is not null").withColumnRenamed("flaw", "reason")
     with scratch_scope(sightings.sparkSession):
         versions = build_versions(usable, history.tracked)
+        inserted = versions.withColumns({"modified_at": query_time(), "change_kind": F.lit("insert")})
         writes = {
             history.quarantine: flawed.hint("rebalance"),
-            history.versions: versions.withColumns({"modified_at": query_time(), "change_kind": F.lit("insert")}),
+            history.versions: inserted,
+            # Without these, the next merge would sort and shuffle the whole history to find them.
+            history.heads: inserted.where("is_current"),
         }
         extents = versions.select(*VERSION_KEY, "last_seen", "run_length")
         return _written(history, extents, partial(commit_in_order, writes, Batch.once()))
